@@ -13,7 +13,7 @@ from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import list_triangles
 from wedgework.operators.wedges import adjacency_blocks
 from wedgework.plans.scratch import scratch_scope
-from wedgework.plans.sizes import at_most
+from wedgework.plans.sizes import Sized
 from wedgework.plans.tally import union_all
 from wedgework.sources.edge_list import Paths, read_lines, set_aside_malformed
 from wedgework.sources.tables import EDGES, write_table
@@ -47,7 +47,7 @@ def write_adjacency_table(
 
 
 def build_motif_tables(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
-    """Turn text files into the tables ``edges``, ``triangles`` and ``quadrilaterals`` in ``output``.
+    """Turn text files into tables ``edges``, ``triangles`` and ``quadrilaterals`` in ``output``.
 
     Malformed lines go to ``quarantine`` beside them. A run into the same folder resumes: a table is
     finished once it has a ``_SUCCESS`` marker no older than that of ``edges``, and is otherwise
@@ -65,7 +65,7 @@ def build_motif_tables(spark: SparkSession, inputs: Paths, output: str) -> DataF
         write_table(simplify(raw), folders["edges"], overwrite=True)
     edges = spark.read.schema(EDGES).parquet(folders["edges"])
     with scratch_scope():
-        graph = Graph(at_most(edges.count(), edges))
+        graph = Graph(Sized(edges, edges.count()))
         for name, list_motifs in MOTIF_TABLES.items():
             if finished_at(name) is None or finished_at(name) < finished_at("edges"):
                 write_table(list_motifs(graph), folders[name], overwrite=True)

@@ -14,7 +14,7 @@ from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import edge_triangles, ranked_triangles
 from wedgework.plans.scratch import store
-from wedgework.plans.sizes import at_most
+from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import lookup
 from wedgework.plans.tally import union_all
 
@@ -31,7 +31,7 @@ def triangle_communities(graph: Graph) -> DataFrame:
     ties = sides.df.selectExpr("bc", "explode(array(ab, ac)) AS side").select(
         *in_order("bc", "side")
     )
-    roots = connected_components(Graph(at_most(2 * sides.n_rows, ties)))
+    roots = connected_components(Graph(Sized(ties, 2 * sides.n_rows)))
     support = sides.df.selectExpr("explode(array(ab, ac, bc)) AS label").groupBy("label").count()
     edges = graph.edges.df.join(support, "label").join(roots.df.toDF("label", "root"), "label")
     return (
@@ -59,8 +59,8 @@ def structural_clusters(
     "SCAN: A Structural Clustering Algorithm for Networks", 2007).
     """
     part, whole = min_similarity.as_integer_ratio()
-    shared = wide("support + 2")
-    is_strong = whole**2 * shared * shared >= part**2 * wide("src_degree + 1") * wide("dst_degree + 1")
+    shared, sizes = wide("support + 2"), wide("src_degree + 1") * wide("dst_degree + 1")
+    is_strong = whole**2 * shared * shared >= part**2 * sizes
     strong = Graph(store(edge_triangles(graph).where(is_strong).select(*EDGE)))
     cores = strong.degrees.where(F.col("degree") >= min_strong_edges).select("vertex")
 

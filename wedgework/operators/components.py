@@ -18,8 +18,8 @@ from wedgework.operators.cycles import motif_amounts
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph, both_ways
 from wedgework.plans.scratch import joinable, store
-from wedgework.plans.sizes import Sized, at_most
-from wedgework.plans.skew import hot_keys, lookup
+from wedgework.plans.sizes import Sized
+from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import tally
 
 
@@ -32,7 +32,7 @@ def connected_components(graph: Graph) -> Sized:
         leaders, merged = contract(edges.df, both_ways(edges.df), preference, seed)
         levels.append(leaders)
         edges = store(merged.distinct())
-    return ancestors(levels).select("vertex", F.col(f"leader{len(levels)}").alias("root"))
+    return ancestors(levels).select("vertex", root=f"leader{len(levels)}")
 
 
 def contract(
@@ -49,16 +49,16 @@ def contract(
             F.max_by("neighbor", preference).alias("choice"), F.count("*").alias("degree")
         )
     )
-    hubs = hot_keys(choices.df, ["vertex"], "degree")
-    onward = choices.select(F.col("vertex").alias("choice"), F.col("choice").alias("onward"))
+    hubs = HotKeys.counted(choices.df, ["vertex"], "degree")
+    onward = choices.select(choice="vertex", onward="choice")
     luckier = F.when(random_bits(seed, "choice") > random_bits(seed, "onward"), F.col("choice"))
     followed = lookup(choices.df, onward, ["choice"], hot=hubs).select(
         "vertex", luckier.otherwise(F.col("onward")).alias("leader")
     )
-    leaders = joinable(at_most(choices.n_rows, followed))
+    leaders = joinable(Sized(followed, choices.n_rows))
     others = [name for name in edges.columns if name not in EDGE]
     for end in EDGE:
-        named = leaders.select(F.col("vertex").alias(end), F.col("leader").alias(f"{end}_leader"))
+        named = leaders.select(**{end: "vertex", f"{end}_leader": "leader"})
         edges = lookup(edges, named, [end], hot=hubs)
     between = edges.where("src_leader != dst_leader")
     return leaders, between.select(*in_order("src_leader", "dst_leader"), *others)
@@ -70,18 +70,18 @@ def ancestors(levels: Sequence[Sized]) -> Sized:
     The chain is built from the small end, so only the last join has as many rows as the graph.
     """
     depth = len(levels)
-    chain = levels[-1].select("vertex", F.col("leader").alias(f"leader{depth}"))
+    chain = levels[-1].select("vertex", **{f"leader{depth}": "leader"})
     for number in range(depth - 1, 0, -1):
         level = levels[number - 1]
         later = chain.df.columns[1:]
-        popular = hot_keys(level.df.groupBy("leader").count(), ["leader"], "count")
-        chain = chain.select(F.col("vertex").alias("leader"), *later)
+        popular = HotKeys.among(["leader"], level.df)
+        chain = chain.select(*later, leader="vertex")
         rows = lookup(level.df, chain, ["leader"], "left", popular).selectExpr(
             "vertex",
             f"leader AS leader{number}",
             *(f"coalesce({name}, leader) AS {name}" for name in later),
         )
-        chain = at_most(level.n_rows, rows)
+        chain = Sized(rows, level.n_rows)
     return chain
 
 
@@ -91,7 +91,7 @@ def named_components(members: DataFrame, name: Column | str) -> DataFrame:
     names = store(
         rows.groupBy("root").agg(F.min(name).alias("component"), F.count("*").alias("size"))
     )
-    giants = hot_keys(names.df, ["root"], "size")
+    giants = HotKeys.counted(names.df, ["root"], "size")
     return lookup(rows, names.select("root", "component"), ["root"], hot=giants).drop("root")
 
 

@@ -21,8 +21,7 @@ from wedgework.operators.cliques import clique_amounts
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import triangle_amounts
-from wedgework.plans.scratch import store
-from wedgework.plans.skew import hot_keys, lookup, pairs_within, with_group_size
+from wedgework.plans.skew import HotKeys, lookup, pairs_within, with_group_size
 from wedgework.plans.tally import tally, union_all
 
 DIAGONAL = ("far", "top")
@@ -62,21 +61,15 @@ def ranked_wedges(graph: Graph, min_far_degree: int = 2) -> DataFrame:
     )
 
 
-def diagonals(graph: Graph, wedges: DataFrame) -> DataFrame:
-    """One row (far, top, n_centers) per diagonal of the given ranked wedges."""
-    return wedges.groupBy(*graph.by, *DIAGONAL).agg(F.count("*").alias("n_centers"))
-
-
-def hot_diagonals(graph: Graph) -> DataFrame | None:
+def hot_diagonals(graph: Graph) -> HotKeys | None:
     """The diagonals with too many centers for one task. Only two hubs can form one."""
     if graph.degrees.metrics["n_hubs"] < 2:
         return None
     between_hubs = ranked_wedges(graph, settings.hot_key_rows(graph.spark) + 1)
-    hot = store(hot_keys(diagonals(graph, between_hubs), [*graph.by, *DIAGONAL], "n_centers"))
-    return hot.df if hot.n_rows else None
+    return HotKeys.among([*graph.by, *DIAGONAL], between_hubs).found()
 
 
-def cycle_wedges(graph: Graph, hot: DataFrame | None) -> DataFrame:
+def cycle_wedges(graph: Graph, hot: HotKeys | None) -> DataFrame:
     """The ranked wedges that lie on a cycle, with the ``n_centers`` of their diagonal."""
     wedges = ranked_wedges(graph).select(*graph.by, *WEDGE)
     return with_group_size(wedges, [*graph.by, *DIAGONAL], "n_centers", hot).where("n_centers > 1")
@@ -106,12 +99,7 @@ def list_quadrilaterals(graph: Graph) -> DataFrame:
 
 def four_cycles(graph: Graph) -> DataFrame:
     """Each cycle a-b-c-d, with ``a`` smallest and ``b < d``, and its number of chords."""
-    chords = graph.edges.select(
-        *graph.by,
-        F.col("src").alias("center1"),
-        F.col("dst").alias("center2"),
-        F.lit(1).alias("chord"),
-    )
+    chords = graph.edges.select(*graph.by, center1="src", center2="dst", chord="1")
     cycles = ranked_cycles(graph, "is_closed")
     return (
         lookup(cycles, chords, [*graph.by, "center1", "center2"], "left")
@@ -130,9 +118,11 @@ def four_cycles(graph: Graph) -> DataFrame:
 def cycle_amounts(graph: Graph) -> DataFrame:
     """Rows (vertex, n_cycles) that count each four-cycle once, at one of its vertices."""
     return (
-        diagonals(graph, ranked_wedges(graph))
-        .where("n_centers > 1")
-        .select(*graph.by, F.col("far").alias("vertex"), choose2("n_centers").alias("n_cycles"))
+        ranked_wedges(graph)
+        .groupBy(*graph.by, *DIAGONAL)
+        .count()
+        .where("count > 1")
+        .select(*graph.by, F.col("far").alias("vertex"), choose2("count").alias("n_cycles"))
     )
 
 

@@ -19,7 +19,7 @@ from wedgework.functions.rows import fan_out
 from wedgework.operators.edges import simplify
 from wedgework.plans.scratch import Stored, store
 from wedgework.plans.sizes import Sized
-from wedgework.plans.skew import hot_keys, lookup
+from wedgework.plans.skew import HotKeys, lookup
 
 ARC = ("vertex", "neighbor")
 
@@ -81,11 +81,11 @@ class Graph:
         )
 
     @cached_property
-    def hubs(self) -> DataFrame | None:
+    def hubs(self) -> HotKeys | None:
         """The vertices whose rows must be split over tasks, or None if there are none."""
         if not self.degrees.metrics["n_hubs"]:
             return None
-        return hot_keys(self.degrees.df, [*self.by, "vertex"], "degree")
+        return HotKeys.counted(self.degrees.df, [*self.by, "vertex"], "degree")
 
     def attach(
         self, rows: DataFrame, table: Sized, on: str, how: str = "inner", **columns: str
@@ -94,9 +94,8 @@ class Graph:
 
         ``columns`` maps each new name to a column of the table. Rows of hubs are salted.
         """
-        picked = (F.col(old).alias(new) for new, old in {on: "vertex", **columns}.items())
-        hubs = None if table.is_small else self.hubs
-        return lookup(rows, table.select(*self.by, *picked), [*self.by, on], how, hubs)
+        table = table.select(*self.by, **{on: "vertex"}, **columns)
+        return lookup(rows, table, [*self.by, on], how, None if table.is_small else self.hubs)
 
     def with_degrees(self, rows: DataFrame, *vertices: str) -> DataFrame:
         """Add ``<name>_degree`` for each of the named vertex columns."""
@@ -118,9 +117,13 @@ class Graph:
             "struct(greatest(src_degree, dst_degree) AS degree,"
             f" if(src_degree <= dst_degree, dst, src) AS id{label}) AS upper",
         )
+        # Building partial lists before the shuffle would save nothing, so the shuffle comes first.
         return store(
-            rising.groupBy(*self.by, "vertex", "degree")
-            .agg(F.sort_array(F.collect_list("upper")).alias("upper"))
+            rising.repartition(*self.by, "vertex")
+            .groupBy(*self.by, "vertex")
+            .agg(
+                F.expr("max(degree) AS degree"), F.expr("sort_array(collect_list(upper)) AS upper")
+            )
             .selectExpr(
                 *self.by,
                 "vertex",

@@ -15,7 +15,7 @@ from wedgework import settings
 from wedgework.functions.rows import comma_separated
 from wedgework.operators.two_sided import TwoSidedGraph, own_id
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import grid_join, hot_keys, hot_products, lookup
+from wedgework.plans.skew import HotKeys, grid_join, lookup
 from wedgework.plans.tally import union_all
 
 # A candidate is a block (its anchor and its other groups) and the group added to it.
@@ -64,8 +64,9 @@ def _first_baskets(sides: TwoSidedGraph, min_groups: int, min_members: int) -> S
     companions = store(_companions(sides, min_groups, min_members)).df
     pair = ["anchor", "group"]
     frequent = store(companions.groupBy(*pair).count().where(F.col("count") >= min_members))
+    popular = HotKeys.counted(frequent.df, pair, "count")
     return _merge_equal(
-        lookup(companions, frequent, pair, "left_semi", hot_keys(frequent.df, pair, "count"))
+        lookup(companions, frequent, pair, "left_semi", popular)
         .groupBy("anchor", "member")
         .agg(F.sort_array(F.collect_list("group")).alias("basket"))
         .where(F.size("basket") >= min_groups - 1)
@@ -96,7 +97,7 @@ def _companions(sides: TwoSidedGraph, min_groups: int, min_members: int) -> Data
     anchors = links.df.selectExpr("member", "group AS anchor", "group_degree AS anchor_degree")
     groups = links.select("member", "group", "group_degree")
 
-    def expand(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
+    def expand(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
         return (
             grid_join(rows, groups.df, ["member"], hot)
             .where("(anchor_degree, anchor) < (group_degree, group)")
@@ -115,7 +116,7 @@ def _companions(sides: TwoSidedGraph, min_groups: int, min_members: int) -> Data
     expanded = store(
         expand(
             lookup(anchors, busiest, ["anchor", "member"], "left_anti"),
-            hot_products(graph.degrees.df, ["vertex"], "degree", "degree"),
+            HotKeys.counted(graph.degrees.df, ["vertex"], "degree", "degree"),
         )
     ).df
     tests = lookup(expanded.select("anchor", "group").distinct(), busiest, ["anchor"])
@@ -162,7 +163,7 @@ def _close(baskets: DataFrame, min_members: int) -> Stored:
 
 def _extend(baskets: DataFrame, blocks: Stored) -> Stored:
     """The baskets of the next candidates: each block with one later open group added."""
-    popular = hot_keys(blocks.df, _CANDIDATE, "n_members")
+    popular = HotKeys.counted(blocks.df, _CANDIDATE, "n_members")
     return _merge_equal(
         lookup(baskets, blocks.select(*_CANDIDATE, "closed", "open"), _CANDIDATE, hot=popular)
         .withColumn("basket", F.array_intersect("basket", "open"))

@@ -25,8 +25,7 @@ from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import list_triangles, ranked_triangles, triangle_amounts
 from wedgework.plans.numbering import repeated
 from wedgework.plans.scratch import store
-from wedgework.plans.sizes import Sized, at_most
-from wedgework.plans.skew import grid_join, hot_products
+from wedgework.plans.skew import HotKeys, grid_join
 from wedgework.plans.tally import tally, union_all
 
 # A wedge u - center - v, with how often each end is on the center's list.
@@ -49,13 +48,9 @@ class Multigraph:
             most_entries="coalesce(max(if(src = dst, 2 * copies, copies)), 0)",
         )
         self._most_entries = counted.metrics["most_entries"]
-        self.simple = Graph(
-            counted.where("src < dst").select("src", "dst", F.col("copies").alias("label"))
-        )
-        self._loops: Sized = at_most(
-            counted.metrics["n_loops"],
-            counted.df.where("src = dst").selectExpr("src AS vertex", "2 * copies AS copies"),
-        )
+        self.simple = Graph(counted.where("src < dst").select("src", "dst", label="copies"))
+        loops = counted.where("src = dst", counted.metrics["n_loops"])
+        self._loops = loops.select(vertex="src", copies="2 * copies")
 
     def triangles(self) -> DataFrame:
         """Each distinct triangle, as ``v1 <= v2 <= v3``."""
@@ -220,7 +215,7 @@ class Multigraph:
         """Two different ids on a vertex's list, x repeated and y maybe, with their copies."""
         hot = None
         if self.simple.hubs is not None:
-            hot = store(hot_products(self._list_sizes, ["vertex"], "n_repeated", "n_entries")).df
+            hot = HotKeys.counted(self._list_sizes, ["vertex"], "n_repeated", "n_entries").found()
         repeats = self._entries.where("copies > 1").toDF("vertex", "x", "n_x")
         return grid_join(repeats, self._entries.toDF("vertex", "y", "n_y"), ["vertex"], hot).where(
             "n_y = 1 OR x < y"

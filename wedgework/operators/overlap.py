@@ -22,7 +22,7 @@ from wedgework.operators.cycles import DIAGONAL, WEDGE, cycle_wedges, hot_diagon
 from wedgework.operators.graph import Graph
 from wedgework.operators.paths import PAIR
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import hot_keys, lookup, pairs_within
+from wedgework.plans.skew import HotKeys, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
 
@@ -60,7 +60,7 @@ class Crowds:
 
     members: Stored
     links: Stored
-    large_cohorts: DataFrame
+    large_cohorts: HotKeys
 
     def meetings(self, members: DataFrame) -> DataFrame:
         """Each of the given member rows with every ``other`` cohort it shares a crowd with."""
@@ -85,18 +85,17 @@ def find_overlaps(graph: Graph) -> Overlaps:
     hot = hot_diagonals(graph)
     wedges = store(cycle_wedges(graph, hot).select(*WEDGE)).df
     if hot is None:
-        return Overlaps(_cycles_per_pair(wedges, wedges).withColumn("n_crowd_cycles", F.lit(0)), None)
+        pairs = _cycles_per_pair(wedges, wedges)
+        return Overlaps(pairs.withColumn("n_crowd_cycles", F.lit(0)), None)
 
-    named = store(hot.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd")))
+    named = store(hot.df.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd")))
     crowds = _group_crowds(lookup(wedges, named, DIAGONAL).selectExpr("center AS vertex", "crowd"))
     pairs = _cycles_per_pair(wedges, lookup(wedges, named, DIAGONAL, "left_anti"))
     for end in PAIR:
         pairs = graph.attach(pairs, crowds.members, end, "left", **{f"{end}_crowds": "crowds"})
     in_crowds = "coalesce(array_size(array_intersect(u_crowds, v_crowds)), 0)"
-    return Overlaps(
-        pairs.selectExpr(*PAIR, f"n_cycles + {in_crowds} AS n_cycles", f"{in_crowds} AS n_crowd_cycles"),
-        crowds,
-    )
+    counts = f"n_cycles + {in_crowds} AS n_cycles", f"{in_crowds} AS n_crowd_cycles"
+    return Overlaps(pairs.selectExpr(*PAIR, *counts), crowds)
 
 
 def _cycles_per_pair(wedges: DataFrame, uncrowded: DataFrame) -> DataFrame:
@@ -119,10 +118,11 @@ def _group_crowds(attendance: DataFrame) -> Crowds:
     cohorts = store(
         lists.groupBy("crowds").agg(F.min("vertex").alias("cohort"), F.count("*").alias("n"))
     )
-    members = lookup(lists, cohorts, ["crowds"], hot=hot_keys(cohorts.df, ["crowds"], "n"))
+    common_lists = HotKeys.counted(cohorts.df, ["crowds"], "n")
+    members = store(lookup(lists, cohorts.select("crowds", "cohort"), ["crowds"], hot=common_lists))
 
     presence = cohorts.df.selectExpr("explode(crowds) AS crowd", "cohort", "n")
-    mixed = hot_keys(presence.groupBy("crowd").count(), ["crowd"], "count")
+    mixed = HotKeys.among(["crowd"], presence)
     link = ("cohort", "other", "n_cycles", "n_members", "n_others")
     links = union_all(
         cohorts.df.selectExpr("cohort", "cohort", "size(crowds)", "n", "n").toDF(*link),
@@ -137,4 +137,4 @@ def _group_crowds(attendance: DataFrame) -> Crowds:
             )
         ),
     )
-    return Crowds(store(members.drop("n")), store(links), hot_keys(cohorts.df, ["cohort"], "n"))
+    return Crowds(members, store(links), HotKeys.counted(cohorts.df, ["cohort"], "n"))

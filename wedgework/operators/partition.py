@@ -15,8 +15,8 @@ from wedgework.operators.graph import Graph, both_ways
 from wedgework.operators.triangles import edge_triangles, ranked_triangles
 from wedgework.plans.numbering import numbered
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.sizes import Sized, at_most
-from wedgework.plans.skew import hot_keys, lookup
+from wedgework.plans.sizes import Sized
+from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import tally
 
 # Applicants to a shard are admitted in cohorts of similar gain, each cut into this many lots.
@@ -61,7 +61,8 @@ def _cluster_lineage(graph: Graph, n_shards: int, seed: int) -> Sized:
         volumes = store(
             arcs.groupBy("neighbor").agg(F.sum("support").alias("volume"), F.count("*").alias("n"))
         )
-        arcs = lookup(arcs, volumes, ["neighbor"], hot=hot_keys(volumes.df, ["neighbor"], "n"))
+        hubs = HotKeys.counted(volumes.df, ["neighbor"], "n")
+        arcs = lookup(arcs, volumes, ["neighbor"], hot=hubs)
         # Dividing by the volume keeps hubs and large clusters from swallowing everything.
         affinity = F.col("support") / (F.col("volume") + random_unit(seed, "neighbor"))
         leaders, merged = contract(edges.df, arcs, affinity, seed + len(levels))
@@ -110,7 +111,7 @@ def _move(corners: DataFrame, shards: Stored, n_shards: int, capacity: int, seed
         .where(F.col("filled") <= capacity)
         .select("target", "lot")
     )
-    lots = at_most(n_shards * (_GAIN_CLASSES * _LOTS + 1), admitted)
-    moves = at_most(wishes.n_rows, lookup(wishes.df, lots, ["target", "lot"], "left_semi"))
+    lots = Sized(admitted, n_shards * (_GAIN_CLASSES * _LOTS + 1))
+    moves = Sized(lookup(wishes.df, lots, ["target", "lot"], "left_semi"), wishes.n_rows)
     moved = lookup(shards.df, moves, ["vertex"], "left")
     return store(moved.selectExpr("vertex", "coalesce(target, shard) AS shard"))

@@ -16,8 +16,8 @@ from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import ranked_triangles
 from wedgework.plans.scratch import joinable, store
-from wedgework.plans.sizes import Sized, at_most
-from wedgework.plans.skew import hot_keys, lookup
+from wedgework.plans.sizes import Sized
+from wedgework.plans.skew import HotKeys, lookup
 
 SIDES = ("ab", "ac", "bc")
 _NO_CEILING = 2**31 - 1
@@ -62,17 +62,17 @@ def _summarize(cells: DataFrame) -> DataFrame:
 
 
 def _settle(members: DataFrame, floor: int = 0, ceiling: int = _NO_CEILING) -> DataFrame:
-    """Give each cell, a row of member ids, its ``level`` up to ``ceiling``; drop those below ``floor``.
+    """Give each cell, a row of member ids, its ``level``, which is at most ``ceiling``.
 
-    Once few cells fall in a pass, only their members are looked at again and the cells are no
-    longer shuffled.
+    Cells that fall below ``floor`` are dropped. Once few cells fall in a pass, only their members
+    are looked at again and the cells are no longer shuffled.
     """
     cells, unsettled, previous = members.withColumn("level", F.lit(ceiling)), None, None
     while True:
         limits = _level_limits(cells, unsettled)
-        busy = hot_keys(limits.df, ["member"], "n_cells")
+        busy = HotKeys.counted(limits.df, ["member"], "n_cells")
         for name in members.columns:
-            limit = limits.select(F.col("member").alias(name), F.col("h").alias(f"{name}_h"))
+            limit = limits.select(**{name: "member", f"{name}_h": "h"})
             cells = lookup(cells, limit, [name], "left", busy)
         lowest = f"least(level, {', '.join(f'{name}_h' for name in members.columns)})"
         current = store(
@@ -84,10 +84,8 @@ def _settle(members: DataFrame, floor: int = 0, ceiling: int = _NO_CEILING) -> D
         cells, previous = current.df.where(f"level >= {floor}"), current
         if not current.metrics["n_fell"]:
             return cells
-        unsettled = at_most(
-            len(members.columns) * current.metrics["n_fell"],
-            _incidences(current.df.where("fell")).select("member"),
-        )
+        shaken = _incidences(current.df.where("fell")).select("member")
+        unsettled = Sized(shaken, len(members.columns) * current.metrics["n_fell"])
 
 
 def _level_limits(cells: DataFrame, unsettled: Sized | None) -> Sized:
@@ -105,7 +103,7 @@ def _level_limits(cells: DataFrame, unsettled: Sized | None) -> Sized:
         .groupBy("member")
         .agg(F.expr("int(max(least(level, n_cells))) AS h"), F.expr("max(n_cells) AS n_cells"))
     )
-    return joinable(at_most(unsettled.n_rows, limits) if is_local else Sized(limits))
+    return joinable(Sized(limits, unsettled.n_rows) if is_local else Sized(limits))
 
 
 def triangle_dense_subgraph(graph: Graph, guarantee: float = 0.3) -> DataFrame:

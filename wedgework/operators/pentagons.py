@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wedgework.operators.canonical import distinct_motifs
 from wedgework.operators.cycles import DIAGONAL, WEDGE, ranked_wedges
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import store
-from wedgework.plans.skew import grid_join, hot_products
+from wedgework.plans.skew import HotKeys, grid_join
 from wedgework.plans.tally import tally
 
 
@@ -27,12 +26,8 @@ def ranked_five_cycles(graph: Graph) -> DataFrame:
     )
     hot = None
     if graph.degrees.metrics["n_hubs"] > 1:
-        hubs = F.broadcast(graph.hubs.selectExpr("vertex AS far"))
-        sides = (
-            rows.join(hubs, "far", "left_semi").selectExpr(*DIAGONAL, f"1 AS {name}")
-            for name, rows in (("n_left", prolonged), ("n_right", wedges))
-        )
-        hot = store(hot_products(tally(DIAGONAL, *sides), DIAGONAL, "n_left", "n_right")).df
+        at_hubs = (graph.hubs.join(rows, ["far"], "left_semi") for rows in (prolonged, wedges))
+        hot = HotKeys.among(DIAGONAL, *at_hubs).found()
     return grid_join(prolonged, wedges, DIAGONAL, hot).where("center NOT IN (first, second)")
 
 

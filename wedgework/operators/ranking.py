@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import labeled_with_support
 from wedgework.plans.scratch import store
-from wedgework.plans.sizes import at_most
+from wedgework.plans.sizes import Sized
 
 # Steps that share one plan also share one shuffle of the arcs, but longer plans are slower to make.
 STEPS_PER_TABLE = 5
@@ -24,7 +24,7 @@ def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85)
         )
     ).df
     n_vertices = max(strengths.n_rows, 1)
-    scores = strengths.select("vertex", F.lit(1 / n_vertices).alias("score"))
+    scores = strengths.select("vertex", score=f"1 / {n_vertices}")
     score = (1 - damping) / n_vertices + damping * F.expr("sum(score * share)")
     for step in range(1, steps + 1):
         spread = (
@@ -33,5 +33,5 @@ def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85)
             .agg(score.alias("score"))
         )
         ends_table = step % STEPS_PER_TABLE == 0 and step < steps
-        scores = store(spread) if ends_table else at_most(n_vertices, spread)
+        scores = store(spread) if ends_table else Sized(spread, n_vertices)
     return scores.df

@@ -21,7 +21,7 @@ from wedgework.operators.cycles import DIAGONAL, WEDGE, as_quadrilaterals, ranke
 from wedgework.operators.edges import EDGE, edge_rows
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import hot_keys, lookup, pairs_within
+from wedgework.plans.skew import HotKeys, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
 # An estimate is accepted once its tolerance spans this many standard deviations.
@@ -58,7 +58,7 @@ def estimate_triangles(
         estimate, variance = trial.metrics["estimate"], trial.metrics["variance"]
         is_informative = rate >= safe_rate or estimate * rate**2 >= wanted_hits / 10
         if is_informative and variance <= tolerance.max_variance(estimate):
-            return trial.df.select("estimate")
+            return trial.df.selectExpr("rint(estimate) AS estimate")
         rate = min(1.0, 2 * rate)
 
 
@@ -76,9 +76,9 @@ def _triangle_trial(rows: DataFrame, rate: float, seed: int) -> Stored:
     if not busy.is_small:
         rows = store(rows.distinct()).df
     ranked = rows
-    hubs = hot_keys(busy.df.withColumn("n", F.ceil(F.col("count") / rate)), ["vertex"], "n")
+    hubs = HotKeys.counted(busy.df, ["vertex"], f"ceil(count / {rate:e})")
     for end in EDGE:
-        counts = busy.select(F.col("vertex").alias(end), F.col("count").alias(f"{end}_n"))
+        counts = busy.select(**{end: "vertex", f"{end}_n": "count"})
         ranked = lookup(ranked, counts, [end], "left", hubs)
     # An edge can lie in as many wedges as its lower end has edges, so it is kept in proportion.
     sample = (

@@ -17,7 +17,7 @@ from wedgework.operators.overlap import Crowds, common_count, find_overlaps
 from wedgework.operators.paths import PAIR, count_three_step_paths, two_step_paths
 from wedgework.plans.numbering import numbered
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import grid_join, hot_keys, hot_products, lookup
+from wedgework.plans.skew import HotKeys, grid_join, lookup
 from wedgework.plans.tally import tally, union_all
 
 
@@ -39,7 +39,7 @@ def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
             count_three_step_paths(graph, pairs),
         )
     )
-    rows = lookup(rows, found, PAIR, "left", hot_keys(pairs.df, PAIR, "count"))
+    rows = lookup(rows, found, PAIR, "left", HotKeys.counted(pairs.df, PAIR, "count"))
     for end in PAIR:
         rows = graph.attach(rows, graph.degrees, end, "left", **{f"{end}_degree": "degree"})
     rows = rows.fillna(0, ["u_degree", "v_degree", "n_common", "adamic_adar", "n_paths3"])
@@ -93,9 +93,12 @@ def _offers_in_crowds(graph: Graph, crowds: Crowds, per_vertex: int) -> DataFram
         )
     ).df
     seat = ["other", "position"]
-    popular = hot_keys(wanted.groupBy(*seat).count(), seat, "count")
-    offers = lookup(wanted, queue, seat, hot=popular).where("vertex != candidate")
-    return _unlinked(graph, offers.select("vertex", "candidate", "n_cycles"), "vertex", "candidate")
+    offers = (
+        lookup(wanted, queue, seat, hot=HotKeys.among(seat, wanted))
+        .where("vertex != candidate")
+        .select("vertex", "candidate", "n_cycles")
+    )
+    return _unlinked(graph, offers, "vertex", "candidate")
 
 
 def similar_neighborhoods(graph: Graph, min_jaccard: Fraction = Fraction(1, 2)) -> DataFrame:
@@ -132,10 +135,7 @@ def _similar_in_crowds(graph: Graph, crowds: Crowds, min_jaccard: Fraction) -> D
     )
     sought = members.selectExpr("vertex AS v", "cohort AS other", "vertex_degree AS degree")
     kind = ["other", "degree"]
-    counts = tally(
-        kind, seekers.selectExpr(*kind, "1 AS n_left"), sought.selectExpr(*kind, "1 AS n_right")
-    )
-    hot = store(hot_products(counts, kind, "n_left", "n_right")).df
+    hot = HotKeys.among(kind, seekers, sought).found()
     return grid_join(seekers, sought, kind, hot).where("u < v").select(*PAIR, "n_cycles")
 
 
@@ -166,6 +166,6 @@ def _fingerprint_classes(graph: Graph, seed: int) -> Stored:
         .agg(F.min("vertex").alias("twin_class"), F.count("*").alias("class_size"))
         .where("class_size > 1")
     )
-    large = hot_keys(classes.df, fingerprint, "class_size")
+    large = HotKeys.counted(classes.df, fingerprint, "class_size")
     twins = lookup(prints, classes, fingerprint, hot=large)
     return store(twins.select("vertex", "twin_class", "class_size", "degree"))

@@ -18,15 +18,14 @@ from wedgework.operators.cycles import (
     cycle_amounts,
     cycle_sides,
     cycle_wedges,
-    diagonals,
     hot_diagonals,
     vertex_cycles,
 )
 from wedgework.operators.edges import EDGE, edge_rows
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import store
-from wedgework.plans.sizes import at_most
-from wedgework.plans.skew import hot_keys, lookup, pairs_within, with_group_size
+from wedgework.plans.sizes import Sized
+from wedgework.plans.skew import HotKeys, lookup, pairs_within, with_group_size
 from wedgework.plans.tally import tally
 
 
@@ -56,7 +55,7 @@ class TwoSidedGraph:
         )
         kind = "decimal(19,0)" if rows.metrics["is_wide"] else "bigint"
         ends = in_order(f"2 * CAST(src AS {kind}) + 0", f"2 * CAST(dst AS {kind}) + 1")
-        self.graph = Graph(at_most(rows.n_rows, rows.df.select(*ends)))
+        self.graph = Graph(Sized(rows.df.select(*ends), rows.n_rows))
 
     @property
     def links(self) -> DataFrame:
@@ -112,14 +111,13 @@ class TwoSidedGraph:
             support = store(tally(EDGE, cycle_sides(wedges.df)), n_weak=f"count_if({is_weak})")
             if not support.metrics["n_weak"]:
                 break
-            weak = at_most(support.metrics["n_weak"], support.df.where(is_weak).select(*EDGE))
+            weak = support.where(is_weak, support.metrics["n_weak"]).select(*EDGE)
             rest = wedges.df
             for end in DIAGONAL:
                 rest = lookup(rest.select(*WEDGE, *in_order("center", end)), weak, EDGE, "anti")
             rest = rest.select(*WEDGE)
             if hot is not None:
-                still_hot = diagonals(self.graph, rest.join(F.broadcast(hot), list(DIAGONAL), "semi"))
-                hot = store(hot_keys(still_hot, DIAGONAL, "n_centers")).df
+                hot = HotKeys.among(DIAGONAL, hot.join(rest, DIAGONAL, "left_semi")).found()
             spent = wedges, support
             wedges = store(with_group_size(rest, DIAGONAL, "n_centers", hot).where("n_centers > 1"))
             for table in spent:

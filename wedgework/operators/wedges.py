@@ -15,7 +15,7 @@ from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.plans.numbering import numbered, repeated
 from wedgework.plans.scratch import store
-from wedgework.plans.skew import hot_keys, pairs_within
+from wedgework.plans.skew import HotKeys, pairs_within
 from wedgework.plans.tally import union_all
 
 ENDS = ("u", "v")
@@ -57,7 +57,7 @@ def wedges(arcs: DataFrame) -> DataFrame:
     counted = store(
         arcs.groupBy(*EDGE).agg(F.count("*").alias("copies")), most="coalesce(max(copies), 0)"
     )
-    hot = hot_keys(counted.df.groupBy("src").count(), ["src"], "count")
+    hot = HotKeys.among(["src"], counted.df)
     weighted = union_all(
         pairs_within(counted.df, ["src"], "dst", hot).selectExpr(
             "dst1 AS u", "dst2 AS v", "src AS center", "copies1 * copies2 AS times"

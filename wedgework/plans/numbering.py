@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.plans.scratch import store
-from wedgework.plans.skew import lookup
+from wedgework.plans.skew import HotKeys, lookup
 
 REPEAT_CHUNK = 100_000
 
@@ -20,7 +20,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     A window would sort a whole key in one task. Here a range shuffle cuts large keys into sorted
     runs, and only one row per run passes through a window, to find where each run starts.
     """
-    keys = list(keys)
+    run = [*keys, "_run"]
     runs = store(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
@@ -28,11 +28,12 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     ).df
     earlier = Window.partitionBy(*keys).orderBy("_run")
     shifts = store(
-        runs.groupBy(*keys, "_run")
-        .agg(F.min("_serial").alias("first"), F.count("*").alias("n"))
-        .select(*keys, "_run", (F.sum("n").over(earlier) - F.expr("n + first")).alias("_shift"))
+        runs.groupBy(*run)
+        .agg(F.min("_serial").alias("_first"), F.count("*").alias("_n"))
+        .select(*run, "_n", (F.sum("_n").over(earlier) - F.expr("_n + _first")).alias("_shift"))
     )
-    return lookup(runs, shifts, [*keys, "_run"]).select(
+    long_runs = HotKeys.counted(shifts.df, run, "_n")
+    return lookup(runs, shifts, run, hot=long_runs).select(
         *rows.columns, F.expr("_serial + _shift AS position")
     )
 

@@ -7,7 +7,6 @@ joins know whether they may broadcast it.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework import filesystem, settings
-from wedgework.plans.sizes import Sized, total_bytes
+from wedgework.plans.sizes import Sized, fixed_width, width_of
 
 # Vertex ids rarely repeat within a page, and nothing reads a marker file here.
 _WRITE_OPTIONS = {
@@ -49,16 +48,19 @@ def store(df: DataFrame, **metrics: Column | str) -> Stored:
     """Compute ``df`` now and keep it. ``metrics`` are aggregates taken during the same pass."""
     spark = df.sparkSession
     folder = new_scratch_path(spark, "table")
-    aggregates = {"_n_rows": "count(*)", "_n_bytes": total_bytes(df.schema), **metrics}
-    columns = [
+    varying = [column for column in df.schema if not fixed_width(column.dataType)]
+    sizes = {f"_{c.name}": f"sum({width_of(f'`{c.name}`', c.dataType)})" for c in varying}
+    aggregates = {"_": "count(*)", **sizes, **metrics}
+    columns = (
         (F.expr(value) if isinstance(value, str) else value).alias(name)
         for name, value in aggregates.items()
-    ]
+    )
     observation = Observation()
     df.observe(observation, *columns).write.options(**_WRITE_OPTIONS).parquet(folder)
     seen = observation.get
+    column_bytes = {column.name: seen.pop(f"_{column.name}") or 0 for column in varying}
     table = spark.read.schema(df.schema).parquet(folder)
-    stored = Stored(table, seen.pop("_n_rows"), seen.pop("_n_bytes"), seen, folder)
+    stored = Stored(table, seen.pop("_"), column_bytes, seen, folder)
     if (scope := _scope.get()) is not None:
         scope.append(stored)
     return stored
@@ -98,7 +100,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(settings.SCRATCH_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not settings.is_local(context):
         raise RuntimeError(f"Set {settings.SCRATCH_FOLDER} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
     return context.getCheckpointDir()

@@ -3,75 +3,75 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 from wedgework import settings
 
 _WORD = 8
+# What a row costs in a hash table besides its values.
+_ROW_OVERHEAD = 6 * _WORD
 
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame with upper bounds on its rows and on their uncompressed bytes."""
+    """A DataFrame with upper bounds on its rows and on the bytes of its variable-width columns.
+
+    Whatever has no stated bound counts as infinite.
+    """
 
     df: DataFrame
     n_rows: float = math.inf
-    n_bytes: float = math.inf
+    column_bytes: Mapping[str, float] = field(default_factory=dict)
+
+    @cached_property
+    def n_bytes(self) -> float:
+        """A bound on the memory that the rows take as a hash table."""
+        widths = {column.name: fixed_width(column.dataType) for column in self.df.schema}
+        varying = (self.column_bytes.get(name, math.inf) for name in widths if not widths[name])
+        return self.n_rows * (_ROW_OVERHEAD + sum(filter(None, widths.values()))) + sum(varying)
 
-    @property
+    @cached_property
     def is_small(self) -> bool:
         """Whether the rows are known to fit in a broadcast."""
         return self.n_bytes <= settings.broadcast_bytes(self.df.sparkSession)
 
-    def select(self, *columns: Column | str) -> Sized:
-        """Drop or rename columns, which keeps the bounds."""
-        return Sized(self.df.select(*columns), self.n_rows, self.n_bytes)
-
-    def where(self, condition: Column | str) -> Sized:
-        """Drop rows, which keeps the bounds."""
-        return Sized(self.df.where(condition), self.n_rows, self.n_bytes)
-
-
-def at_most(n_rows: float, df: DataFrame) -> Sized:
-    """Record that ``df`` cannot have more than ``n_rows`` rows.
-
-    This bounds its bytes only if all its columns have a fixed width.
-    """
-    width = _fixed_bytes(df.schema)
-    return Sized(df, n_rows, math.inf if width is None else n_rows * width)
-
+    def select(self, *names: str, **renamed: str) -> Sized:
+        """The columns ``names``, then one per keyword from a column or an SQL expression."""
+        sources = {**{name: name for name in names}, **renamed}
+        rows = self.df.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))
+        sizes = {name: self.column_bytes.get(source, math.inf) for name, source in sources.items()}
+        return Sized(rows, self.n_rows, sizes)
 
-def total_bytes(schema: StructType) -> Column:
-    """An aggregate that measures the uncompressed size of rows with this schema."""
-    width = _fixed_bytes(schema)
-    if width is not None:
-        return F.expr(f"count(*) * {width}")
-    fields = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)
-    return F.coalesce(F.sum(sum(fields, F.lit(_WORD))), F.lit(0))
+    def where(self, condition: Column | str, n_rows: float = math.inf) -> Sized:
+        """The rows that meet ``condition``, of which there may be known to be ``n_rows``."""
+        return Sized(self.df.where(condition), min(n_rows, self.n_rows), self.column_bytes)
 
 
-def _fixed_bytes(kind: DataType) -> int | None:
+def fixed_width(kind: DataType) -> int | None:
+    """The bytes of every value of this type, or None if they vary."""
     if isinstance(kind, (ArrayType, BinaryType, StringType)):
         return None
     if isinstance(kind, StructType):
-        widths = [_fixed_bytes(field.dataType) for field in kind]
-        return None if None in widths else _WORD + sum(widths)
-    return _WORD
+        widths = [fixed_width(member.dataType) for member in kind]
+        return None if None in widths else 2 * _WORD + sum(widths)
+    return 3 * _WORD if isinstance(kind, DecimalType) else _WORD
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    if (width := _fixed_bytes(kind)) is not None:
-        return F.lit(width)
+def width_of(value: str, kind: DataType) -> str:
+    """An SQL expression for the bytes of ``value``."""
+    if width := fixed_width(kind):
+        return str(width)
     if isinstance(kind, StructType):
-        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        content = " + ".join(width_of(f"{value}.`{m.name}`", m.dataType) for m in kind)
     elif not isinstance(kind, ArrayType):
-        content = F.octet_length(value)
-    elif (width := _fixed_bytes(kind.elementType)) is not None:
-        content = F.array_size(value) * width
+        content = f"octet_length({value})"
+    elif width := fixed_width(kind.elementType):
+        content = f"array_size({value}) * {width}"
     else:
-        content = F.aggregate(value, F.lit(0), lambda n, x: n + _value_bytes(x, kind.elementType))
-    return F.coalesce(content, F.lit(0)) + 2 * _WORD
+        content = f"aggregate({value}, 0, (n, x) -> n + {width_of('x', kind.elementType)})"
+    return f"coalesce({content}, 0) + {3 * _WORD}"

@@ -1,20 +1,23 @@
 """Joins and groupings that split hot keys over many tasks without losing a row.
 
-Each function takes ``hot``, a table made by ``hot_keys`` or ``hot_products``, or None if no key
-needs splitting. It only says where rows go: results are the same whatever it holds.
+Each takes ``hot``, the keys to split, or None if there are none. That only says where rows go, so
+a join's result is the same whatever it holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from wedgework import settings
+from wedgework.plans.scratch import store
 from wedgework.plans.sizes import Sized
+from wedgework.plans.tally import tally
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the
 # work, and is joined like any ordinary key.
@@ -23,24 +26,46 @@ MAX_HOT_KEYS = 100_000
 PARTS_PER_PARTITION = 8
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], n_rows: str) -> DataFrame:
-    """The keys worth splitting, from a table that gives the number of rows of each key."""
-    return (
-        counts.where(F.col(n_rows) > settings.hot_key_rows(counts.sparkSession))
-        .select(*keys, F.col(n_rows).alias("_n_rows"))
-        .orderBy(F.desc("_n_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+class HotKeys:
+    """The keys with too many rows for one task, and their rows on each side of a join.
 
+    They are only looked for if a plan comes to need them. Keys are matched by position, so one
+    list serves joins on differently named columns.
+    """
 
-def hot_products(counts: DataFrame, keys: Sequence[str], n_left: str, n_right: str) -> DataFrame:
-    """The keys worth splitting in a many-to-many join, from their row counts on both sides."""
-    return (
-        counts.where(F.greatest(n_left, n_right) > settings.hot_key_rows(counts.sparkSession))
-        .select(*keys, F.col(n_left).alias("_n_left"), F.col(n_right).alias("_n_right"))
-        .orderBy(F.expr("double(_n_left) * _n_right").desc(), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    def __init__(self, find: Callable[[], DataFrame]):
+        self._find = find
+
+    @classmethod
+    def counted(cls, counts: DataFrame, keys: Sequence[str], *n_rows: str) -> HotKeys:
+        """From a table with one row per key, in which ``n_rows`` give each side's rows."""
+        return cls(lambda: _hottest(counts, keys, n_rows))
+
+    @classmethod
+    def among(cls, keys: Sequence[str], *sides: DataFrame) -> HotKeys:
+        """By counting the rows of each side."""
+        names = [f"_n{i}" for i in range(len(sides))]
+
+        def find() -> DataFrame:
+            ones = (rows.selectExpr(*keys, f"1 AS {name}") for rows, name in zip(sides, names))
+            return _hottest(tally(keys, *ones), keys, names)
+
+        return cls(find)
+
+    @cached_property
+    def df(self) -> DataFrame:
+        """The key columns, then the row counts ``_n0``, ``_n1``."""
+        return self._find()
+
+    def found(self) -> HotKeys | None:
+        """Look for the keys now, once; None if there are none."""
+        table = store(self.df)
+        return HotKeys(lambda: table.df) if table.n_rows else None
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``rows`` with the broadcast list."""
+        named = self.df.toDF(*keys, *self.df.columns[len(keys) :])
+        return rows.join(F.broadcast(named), list(keys), how)
 
 
 def lookup(
@@ -48,7 +73,7 @@ def lookup(
     table: Sized,
     keys: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a table that has few rows per key.
 
@@ -61,96 +86,97 @@ def lookup(
         return rows.join(F.broadcast(table.df), keys, how)
     if hot is None:
         return rows.join(table.df, keys, how)
-    parts = _parts(rows, F.col("_n_rows"))
-    salted = _mark(rows, keys, hot).select(*rows.columns, _one_part(rows, parts).alias("_salt"))
-    copied = _mark(table.df, keys, hot).select(*table.df.columns, _all_parts(parts).alias("_salt"))
+    parts = _parts(rows, "_n0")
+    salted = hot.join(rows, keys).select(*rows.columns, _one_part(rows, parts, "_salt"))
+    copied = hot.join(table.df, keys).select(*table.df.columns, _all_parts(parts, "_salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys | None
 ) -> DataFrame:
     """A many-to-many inner join in which each hot key is cut into a grid of small tiles."""
-    keys = list(keys)
     if hot is None:
-        return left.join(right, keys)
-    tile_side = F.sqrt(F.expr("double(_n_left) * _n_right") / _max_parts(left))
-    across = _parts(left, F.col("_n_left"), tile_side)
-    down = _parts(left, F.col("_n_right"), tile_side)
-    left = _mark(left, keys, hot).select(
-        *left.columns, _one_part(left, across).alias("_x"), _all_parts(down).alias("_y")
+        return left.join(right, list(keys))
+    tile_side = f"sqrt(double(_n0) * _n1 / {_max_parts(left)})"
+    across, down = _parts(left, "_n0", tile_side), _parts(left, "_n1", tile_side)
+    left = hot.join(left, keys).select(
+        *left.columns, _one_part(left, across, "_x"), _all_parts(down, "_y")
     )
-    right = _mark(right, keys, hot).select(
-        *right.columns, _all_parts(across).alias("_x"), _one_part(right, down).alias("_y")
+    right = hot.join(right, keys).select(
+        *right.columns, _all_parts(across, "_x"), _one_part(right, down, "_y")
     )
     return left.join(right, [*keys, "_x", "_y"]).drop("_x", "_y")
 
 
-def pairs_within(
-    rows: DataFrame, keys: Sequence[str], item: str, hot: DataFrame | None
-) -> DataFrame:
+def pairs_within(rows: DataFrame, keys: Sequence[str], item: str, hot: HotKeys | None) -> DataFrame:
     """Pair up the rows that share ``keys``, for results that consist of these pairs.
 
     ``item`` is unique within a key. The other columns come back twice, with the suffixes 1 and 2,
     and ``item1 < item2``. The rows of a hot key are dealt into blocks, and every two blocks meet
     in a tile of their own, so no task holds the whole group.
     """
-    keys = list(keys)
     values = [name for name in rows.columns if name not in keys]
-    condition, on = f"{item}1 < {item}2", keys
+    shared, tests = list(keys), [f"{item}1 < {item}2"]
     if hot is not None:
-        n_rows = F.col("_n_rows")
-        blocks = _parts(rows, n_rows, n_rows / math.sqrt(2 * _max_parts(rows)))
+        blocks = _parts(rows, "_n0", f"_n0 / {math.isqrt(2 * _max_parts(rows))}")
         rows = (
-            _mark(rows, keys, hot)
-            .select("*", _one_part(rows, blocks).alias("_own"), _all_parts(blocks).alias("_other"))
+            hot.join(rows, keys)
+            .select("*", _one_part(rows, blocks, "_own"), _all_parts(blocks, "_other"))
             .selectExpr(
-                *keys,
-                *values,
+                *rows.columns,
                 "shiftleft(least(_own, _other), 16) + greatest(_own, _other) AS _tile",
                 "_own - _other AS _side",
             )
         )
-        condition, on = f"{condition} AND _side1 + _side2 = 0", [*keys, "_tile"]
-    first, second = (
-        rows.toDF(*(name if name in on else name + suffix for name in rows.columns))
-        for suffix in "12"
+        shared.append("_tile")
+        tests.append("_side1 = -_side2")
+    tests += (f"{name}1 = {name}2" for name in shared)
+    first, second = (rows.toDF(*(name + suffix for name in rows.columns)) for suffix in "12")
+    hash1, hash2 = (F.xxhash64(*(name + suffix for name in shared)) for suffix in "12")
+    # Both sides read one shuffle. Its only sort key is the hash, which Spark sorts by radix.
+    matches = (hash1 == hash2) & F.expr(f"({' AND '.join(tests)}) IS TRUE")
+    return first.hint("merge").join(second, matches).selectExpr(
+        *(f"{name}1 AS {name}" for name in keys), *(name + i for i in "12" for name in values)
     )
-    return first.hint("merge").join(second, on).where(condition).drop("_tile", "_side1", "_side2")
 
 
 def with_group_size(
-    rows: DataFrame, keys: Sequence[str], name: str, hot: DataFrame | None
+    rows: DataFrame, keys: Sequence[str], name: str, hot: HotKeys | None
 ) -> DataFrame:
     """Add the number of rows that share each row's keys. ``hot`` must count these same rows."""
-    keys = list(keys)
     if hot is None:
         return rows.withColumn(name, F.count("*").over(Window.partitionBy(*keys)))
-    salted = Window.partitionBy(*keys, _one_part(rows, _parts(rows, F.col("_n_rows"))))
-    size = F.coalesce("_n_rows", F.count("*").over(salted))
-    return _mark(rows, keys, hot).select(*rows.columns, size.alias(name))
+    salted = hot.join(rows, keys).select("*", _one_part(rows, _parts(rows, "_n0"), "_salt"))
+    size = F.coalesce("_n0", F.count("*").over(Window.partitionBy(*keys, "_salt")))
+    return salted.select(*rows.columns, size.alias(name))
 
 
-def _mark(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    sizes = hot.columns[len(keys) :]
-    return df.join(F.broadcast(hot.toDF(*keys, *sizes)), keys, "left")
+def _hottest(counts: DataFrame, keys: Sequence[str], n_rows: Sequence[str]) -> DataFrame:
+    limit = settings.hot_key_rows(counts.sparkSession)
+    names = [f"_n{i}" for i in range(len(n_rows))]
+    return (
+        counts.selectExpr(*keys, *(f"{n} AS {name}" for n, name in zip(n_rows, names)))
+        .where(" OR ".join(f"{name} > {limit}" for name in names))
+        .orderBy(F.expr(" * ".join(["-1D", *names])), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
 
 
 def _max_parts(df: DataFrame) -> int:
     return PARTS_PER_PARTITION * settings.shuffle_partitions(df.sparkSession)
 
 
-def _parts(df: DataFrame, n_rows: Column, part_rows: Column | None = None) -> Column:
-    smallest = F.lit(settings.hot_key_rows(df.sparkSession))
-    part_rows = smallest if part_rows is None else F.greatest(smallest, part_rows)
-    parts = F.greatest(F.ceil(n_rows / part_rows), F.lit(1))
-    return F.least(parts, F.lit(_max_parts(df))).cast("int")
+def _parts(df: DataFrame, n_rows: str, part_rows: str = "1") -> str:
+    """How many parts a key is cut into; 1 for keys that are not hot, whose counts are null."""
+    part_rows = f"greatest({part_rows}, {settings.hot_key_rows(df.sparkSession)})"
+    return f"int(least(greatest(ceil({n_rows} / {part_rows}), 1), {_max_parts(df)}))"
 
 
-def _one_part(df: DataFrame, parts: Column) -> Column:
-    cheap = [f.name for f in df.schema if not isinstance(f.dataType, (ArrayType, BinaryType))]
-    return F.pmod(F.xxhash64(*cheap), parts).cast("int")
+def _one_part(df: DataFrame, parts: str, name: str) -> Column:
+    cheap = (f"`{c.name}`" for c in df.schema if not isinstance(c.dataType, ArrayType | BinaryType))
+    return F.expr(f"int(pmod(xxhash64({', '.join(cheap)}), {parts})) AS {name}")
 
 
-def _all_parts(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
+def _all_parts(parts: str, name: str) -> Column:
+    return F.expr(f"explode(sequence(0, {parts} - 1)) AS {name}")

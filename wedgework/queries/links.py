@@ -44,7 +44,8 @@ three_steps AS (
     FROM first_steps
     JOIN arcs y ON y.src = x AND y.dst <> u
     JOIN arcs z ON z.src = y.dst AND z.dst = v GROUP BY pair_id)
-SELECT pair_id, coalesce(n2, 0) AS n_common, coalesce(n2 / (a.degree + b.degree - n2), 0) AS jaccard,
+SELECT pair_id, coalesce(n2, 0) AS n_common,
+    coalesce(n2 / (a.degree + b.degree - n2), 0) AS jaccard,
     coalesce(weight, 0) AS adamic_adar, coalesce(n3, 0) AS n_paths3
 FROM pairs LEFT JOIN two_steps USING (pair_id) LEFT JOIN three_steps USING (pair_id)
 LEFT JOIN degrees a ON a.vertex = u LEFT JOIN degrees b ON b.vertex = v"""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SCRATCH_FOLDER = "spark.checkpoint.dir"
@@ -10,14 +14,26 @@ HOT_KEY_ROWS = "spark.wedgework.hotKeyRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest table, in uncompressed bytes, that may be broadcast.
+    """The largest table, in bytes of memory, that may be broadcast.
 
-    Nothing is broadcast on account of its size where the session has switched Spark's own
-    broadcasts off.
+    The default is 1/128 of the smallest Java heap, and at most 256 MiB. Nothing is broadcast on
+    account of its size where the session has switched Spark's own broadcasts off.
     """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+    default = min(_smallest_heap(spark.sparkContext) // 128, 256 << 20)
+    return int(spark.conf.get(BROADCAST_BYTES, str(default)))
+
+
+@cache
+def _smallest_heap(context: SparkContext) -> int:
+    own = context._jvm.Runtime.getRuntime().maxMemory()
+    return own if is_local(context) else min(own, context._jsc.sc().executorMemory() << 20)
+
+
+def is_local(context: SparkContext) -> bool:
+    """Whether everything runs in one process on one machine."""
+    return re.fullmatch(r"local(\[.*\])?", context.master) is not None
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -60,6 +60,6 @@ def read_edge_list(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def set_aside_malformed(lines: DataFrame, quarantine: str, overwrite: bool = False) -> DataFrame:
-    """Write the malformed lines unchanged to the folder ``quarantine``; return the others' edges."""
+    """Write malformed lines unchanged to the folder ``quarantine``; return the others' edges."""
     malformed(lines).select("line").write.mode(save_mode(overwrite)).text(quarantine)
     return well_formed(lines).select("src", "dst")

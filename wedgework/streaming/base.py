@@ -17,7 +17,9 @@ from wedgework.plans.scratch import scratch_scope
 from wedgework.sources.tables import CHANGES
 
 
-def change_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def change_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The edge changes in the Parquet files that arrive in ``folder``."""
     return _reader(spark, files_per_batch).schema(CHANGES).parquet(folder)
 

@@ -58,12 +58,12 @@ class TriangleEstimateStream(StreamJob):
         n_adds += known.metrics["n_adds"]
         next_rate = self._affordable_rate(known, rate, max(self._min_edges, self._share * n_adds))
 
-        weight = F.when(F.col("n_adds") > 0, 1.0).otherwise(F.try_divide(F.lit(1.0), F.lit(rate)))
-        published = ranked_triangles(Graph(known.select(*EDGE, weight.alias("label")))).agg(
+        chances = known.select(*EDGE, label=f"if(n_adds > 0, 1, {rate:.17e})")
+        published = ranked_triangles(Graph(chances)).agg(
             F.lit(version).alias("batch"),
             F.lit(n_adds).alias("n_adds"),
             F.lit(next_rate).alias("rate"),
-            F.expr("rint(coalesce(sum(ab * ac * bc), 0)) AS estimate"),
+            F.expr("rint(coalesce(sum(1 / (ab * ac * bc)), 0)) AS estimate"),
         )
         self.estimates.commit(version, published)
         self.sample.replace(version, known.df.where(self._lot < next_rate))

@@ -26,7 +26,8 @@ class EdgeIngest(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         if self._edges.has_reached(version):
             return
-        edges = set_aside_malformed(batch, f"{self.path}/quarantine/batch={version}", overwrite=True)
+        quarantine = f"{self.path}/quarantine/batch={version}"
+        edges = set_aside_malformed(batch, quarantine, overwrite=True)
         arrived = store(count_copies(edges).where("src < dst"))
         self._edges.commit(version, tally(EDGE, arrived.df, self._edges.rows_for(arrived).df))
 

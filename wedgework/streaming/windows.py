@@ -53,11 +53,11 @@ class WindowMotifStream(StreamJob):
         touched = store(
             self._adds.changes(version).df.selectExpr(windows).distinct(),
             first="min(window)",
-            last="max(window)",
+            last=f"max(window) + {self._reach}",
         )
         if not touched.n_rows:
             return
-        span = F.col("slot").between(touched.metrics["first"], touched.metrics["last"] + self._reach)
+        span = F.col("slot").between(touched.metrics["first"], touched.metrics["last"])
         edges = self._adds.read().df.where(span).selectExpr(windows, *EDGE)
         graphs = Graph.from_edges(lookup(edges, touched, ["window"], "left_semi"), by=["window"])
         start = period_start(F.col("window"), self._slide)
