@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import NO_BROADCASTS, assert_rows, frame, rows_of, session_settings
 from wedgework import Graph, Multigraph, settings
 from wedgework.functions.counting import WIDE_INTEGER, choose2, choose3
-from wedgework.operators import components, cycles, graphlets, similarity, triangles
+from wedgework.operators import components, cycles, graphlets, peeling, similarity, triangles
 from wedgework.plans import scratch
 from wedgework.plans.numbering import numbered
 from wedgework.plans.sizes import Sized
@@ -73,6 +73,12 @@ def test_a_long_path_needs_few_passes(spark, monkeypatch):
     assert len(passes) <= math.log2(5000)
 
 
+def test_a_long_tail_is_not_peeled_vertex_by_vertex(spark):
+    lollipop = spark.range(5001).selectExpr("id AS src", "if(id < 5000, id + 1, 4900) AS dst")
+    cores = peeling.core_numbers(Graph.from_edges(lollipop))
+    assert_rows(cores.groupBy("core").count(), [(1, 4900), (2, 101)])
+
+
 def test_one_hot_key_is_spread_over_the_tasks(spark):
     rows = spark.range(2000).selectExpr("id DIV 2000 AS key", "id AS x")
     other = rows.withColumnRenamed("x", "y")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from tests.brute_force import PlainGraph
 from tests.helpers import assert_rows, rows_of
-from wedgework.operators import communities, components, partition, peeling, ranking
+from wedgework.operators import communities, components, dense_subgraph, partition, peeling, ranking
 
 
 def test_component_motifs(zoo, plain_zoo):
@@ -29,6 +29,11 @@ def test_truss_numbers(zoo, plain_zoo):
     assert_rows(peeling.truss_numbers(zoo), [(*edge, k) for edge, k in trusses.items()])
 
 
+def test_toppling_chains_changes_no_result(zoo, plain_zoo, monkeypatch):
+    monkeypatch.setattr(peeling, "STALLED_PASSES", 1)
+    test_truss_numbers(zoo, plain_zoo)
+
+
 def test_k_truss(zoo, plain_zoo):
     truss = plain_zoo.k_truss(4)
     expected = [(*edge, len(truss.common(*edge))) for edge in truss.edges]
@@ -36,7 +41,7 @@ def test_k_truss(zoo, plain_zoo):
 
 
 def test_triangle_dense_subgraph(zoo, plain_zoo):
-    found = dict(rows_of(peeling.triangle_dense_subgraph(zoo)))
+    found = dict(rows_of(dense_subgraph.triangle_dense_subgraph(zoo)))
     inside = PlainGraph(edge for edge in plain_zoo.edges if found.keys() >= set(edge))
     assert found == inside.triangles_at
     # In a densest set, each vertex has at least as many triangles as the set has per vertex.
@@ -94,13 +99,13 @@ def test_triangle_weighted_rank(zoo, plain_zoo):
 
 
 def test_partition_is_balanced_and_keeps_most_triangles_whole(zoo, plain_zoo):
-    rows = rows_of(partition.triangle_preserving_partition(zoo, n_shards=3, slack=0.05, passes=1))
+    rows = rows_of(partition.triangle_preserving_partition(zoo, n_shards=3))
     shard = {vertex: number for vertex, number, _, _ in rows}
     cut = [ids for ids in plain_zoo.triangles if len({shard[v] for v in ids}) > 1]
     cut_at = Counter(v for ids in cut for v in ids)
     expected = [(v, shard[v], plain_zoo.triangles_at[v], cut_at[v]) for v in plain_zoo.neighbors]
     assert sorted(rows) == sorted(expected)
     sizes = Counter(shard.values())
-    assert sizes.keys() == {0, 1, 2} and max(sizes.values()) <= 1.05 * len(shard) / 3
+    assert sizes.keys() == {0, 1, 2} and max(sizes.values()) - min(sizes.values()) <= 1
     # Random shards would cut 8 of 9 triangles.
     assert len(cut) < len(plain_zoo.triangles) / 3

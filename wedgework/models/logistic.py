@@ -6,13 +6,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.plans.scratch import store
 
+# A mild ridge penalty, which keeps the weights finite where a feature separates the outcomes.
+PENALTY = 0.01
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -38,10 +41,9 @@ class LogisticModel:
         n_false = training.n_rows - n_true
         if not (n_true and n_false):
             return cls(math.log((n_true + 1) / (n_false + 1)), {})
-        # The penalty is a unit normal prior on each standardized weight.
-        fitted = LogisticRegression(regParam=1 / training.n_rows, tol=1e-4).fit(
-            training.df.withColumn("features", array_to_vector("values"))
-        )
+        # With this few features, reweighted least squares needs far fewer passes than L-BFGS.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=1e-2)
+        fitted = learner.fit(training.df.withColumn("features", array_to_vector("values")))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
 
     @property

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework import settings
 from wedgework.functions.counting import choose2
 from wedgework.functions.rows import fan_out, in_order
 from wedgework.operators.canonical import canonicalize
@@ -62,10 +61,14 @@ def ranked_wedges(graph: Graph, min_far_degree: int = 2) -> DataFrame:
 
 
 def hot_diagonals(graph: Graph) -> HotKeys | None:
-    """The diagonals with too many centers for one task. Only two hubs can form one."""
-    if graph.degrees.metrics["n_hubs"] < 2:
+    """The diagonals with too many centers for one task, or None if there are none.
+
+    Only two hubs can form one, and each center is either a hub too or ranks below both.
+    """
+    n_hubs = graph.degrees.metrics["n_hubs"]
+    if n_hubs + graph.upper_lists.metrics["n_below_two_hubs"] <= graph.hub_degree:
         return None
-    between_hubs = ranked_wedges(graph, settings.hot_key_rows(graph.spark) + 1)
+    between_hubs = ranked_wedges(graph, graph.hub_degree + 1)
     return HotKeys.among([*graph.by, *DIAGONAL], between_hubs).found()
 
 

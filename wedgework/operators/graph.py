@@ -33,8 +33,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
 class Graph:
     """Distinct edges ``src < dst``, and the tables derived from them, each computed once.
 
-    The edges may have a column ``label``, which the motif searches carry along. Columns named in
-    ``by`` tell many graphs apart, so that they can be searched in one run.
+    The edges may have a column ``label``, which the motif searches carry along.
+
+    Columns named in ``by`` tell many graphs apart, so that their triangles, four-cycles, cliques of
+    four and quadrilaterals can be listed or totaled in one run. All other operators take one graph.
     """
 
     def __init__(self, edges: Sized, by: Sequence[str] = ()):
@@ -70,6 +72,11 @@ class Graph:
         """Each edge in both directions, as (vertex, neighbor)."""
         return both_ways(self.edges.df)
 
+    @cached_property
+    def hub_degree(self) -> int:
+        """The degree above which a vertex is a hot key."""
+        return settings.hot_key_rows(self.spark)
+
     @cached_property
     def degrees(self) -> Stored:
         """One row (vertex, degree) per vertex. Its metric ``n_hubs`` counts the hot vertices."""
@@ -77,7 +84,7 @@ class Graph:
             self.edges.df.selectExpr(*self.by, "explode(array(src, dst)) AS vertex")
             .groupBy(*self.by, "vertex")
             .agg(F.count("*").alias("degree")),
-            n_hubs=f"count_if(degree > {settings.hot_key_rows(self.spark)})",
+            n_hubs=f"count_if(degree > {self.hub_degree})",
         )
 
     @cached_property
@@ -107,7 +114,8 @@ class Graph:
     def upper_lists(self) -> Stored:
         """Each vertex that has higher-ranked neighbors, with those in ``above``, lowest first.
 
-        ``degrees`` holds their degrees, and ``labels`` the labels of the edges to them.
+        ``degrees`` holds their degrees, and ``labels`` the labels of the edges to them. The metric
+        ``n_below_two_hubs`` counts the lists that end in two hot vertices.
         """
         label = ", label" if self.is_labeled else ""
         rising = self.with_degrees(self.edges.df, "src", "dst").selectExpr(
@@ -131,7 +139,8 @@ class Graph:
                 "upper.id AS above",
                 "upper.degree AS degrees",
                 *self.if_labeled("upper.label AS labels"),
-            )
+            ),
+            n_below_two_hubs=f"count_if(try_element_at(degrees, -2) > {self.hub_degree})",
         )
 
     @cached_property

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework import settings
 from wedgework.functions.rows import comma_separated
 from wedgework.operators.two_sided import TwoSidedGraph, own_id
 from wedgework.plans.scratch import Stored, store
@@ -92,7 +91,7 @@ def _companions(sides: TwoSidedGraph, min_groups: int, min_members: int) -> Data
         graph.with_degrees(sides.links, "member", "group").where(
             f"member_degree >= {min_groups} AND group_degree >= {min_members}"
         ),
-        n_busy=f"count_if(member_degree > {settings.hot_key_rows(graph.spark)})",
+        n_busy=f"count_if(member_degree > {graph.hub_degree})",
     )
     anchors = links.df.selectExpr("member", "group AS anchor", "group_degree AS anchor_degree")
     groups = links.select("member", "group", "group_degree")
@@ -108,7 +107,7 @@ def _companions(sides: TwoSidedGraph, min_groups: int, min_members: int) -> Data
         return expand(anchors, None)
     busiest_first = Window.partitionBy("group").orderBy(F.desc("member_degree"), "member")
     busiest = store(
-        links.df.where(F.col("member_degree") > settings.hot_key_rows(graph.spark))
+        links.df.where(F.col("member_degree") > graph.hub_degree)
         .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") < min_members)
         .selectExpr("group AS anchor", "member")

@@ -2,116 +2,62 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.randomness import random_below, random_unit
-from wedgework.functions.rows import fan_out
+from wedgework.functions.randomness import random_unit
 from wedgework.operators.components import ancestors, contract
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph, both_ways
-from wedgework.operators.triangles import edge_triangles, ranked_triangles
+from wedgework.operators.triangles import ranked_triangles, triangle_sides
 from wedgework.plans.numbering import numbered
-from wedgework.plans.scratch import Stored, store
+from wedgework.plans.scratch import joinable, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import tally
 
-# Applicants to a shard are admitted in cohorts of similar gain, each cut into this many lots.
-_LOTS = 64
-_GAIN_CLASSES = 64
-
 
-def triangle_preserving_partition(
-    graph: Graph, n_shards: int = 8, slack: float = 0.03, passes: int = 3, seed: int = 0
-) -> DataFrame:
+def triangle_preserving_partition(graph: Graph, n_shards: int = 8, seed: int = 0) -> DataFrame:
     """One row (vertex, shard, n_triangles, n_cut) per vertex; ``n_cut`` of its triangles are split.
 
     Vertices are merged into ever larger clusters along the edges with the most triangles, lined up
-    cluster by cluster, and cut into equal shards (Aydin, Bateni and Mirrokni, "Distributed Balanced
-    Partitioning via Linear Embedding", 2016). In each of ``passes``, vertices then move to where
-    they complete more triangles. No shard outgrows an equal share by more than ``slack``.
+    cluster by cluster, and cut into shards whose sizes differ by at most one (Aydin, Bateni and
+    Mirrokni, "Distributed Balanced Partitioning via Linear Embedding", 2016).
     """
-    n_vertices = graph.degrees.n_rows
+    if n_shards < 1:
+        raise ValueError("n_shards must be at least 1.")
     lineage = _cluster_lineage(graph, n_shards, seed)
-    order = [*reversed(lineage.df.columns[1:]), "vertex"]
-    line = numbered(store(lookup(graph.degrees.df, lineage, ["vertex"], "left")).df, [], order)
-    shards = store(
-        line.selectExpr("vertex", f"int(position * {n_shards} DIV {max(n_vertices, 1)}) AS shard")
-    )
-    capacity = max(math.ceil(n_vertices / n_shards), int(n_vertices / n_shards * (1 + slack)))
-    triangles = store(ranked_triangles(graph).select(*"abc")).df
-    for number in range(passes):
-        corners = _corners(graph, triangles, shards)
-        shards = _move(corners, shards, n_shards, capacity, seed + number)
-    counts = _corners(graph, triangles, shards).selectExpr(
-        "vertex", "shard", "1 AS n_triangles", "int(NOT (shard <=> target)) AS n_cut"
+    vertices = store(lookup(graph.degrees.df, lineage, ["vertex"], "left"))
+    line = numbered(vertices.df, [], list(reversed(lineage.df.columns)))
+    shard = f"int(position * {n_shards} DIV {max(vertices.n_rows, 1)}) AS shard"
+    shards = store(line.selectExpr("vertex", shard))
+
+    triangles = ranked_triangles(graph)
+    for corner in "abc":
+        triangles = graph.attach(triangles, shards, corner, **{f"{corner}_shard": "shard"})
+    corners = triangles.selectExpr(
+        "stack(3, a, a_shard, b, b_shard, c, c_shard) AS (vertex, shard)",
+        "1 AS n_triangles",
+        "int(a_shard != b_shard OR a_shard != c_shard) AS n_cut",
     )
-    return tally(["vertex", "shard"], shards.df, counts)
+    return tally(["vertex", "shard"], shards.df, corners)
 
 
 def _cluster_lineage(graph: Graph, n_shards: int, seed: int) -> Sized:
     """Rows (vertex, leader1, leader2, ...) that name a vertex's ever larger clusters."""
-    edges = store(edge_triangles(graph).where("support > 0").select(*EDGE, "support"))
+    edges, n_clusters = store(tally(EDGE, triangle_sides(graph))), graph.degrees.n_rows
     levels: list[Sized] = []
-    while not levels or (edges.n_rows and levels[-1].n_rows > n_shards):
+    while not levels or (edges.n_rows and n_clusters > n_shards):
         arcs = both_ways(edges.df)
-        volumes = store(
-            arcs.groupBy("neighbor").agg(F.sum("support").alias("volume"), F.count("*").alias("n"))
+        totals = arcs.groupBy("neighbor").agg(
+            F.sum("support").alias("volume"), F.count("*").alias("n_arcs")
         )
-        hubs = HotKeys.counted(volumes.df, ["neighbor"], "n")
+        volumes = joinable(Sized(totals, n_clusters))
+        hubs = HotKeys.counted(volumes.df, ["neighbor"], "n_arcs")
         arcs = lookup(arcs, volumes, ["neighbor"], hot=hubs)
         # Dividing by the volume keeps hubs and large clusters from swallowing everything.
         affinity = F.col("support") / (F.col("volume") + random_unit(seed, "neighbor"))
         leaders, merged = contract(edges.df, arcs, affinity, seed + len(levels))
         levels.append(leaders)
-        edges = store(tally(EDGE, merged))
+        edges, n_clusters = store(tally(EDGE, merged)), leaders.n_rows
     return ancestors(levels)
-
-
-def _corners(graph: Graph, triangles: DataFrame, shards: Stored) -> DataFrame:
-    """Each corner (vertex, shard), with the ``target`` shard if one holds both other corners."""
-    for corner in "abc":
-        triangles = graph.attach(triangles, shards, corner, **{f"at_{corner}": "shard"})
-    return triangles.select(
-        fan_out(
-            ("vertex", "shard", "target"),
-            ("a", "at_a", "if(at_b = at_c, at_b, NULL)"),
-            ("b", "at_b", "if(at_a = at_c, at_a, NULL)"),
-            ("c", "at_c", "if(at_a = at_b, at_a, NULL)"),
-        )
-    )
-
-
-def _move(corners: DataFrame, shards: Stored, n_shards: int, capacity: int, seed: int) -> Stored:
-    """Move vertices that would gain, the best first, for as long as their targets have room."""
-    gain = "max(count) - max(if(target = shard, count, 0))"
-    wishes = store(
-        corners.where("target IS NOT NULL")
-        .groupBy("vertex", "shard", "target")
-        .count()
-        .groupBy("vertex")
-        .agg(F.max_by("target", "count").alias("target"), F.expr(f"{gain} AS gain"))
-        .where("gain > 0")
-        .select(
-            "vertex",
-            "target",
-            (F.floor(F.log2("gain")) * _LOTS + random_below(_LOTS, seed, "vertex")).alias("lot"),
-        )
-    )
-    residents = shards.df.selectExpr("shard AS target")
-    queue = Window.partitionBy("target").orderBy(F.desc_nulls_first("lot"))
-    admitted = (
-        wishes.df.unionByName(residents, allowMissingColumns=True)
-        .groupBy("target", "lot")
-        .count()
-        .withColumn("filled", F.sum("count").over(queue))
-        .where(F.col("filled") <= capacity)
-        .select("target", "lot")
-    )
-    lots = Sized(admitted, n_shards * (_GAIN_CLASSES * _LOTS + 1))
-    moves = Sized(lookup(wishes.df, lots, ["target", "lot"], "left_semi"), wishes.n_rows)
-    moved = lookup(shards.df, moves, ["vertex"], "left")
-    return store(moved.selectExpr("vertex", "coalesce(target, shard) AS shard"))

@@ -1,37 +1,42 @@
-"""Cores, trusses and dense subgraphs: what is left when weakly tied parts are stripped away.
+"""Cores and trusses: what is left when weakly tied parts are stripped away.
 
-Cores and trusses are one problem. There are *members* (vertices, or edges) and *cells* that bind
-them (edges, or triangles). A member's number is the largest k for which it belongs to a set whose
-members are each in k cells of that set. All k are settled together, by lowering each cell's level
-to the h-index of its members' cells until nothing changes (Sariyüce, Seshadhri and Pinar, "Local
-Algorithms for Hierarchical Dense Subgraph Discovery", 2018).
+The two are one problem. There are *members* (vertices, or edges) and *cells* that bind them (edges,
+or triangles). A member's number is the largest k for which it belongs to a set whose members are
+each in k cells of that set. All k are settled together: each cell has a *level*, which is lowered
+to the h-index of each of its members' cells until nothing changes (Sariyüce, Seshadhri and Pinar,
+"Local Algorithms for Hierarchical Dense Subgraph Discovery", 2018).
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wedgework.functions.rows import fan_out, in_order
+from wedgework.operators.components import connected_components
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
-from wedgework.plans.scratch import joinable, store
+from wedgework.operators.triangles import SIDES, ranked_triangles
+from wedgework.plans.scratch import Stored, joinable, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 
-SIDES = ("ab", "ac", "bc")
 _NO_CEILING = 2**31 - 1
+# Peeling has stalled if the number of falling cells has not halved in this many passes.
+STALLED_PASSES = 10
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """One row (vertex, degree, core) per vertex: the largest k whose k-core contains it."""
-    return _summarize(_settle(graph.edges.df.select(*EDGE))).toDF("vertex", "degree", "core")
+    return _Peeling(graph.edges.df.select(*EDGE)).run().toDF("vertex", "degree", "core")
 
 
 def truss_numbers(graph: Graph) -> DataFrame:
     """One row (src, dst, truss) per edge: the largest k whose k-truss contains it."""
     graph = graph.with_edge_ids()
-    levels = _summarize(_settle(ranked_triangles(graph).select(*SIDES)))
+    levels = _Peeling(ranked_triangles(graph).select(*SIDES)).run()
     return graph.edges.df.join(levels, F.expr("label = member"), "left").selectExpr(
         *EDGE, "coalesce(level, 0) + 2 AS truss"
     )
@@ -42,97 +47,106 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     if k < 3:
         raise ValueError("k must be at least 3; every edge is in the 2-truss.")
     graph = graph.with_edge_ids()
-    kept = _summarize(_settle(ranked_triangles(graph).select(*SIDES), k - 2, k - 2))
+    kept = _Peeling(ranked_triangles(graph).select(*SIDES), floor=k - 2, ceiling=k - 2).run()
     return graph.edges.df.join(kept, F.expr("label = member")).selectExpr(
         *EDGE, "n_cells AS support"
     )
 
 
-def _incidences(cells: DataFrame) -> DataFrame:
-    members = ", ".join(name for name in cells.columns if name not in ("level", "fell"))
-    return cells.selectExpr(f"explode(array({members})) AS member", "level")
-
-
-def _summarize(cells: DataFrame) -> DataFrame:
-    return (
-        _incidences(cells)
-        .groupBy("member")
-        .agg(F.count("*").alias("n_cells"), F.max("level").alias("level"))
-    )
+class _Peeling:
+    """Settles ``cells``, each a row of member ids.
 
-
-def _settle(members: DataFrame, floor: int = 0, ceiling: int = _NO_CEILING) -> DataFrame:
-    """Give each cell, a row of member ids, its ``level``, which is at most ``ceiling``.
-
-    Cells that fall below ``floor`` are dropped. Once few cells fall in a pass, only their members
-    are looked at again and the cells are no longer shuffled.
+    Levels start from ``ceiling``, and cells that fall below ``floor`` are dropped.
     """
-    cells, unsettled, previous = members.withColumn("level", F.lit(ceiling)), None, None
-    while True:
-        limits = _level_limits(cells, unsettled)
-        busy = HotKeys.counted(limits.df, ["member"], "n_cells")
-        for name in members.columns:
-            limit = limits.select(**{name: "member", f"{name}_h": "h"})
-            cells = lookup(cells, limit, [name], "left", busy)
-        lowest = f"least(level, {', '.join(f'{name}_h' for name in members.columns)})"
-        current = store(
-            cells.selectExpr(*members.columns, f"{lowest} AS level", f"{lowest} < level AS fell"),
-            n_fell="count_if(fell)",
-        )
-        if previous is not None:
-            previous.discard()
-        cells, previous = current.df.where(f"level >= {floor}"), current
-        if not current.metrics["n_fell"]:
-            return cells
-        shaken = _incidences(current.df.where("fell")).select("member")
-        unsettled = Sized(shaken, len(members.columns) * current.metrics["n_fell"])
-
-
-def _level_limits(cells: DataFrame, unsettled: Sized | None) -> Sized:
-    """For at least the unsettled members, the largest h with h cells of level h or more."""
-    incidences = _incidences(cells)
-    is_local = unsettled is not None and unsettled.is_small
-    if is_local:
-        incidences = lookup(incidences, unsettled, ["member"], "left_semi")
-    # The window sees one row per distinct level, not one per cell, so hubs do not weigh on it.
-    from_top = Window.partitionBy("member").orderBy(F.desc("level"))
-    limits = (
-        incidences.groupBy("member", "level")
-        .count()
-        .withColumn("n_cells", F.sum("count").over(from_top))
-        .groupBy("member")
-        .agg(F.expr("int(max(least(level, n_cells))) AS h"), F.expr("max(n_cells) AS n_cells"))
-    )
-    return joinable(Sized(limits, unsettled.n_rows) if is_local else Sized(limits))
-
 
-def triangle_dense_subgraph(graph: Graph, guarantee: float = 0.3) -> DataFrame:
-    """A vertex set with at least ``guarantee`` times the most triangles per vertex of any set.
+    def __init__(self, cells: DataFrame, floor: int = 0, ceiling: int = _NO_CEILING):
+        self._members, self._floor = cells.columns, floor
+        self._cells = cells.withColumn("level", F.lit(ceiling))
+        self._table: Stored | None = None
+        self._sizes = store(self._incidences(self._cells).groupBy("member").count())
+        self._busy = HotKeys.counted(self._sizes.df, ["member"], "count")
+
+    def run(self) -> DataFrame:
+        """One row (member, n_cells, level) per member that has cells left."""
+        n_fallen = [self._lower(self._sizes.select("member", cap="count"))]
+        while n_fallen[-1]:
+            with scratch_scope() as scope:
+                if len(n_fallen) > STALLED_PASSES and 2 * n_fallen[-1] > n_fallen[-STALLED_PASSES]:
+                    n_fallen = [self._lower(self._h_indexes(), self._domino_caps())]
+                else:
+                    n_fallen.append(self._lower(self._h_indexes()))
+                scope.keep(self._table)
+        return (
+            self._incidences(self._cells)
+            .groupBy("member")
+            .agg(F.count("*").alias("n_cells"), F.max("level").alias("level"))
+        )
 
-    Rows are (vertex, n_triangles), counted inside the set. Each pass strips all vertices that are
-    in too few triangles to belong to a set much denser than the best so far, which ends after
-    O(log n) passes (Tsourakakis, "The K-clique Densest Subgraph Problem", 2015).
-    """
-    if not 0 < guarantee < 1 / 3:
-        raise ValueError("guarantee must lie between 0 and 1/3.")
-    triangles = store(ranked_triangles(graph).select(*"abc")).df
-    inside, best, best_density = triangles, None, -1.0
-    while True:
-        counts = store(
-            inside.selectExpr("explode(array(a, b, c)) AS vertex")
-            .groupBy("vertex")
-            .agg(F.count("*").alias("n_triangles")),
-            density="coalesce(avg(n_triangles) / 3, 0D)",
-            most="coalesce(max(n_triangles), 0)",
+    def _incidences(self, cells: DataFrame) -> DataFrame:
+        return cells.selectExpr(f"explode(array({', '.join(self._members)})) AS member", "level")
+
+    def _lower(self, *cap_tables: Sized) -> int:
+        """Lower each cell to the ``cap`` of each of its members; return how many cells fell."""
+        cells, caps = self._cells, []
+        for table in cap_tables:
+            for member in self._members:
+                caps.append(f"cap{len(caps)}")
+                named = table.select(**{member: "member", caps[-1]: "cap"})
+                cells = lookup(cells, named, [member], "left", self._busy)
+        lowest = f"int(least(level, {', '.join(caps)}))"
+        lowered = store(
+            cells.selectExpr(*self._members, f"{lowest} AS level", f"{lowest} < level AS fell"),
+            n_fallen="count_if(fell)",
+        )
+        if self._table is not None:
+            self._table.discard()
+        self._table, self._cells = lowered, lowered.df.where(f"level >= {self._floor}")
+        return lowered.metrics["n_fallen"]
+
+    def _h_indexes(self) -> Sized:
+        """Cap members at the largest h for which they have h cells of level h or more.
+
+        Once few cells fall in a pass, only their members are looked at, and the cells are scanned
+        but no longer shuffled.
+        """
+        incidences, n_members = self._incidences(self._cells), self._sizes.n_rows
+        shaken = Sized(
+            self._incidences(self._table.df.where("fell")),
+            len(self._members) * self._table.metrics["n_fallen"],
+        )
+        if shaken.n_rows < n_members and shaken.is_small:
+            incidences, n_members = lookup(incidences, shaken, ["member"], "semi"), shaken.n_rows
+        # The window sees one row per distinct level, not one per cell, so hubs do not weigh on it.
+        from_top = Window.partitionBy("member").orderBy(F.desc("level"))
+        caps = (
+            incidences.groupBy("member", "level")
+            .count()
+            .withColumn("n_cells", F.sum("count").over(from_top))
+            .groupBy("member")
+            .agg(F.expr("max(least(level, n_cells)) AS cap"))
+        )
+        return joinable(Sized(caps, n_members))
+
+    def _domino_caps(self) -> Sized:
+        """Topple whole chains of members that would otherwise fall one per pass.
+
+        A member with no cell to spare at its level falls as soon as one next to it does. So of
+        each connected set of such members, all fall if any does.
+        """
+        frail = store(
+            self._incidences(self._cells)
+            .groupBy("member", "level")
+            .count()
+            .groupBy("member")
+            .agg(F.max("level").alias("level"), F.max_by("count", "level").alias("n_cells"))
+            .where("n_cells <= level")
         )
-        if counts.metrics["density"] > best_density:
-            best, best_density = counts.df, counts.metrics["density"]
-        threshold = best_density / guarantee
-        if counts.metrics["most"] <= threshold:
-            return best
-        kept = counts.where(F.col("n_triangles") > threshold)
-        inside = triangles
-        for corner in "abc":
-            inside = graph.attach(inside, kept, corner, "left_semi")
-        if not kept.is_small:
-            inside = triangles = store(inside).df
+        ties = self._cells.select("level", fan_out("xy", *combinations(self._members, 2)))
+        for end in "xy":
+            ties = lookup(ties, frail.select(**{end: "member"}, own="level"), [end], hot=self._busy)
+            ties = ties.where("own = level").drop("own")
+        roots = connected_components(Graph(store(ties.select(*in_order("x", "y")))))
+        chained = store(lookup(frail.df, roots.select("root", member="vertex"), ["member"])).df
+        falling = store(chained.where("n_cells < level").select("root").distinct())
+        toppled = lookup(chained, falling, ["root"], "semi", HotKeys.among(["root"], chained))
+        return store(toppled.selectExpr("member", "level - 1 AS cap"))

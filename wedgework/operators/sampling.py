@@ -260,7 +260,7 @@ def estimate_clustering_by_degree(graph: Graph, error: float = 0.02, seed: int =
     ).select(*classes.df.columns, ratio("n_closed", "n_drawn", 0.0).alias("closed_share"))
 
 
-def estimate_two_hop_reach(graph: Graph, precision: int = 12) -> DataFrame:
+def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     """One row (vertex, degree, reach): about how many other vertices are within two steps.
 
     Each neighborhood becomes a HyperLogLog sketch of 2^precision registers, and a vertex merges

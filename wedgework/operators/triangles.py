@@ -16,6 +16,7 @@ from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import store
 from wedgework.plans.tally import tally
 
+SIDES = ("ab", "ac", "bc")
 _APEXES = "array_intersect(a_above, b_above)"
 
 
@@ -78,6 +79,12 @@ def vertex_triangles(graph: Graph) -> DataFrame:
     return tally(["vertex"], graph.degrees.df, triangle_corners(graph))
 
 
+def triangle_sides(graph: Graph) -> DataFrame:
+    """Rows (src, dst, support) that count each triangle on all three sides."""
+    sides = fan_out(EDGE, ("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
+    return list_triangles(graph).select(sides, F.lit(1).alias("support"))
+
+
 def edge_triangles(graph: Graph) -> DataFrame:
     """One row (src, dst, src_degree, dst_degree, support) per edge.
 
@@ -88,8 +95,7 @@ def edge_triangles(graph: Graph) -> DataFrame:
         F.expr("if(a < b, a_degree, b_degree) AS src_degree"),
         F.expr("if(a < b, b_degree, a_degree) AS dst_degree"),
     )
-    sides = ranked_triangles(graph).select(fan_out("xy", "ab", "ac", "bc"))
-    return tally(EDGE, edges, sides.select(*in_order("x", "y"), F.lit(1).alias("support")))
+    return tally(EDGE, edges, triangle_sides(graph))
 
 
 def labeled_with_support(graph: Graph) -> Graph:

@@ -28,7 +28,7 @@ _WRITE_OPTIONS = {
 }
 
 _run_folders: dict[str, str] = {}
-_scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def store(df: DataFrame, **metrics: Column | str) -> Stored:
     table = spark.read.schema(df.schema).parquet(folder)
     stored = Stored(table, seen.pop("_"), column_bytes, seen, folder)
     if (scope := _scope.get()) is not None:
-        scope.append(stored)
+        scope.tables.append(stored)
     return stored
 
 
@@ -71,16 +71,30 @@ def joinable(table: Sized) -> Sized:
     return table if table.is_small else store(table.df)
 
 
+class Scope:
+    """The tables stored inside one ``scratch_scope``."""
+
+    def __init__(self, outer: Scope | None):
+        self.outer = outer
+        self.tables: list[Stored] = []
+
+    def keep(self, table: Stored) -> None:
+        """Let ``table`` outlive this scope."""
+        self.tables = [other for other in self.tables if other is not table]
+        if self.outer is not None:
+            self.outer.tables.append(table)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Free the tables stored inside the block when it ends. Write results out before then."""
-    tables: list[Stored] = []
-    token = _scope.set(tables)
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        for table in tables:
+        for table in scope.tables:
             table.discard()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.operators import communities, components, partition, peeling, ranking
+from wedgework.operators import communities, components, dense_subgraph, partition, peeling, ranking
 from wedgework.queries.common import ACCOUNT_GRAPH_CTES, account_graph
 
 
@@ -30,7 +30,7 @@ def truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_dense_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A set of accounts with nearly the most triangles per account."""
-    return peeling.triangle_dense_subgraph(account_graph(spark, data_dir))
+    return dense_subgraph.triangle_dense_subgraph(account_graph(spark, data_dir))
 
 
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
