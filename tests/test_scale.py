@@ -14,7 +14,7 @@ from tests.helpers import NO_BROADCASTS, assert_rows, frame, rows_of, session_se
 from wedgework import Graph, Multigraph, settings
 from wedgework.functions.counting import WIDE_INTEGER, choose2, choose3
 from wedgework.operators import components, cycles, graphlets, peeling, similarity, triangles
-from wedgework.plans import scratch
+from wedgework.plans import scratch, skew
 from wedgework.plans.numbering import numbered
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, grid_join, lookup, pairs_within, with_group_size
@@ -97,6 +97,12 @@ def test_one_hot_key_is_spread_over_the_tasks(spark):
             assert largest_share(result) < 0.3
 
 
+def test_the_list_of_hot_keys_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
+    counts = spark.range(500).selectExpr("id AS key", "if(id < 2, 1000000, 2000) AS n")
+    assert_rows(HotKeys.counted(counts, ["key"], "n").df, [(0, 10**6), (1, 10**6)])
+
+
 def test_only_tables_of_known_small_size_are_broadcast(spark):
     lists = scratch.store(spark.range(10).selectExpr("id", "sequence(id, id + 9999) AS ids"))
     with session_settings(spark, {settings.BROADCAST_BYTES: "100000"}):
@@ -117,6 +123,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_graph_outlives_the_scopes_that_it_is_used_in(spark):
+    graph = Graph.from_edges(spark.range(3).selectExpr("id AS src", "(id + 1) % 3 AS dst"))
+    for _ in range(2):
+        with scratch.scratch_scope():
+            assert_rows(triangles.list_triangles(graph), [(0, 1, 2)])
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(settings, "SCRATCH_FOLDER", "spark.some.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -173,9 +173,10 @@ def test_a_reload_doubles_no_row(spark, tmp_path):
 
 
 def test_a_rerun_replaces_the_simple_edge_table(spark, tmp_path):
-    tables.write_simple_edge_table(edge_frame(spark, [(8, 9)]), str(tmp_path))
+    tables.write_simple_edge_table(edge_frame(spark, [(8, 9)]), f"{tmp_path}/edges")
     edges = edge_frame(spark, [(2, 1), (1, 2), (3, 3), (None, 1), (3, 1)])
-    assert_rows(tables.write_simple_edge_table(edges, str(tmp_path)), [(1, 2, 2), (1, 3, 1)])
+    stored = tables.write_simple_edge_table(edges, f"{tmp_path}/edges", overwrite=True)
+    assert_rows(stored, [(1, 2, 2), (1, 3, 1)])
 
 
 def test_motif_tables_resume_after_a_stop(spark, tmp_path, monkeypatch):

@@ -22,24 +22,25 @@ MOTIF_TABLES = {"triangles": list_triangles, "quadrilaterals": list_quadrilatera
 
 
 def load_edge_list(
-    spark: SparkSession, inputs: Paths, table: str, quarantine: str, overwrite: bool = True
+    spark: SparkSession, inputs: Paths, table: str, quarantine: str, overwrite: bool = False
 ) -> DataFrame:
     """Load text files into a table (src, dst), a row per well-formed line, and return it.
 
-    Malformed lines go unchanged to ``quarantine``. A rerun replaces both, so it doubles no row.
+    Malformed lines go unchanged to ``quarantine``. A rerun never doubles a row: it replaces both
+    outputs with ``overwrite``, and is refused without.
     """
     check_outputs(spark, inputs, [table, quarantine], overwrite)
     edges = set_aside_malformed(read_lines(spark, inputs), quarantine, overwrite)
     return write_table(edges, table, overwrite)
 
 
-def write_simple_edge_table(edges: DataFrame, table: str, overwrite: bool = True) -> DataFrame:
+def write_simple_edge_table(edges: DataFrame, table: str, overwrite: bool = False) -> DataFrame:
     """Store each undirected edge once as (src < dst, copies), and return the table."""
     return write_table(count_copies(edges).where("src < dst"), table, overwrite)
 
 
 def write_adjacency_table(
-    edges: DataFrame, table: str, block_size: int = 1000, overwrite: bool = True
+    edges: DataFrame, table: str, block_size: int = 1000, overwrite: bool = False
 ) -> DataFrame:
     """Store the sorted neighbor lists in blocks of ``block_size``, and return the table."""
     with scratch_scope():

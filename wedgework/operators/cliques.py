@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,28 +85,32 @@ def maximal_cliques(graph: Graph) -> DataFrame:
 def _local_clique_finder():
     """A UDF from one vertex's links, each [x, neighbors of x...], to their maximal cliques.
 
-    This is the pivoting search of Bron and Kerbosch. It is defined locally so that it is sent to
-    the executors by value, and they need no copy of this package.
+    This is the pivoting search of Bron and Kerbosch, with sets held as bit masks. It is defined
+    locally so that it is sent to the executors by value, and they need no copy of this package.
     """
 
+    def bits_of(mask: int):
+        while mask:
+            yield mask & -mask
+            mask &= mask - 1
+
     def find(links):
-        neighbors = {}
+        bit, neighbors = defaultdict(lambda: 1 << len(bit)), defaultdict(int)
         for x, *others in links:
-            neighbors.setdefault(x, set()).update(others)
             for y in others:
-                neighbors.setdefault(y, set()).add(x)
-        cliques, pending = [], [([], set(neighbors), set())]
+                neighbors[bit[x]] |= bit[y]
+                neighbors[bit[y]] |= bit[x]
+        ids = list(bit)
+        cliques, pending = [], [(0, sum(neighbors), 0)]
         while pending:
             clique, untried, tried = pending.pop()
-            if not untried:
-                if not tried:
-                    cliques.append(clique)
+            if not untried | tried:
+                cliques.append([ids[x.bit_length() - 1] for x in bits_of(clique)])
                 continue
-            pivot = max(untried | tried, key=lambda x: len(untried & neighbors[x]))
-            for x in untried - neighbors[pivot]:
-                pending.append(([*clique, x], untried & neighbors[x], tried & neighbors[x]))
-                untried.remove(x)
-                tried.add(x)
+            covered = (untried & neighbors[pivot] for pivot in bits_of(untried | tried))
+            for x in bits_of(untried & ~max(covered, key=int.bit_count)):
+                pending.append((clique | x, untried & neighbors[x], tried & neighbors[x]))
+                untried, tried = untried & ~x, tried | x
         return cliques
 
     return F.udf(find, "array<array<bigint>>", useArrow=True)

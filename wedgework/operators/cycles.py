@@ -61,7 +61,7 @@ def ranked_wedges(graph: Graph, min_far_degree: int = 2) -> DataFrame:
 
 
 def hot_diagonals(graph: Graph) -> HotKeys | None:
-    """The diagonals with too many centers for one task, or None if there are none.
+    """The diagonals with too many centers for one task, or None if there cannot be any.
 
     Only two hubs can form one, and each center is either a hub too or ranks below both.
     """
@@ -69,7 +69,7 @@ def hot_diagonals(graph: Graph) -> HotKeys | None:
     if n_hubs + graph.upper_lists.metrics["n_below_two_hubs"] <= graph.hub_degree:
         return None
     between_hubs = ranked_wedges(graph, graph.hub_degree + 1)
-    return HotKeys.among([*graph.by, *DIAGONAL], between_hubs).found()
+    return HotKeys.among([*graph.by, *DIAGONAL], between_hubs)
 
 
 def cycle_wedges(graph: Graph, hot: HotKeys | None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.rows import fan_out
 from wedgework.operators.edges import simplify
-from wedgework.plans.scratch import Stored, store
+from wedgework.plans.scratch import Stored, current_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 
@@ -43,6 +43,7 @@ class Graph:
         self.edges = edges
         self.by = list(by)
         self.is_labeled = "label" in edges.df.columns
+        self._scope = current_scope()
 
     @classmethod
     def from_edges(
@@ -80,7 +81,7 @@ class Graph:
     @cached_property
     def degrees(self) -> Stored:
         """One row (vertex, degree) per vertex. Its metric ``n_hubs`` counts the hot vertices."""
-        return store(
+        return self._scope.store(
             self.edges.df.selectExpr(*self.by, "explode(array(src, dst)) AS vertex")
             .groupBy(*self.by, "vertex")
             .agg(F.count("*").alias("degree")),
@@ -126,7 +127,7 @@ class Graph:
             f" if(src_degree <= dst_degree, dst, src) AS id{label}) AS upper",
         )
         # Building partial lists before the shuffle would save nothing, so the shuffle comes first.
-        return store(
+        return self._scope.store(
             rising.repartition(*self.by, "vertex")
             .groupBy(*self.by, "vertex")
             .agg(

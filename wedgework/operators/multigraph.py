@@ -215,7 +215,7 @@ class Multigraph:
         """Two different ids on a vertex's list, x repeated and y maybe, with their copies."""
         hot = None
         if self.simple.hubs is not None:
-            hot = HotKeys.counted(self._list_sizes, ["vertex"], "n_repeated", "n_entries").found()
+            hot = HotKeys.counted(self._list_sizes, ["vertex"], "n_repeated", "n_entries")
         repeats = self._entries.where("copies > 1").toDF("vertex", "x", "n_x")
         return grid_join(repeats, self._entries.toDF("vertex", "y", "n_y"), ["vertex"], hot).where(
             "n_y = 1 OR x < y"

@@ -22,7 +22,7 @@ from wedgework.operators.cycles import DIAGONAL, WEDGE, cycle_wedges, hot_diagon
 from wedgework.operators.graph import Graph
 from wedgework.operators.paths import PAIR
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import HotKeys, lookup, pairs_within
+from wedgework.plans.skew import HotKeys, any_hot, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
 
@@ -84,7 +84,7 @@ def find_overlaps(graph: Graph) -> Overlaps:
     """Count the cycles on every diagonal of the graph."""
     hot = hot_diagonals(graph)
     wedges = store(cycle_wedges(graph, hot).select(*WEDGE)).df
-    if hot is None:
+    if not any_hot(hot):
         pairs = _cycles_per_pair(wedges, wedges)
         return Overlaps(pairs.withColumn("n_crowd_cycles", F.lit(0)), None)
 
@@ -111,7 +111,7 @@ def _cycles_per_pair(wedges: DataFrame, uncrowded: DataFrame) -> DataFrame:
 
 
 def _group_crowds(attendance: DataFrame) -> Crowds:
-    """Form cohorts from rows (vertex, crowd). There are at most ``MAX_HOT_KEYS`` crowds."""
+    """Form cohorts from rows (vertex, crowd). Crowds are hot keys, so they are few."""
     lists = store(
         attendance.groupBy("vertex").agg(F.sort_array(F.collect_list("crowd")).alias("crowds"))
     ).df

@@ -19,7 +19,7 @@ from wedgework.operators.components import connected_components
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import SIDES, ranked_triangles
-from wedgework.plans.scratch import Stored, joinable, scratch_scope, store
+from wedgework.plans.scratch import Stored, current_scope, joinable, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 
@@ -62,6 +62,7 @@ class _Peeling:
     def __init__(self, cells: DataFrame, floor: int = 0, ceiling: int = _NO_CEILING):
         self._members, self._floor = cells.columns, floor
         self._cells = cells.withColumn("level", F.lit(ceiling))
+        self._scope = current_scope()
         self._table: Stored | None = None
         self._sizes = store(self._incidences(self._cells).groupBy("member").count())
         self._busy = HotKeys.counted(self._sizes.df, ["member"], "count")
@@ -70,12 +71,11 @@ class _Peeling:
         """One row (member, n_cells, level) per member that has cells left."""
         n_fallen = [self._lower(self._sizes.select("member", cap="count"))]
         while n_fallen[-1]:
-            with scratch_scope() as scope:
+            with scratch_scope():
                 if len(n_fallen) > STALLED_PASSES and 2 * n_fallen[-1] > n_fallen[-STALLED_PASSES]:
                     n_fallen = [self._lower(self._h_indexes(), self._domino_caps())]
                 else:
                     n_fallen.append(self._lower(self._h_indexes()))
-                scope.keep(self._table)
         return (
             self._incidences(self._cells)
             .groupBy("member")
@@ -94,7 +94,7 @@ class _Peeling:
                 named = table.select(**{member: "member", caps[-1]: "cap"})
                 cells = lookup(cells, named, [member], "left", self._busy)
         lowest = f"int(least(level, {', '.join(caps)}))"
-        lowered = store(
+        lowered = self._scope.store(
             cells.selectExpr(*self._members, f"{lowest} AS level", f"{lowest} < level AS fell"),
             n_fallen="count_if(fell)",
         )

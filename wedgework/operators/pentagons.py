@@ -27,7 +27,7 @@ def ranked_five_cycles(graph: Graph) -> DataFrame:
     hot = None
     if graph.degrees.metrics["n_hubs"] > 1:
         at_hubs = (graph.hubs.join(rows, ["far"], "left_semi") for rows in (prolonged, wedges))
-        hot = HotKeys.among(DIAGONAL, *at_hubs).found()
+        hot = HotKeys.among(DIAGONAL, *at_hubs)
     return grid_join(prolonged, wedges, DIAGONAL, hot).where("center NOT IN (first, second)")
 
 

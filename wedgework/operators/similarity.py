@@ -135,7 +135,7 @@ def _similar_in_crowds(graph: Graph, crowds: Crowds, min_jaccard: Fraction) -> D
     )
     sought = members.selectExpr("vertex AS v", "cohort AS other", "vertex_degree AS degree")
     kind = ["other", "degree"]
-    hot = HotKeys.among(kind, seekers, sought).found()
+    hot = HotKeys.among(kind, seekers, sought)
     return grid_join(seekers, sought, kind, hot).where("u < v").select(*PAIR, "n_cycles")
 
 

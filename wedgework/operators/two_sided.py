@@ -25,7 +25,7 @@ from wedgework.operators.edges import EDGE, edge_rows
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import store
 from wedgework.plans.sizes import Sized
-from wedgework.plans.skew import HotKeys, lookup, pairs_within, with_group_size
+from wedgework.plans.skew import HotKeys, any_hot, lookup, pairs_within, with_group_size
 from wedgework.plans.tally import tally
 
 
@@ -116,8 +116,8 @@ class TwoSidedGraph:
             for end in DIAGONAL:
                 rest = lookup(rest.select(*WEDGE, *in_order("center", end)), weak, EDGE, "anti")
             rest = rest.select(*WEDGE)
-            if hot is not None:
-                hot = HotKeys.among(DIAGONAL, hot.join(rest, DIAGONAL, "left_semi")).found()
+            if any_hot(hot):
+                hot = HotKeys.among(DIAGONAL, hot.join(rest, DIAGONAL, "left_semi"))
             spent = wedges, support
             wedges = store(with_group_size(rest, DIAGONAL, "n_centers", hot).where("n_centers > 1"))
             for table in spent:

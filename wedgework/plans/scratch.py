@@ -27,9 +27,6 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-_run_folders: dict[str, str] = {}
-_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
-
 
 @dataclass(frozen=True)
 class Stored(Sized):
@@ -44,26 +41,33 @@ class Stored(Sized):
         system.delete(path, True)
 
 
+class Scope:
+    """Tables that are freed together, or if the scope is not ``temporary``, when the run ends."""
+
+    def __init__(self, temporary: bool):
+        self._temporary = temporary
+        self._tables: list[Stored] = []
+
+    def store(self, df: DataFrame, **metrics: Column | str) -> Stored:
+        """As the function ``store``, but for a table that lasts as long as this scope."""
+        table = _write(df, metrics)
+        if self._temporary:
+            self._tables.append(table)
+        return table
+
+    def close(self) -> None:
+        """Free the scope's tables."""
+        while self._tables:
+            self._tables.pop().discard()
+
+
+_scope = ContextVar("scratch_scope", default=Scope(temporary=False))
+_run_folders: dict[str, str] = {}
+
+
 def store(df: DataFrame, **metrics: Column | str) -> Stored:
     """Compute ``df`` now and keep it. ``metrics`` are aggregates taken during the same pass."""
-    spark = df.sparkSession
-    folder = new_scratch_path(spark, "table")
-    varying = [column for column in df.schema if not fixed_width(column.dataType)]
-    sizes = {f"_{c.name}": f"sum({width_of(f'`{c.name}`', c.dataType)})" for c in varying}
-    aggregates = {"_": "count(*)", **sizes, **metrics}
-    columns = (
-        (F.expr(value) if isinstance(value, str) else value).alias(name)
-        for name, value in aggregates.items()
-    )
-    observation = Observation()
-    df.observe(observation, *columns).write.options(**_WRITE_OPTIONS).parquet(folder)
-    seen = observation.get
-    column_bytes = {column.name: seen.pop(f"_{column.name}") or 0 for column in varying}
-    table = spark.read.schema(df.schema).parquet(folder)
-    stored = Stored(table, seen.pop("_"), column_bytes, seen, folder)
-    if (scope := _scope.get()) is not None:
-        scope.tables.append(stored)
-    return stored
+    return current_scope().store(df, **metrics)
 
 
 def joinable(table: Sized) -> Sized:
@@ -71,31 +75,21 @@ def joinable(table: Sized) -> Sized:
     return table if table.is_small else store(table.df)
 
 
-class Scope:
-    """The tables stored inside one ``scratch_scope``."""
-
-    def __init__(self, outer: Scope | None):
-        self.outer = outer
-        self.tables: list[Stored] = []
-
-    def keep(self, table: Stored) -> None:
-        """Let ``table`` outlive this scope."""
-        self.tables = [other for other in self.tables if other is not table]
-        if self.outer is not None:
-            self.outer.tables.append(table)
+def current_scope() -> Scope:
+    """The scope in force. An object that stores tables later keeps the one it was made in."""
+    return _scope.get()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[Scope]:
+def scratch_scope() -> Iterator[None]:
     """Free the tables stored inside the block when it ends. Write results out before then."""
-    scope = Scope(_scope.get())
+    scope = Scope(temporary=True)
     token = _scope.set(scope)
     try:
-        yield scope
+        yield
     finally:
         _scope.reset(token)
-        for table in scope.tables:
-            table.discard()
+        scope.close()
 
 
 def new_scratch_path(spark: SparkSession, name: str) -> str:
@@ -118,3 +112,27 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {settings.SCRATCH_FOLDER} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
     return context.getCheckpointDir()
+
+
+def _write(df: DataFrame, metrics: Mapping[str, Column | str]) -> Stored:
+    spark = df.sparkSession
+    widths = {
+        column.name: width_of(f"`{column.name}`", column.dataType)
+        for column in df.schema
+        if not fixed_width(column.dataType)
+    }
+    sizes = {f"_bytes_{name}": f"coalesce(sum({width}), 0)" for name, width in widths.items()}
+    aggregates = (
+        (F.expr(value) if isinstance(value, str) else value).alias(name)
+        for name, value in {"_rows": "count(*)", **sizes, **metrics}.items()
+    )
+    folder, observation = new_scratch_path(spark, "table"), Observation()
+    df.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(folder)
+    seen = observation.get
+    return Stored(
+        df=spark.read.schema(df.schema).parquet(folder),
+        n_rows=seen["_rows"],
+        column_bytes={name: seen[f"_bytes_{name}"] for name in widths},
+        metrics={name: seen[name] for name in metrics},
+        _folder=folder,
+    )

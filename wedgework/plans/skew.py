@@ -1,7 +1,7 @@
 """Joins and groupings that split hot keys over many tasks without losing a row.
 
-Each takes ``hot``, the keys to split, or None if there are none. That only says where rows go, so
-a join's result is the same whatever it holds.
+Each takes ``hot``, the keys to split, or None if none are expected. That only says where rows go,
+so a join's result is the same whatever it holds.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from wedgework import settings
-from wedgework.plans.scratch import store
+from wedgework.plans.scratch import current_scope
 from wedgework.plans.sizes import Sized
 from wedgework.plans.tally import tally
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the
-# work, and is joined like any ordinary key.
+# A key is only split if it holds more than 1/MAX_HOT_KEYS of the large keys' rows, or of their
+# pairs. Fewer than MAX_HOT_KEYS can do either, which bounds the list that is broadcast.
 MAX_HOT_KEYS = 100_000
 # Splitting a key into many more parts than there are partitions would only copy more rows.
 PARTS_PER_PARTITION = 8
@@ -29,43 +29,53 @@ PARTS_PER_PARTITION = 8
 class HotKeys:
     """The keys with too many rows for one task, and their rows on each side of a join.
 
-    They are only looked for if a plan comes to need them. Keys are matched by position, so one
-    list serves joins on differently named columns.
+    They are only looked for if a plan comes to need them, and then once. Keys are matched by
+    position, so one list serves joins on differently named columns.
     """
 
-    def __init__(self, find: Callable[[], DataFrame]):
-        self._find = find
+    def __init__(self, count: Callable[[], DataFrame], n_sides: int):
+        self._count, self._scope = count, current_scope()
+        self._sides = [f"_n{i}" for i in range(n_sides)]
 
     @classmethod
     def counted(cls, counts: DataFrame, keys: Sequence[str], *n_rows: str) -> HotKeys:
         """From a table with one row per key, in which ``n_rows`` give each side's rows."""
-        return cls(lambda: _hottest(counts, keys, n_rows))
+        return cls(lambda: counts.selectExpr(*keys, *n_rows), len(n_rows))
 
     @classmethod
     def among(cls, keys: Sequence[str], *sides: DataFrame) -> HotKeys:
         """By counting the rows of each side."""
-        names = [f"_n{i}" for i in range(len(sides))]
 
-        def find() -> DataFrame:
-            ones = (rows.selectExpr(*keys, f"1 AS {name}") for rows, name in zip(sides, names))
-            return _hottest(tally(keys, *ones), keys, names)
+        def count() -> DataFrame:
+            ones = (rows.selectExpr(*keys, f"1 AS _n{i}") for i, rows in enumerate(sides))
+            return tally(keys, *ones)
 
-        return cls(find)
+        return cls(count, len(sides))
 
     @cached_property
-    def df(self) -> DataFrame:
-        """The key columns, then the row counts ``_n0``, ``_n1``."""
-        return self._find()
-
-    def found(self) -> HotKeys | None:
-        """Look for the keys now, once; None if there are none."""
-        table = store(self.df)
-        return HotKeys(lambda: table.df) if table.n_rows else None
+    def df(self) -> DataFrame | None:
+        """The key columns, then the row counts ``_n0``, ``_n1``; None if no key is hot."""
+        counts = self._count()
+        counts = counts.toDF(*counts.columns[: -len(self._sides)], *self._sides)
+        limit = settings.hot_key_rows(counts.sparkSession)
+        work = {"rows": " + ".join(self._sides), "pairs": f"double(_n0) * {self._sides[-1]}"}
+        large = self._scope.store(
+            counts.where(" OR ".join(f"{side} > {limit}" for side in self._sides)),
+            **{name: f"sum({amount}) / {MAX_HOT_KEYS}" for name, amount in work.items()},
+        )
+        if not large.n_rows:
+            return None
+        many_rows, many_pairs = (F.expr(work[name]) > large.metrics[name] for name in work)
+        return large.df.where(many_rows | many_pairs)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` with the broadcast list."""
-        named = self.df.toDF(*keys, *self.df.columns[len(keys) :])
-        return rows.join(F.broadcast(named), list(keys), how)
+        return rows.join(F.broadcast(self.df.toDF(*keys, *self._sides)), list(keys), how)
+
+
+def any_hot(hot: HotKeys | None) -> bool:
+    """Whether there is a key to split."""
+    return hot is not None and hot.df is not None
 
 
 def lookup(
@@ -84,7 +94,7 @@ def lookup(
     keys = list(keys)
     if table.is_small:
         return rows.join(F.broadcast(table.df), keys, how)
-    if hot is None:
+    if not any_hot(hot):
         return rows.join(table.df, keys, how)
     parts = _parts(rows, "_n0")
     salted = hot.join(rows, keys).select(*rows.columns, _one_part(rows, parts, "_salt"))
@@ -96,7 +106,7 @@ def grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys | None
 ) -> DataFrame:
     """A many-to-many inner join in which each hot key is cut into a grid of small tiles."""
-    if hot is None:
+    if not any_hot(hot):
         return left.join(right, list(keys))
     tile_side = f"sqrt(double(_n0) * _n1 / {_max_parts(left)})"
     across, down = _parts(left, "_n0", tile_side), _parts(left, "_n1", tile_side)
@@ -118,7 +128,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], item: str, hot: HotKeys |
     """
     values = [name for name in rows.columns if name not in keys]
     shared, tests = list(keys), [f"{item}1 < {item}2"]
-    if hot is not None:
+    if any_hot(hot):
         blocks = _parts(rows, "_n0", f"_n0 / {math.isqrt(2 * _max_parts(rows))}")
         rows = (
             hot.join(rows, keys)
@@ -145,24 +155,13 @@ def with_group_size(
     rows: DataFrame, keys: Sequence[str], name: str, hot: HotKeys | None
 ) -> DataFrame:
     """Add the number of rows that share each row's keys. ``hot`` must count these same rows."""
-    if hot is None:
+    if not any_hot(hot):
         return rows.withColumn(name, F.count("*").over(Window.partitionBy(*keys)))
     salted = hot.join(rows, keys).select("*", _one_part(rows, _parts(rows, "_n0"), "_salt"))
     size = F.coalesce("_n0", F.count("*").over(Window.partitionBy(*keys, "_salt")))
     return salted.select(*rows.columns, size.alias(name))
 
 
-def _hottest(counts: DataFrame, keys: Sequence[str], n_rows: Sequence[str]) -> DataFrame:
-    limit = settings.hot_key_rows(counts.sparkSession)
-    names = [f"_n{i}" for i in range(len(n_rows))]
-    return (
-        counts.selectExpr(*keys, *(f"{n} AS {name}" for n, name in zip(n_rows, names)))
-        .where(" OR ".join(f"{name} > {limit}" for name in names))
-        .orderBy(F.expr(" * ".join(["-1D", *names])), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-
-
 def _max_parts(df: DataFrame) -> int:
     return PARTS_PER_PARTITION * settings.shuffle_partitions(df.sparkSession)
 

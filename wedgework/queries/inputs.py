@@ -13,10 +13,20 @@ from wedgework.queries.common import (
     parsed_lines_cte,
     raw_graph_ctes,
 )
-from wedgework.sources.edge_list import malformed, parse_lines
+from wedgework.sources.edge_list import malformed, parse_lines, well_formed
 from wedgework.sources.tables import read_table
 
 
+def parsed_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge on each well-formed line, with its place, to trace an edge back to its files."""
+    return well_formed(read_table(spark, data_dir, "edge_lines")).drop("line")
+
+
+PARSED_EDGE_LINES_SQL = f"""
+WITH {parsed_lines_cte("edge_lines")}
+SELECT file_name, line_no, src, dst FROM parsed WHERE reason IS NULL"""
+
+
 def edge_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that would fail a motif job, with its place and the reason."""
     return malformed(read_table(spark, data_dir, "edge_lines"))

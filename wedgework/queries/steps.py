@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wedgework import motifs
 from wedgework.operators import wedges as wedge_operators
+from wedgework.operators.canonical import canonicalize, format_motifs
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.multigraph import Multigraph
 from wedgework.queries.common import ACCOUNT_GRAPH_CTES, raw_graph_ctes
@@ -93,6 +94,26 @@ def wedge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 WEDGE_PAIRS_SQL = f"WITH {_MESH_CTES} SELECT * FROM raw_wedge_pairs"
 
 
+def canonical_wedge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every discovery of a mesh quadrilateral with its ids in order, before repeats are merged."""
+    return canonicalize(wedge_pairs(spark, data_dir), ["u", "v", "c1", "c2"])
+
+
+CANONICAL_WEDGE_PAIRS_SQL = f"""
+WITH {_MESH_CTES}
+SELECT ids[1] AS v1, ids[2] AS v2, ids[3] AS v3, ids[4] AS v4
+FROM (SELECT list_sort([u, v, c1, c2]) AS ids FROM raw_wedge_pairs)"""
+
+
+def triangle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each triangle of the account graph as a report line."""
+    return format_motifs(motifs.triangles(read_table(spark, data_dir, "graph_edges")))
+
+
+TRIANGLE_LINES_SQL = f"""
+WITH {ACCOUNT_GRAPH_CTES} SELECT concat_ws(',', v1, v2, v3) AS line FROM triangles"""
+
+
 def distinct_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motif of the uncleaned mesh as a report line, with how often it is discovered."""
     return Multigraph(read_table(spark, data_dir, "mesh_edges")).discoveries()
