@@ -12,9 +12,12 @@ import pytest
 from tests.brute_force import PlainGraph, adds, edges_after
 from tests.helpers import assert_rows, edge_frame, frame, session_settings
 from tests.samples import MAX_ID, MIN_ID, change_feed, random_graph
+from wedgework import Graph
 from wedgework.jobs.derived_tables import QuadrilateralTable, TriangleTable, VertexTriangleTable
 from wedgework.jobs.edge_table import EdgeTable
 from wedgework.operators import temporal
+from wedgework.operators.incremental import AFTER, ALWAYS, BEFORE, Transition
+from wedgework.plans.scratch import store
 from wedgework.sources.tables import CHANGES
 
 VERTICES = [MIN_ID, *range(-1, 11), MAX_ID]
@@ -80,6 +83,25 @@ def test_derived_tables_follow_the_edge_table(any_plan, tmp_path):
     assert_rows(quadrilaterals.read(), new.quadrilaterals)
 
 
+def test_a_few_changes_to_a_large_graph(any_plan):
+    random = Random(15)
+    near = random_graph(random, VERTICES, 0.7)
+    flips = [(*edge, random.choice([BEFORE, AFTER])) for edge in random.sample(near, 16)]
+    labels = dict.fromkeys(near + [(0, leaf) for leaf in range(100, 20_000)], ALWAYS)
+    labels.update({(a, b): label for a, b, label in flips})
+
+    def table(rows):
+        return store(frame(any_plan, rows, "src bigint, dst bigint, label int"))
+
+    transition = Transition(Graph(table((*e, label) for e, label in labels.items())), table(flips))
+    old, new = (PlainGraph(e for e in near if labels[e] & when) for when in (BEFORE, AFTER))
+    for changed, before, after in (
+        (transition.changed_triangles(), old.triangles, new.triangles),
+        (transition.changed_quadrilaterals(), old.quadrilaterals, new.quadrilaterals),
+    ):
+        assert_rows(changed, [(*ids, ids in after) for ids in before ^ after])
+
+
 def test_a_stopped_merge_goes_on_from_its_last_batch(any_plan, tmp_path, monkeypatch):
     changes = frame(any_plan, FEED, CHANGES)
     first_run = EdgeTable(any_plan, str(tmp_path))

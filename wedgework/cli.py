@@ -11,10 +11,13 @@ from typing import NoReturn
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from wedgework.jobs.outputs import check_outputs
 from wedgework.jobs.reports import ReportOptions, run_quadrilateral_report, run_triangle_report
 from wedgework.jobs.tables import build_motif_tables, load_edge_list
 from wedgework.motifs import MODES
+from wedgework.queries.catalog import all_queries
 from wedgework.session import get_session
+from wedgework.sources.tables import write_table
 from wedgework.streaming.base import change_stream, line_stream
 from wedgework.streaming.estimate import TriangleEstimateStream
 from wedgework.streaming.ingest import EdgeIngest
@@ -71,6 +74,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.output).start(stream, args.every).awaitTermination()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    check_outputs(spark, f"{args.input}/*.parquet", [args.output], args.overwrite)
+    result = all_queries()[args.name](spark, args.input)
+    write_table(result, args.output, args.overwrite).show()
+
+
 class _Parser(argparse.ArgumentParser):
     def error(self, message: str) -> NoReturn:
         self.print_usage(sys.stderr)
@@ -105,4 +114,17 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--every", metavar="INTERVAL", help="keep running; else stop when caught up")
     job.add_argument("--files-per-batch", type=int, metavar="N")
     job.set_defaults(run=_stream)
+
+    listing = (f"  {name}\n      {query.__doc__}" for name, query in all_queries().items())
+    job = jobs.add_parser(
+        "query",
+        help="run a ready-made query and write its result as Parquet",
+        epilog="\n".join(["queries:", *listing]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    job.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    job.add_argument("input", help="the folder that holds the Parquet tables")
+    job.add_argument("output", help="the folder to write")
+    job.add_argument("--overwrite", action="store_true", help="replace an existing output")
+    job.set_defaults(run=_query)
     return parser

@@ -10,8 +10,9 @@ from wedgework.functions.rows import in_order
 from wedgework.operators.canonical import canonicalize
 from wedgework.operators.edges import edge_rows
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
+from wedgework.operators.triangles import ranked_triangles, triangles_with
 from wedgework.plans.scratch import Stored, store
+from wedgework.plans.skew import lookup
 from wedgework.plans.tally import tally
 
 UNKNOWN_SEGMENT = "unknown"
@@ -98,13 +99,10 @@ def segment_conductance(graph: Graph, profiles: DataFrame) -> DataFrame:
             "n * n_triangles AS volume",
         )
     )
-    vertices = _with_segments(graph, graph.degrees.df, segments, "vertex").selectExpr(
-        "vertex_segment AS segment", "1 AS n_vertices"
-    )
+    vertices = lookup(graph.degrees.df, segments, ["vertex"], "left").fillna(UNKNOWN_SEGMENT)
+    sizes = vertices.selectExpr("segment", "1 AS n_vertices")
     smaller_side = F.least("volume", mix.metrics["n_corners"] - F.col("volume"))
-    return tally(["segment"], vertices, shares).withColumn(
-        "conductance", ratio("n_cut", smaller_side)
-    )
+    return tally(["segment"], sizes, shares).withColumn("conductance", ratio("n_cut", smaller_side))
 
 
 def _segments(profiles: DataFrame) -> Stored:
@@ -113,14 +111,8 @@ def _segments(profiles: DataFrame) -> Stored:
     )
 
 
-def _with_segments(graph: Graph, rows: DataFrame, segments: Stored, *vertices: str) -> DataFrame:
-    for name in vertices:
-        rows = graph.attach(rows, segments, name, "left", **{f"{name}_segment": "segment"})
-    return rows.fillna(UNKNOWN_SEGMENT, [f"{name}_segment" for name in vertices])
-
-
 def _segment_mix(graph: Graph, segments: Stored) -> DataFrame:
-    triangles = _with_segments(graph, ranked_triangles(graph), segments, *"abc")
+    triangles = triangles_with(graph, segments, "segment").fillna(UNKNOWN_SEGMENT)
     return (
         canonicalize(triangles, ["a_segment", "b_segment", "c_segment"])
         .groupBy("v1", "v2", "v3")

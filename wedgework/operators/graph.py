@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.functions.rows import fan_out
-from wedgework.operators.edges import simplify
+from wedgework.operators.edges import EDGE, simplify
 from wedgework.plans.scratch import Stored, current_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
@@ -26,7 +26,7 @@ ARC = ("vertex", "neighbor")
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as two arcs (vertex, neighbor), with its other columns."""
-    others = [name for name in edges.columns if name not in ("src", "dst")]
+    others = [name for name in edges.columns if name not in EDGE]
     return edges.select(*others, fan_out(ARC, ("src", "dst"), ("dst", "src")))
 
 
@@ -106,11 +106,28 @@ class Graph:
         return lookup(rows, table, [*self.by, on], how, None if table.is_small else self.hubs)
 
     def with_degrees(self, rows: DataFrame, *vertices: str) -> DataFrame:
-        """Add ``<name>_degree`` for each of the named vertex columns."""
+        """Add ``<name>_degree`` for each of the named vertex columns that lacks it."""
         for name in vertices:
-            rows = self.attach(rows, self.degrees, name, **{f"{name}_degree": "degree"})
+            if f"{name}_degree" not in rows.columns:
+                rows = self.attach(rows, self.degrees, name, **{f"{name}_degree": "degree"})
         return rows
 
+    def degrees_among(self, wanted: Sized) -> Sized:
+        """``degrees`` for at least each ``vertex`` in ``wanted``. A few cost only a scan."""
+        if "degrees" in vars(self) or not self._are_few(wanted):
+            return self.degrees
+        arcs = lookup(self.arcs, wanted, ["vertex"], "left_semi")
+        return store(arcs.groupBy("vertex").agg(F.count("*").alias("degree")))
+
+    def edges_among(self, wanted: Sized) -> Sized:
+        """``edges`` for at least each (src, dst) in ``wanted``. A few cost only a scan."""
+        if not self._are_few(wanted):
+            return self.edges
+        return store(lookup(self.edges.df, wanted, EDGE, "left_semi"))
+
+    def _are_few(self, keys: Sized) -> bool:
+        return keys.is_small and 4 * keys.n_rows < self.edges.n_rows
+
     @cached_property
     def upper_lists(self) -> Stored:
         """Each vertex that has higher-ranked neighbors, with those in ``above``, lowest first.

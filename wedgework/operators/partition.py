@@ -9,7 +9,7 @@ from wedgework.functions.randomness import random_unit
 from wedgework.operators.components import ancestors, contract
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph, both_ways
-from wedgework.operators.triangles import ranked_triangles, triangle_sides
+from wedgework.operators.triangles import triangle_sides, triangles_with
 from wedgework.plans.numbering import numbered
 from wedgework.plans.scratch import joinable, store
 from wedgework.plans.sizes import Sized
@@ -32,10 +32,7 @@ def triangle_preserving_partition(graph: Graph, n_shards: int = 8, seed: int = 0
     shard = f"int(position * {n_shards} DIV {max(vertices.n_rows, 1)}) AS shard"
     shards = store(line.selectExpr("vertex", shard))
 
-    triangles = ranked_triangles(graph)
-    for corner in "abc":
-        triangles = graph.attach(triangles, shards, corner, **{f"{corner}_shard": "shard"})
-    corners = triangles.selectExpr(
+    corners = triangles_with(graph, shards, "shard").selectExpr(
         "stack(3, a, a_shard, b, b_shard, c, c_shard) AS (vertex, shard)",
         "1 AS n_triangles",
         "int(a_shard != b_shard OR a_shard != c_shard) AS n_cut",

@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import labeled_with_support
+from wedgework.operators.edges import EDGE
+from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.triangles import triangle_sides
 from wedgework.plans.scratch import store
 from wedgework.plans.sizes import Sized
+from wedgework.plans.tally import tally
 
 # Steps that share one plan also share one shuffle of the arcs, but longer plans are slower to make.
 STEPS_PER_TABLE = 5
 
 
 def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank with each edge weighted by 1 plus its triangles. The scores add up to 1."""
-    arcs = labeled_with_support(graph).arcs.withColumn("weight", F.col("label") + 1)
-    strengths = store(arcs.groupBy("vertex").agg(F.sum("weight").alias("strength")))
-    transitions = store(
-        graph.attach(arcs, strengths, "vertex", strength="strength").selectExpr(
-            "vertex", "neighbor", "weight / strength AS share"
-        )
-    ).df
-    n_vertices = max(strengths.n_rows, 1)
-    scores = strengths.select("vertex", score=f"1 / {n_vertices}")
-    score = (1 - damping) / n_vertices + damping * F.expr("sum(score * share)")
-    for step in range(1, steps + 1):
-        spread = (
-            graph.attach(transitions, scores, "vertex", score="score")
-            .groupBy(F.col("neighbor").alias("vertex"))
-            .agg(score.alias("score"))
-        )
-        ends_table = step % STEPS_PER_TABLE == 0 and step < steps
-        scores = store(spread) if ends_table else Sized(spread, n_vertices)
-    return scores.df
+    """PageRank with each edge weighted by 1 plus its triangles: (vertex, score), adding up to 1."""
+    supports = store(tally(EDGE, graph.edges.df.select(*EDGE), triangle_sides(graph)))
+    arcs = both_ways(supports.df.selectExpr(*EDGE, "support + 1 AS weight"))
+    n_vertices = max(graph.degrees.n_rows, 1)
+
+    def per_vertex(rows: DataFrame, score: Column) -> Sized:
+        totals = rows.groupBy("vertex").agg(score.alias("score"), F.sum("weight").alias("strength"))
+        return Sized(totals.selectExpr("vertex", "score", "score / strength AS flow"), n_vertices)
+
+    scores = per_vertex(arcs, F.lit(1 / n_vertices))
+    next_score = (1 - damping) / n_vertices + damping * F.expr("sum(flow * weight)")
+    for step in range(steps):
+        if step and step % STEPS_PER_TABLE == 0:
+            scores = store(scores.df)
+        scores = per_vertex(graph.attach(arcs, scores, "neighbor", flow="flow"), next_score)
+    return scores.df.select("vertex", "score")

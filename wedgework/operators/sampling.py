@@ -234,7 +234,7 @@ def estimate_clustering_by_degree(graph: Graph, error: float = 0.02, seed: int =
     )
     quota = F.floor(n_draws * ratio("own_wedges", "n_wedges") + random_unit(seed, "vertex"))
     centers = store(
-        vertices.join(F.broadcast(classes.df), "degree_floor")
+        lookup(vertices, classes, ["degree_floor"])
         .select("vertex", "degree", "degree_floor", quota.alias("quota"))
         .where("quota > 0")
     )

@@ -31,17 +31,13 @@ def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
     others = [name for name in candidates.columns if name not in PAIR]
     rows = candidates.where("u != v").select(*others, *in_order(*PAIR, PAIR))
     pairs = store(rows.groupBy(*PAIR).count())
-    common = graph.with_degrees(two_step_paths(graph, pairs), "via")
-    found = store(
-        tally(
-            PAIR,
-            common.selectExpr(*PAIR, "1 AS n_common", "1 / ln(via_degree) AS adamic_adar"),
-            count_three_step_paths(graph, pairs),
-        )
-    )
-    rows = lookup(rows, found, PAIR, "left", HotKeys.counted(pairs.df, PAIR, "count"))
     for end in PAIR:
         rows = graph.attach(rows, graph.degrees, end, "left", **{f"{end}_degree": "degree"})
+    common = graph.with_degrees(two_step_paths(graph, pairs), "via").selectExpr(
+        *PAIR, "1 AS n_common", "1 / ln(via_degree) AS adamic_adar"
+    )
+    found = store(tally(PAIR, common, count_three_step_paths(graph, pairs)))
+    rows = lookup(rows, found, PAIR, "left", HotKeys.counted(pairs.df, PAIR, "count"))
     rows = rows.fillna(0, ["u_degree", "v_degree", "n_common", "adamic_adar", "n_paths3"])
     return rows.withColumn("jaccard", ratio("n_common", "u_degree + v_degree - n_common", 0.0))
 

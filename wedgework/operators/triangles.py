@@ -14,6 +14,7 @@ from wedgework.operators.canonical import canonicalize
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import store
+from wedgework.plans.sizes import Sized
 from wedgework.plans.tally import tally
 
 SIDES = ("ab", "ac", "bc")
@@ -46,6 +47,19 @@ def ranked_triangles(graph: Graph) -> DataFrame:
     )
 
 
+def triangles_with(graph: Graph, table: Sized, column: str) -> DataFrame:
+    """Each triangle (a, b, c) with ``column`` of a per-vertex table, as ``a_<column>`` and so on.
+
+    Two of the three lookups are made once per edge, before the triangles are spelled out.
+    """
+    rows = triangle_fans(graph).where("size(apexes) > 0")
+    for corner in "abc":
+        if corner == "c":
+            rows = rows.withColumn("c", F.explode("apexes")).drop("apexes")
+        rows = graph.attach(rows, table, corner, "left", **{f"{corner}_{column}": column})
+    return rows
+
+
 def list_triangles(graph: Graph) -> DataFrame:
     """Each triangle as ``v1 < v2 < v3``."""
     return canonicalize(ranked_triangles(graph), "abc", keep=graph.by)
@@ -100,4 +114,4 @@ def edge_triangles(graph: Graph) -> DataFrame:
 
 def labeled_with_support(graph: Graph) -> Graph:
     """The same graph, with each edge labeled by the number of triangles that it lies in."""
-    return graph.relabeled(store(edge_triangles(graph).selectExpr(*EDGE, "support AS label")))
+    return graph.relabeled(store(edge_triangles(graph).withColumnRenamed("support", "label")))

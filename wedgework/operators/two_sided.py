@@ -54,7 +54,7 @@ class TwoSidedGraph:
             is_wide=f"bool_or(least(src, dst) < {-(2**62)} OR greatest(src, dst) >= {2**62})",
         )
         kind = "decimal(19,0)" if rows.metrics["is_wide"] else "bigint"
-        ends = in_order(f"2 * CAST(src AS {kind}) + 0", f"2 * CAST(dst AS {kind}) + 1")
+        ends = in_order(f"2 * CAST(src AS {kind})", f"2 * CAST(dst AS {kind}) + 1")
         self.graph = Graph(Sized(rows.df.select(*ends), rows.n_rows))
 
     @property
@@ -114,7 +114,8 @@ class TwoSidedGraph:
             weak = support.where(is_weak, support.metrics["n_weak"]).select(*EDGE)
             rest = wedges.df
             for end in DIAGONAL:
-                rest = lookup(rest.select(*WEDGE, *in_order("center", end)), weak, EDGE, "anti")
+                sides = rest.select(*WEDGE, *in_order("center", end))
+                rest = lookup(sides, weak, EDGE, "left_anti")
             rest = rest.select(*WEDGE)
             if any_hot(hot):
                 hot = HotKeys.among(DIAGONAL, hot.join(rest, DIAGONAL, "left_semi"))
