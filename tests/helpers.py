@@ -1,9 +1,10 @@
-"""Build small DataFrames and compare results."""
+"""Build small DataFrames and files, and compare results."""
 
 from __future__ import annotations
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -79,6 +80,20 @@ def assert_matches_sql(df, sql: str, data_dir: str):
     assert_rows(df, _tuples(expected))
 
 
+def write_lines(path: Path, lines) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def part_files(folder) -> list[Path]:
+    return sorted(Path(folder).rglob("part-*"))
+
+
+def lines_in(folder) -> list[str]:
+    return "".join(part.read_text("utf-8") for part in part_files(folder)).split("\n")[:-1]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return [
         tuple(tuple(value) if isinstance(value, list) else value for value in row.values())

@@ -103,6 +103,15 @@ def test_an_estimate_depends_on_the_seed_but_not_on_order_or_plan(spark):
         assert first == estimate([(b, a) for a, b in reversed(LOPSIDED)], seed=1)
 
 
+def test_reach_does_not_depend_on_row_order(spark):
+    rows = [(0, leaf) for leaf in range(1, 3000)] + [(leaf, -leaf) for leaf in range(1, 3000)]
+    first, second = (
+        sampling.estimate_two_hop_reach(Graph.from_edges(edge_frame(spark, order)))
+        for order in (rows, [(b, a) for a, b in reversed(rows)])
+    )
+    assert_rows(first, rows_of(second))
+
+
 def test_rewiring_keeps_degrees_and_little_else(zoo, plain_zoo):
     samples = defaultdict(list)
     for sample, *edge in rows_of(significance.rewire(zoo, n_samples=2, passes=3).edges.df):

@@ -7,6 +7,7 @@ import pytest
 import wedgework
 from tests.helpers import assert_rows, edge_frame, frame
 from tests.samples import MAX_ID, MIN_ID
+from wedgework.operators import cycles
 
 # name: (edges, triangles, quadrilaterals), with one digit per id, for mode="raw".
 KNOWN = {
@@ -63,6 +64,13 @@ def test_every_id_is_ordinary_and_sorts_as_a_number(spark):
     assert_rows(wedgework.quadrilaterals(edges), [(-1, 11, 12, 13)])
 
 
+@pytest.mark.parametrize("rows", [[], [(1, 1), (None, 2)]])
+def test_a_graph_without_edges(spark, rows):
+    graph = wedgework.Graph.from_edges(edge_frame(spark, rows))
+    assert_rows(cycles.count_motifs(graph), [(0, 0, 0)])
+    assert_rows(cycles.list_quadrilaterals(graph), [])
+
+
 def test_ids_may_be_narrower_and_have_other_names(spark):
     edges = frame(spark, [(1, 2, "x"), (2, 3, "y"), (3, 1, "z")], "a int, b smallint, src string")
     found = wedgework.triangles(edges, src="a", dst="b")

@@ -14,6 +14,7 @@ from tests.helpers import NO_BROADCASTS, assert_rows, frame, rows_of, session_se
 from wedgework import Graph, Multigraph, settings
 from wedgework.functions.counting import WIDE_INTEGER, choose2, choose3
 from wedgework.operators import components, cycles, graphlets, peeling, similarity, triangles
+from wedgework.operators.paths import two_step_paths
 from wedgework.plans import scratch, skew
 from wedgework.plans.numbering import numbered
 from wedgework.plans.sizes import Sized
@@ -65,8 +66,8 @@ def test_copies_of_an_edge_are_never_paired_up(spark):
 
 
 def test_a_long_path_needs_few_passes(spark, monkeypatch):
-    passes, contract = [], components.contract
-    monkeypatch.setattr(components, "contract", lambda *args: passes.append(1) or contract(*args))
+    passes, coarsen = [], components.coarsen
+    monkeypatch.setattr(components, "coarsen", lambda *args: passes.append(1) or coarsen(*args))
     path = Graph.from_edges(spark.range(5000).selectExpr("id AS src", "id + 1 AS dst"))
     sizes = components.connected_components(path).df.groupBy("root").count().drop("root")
     assert_rows(sizes, [(5001,)])
@@ -97,6 +98,14 @@ def test_one_hot_key_is_spread_over_the_tasks(spark):
             assert largest_share(result) < 0.3
 
 
+def test_an_edge_that_all_pairs_test_is_spread_over_the_tasks(spark):
+    leaves = spark.range(20_000)
+    with session_settings(spark, FIXED_PARTITIONS):
+        star = Graph.from_edges(leaves.selectExpr("-1L AS src", "id AS dst"))
+        pairs = scratch.store(leaves.selectExpr("id AS u", "19999L AS v").where("u < v"))
+        assert largest_share(two_step_paths(star, pairs)) < 0.3
+
+
 def test_the_list_of_hot_keys_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
     counts = spark.range(500).selectExpr("id AS key", "if(id < 2, 1000000, 2000) AS n")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 import wedgework
-from tests.helpers import assert_rows, edge_frame, frame
+from tests.helpers import assert_rows, edge_frame, frame, lines_in, part_files, write_lines
 from tests.samples import MAX_ID, MIN_ID
 from wedgework import cli
 from wedgework.jobs import tables
@@ -27,34 +27,21 @@ WELL_FORMED = {
     "1 2 ": (1, 2),
     "+1 007": (1, 7),
     "-3 -0": (-3, 0),
-    "5 6  # ünïcode\t \u0085": (5, 6),
+    "5 6  # ünïcode\t\N{LINE SEPARATOR}\x85": (5, 6),
     f"{'0' * 40}8 9 {'x' * 50_000}": (8, 9),
     f"{MIN_ID} {MAX_ID}": (MIN_ID, MAX_ID),
 }
 # These lines are made up, and broken on purpose.
 MALFORMED = {
-    **dict.fromkeys(["", "1", "1\t2", "1,2", "1 2"], "too_few_fields"),
+    **dict.fromkeys(["", "1", "1\t2", "1,2", "1\N{NO-BREAK SPACE}2"], "too_few_fields"),
     **dict.fromkeys([" 1 2", "1  2", "1 ", "1 2\t", "# c", "1.5 2", "1 2e3"], "not_integer"),
-    **dict.fromkeys(["1 2 ", "١ 2", "−1 2", "+ 2", "1 --2", "1 2L"], "not_integer"),
+    **dict.fromkeys(["1 2\N{LINE SEPARATOR}", "+ 2", "1 --2", "1 2L"], "not_integer"),
+    **dict.fromkeys(["\N{ARABIC-INDIC DIGIT ONE} 2", "\N{MINUS SIGN}1 2"], "not_integer"),
     f"{MAX_ID + 1} x": "not_integer",
     **dict.fromkeys([f"{MAX_ID + 1} 1", f"1 {MIN_ID - 1}", f"1 {'9' * 60}"], "out_of_range"),
 }
 
 
-def write_lines(path: Path, lines) -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    return str(path)
-
-
-def part_files(folder) -> list[Path]:
-    return sorted(Path(folder).rglob("part-*"))
-
-
-def lines_in(folder) -> list[str]:
-    return "".join(part.read_text("utf-8") for part in part_files(folder)).split("\n")[:-1]
-
-
 def sorted_report(folder) -> list[str]:
     header, *body = lines_in(folder)
     return [header, *sorted(body)]

@@ -28,17 +28,17 @@ def connected_components(graph: Graph) -> Sized:
     edges, levels = graph.edges.select(*EDGE), []
     while not levels or edges.n_rows:
         seed = len(levels)
-        preference = random_bits(seed, "neighbor")
-        leaders, merged = contract(edges.df, both_ways(edges.df), preference, seed)
+        appeal = random_bits(seed, "neighbor")
+        leaders, merged = coarsen(edges.df, both_ways(edges.df), appeal, seed)
         levels.append(leaders)
         edges = store(merged.distinct())
     return ancestors(levels).select("vertex", root=f"leader{len(levels)}")
 
 
-def contract(
-    edges: DataFrame, arcs: DataFrame, preference: Column, seed: int
+def coarsen(
+    edges: DataFrame, arcs: DataFrame, appeal: Column, seed: int
 ) -> tuple[Sized, DataFrame]:
-    """Merge each vertex towards the neighbor whose row in ``arcs`` has the highest ``preference``.
+    """Merge each vertex towards the neighbor whose row in ``arcs`` has the highest ``appeal``.
 
     A vertex follows that neighbor or that neighbor's own choice, whichever draws the higher lot,
     which collapses a whole star at once. Returns the rows (vertex, leader), and the edges between
@@ -46,7 +46,7 @@ def contract(
     """
     choices = store(
         arcs.groupBy("vertex").agg(
-            F.max_by("neighbor", preference).alias("choice"), F.count("*").alias("degree")
+            F.max_by("neighbor", appeal).alias("choice"), F.count("*").alias("degree")
         )
     )
     hubs = HotKeys.counted(choices.df, ["vertex"], "degree")
@@ -65,7 +65,7 @@ def contract(
 
 
 def ancestors(levels: Sequence[Sized]) -> Sized:
-    """Chain the leaders of successive contractions into rows (vertex, leader1, leader2, ...).
+    """Chain the leaders of successive ``coarsen`` steps into rows (vertex, leader1, leader2, ...).
 
     The chain is built from the small end, so only the last join has as many rows as the graph.
     """
@@ -97,15 +97,14 @@ def named_components(members: DataFrame, name: Column | str) -> DataFrame:
 
 def component_motifs(graph: Graph) -> DataFrame:
     """Each component, named by its smallest vertex, with its size and motif counts."""
-    roots = connected_components(graph)
-    vertices = lookup(tally(["vertex"], motif_amounts(graph)), roots, ["vertex"])
+    vertices = tally(["vertex"], graph.degrees.df.select("vertex"), motif_amounts(graph))
     counts = ("n_edges", "n_triangles", "n_quadrilaterals")
     return (
-        vertices.unionByName(roots.df.withColumn("is_vertex", F.lit(True)), True)
+        lookup(vertices, connected_components(graph), ["vertex"])
         .groupBy("root")
         .agg(
             F.min("vertex").alias("component"),
-            F.count("is_vertex").alias("n_vertices"),
+            F.count("*").alias("n_vertices"),
             *(F.sum(name).alias(name) for name in counts),
         )
         .drop("root")

@@ -103,9 +103,13 @@ def list_quadrilaterals(graph: Graph) -> DataFrame:
 def four_cycles(graph: Graph) -> DataFrame:
     """Each cycle a-b-c-d, with ``a`` smallest and ``b < d``, and its number of chords."""
     chords = graph.edges.select(*graph.by, center1="src", center2="dst", chord="1")
-    cycles = ranked_cycles(graph, "is_closed")
+    centers, hot = [*graph.by, "center1", "center2"], None
+    if not chords.is_small and graph.degrees.metrics["n_hubs"] > 2:
+        over_hubs = graph.hubs.join(ranked_wedges(graph), [*graph.by, "center"], "left_semi")
+        hub_cycles = pairs_within(over_hubs, [*graph.by, *DIAGONAL], "center", None)
+        hot = HotKeys.among(centers, hub_cycles)
     return (
-        lookup(cycles, chords, [*graph.by, "center1", "center2"], "left")
+        lookup(ranked_cycles(graph, "is_closed"), chords, centers, "left", hot)
         .select("*", *in_order(*DIAGONAL, names=("u", "v")))
         .selectExpr(
             "least(u, center1) AS a",

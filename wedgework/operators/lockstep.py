@@ -119,7 +119,9 @@ def _companions(sides: TwoSidedGraph, min_groups: int, min_members: int) -> Data
         )
     ).df
     tests = lookup(expanded.select("anchor", "group").distinct(), busiest, ["anchor"])
-    return union_all(expanded, lookup(tests, groups, ["member", "group"], "left_semi"))
+    link = ["member", "group"]
+    passed = lookup(tests, groups, link, "left_semi", HotKeys.sampled(link, tests))
+    return union_all(expanded, passed)
 
 
 def _merge_equal(baskets: DataFrame) -> Stored:

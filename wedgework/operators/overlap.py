@@ -26,10 +26,9 @@ from wedgework.plans.skew import HotKeys, any_hot, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
 
-def common_count(n_cycles: Column | str) -> Column:
-    """The number of common neighbors of a pair that is a diagonal of ``n_cycles`` cycles."""
-    n_cycles = F.col(n_cycles) if isinstance(n_cycles, str) else n_cycles
-    return F.ceil(F.sqrt(2.0 * n_cycles))
+def common_count(n_cycles: str) -> Column:
+    """The n common neighbors of a pair that is a diagonal of ``n_cycles`` = n(n-1)/2 cycles."""
+    return F.ceil(F.sqrt(2.0 * F.col(n_cycles)))
 
 
 def shared_pairs(graph: Graph) -> DataFrame:
@@ -88,9 +87,11 @@ def find_overlaps(graph: Graph) -> Overlaps:
         pairs = _cycles_per_pair(wedges, wedges)
         return Overlaps(pairs.withColumn("n_crowd_cycles", F.lit(0)), None)
 
-    named = store(hot.df.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd")))
-    crowds = _group_crowds(lookup(wedges, named, DIAGONAL).selectExpr("center AS vertex", "crowd"))
-    pairs = _cycles_per_pair(wedges, lookup(wedges, named, DIAGONAL, "left_anti"))
+    # Crowds are hot keys, whose number is bounded.
+    named = store(hot.df.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd"))).df
+    placed = wedges.join(F.broadcast(named), list(DIAGONAL), "left")
+    crowds = _group_crowds(placed.dropna().selectExpr("center AS vertex", "crowd"))
+    pairs = _cycles_per_pair(wedges, placed.where("crowd IS NULL").drop("crowd"))
     for end in PAIR:
         pairs = graph.attach(pairs, crowds.members, end, "left", **{f"{end}_crowds": "crowds"})
     in_crowds = "coalesce(array_size(array_intersect(u_crowds, v_crowds)), 0)"
@@ -111,7 +112,7 @@ def _cycles_per_pair(wedges: DataFrame, uncrowded: DataFrame) -> DataFrame:
 
 
 def _group_crowds(attendance: DataFrame) -> Crowds:
-    """Form cohorts from rows (vertex, crowd). Crowds are hot keys, so they are few."""
+    """Form cohorts from rows (vertex, crowd)."""
     lists = store(
         attendance.groupBy("vertex").agg(F.sort_array(F.collect_list("crowd")).alias("crowds"))
     ).df

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.randomness import random_unit
-from wedgework.operators.components import ancestors, contract
+from wedgework.operators.components import ancestors, coarsen
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph, both_ways
 from wedgework.operators.triangles import triangle_sides, triangles_with
@@ -54,7 +54,7 @@ def _cluster_lineage(graph: Graph, n_shards: int, seed: int) -> Sized:
         arcs = lookup(arcs, volumes, ["neighbor"], hot=hubs)
         # Dividing by the volume keeps hubs and large clusters from swallowing everything.
         affinity = F.col("support") / (F.col("volume") + random_unit(seed, "neighbor"))
-        leaders, merged = contract(edges.df, arcs, affinity, seed + len(levels))
+        leaders, merged = coarsen(edges.df, arcs, affinity, seed + len(levels))
         levels.append(leaders)
         edges, n_clusters = store(tally(EDGE, merged)), leaders.n_rows
     return ancestors(levels)

@@ -115,7 +115,8 @@ class _Peeling:
             len(self._members) * self._table.metrics["n_fallen"],
         )
         if shaken.n_rows < n_members and shaken.is_small:
-            incidences, n_members = lookup(incidences, shaken, ["member"], "semi"), shaken.n_rows
+            incidences = lookup(incidences, shaken, ["member"], "left_semi")
+            n_members = shaken.n_rows
         # The window sees one row per distinct level, not one per cell, so hubs do not weigh on it.
         from_top = Window.partitionBy("member").orderBy(F.desc("level"))
         caps = (
@@ -148,5 +149,5 @@ class _Peeling:
         roots = connected_components(Graph(store(ties.select(*in_order("x", "y")))))
         chained = store(lookup(frail.df, roots.select("root", member="vertex"), ["member"])).df
         falling = store(chained.where("n_cells < level").select("root").distinct())
-        toppled = lookup(chained, falling, ["root"], "semi", HotKeys.among(["root"], chained))
+        toppled = lookup(chained, falling, ["root"], "left_semi", HotKeys.among(["root"], chained))
         return store(toppled.selectExpr("member", "level - 1 AS cap"))

@@ -21,11 +21,14 @@ from wedgework.operators.cycles import DIAGONAL, WEDGE, as_quadrilaterals, ranke
 from wedgework.operators.edges import EDGE, edge_rows
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import Stored, store
+from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
 # An estimate is accepted once its tolerance spans this many standard deviations.
 STANDARD_DEVIATIONS = 3.2
+# Meeting a vertex up to this often in an edge sample says little about its degree.
+_RARELY_MET = 8
 
 
 @dataclass(frozen=True)
@@ -63,49 +66,56 @@ def estimate_triangles(
 
 
 def _triangle_trial(rows: DataFrame, rate: float, seed: int) -> Stored:
-    """One row (estimate, variance) from the wedges of an edge sample."""
-    # A separate sample ranks the vertices that it meets at least this often above all others.
-    noticed = 8
+    """One row (estimate, variance) from the closed wedges of an edge sample."""
+    wedges = _sampled_wedges(rows, rate, seed)
+    closing = Sized(rows.distinct())
+    if wedges.is_small:
+        closing = Sized(lookup(rows, wedges, EDGE, "left_semi").distinct(), wedges.n_rows)
+    hits_per_edge = (
+        lookup(wedges.df, closing, EDGE, "left_semi", HotKeys.among(EDGE, wedges.df))
+        .selectExpr("center", "chance AS p", "explode(array(src, dst)) AS end")
+        .groupBy("center", "end", "p")
+        .agg(F.count("*").alias("n"))
+    )
+    # A hit needs two edges, and so appears twice here. Hits on one edge come and go together.
+    terms = hits_per_edge.selectExpr(
+        "n / 2 / pow(p, 2) AS estimate",
+        "(n / 2 * (1 - p * p) + n * (n - 1) * (1 - p)) / pow(p, 4) AS variance",
+    )
+    return store(tally([], terms), estimate="max(estimate)", variance="max(variance)")
+
+
+def _sampled_wedges(rows: DataFrame, rate: float, seed: int) -> Stored:
+    """Wedges (center, src, dst) that rise from their center, each edge kept with ``chance``.
+
+    A separate sample ranks the vertices by how often it meets them; rare ones rank by id.
+    """
     busy = store(
         rows.where(random_unit(seed + 1, *EDGE) < rate)
         .selectExpr("explode(array(src, dst)) AS vertex")
         .groupBy("vertex")
         .count()
-        .where(F.col("count") > noticed)
+        .where(F.col("count") > _RARELY_MET)
     )
     if not busy.is_small:
-        rows = store(rows.distinct()).df
-    ranked = rows
+        rows = rows.distinct()
     hubs = HotKeys.counted(busy.df, ["vertex"], f"ceil(count / {rate:e})")
     for end in EDGE:
         counts = busy.select(**{end: "vertex", f"{end}_n": "count"})
-        ranked = lookup(ranked, counts, [end], "left", hubs)
+        rows = lookup(rows, counts, [end], "left", hubs)
     # An edge can lie in as many wedges as its lower end has edges, so it is kept in proportion.
     sample = (
-        ranked.fillna(noticed, ["src_n", "dst_n"])
-        .withColumn("chance", F.least(F.lit(1.0), rate / noticed * F.least("src_n", "dst_n")))
+        rows.fillna(_RARELY_MET, ["src_n", "dst_n"])
+        .withColumn("chance", F.least(F.lit(1.0), rate / _RARELY_MET * F.least("src_n", "dst_n")))
         .where(random_unit(seed, *EDGE) < F.col("chance"))
         .groupBy(F.expr("if(src_n <= dst_n, src, dst) AS center"), "chance")
         .agg(F.expr("sort_array(collect_set(if(src_n <= dst_n, dst, src))) AS above"))
     )
-    wedges = store(
+    return store(
         sample.selectExpr("*", "posexplode(above) AS (i, src)").selectExpr(
             "center", "chance", "src", "explode(slice(above, i + 2, size(above))) AS dst"
         )
     )
-    if wedges.is_small:
-        rows = lookup(rows, wedges, EDGE, "left_semi")
-    hits_per_edge = (
-        wedges.df.join(rows.distinct(), list(EDGE), "left_semi")
-        .selectExpr("center", "chance AS p", "explode(array(src, dst)) AS end")
-        .groupBy("center", "end", "p")
-        .agg(F.count("*").alias("n"))
-    )
-    terms = hits_per_edge.selectExpr(
-        "n / 2 / pow(p, 2) AS estimate",
-        "(n / 2 * (1 - p * p) + n * (n - 1) * (1 - p)) / pow(p, 4) AS variance",
-    )
-    return store(tally([], terms), estimate="max(estimate)", variance="max(variance)")
 
 
 def estimate_quadrilaterals(
@@ -117,12 +127,13 @@ def estimate_quadrilaterals(
     cycles that it could hold. So no kept diagonal stands for more than ``thinning`` cycles, which
     bounds the variance on any graph. The cliques to subtract are sampled likewise.
     """
+    # The first try guesses one quadrilateral per vertex. The safe thinning suits any count.
     guess = max(graph.degrees.n_rows, 1)
     safe_thinning = tolerance.noise**2 / 100
     thinning = max(safe_thinning, tolerance.max_variance(guess) / guess / 1.5)
     while True:
         trial = _quadrilateral_trial(graph, thinning, seed)
-        variance = thinning * (trial.metrics["n_sampled_things"] + thinning)
+        variance = thinning * (trial.metrics["n_cycles_and_cliques"] + thinning)
         if thinning <= safe_thinning or variance <= tolerance.max_variance(trial.metrics["n"]):
             return trial.df.select("estimate")
         thinning = max(safe_thinning, thinning / 4)
@@ -148,7 +159,7 @@ def _quadrilateral_trial(graph: Graph, thinning: float, seed: int) -> Stored:
             "*", "greatest(rint(n_cycles - 2 * n_cliques), 0D) AS estimate"
         ),
         n="max(estimate)",
-        n_sampled_things="max(n_cycles + n_cliques)",
+        n_cycles_and_cliques="max(n_cycles + n_cliques)",
     )
 
 
@@ -220,6 +231,7 @@ def estimate_clustering_by_degree(graph: Graph, error: float = 0.02, seed: int =
     classes to be within ``error`` in 99 of 100 runs (Seshadhri, Pinar and Kolda, "Triadic Measures
     on Graphs: The Power of Wedge Sampling", 2013).
     """
+    # One class per bit of a degree, so the table of classes is always tiny.
     max_classes = 63
     n_draws = 1.25 * math.log(2 * max_classes / 0.01) / (2 * error**2)
     vertices = graph.degrees.df.where("degree > 1").select(
@@ -234,7 +246,7 @@ def estimate_clustering_by_degree(graph: Graph, error: float = 0.02, seed: int =
     )
     quota = F.floor(n_draws * ratio("own_wedges", "n_wedges") + random_unit(seed, "vertex"))
     centers = store(
-        lookup(vertices, classes, ["degree_floor"])
+        vertices.join(F.broadcast(classes.df), "degree_floor")
         .select("vertex", "degree", "degree_floor", quota.alias("quota"))
         .where("quota > 0")
     )
@@ -270,7 +282,9 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     sketches = store(
         closed.groupBy("vertex").agg(F.hll_sketch_agg("neighbor", precision).alias("sketch"))
     )
-    reach = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
+    # A sketch may estimate from the order of its updates. Merged with itself, it no longer does.
+    merged = F.hll_union_agg("sketch")
+    reach = F.hll_sketch_estimate(F.hll_union(merged, merged)) - 1
     return (
         graph.attach(graph.arcs, sketches, "neighbor", sketch="sketch")
         .groupBy("vertex")

@@ -115,7 +115,8 @@ class TwoSidedGraph:
             rest = wedges.df
             for end in DIAGONAL:
                 sides = rest.select(*WEDGE, *in_order("center", end))
-                rest = lookup(sides, weak, EDGE, "left_anti")
+                busy = HotKeys.sampled(EDGE, wedges.df.select(*in_order("center", end)))
+                rest = lookup(sides, weak, EDGE, "left_anti", busy)
             rest = rest.select(*WEDGE)
             if any_hot(hot):
                 hot = HotKeys.among(DIAGONAL, hot.join(rest, DIAGONAL, "left_semi"))

@@ -52,6 +52,17 @@ class HotKeys:
 
         return cls(count, len(sides))
 
+    @classmethod
+    def sampled(cls, keys: Sequence[str], rows: DataFrame) -> HotKeys:
+        """By counting a sample of ``rows``, for keys so many that counting all costs a shuffle."""
+
+        def count() -> DataFrame:
+            one_in = max(1, settings.hot_key_rows(rows.sparkSession) // 10)
+            sample = rows.sample(fraction=1 / one_in, seed=0)
+            return tally(keys, sample.selectExpr(*keys, f"{one_in} AS _n0"))
+
+        return cls(count, 1)
+
     @cached_property
     def df(self) -> DataFrame | None:
         """The key columns, then the row counts ``_n0``, ``_n1``; None if no key is hot."""
@@ -88,8 +99,7 @@ def lookup(
     """Join ``rows`` with a table that has few rows per key.
 
     A small table is broadcast. Otherwise the rows of each hot key are salted and the table's
-    matching rows are copied to every salt. Without ``hot``, oversized partitions are left to
-    Spark's adaptive skew join.
+    matching rows are copied to every salt.
     """
     keys = list(keys)
     if table.is_small:
@@ -116,7 +126,8 @@ def grid_join(
     right = hot.join(right, keys).select(
         *right.columns, _all_parts(across, "_x"), _one_part(right, down, "_y")
     )
-    return left.join(right, [*keys, "_x", "_y"]).drop("_x", "_y")
+    tile = [*keys, "_x", "_y"]
+    return _spread(left, *tile).hint("merge").join(right, tile).drop("_x", "_y")
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], item: str, hot: HotKeys | None) -> DataFrame:
@@ -141,6 +152,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], item: str, hot: HotKeys |
         )
         shared.append("_tile")
         tests.append("_side1 = -_side2")
+        rows = _spread(rows, F.xxhash64(*shared))
     tests += (f"{name}1 = {name}2" for name in shared)
     first, second = (rows.toDF(*(name + suffix for name in rows.columns)) for suffix in "12")
     hash1, hash2 = (F.xxhash64(*(name + suffix for name in shared)) for suffix in "12")
@@ -162,6 +174,11 @@ def with_group_size(
     return salted.select(*rows.columns, size.alias(name))
 
 
+def _spread(df: DataFrame, *tile: Column | str) -> DataFrame:
+    """Fix the number of partitions, or Spark would merge small tiles that have large outputs."""
+    return df.repartition(settings.shuffle_partitions(df.sparkSession), *tile)
+
+
 def _max_parts(df: DataFrame) -> int:
     return PARTS_PER_PARTITION * settings.shuffle_partitions(df.sparkSession)
 

@@ -13,7 +13,7 @@ from wedgework.operators.cycles import count_motifs
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import store
-from wedgework.plans.skew import lookup
+from wedgework.plans.skew import HotKeys, lookup
 from wedgework.sources.upsert_table import UpsertTable
 from wedgework.streaming.base import StreamJob
 
@@ -59,7 +59,8 @@ class WindowMotifStream(StreamJob):
             return
         span = F.col("slot").between(touched.metrics["first"], touched.metrics["last"])
         edges = self._adds.read().df.where(span).selectExpr(windows, *EDGE)
-        graphs = Graph.from_edges(lookup(edges, touched, ["window"], "left_semi"), by=["window"])
+        edges = lookup(edges, touched, ["window"], "left_semi", HotKeys.among(["window"], edges))
+        graphs = Graph.from_edges(edges, by=["window"])
         start = period_start(F.col("window"), self._slide)
         self._counts.commit(version, count_motifs(graphs).withColumn("window_start", start))
 
