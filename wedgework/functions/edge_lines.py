@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 TWO_INTEGERS = r"\A[+-]?[0-9]+ [+-]?[0-9]+(?: |\z)"
 
 
-def line_ends(line: Column) -> tuple[Column, Column]:
-    """The two ids of a line. At least one is null if the line is malformed."""
-    has_integers = line.rlike(TWO_INTEGERS)
+def line_ends(line: Column) -> Column:
+    """The columns ``src`` and ``dst`` of a line. At least one is null if the line is malformed.
+
+    They come from a generator, so later filters cannot be pushed into it and parse the line again.
+    """
     first = F.substring_index(line, " ", 1)
     second = F.substring_index(F.substring_index(line, " ", 2), " ", -1)
-    return (
-        F.when(has_integers, first.try_cast("bigint")),
-        F.when(has_integers, second.try_cast("bigint")),
-    )
+    ends = F.struct(first.try_cast("bigint").alias("src"), second.try_cast("bigint").alias("dst"))
+    return F.inline_outer(F.when(line.rlike(TWO_INTEGERS), F.array(ends)))
 
 
 def reject_reason(line: Column) -> Column:

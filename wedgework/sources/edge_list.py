@@ -28,8 +28,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``src``, ``dst`` and ``reason``. Where ``reason`` is not null, the line is malformed."""
-    src, dst = line_ends(F.col(line))
-    return lines.withColumns({"src": src, "dst": dst}).withColumn(
+    return lines.select("*", line_ends(F.col(line))).withColumn(
         "reason", F.when(F.expr(_IS_MALFORMED), reject_reason(F.col(line)))
     )
 
