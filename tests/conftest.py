@@ -13,6 +13,9 @@ from tests.helpers import SALTED, edge_frame, session_settings, table_rows
 from wedgework import Graph
 from wedgework.session import get_session
 
+# The tests run thousands of tiny jobs, on which the JVM's optimizing compiler is wasted.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,6 +24,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
