@@ -9,9 +9,9 @@ import pytest
 
 from tests import samples
 from tests.brute_force import PlainGraph
-from tests.helpers import SALTED, edge_frame, session_settings, table_rows
+from tests.helpers import SALTED, edge_frame, table_rows
 from wedgework import Graph
-from wedgework.session import get_session
+from wedgework.session import get_session, overridden
 
 # The tests run thousands of tiny jobs, on which the JVM's optimizing compiler is wasted.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
@@ -41,7 +41,7 @@ def plan_settings(request) -> dict:
 
 @pytest.fixture
 def any_plan(spark, plan_settings):
-    with session_settings(spark, plan_settings):
+    with overridden(spark, plan_settings):
         yield spark
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -21,21 +20,6 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SALTED = {**NO_BROADCASTS, settings.HOT_KEY_ROWS: "3"}
 
 
-@contextmanager
-def session_settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def frame(spark, rows, schema: str):
     kind = StructType.fromDDL(schema)
     records = [dict(zip(kind.names, row, strict=True)) for row in rows]

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 
 from tests.brute_force import PlainGraph, adds, edges_after
-from tests.helpers import assert_rows, edge_frame, frame, session_settings
+from tests.helpers import assert_rows, edge_frame, frame
 from tests.samples import MAX_ID, MIN_ID, change_feed, random_graph
 from wedgework import Graph
 from wedgework.jobs.derived_tables import QuadrilateralTable, TriangleTable, VertexTriangleTable
@@ -18,6 +18,7 @@ from wedgework.jobs.edge_table import EdgeTable
 from wedgework.operators import temporal
 from wedgework.operators.incremental import AFTER, ALWAYS, BEFORE, Transition
 from wedgework.plans.scratch import store
+from wedgework.session import overridden
 from wedgework.sources.tables import CHANGES
 
 VERTICES = [MIN_ID, *range(-1, 11), MAX_ID]
@@ -36,7 +37,7 @@ def test_triangle_growth_counts_utc_dates(any_plan):
         (day, n, closings.count(day), len(old.triangles) + sum(at <= day for at in closings))
         for day, n in Counter(dates.values()).items()
     ]
-    with session_settings(any_plan, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with overridden(any_plan, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         changes = frame(any_plan, FEED, CHANGES)
         assert_rows(temporal.triangle_growth_daily(edge_frame(any_plan, START), changes), expected)
 

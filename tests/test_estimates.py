@@ -9,10 +9,11 @@ from math import comb, sqrt
 import pytest
 
 from tests.brute_force import PlainGraph
-from tests.helpers import SALTED, assert_rows, edge_frame, rows_of, session_settings, table_rows
+from tests.helpers import SALTED, assert_rows, edge_frame, rows_of, table_rows
 from tests.samples import ZOO, clique
 from wedgework import Graph
 from wedgework.operators import sampling, significance
+from wedgework.session import overridden
 
 # Shapes on which plain edge sampling goes wrong: one edge in most triangles, one diagonal in most
 # cycles, and vertices whose wedges are all closed.
@@ -99,7 +100,7 @@ def test_an_estimate_depends_on_the_seed_but_not_on_order_or_plan(spark):
 
     first = estimate(LOPSIDED, seed=1)
     assert first != estimate(LOPSIDED, seed=2)
-    with session_settings(spark, SALTED):
+    with overridden(spark, SALTED):
         assert first == estimate([(b, a) for a, b in reversed(LOPSIDED)], seed=1)
 
 

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCASTS, assert_rows, frame, rows_of, session_settings
+from tests.helpers import NO_BROADCASTS, assert_rows, frame, rows_of
 from wedgework import Graph, Multigraph, settings
 from wedgework.functions.counting import WIDE_INTEGER, choose2, choose3
 from wedgework.operators import components, cycles, graphlets, peeling, similarity, triangles
@@ -19,6 +19,7 @@ from wedgework.plans import scratch, skew
 from wedgework.plans.numbering import numbered
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, grid_join, lookup, pairs_within, with_group_size
+from wedgework.session import overridden
 
 FIXED_PARTITIONS = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
 
@@ -83,7 +84,7 @@ def test_a_long_tail_is_not_peeled_vertex_by_vertex(spark):
 def test_one_hot_key_is_spread_over_the_tasks(spark):
     rows = spark.range(2000).selectExpr("id DIV 2000 AS key", "id AS x")
     other = rows.withColumnRenamed("x", "y")
-    with session_settings(spark, {**FIXED_PARTITIONS, settings.HOT_KEY_ROWS: "20"}):
+    with overridden(spark, {**FIXED_PARTITIONS, settings.HOT_KEY_ROWS: "20"}):
         hot = HotKeys.among(["key"], rows)
         table = Sized(other.where("y = 0"))
         assert largest_share(lookup(rows, table, ["key"])) == 1
@@ -100,7 +101,7 @@ def test_one_hot_key_is_spread_over_the_tasks(spark):
 
 def test_an_edge_that_all_pairs_test_is_spread_over_the_tasks(spark):
     leaves = spark.range(20_000)
-    with session_settings(spark, FIXED_PARTITIONS):
+    with overridden(spark, FIXED_PARTITIONS):
         star = Graph.from_edges(leaves.selectExpr("-1L AS src", "id AS dst"))
         pairs = scratch.store(leaves.selectExpr("id AS u", "19999L AS v").where("u < v"))
         assert largest_share(two_step_paths(star, pairs)) < 0.3
@@ -114,7 +115,7 @@ def test_the_list_of_hot_keys_is_bounded(spark, monkeypatch):
 
 def test_only_tables_of_known_small_size_are_broadcast(spark):
     lists = scratch.store(spark.range(10).selectExpr("id", "sequence(id, id + 9999) AS ids"))
-    with session_settings(spark, {settings.BROADCAST_BYTES: "100000"}):
+    with overridden(spark, {settings.BROADCAST_BYTES: "100000"}):
         assert not lists.is_small
         assert not lists.select(renamed="ids").is_small
         assert lists.select("id").is_small

@@ -17,7 +17,7 @@ from wedgework.functions.rows import in_order
 from wedgework.operators.cycles import motif_amounts
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph, both_ways
-from wedgework.plans.scratch import joinable, store
+from wedgework.plans.scratch import joinable, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import tally
@@ -25,14 +25,21 @@ from wedgework.plans.tally import tally
 
 def connected_components(graph: Graph) -> Sized:
     """One row (vertex, root) per vertex. ``root`` is some one vertex of its component."""
-    edges, levels = graph.edges.select(*EDGE), []
-    while not levels or edges.n_rows:
-        seed = len(levels)
-        appeal = random_bits(seed, "neighbor")
-        leaders, merged = coarsen(edges.df, both_ways(edges.df), appeal, seed)
-        levels.append(leaders)
-        edges = store(merged.distinct())
-    return ancestors(levels).select("vertex", root=f"leader{len(levels)}")
+    return components_of(graph.edges)
+
+
+def components_of(edges: Sized) -> Sized:
+    """As ``connected_components``, for rows (src, dst) without nulls or loops."""
+    edges, levels = edges.select(*EDGE), []
+    with scratch_scope() as keep:
+        while not levels or edges.n_rows:
+            seed = len(levels)
+            appeal = random_bits(seed, "neighbor")
+            leaders, merged = coarsen(edges.df, both_ways(edges.df), appeal, seed)
+            levels.append(leaders)
+            spent, edges = edges, store(merged.distinct())
+            spent.discard()
+        return keep(ancestors(levels).select("vertex", root=f"leader{len(levels)}").df)
 
 
 def coarsen(

@@ -7,8 +7,7 @@ joins know whether they may broadcast it.
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -18,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework import filesystem, settings
+from wedgework import filesystem, session
 from wedgework.plans.sizes import Sized, fixed_width, width_of
 
 # Vertex ids rarely repeat within a page, and nothing reads a marker file here.
@@ -26,6 +25,8 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# Nothing reads the shuffles behind a written table, so they need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -81,12 +82,16 @@ def current_scope() -> Scope:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the tables stored inside the block when it ends. Write results out before then."""
-    scope = Scope(temporary=True)
+def scratch_scope() -> Iterator[Callable[..., Stored]]:
+    """Free the tables stored inside the block when it ends.
+
+    Write results out before then, or pass them to the yielded function, which is ``store`` for the
+    enclosing scope.
+    """
+    enclosing, scope = current_scope(), Scope(temporary=True)
     token = _scope.set(scope)
     try:
-        yield
+        yield enclosing.store
     finally:
         _scope.reset(token)
         scope.close()
@@ -94,7 +99,7 @@ def scratch_scope() -> Iterator[None]:
 
 def new_scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in this run's own scratch folder, which is removed when the run ends."""
-    shared = _shared_folder(spark)
+    shared = session.scratch_folder(spark)
     if shared not in _run_folders:
         system, path = filesystem.resolve(spark, f"{shared}/wedgework-{uuid4().hex}")
         system.mkdirs(path)
@@ -103,17 +108,6 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_run_folders[shared]}/{name}-{uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(settings.SCRATCH_FOLDER, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not settings.is_local(context):
-        raise RuntimeError(f"Set {settings.SCRATCH_FOLDER} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
-    return context.getCheckpointDir()
-
-
 def _write(df: DataFrame, metrics: Mapping[str, Column | str]) -> Stored:
     spark = df.sparkSession
     widths = {
@@ -127,7 +121,8 @@ def _write(df: DataFrame, metrics: Mapping[str, Column | str]) -> Stored:
         for name, value in {"_rows": "count(*)", **sizes, **metrics}.items()
     )
     folder, observation = new_scratch_path(spark, "table"), Observation()
-    df.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(folder)
+    with session.overridden(spark, _FREE_SHUFFLES):
+        df.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(folder)
     seen = observation.get
     return Stored(
         df=spark.read.schema(df.schema).parquet(folder),

@@ -51,6 +51,9 @@ class Sized:
         """The rows that meet ``condition``, of which there may be known to be ``n_rows``."""
         return Sized(self.df.where(condition), min(n_rows, self.n_rows), self.column_bytes)
 
+    def discard(self) -> None:
+        """Free the files that this table owns. A view of other tables owns none."""
+
 
 def fixed_width(kind: DataType) -> int | None:
     """The bytes of every value of this type, or None if they vary."""

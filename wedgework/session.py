@@ -1,11 +1,15 @@
-"""The Spark session that the command line uses."""
+"""Set up the Spark session: recommended settings and the shared scratch folder."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from wedgework import settings
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,10 +21,41 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with the recommended settings, overridden by ``settings``.
+def get_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session with the recommended settings, overridden by ``overrides``.
 
     The master, memory and number of partitions are left to ``spark-submit``.
     """
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    options = {**RECOMMENDED_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which a cluster must name.
+
+    A session that runs in a single process and names none is given a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(settings.SCRATCH_FOLDER, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not settings.is_local(context):
+        raise RuntimeError(f"Set {settings.SCRATCH_FOLDER} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
+    return context.getCheckpointDir()
+
+
+@contextmanager
+def overridden(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
