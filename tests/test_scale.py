@@ -107,10 +107,19 @@ def test_an_edge_that_all_pairs_test_is_spread_over_the_tasks(spark):
         assert largest_share(two_step_paths(star, pairs)) < 0.3
 
 
-def test_the_list_of_hot_keys_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
-    counts = spark.range(500).selectExpr("id AS key", "if(id < 2, 1000000, 2000) AS n")
-    assert_rows(HotKeys.counted(counts, ["key"], "n").df, [(0, 10**6), (1, 10**6)])
+def test_every_hot_key_is_listed_however_many_there_are(spark):
+    counts = spark.range(150_000).selectExpr("id AS key", "2000 AS n")
+    assert HotKeys.counted(counts, ["key"], "n").df.count() == 150_000
+
+
+def test_a_list_of_hot_keys_too_large_to_broadcast_still_spreads_them(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_LIST_BYTES", 0)
+    rows = spark.range(6000).selectExpr("if(id < 4000, -1, id DIV 25) AS key", "id AS x")
+    with overridden(spark, {**FIXED_PARTITIONS, settings.HOT_KEY_ROWS: "20"}):
+        hot = HotKeys.among(["key"], rows)
+        assert largest_share(hot.join(rows, ["key"])) < 0.3
+        sizes = with_group_size(rows, ["key"], "n", hot).groupBy("n").count()
+        assert_rows(sizes, [(4000, 4000), (25, 2000)])
 
 
 def test_only_tables_of_known_small_size_are_broadcast(spark):

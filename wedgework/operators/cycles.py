@@ -104,12 +104,13 @@ def four_cycles(graph: Graph) -> DataFrame:
     """Each cycle a-b-c-d, with ``a`` smallest and ``b < d``, and its number of chords."""
     chords = graph.edges.select(*graph.by, center1="src", center2="dst", chord="1")
     centers, hot = [*graph.by, "center1", "center2"], None
+    diagonal, crowded = [*graph.by, *DIAGONAL], hot_diagonals(graph)
+    wedges = ranked_wedges(graph).select(*graph.by, *WEDGE, "is_closed")
     if not chords.is_small and graph.degrees.metrics["n_hubs"] > 2:
-        over_hubs = graph.hubs.join(ranked_wedges(graph), [*graph.by, "center"], "left_semi")
-        hub_cycles = pairs_within(over_hubs, [*graph.by, *DIAGONAL], "center", None)
-        hot = HotKeys.among(centers, hub_cycles)
+        over_hubs = graph.hubs.join(wedges, [*graph.by, "center"], "left_semi")
+        hot = HotKeys.among(centers, pairs_within(over_hubs, diagonal, "center", crowded))
     return (
-        lookup(ranked_cycles(graph, "is_closed"), chords, centers, "left", hot)
+        lookup(pairs_within(wedges, diagonal, "center", crowded), chords, centers, "left", hot)
         .select("*", *in_order(*DIAGONAL, names=("u", "v")))
         .selectExpr(
             "least(u, center1) AS a",

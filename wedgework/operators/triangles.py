@@ -1,7 +1,8 @@
 """List and count the triangles of a simple graph.
 
 A triangle a < b < c, in rank order, is found once: on its edge a-b, where the upper lists of both
-ends hold c. Nothing has to be deduplicated, and no open wedge is ever shuffled.
+ends hold c. Nothing has to be deduplicated, and no wedge becomes a row. Once the lists are too
+large to broadcast, each edge is shuffled with the rest of its list: one id per wedge at a.
 """
 
 from __future__ import annotations

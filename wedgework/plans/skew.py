@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from wedgework import settings
-from wedgework.plans.scratch import current_scope
+from wedgework.plans.scratch import Scope, Stored, current_scope
 from wedgework.plans.sizes import Sized
 from wedgework.plans.tally import tally
 
-# A key is only split if it holds more than 1/MAX_HOT_KEYS of the large keys' rows, or of their
-# pairs. Fewer than MAX_HOT_KEYS can do either, which bounds the list that is broadcast.
-MAX_HOT_KEYS = 100_000
+# A list of hot keys up to this size is broadcast even where the session broadcasts nothing else.
+SMALL_LIST_BYTES = 1 << 20
 # Splitting a key into many more parts than there are partitions would only copy more rows.
 PARTS_PER_PARTITION = 8
 
@@ -33,14 +32,16 @@ class HotKeys:
     position, so one list serves joins on differently named columns.
     """
 
-    def __init__(self, count: Callable[[], DataFrame], n_sides: int):
-        self._count, self._scope = count, current_scope()
+    def __init__(self, count: Callable[[], DataFrame], n_sides: int, scope: Scope | None = None):
+        self._count, self._scope = count, scope or current_scope()
         self._sides = [f"_n{i}" for i in range(n_sides)]
 
     @classmethod
-    def counted(cls, counts: DataFrame, keys: Sequence[str], *n_rows: str) -> HotKeys:
+    def counted(
+        cls, counts: DataFrame, keys: Sequence[str], *n_rows: str, scope: Scope | None = None
+    ) -> HotKeys:
         """From a table with one row per key, in which ``n_rows`` give each side's rows."""
-        return cls(lambda: counts.selectExpr(*keys, *n_rows), len(n_rows))
+        return cls(lambda: counts.selectExpr(*keys, *n_rows), len(n_rows), scope)
 
     @classmethod
     def among(cls, keys: Sequence[str], *sides: DataFrame) -> HotKeys:
@@ -63,25 +64,48 @@ class HotKeys:
 
         return cls(count, 1)
 
-    @cached_property
+    @property
     def df(self) -> DataFrame | None:
         """The key columns, then the row counts ``_n0``, ``_n1``; None if no key is hot."""
+        return self._table.df if self._table.n_rows else None
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``rows`` with the list, which is broadcast if it is small.
+
+        A large one is shuffled. Only the keys that would then fill a partition are salted, and as
+        each has a fixed share of the rows, a few hashes name them all.
+        """
+        keys, spark = list(keys), rows.sparkSession
+        listed = self.df.toDF(*keys, *self._sides)
+        if self._table.is_small or self._table.n_bytes <= SMALL_LIST_BYTES:
+            return rows.join(F.broadcast(listed), keys, how)
+        key_hash = F.xxhash64(*keys).alias("_hash")
+        giants = (
+            listed.where(self._n_rows > self._table.metrics["n_rows"] / _max_parts(rows))
+            .select(key_hash, F.lit(settings.shuffle_partitions(spark)).alias("_ways"))
+            .distinct()
+        )
+
+        def salted(df: DataFrame, salt: Column) -> DataFrame:
+            marked = df.select("*", key_hash).join(F.broadcast(giants), "_hash", "left")
+            return marked.select(*df.columns, salt)
+
+        ways = "coalesce(_ways, 1)"
+        copied = salted(listed, _all_parts(ways, "_way"))
+        joined = salted(rows, _one_part(rows, ways, "_way")).join(copied, [*keys, "_way"], how)
+        return joined.drop("_way")
+
+    @property
+    def _n_rows(self) -> Column:
+        return F.expr(" + ".join(self._sides))
+
+    @cached_property
+    def _table(self) -> Stored:
         counts = self._count()
         counts = counts.toDF(*counts.columns[: -len(self._sides)], *self._sides)
         limit = settings.hot_key_rows(counts.sparkSession)
-        work = {"rows": " + ".join(self._sides), "pairs": f"double(_n0) * {self._sides[-1]}"}
-        large = self._scope.store(
-            counts.where(" OR ".join(f"{side} > {limit}" for side in self._sides)),
-            **{name: f"sum({amount}) / {MAX_HOT_KEYS}" for name, amount in work.items()},
-        )
-        if not large.n_rows:
-            return None
-        many_rows, many_pairs = (F.expr(work[name]) > large.metrics[name] for name in work)
-        return large.df.where(many_rows | many_pairs)
-
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``rows`` with the broadcast list."""
-        return rows.join(F.broadcast(self.df.toDF(*keys, *self._sides)), list(keys), how)
+        large = counts.where(" OR ".join(f"{side} > {limit}" for side in self._sides))
+        return self._scope.store(large, n_rows=F.sum(self._n_rows))
 
 
 def any_hot(hot: HotKeys | None) -> bool:
