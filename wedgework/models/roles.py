@@ -1,8 +1,8 @@
 """Group vertices into structural roles by k-means on their motif counts.
 
 Motif counts are very lopsided: a few points stand for most vertices. Seeding that ignores those
-weights lands in poor optima, so the seeds come from many weighted tries on a small grid summary.
-Lloyd's iteration then runs on all points, one aggregation per step.
+weights lands in poor optima, so the seeds come from many weighted tries on a summary: a grid of
+fixed size that spans all points. Lloyd's iteration then takes one aggregation of them per step.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from wedgework.plans.tally import tally
 
 COUNTS = ("degree", "n_triangles", "n_cycles")
 _AXES = tuple(f"log1p({name})" for name in COUNTS)
-_CELLS_PER_UNIT = 16
-_MAX_CELLS = 20_000
+_CELLS_PER_AXIS = 48
 _SEEDING_TRIES = 16
 _SEEDING_STEPS = 100
 # Iteration stops once no mean moves further than this.
@@ -33,11 +32,12 @@ def vertex_roles(graph: Graph, n_roles: int = 6, seed: int = 0) -> DataFrame:
     A vertex's point is ln(1 + count) of the three counts. Roles are numbered from the sparsest.
     """
     vertices = store(
-        tally(["vertex"], graph.degrees.df, triangle_corners(graph), vertex_cycles(graph))
+        tally(["vertex"], graph.degrees.df, triangle_corners(graph), vertex_cycles(graph)),
+        **{name: f"max({axis}) + 1" for name, axis in zip(COUNTS, _AXES)},
     )
     if not vertices.n_rows:
         return vertices.df.withColumn("role", F.lit(0))
-    cells = [F.expr(f"floor({axis} * {_CELLS_PER_UNIT})") for axis in _AXES]
+    cells = [F.floor(F.log1p(name) / vertices.metrics[name] * _CELLS_PER_AXIS) for name in COUNTS]
     means = _best_seeds(*_group_means(vertices.df, cells), n_roles, np.random.default_rng(seed))
     while True:
         moved, _ = _group_means(vertices.df, [_nearest(means)])
@@ -56,12 +56,11 @@ def _nearest(means: np.ndarray) -> Column:
 
 
 def _group_means(vertices: DataFrame, groups: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean points and sizes of the ``_MAX_CELLS`` largest groups."""
+    """The mean points and sizes of all groups: the grid's cells, or the roles."""
     means = [F.expr(f"avg({axis}) AS mean{i}") for i, axis in enumerate(_AXES)]
     summary = vertices.groupBy(*groups).agg(F.count("*").alias("n"), *means)
     columns = summary.columns[len(groups) :]
-    rows = summary.select(*columns).orderBy(*columns, ascending=False).take(_MAX_CELLS)
-    table = np.array(rows, dtype=float)
+    table = np.array(sorted(summary.select(*columns).collect()), dtype=float)
     return table[:, 1:], table[:, 0]
 
 
