@@ -16,13 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wedgework import settings
 from wedgework.functions.counting import choose2
 from wedgework.functions.rows import fan_out, in_order
 from wedgework.operators.cycles import DIAGONAL, WEDGE, cycle_wedges, hot_diagonals
 from wedgework.operators.graph import Graph
 from wedgework.operators.paths import PAIR
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import HotKeys, any_hot, lookup, pairs_within
+from wedgework.plans.skew import HotKeys, any_hot, grid_join, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
 
@@ -33,38 +34,78 @@ def common_count(n_cycles: str) -> Column:
 
 def shared_pairs(graph: Graph) -> DataFrame:
     """One row (u < v, centers, n_common) per pair with two or more common neighbors."""
-    hot = hot_diagonals(graph)
-    wedges = store(cycle_wedges(graph, hot).select(*WEDGE)).df
-    witnesses = union_all(
-        wedges.select(*in_order(*DIAGONAL, PAIR), "center"),
-        pairs_within(wedges, DIAGONAL, "center", hot).selectExpr(
-            "center1 AS u", "center2 AS v", "explode(array(far, top)) AS center"
-        ),
-    )
     return (
-        witnesses.groupBy(*PAIR)
+        common_neighbor_witnesses(graph)
+        .repartition(*PAIR)
+        .groupBy(*PAIR)
         .agg(F.sort_array(F.collect_set("center")).alias("centers"))
         .withColumn("n_common", F.size("centers").cast("bigint"))
+        .where("n_common > 1")
     )
 
 
-@dataclass(frozen=True)
-class Crowds:
-    """The vertices in crowds, by cohort.
+def common_neighbor_witnesses(graph: Graph) -> DataFrame:
+    """Wedges (u < v, center), among them all that lie on a four-cycle, with few repeats.
 
-    ``members`` has (vertex, cohort, crowds). ``links`` has (cohort, other, n_cycles, n_members,
-    n_others) for every two cohorts with ``n_cycles`` crowds in common, both ways and for each
-    cohort with itself.
+    Each end of a diagonal is a common neighbor of any two of its centers. In a dense block, an end
+    meets the same centers on diagonal after diagonal, so it pools them if that makes fewer pairs.
     """
+    wedges = store(cycle_wedges(graph, hot_diagonals(graph))).df
+    spokes = wedges.select(
+        "center", "n_centers", fan_out(("vertex", "opposite"), ("far", "top"), ("top", "far"))
+    )
+    pooling = store(
+        spokes.groupBy("vertex")
+        .agg(F.count_distinct("center").alias("n"), F.expr("sum(n_centers - 1D) AS n_meetings"))
+        .where("n * (n - 1D) < n_meetings")
+    )
+    group = ["vertex", "opposite"]
+    members = (
+        graph.attach(spokes, pooling, "vertex", "left", n_pooled="n")
+        .selectExpr(
+            "vertex",
+            "if(n_pooled IS NULL, opposite, vertex) AS opposite",
+            "coalesce(n_pooled, n_centers) AS n",
+            "center",
+        )
+        .distinct()
+    )
+    large = members.where(F.col("n") > graph.hub_degree).select(*group, "n").distinct()
+    hot = HotKeys.counted(large, group, "n") if graph.hubs else None
+    return union_all(
+        wedges.select(*in_order(*DIAGONAL, PAIR), "center"),
+        pairs_within(members.drop("n"), group, "center", hot).selectExpr(
+            "center1 AS u", "center2 AS v", "vertex AS center"
+        ),
+    )
 
-    members: Stored
-    links: Stored
-    large_cohorts: HotKeys
 
-    def meetings(self, members: DataFrame) -> DataFrame:
-        """Each of the given member rows with every ``other`` cohort it shares a crowd with."""
-        links = self.links.select("cohort", "other", "n_cycles", "n_others")
-        return lookup(members, links, ["cohort"], hot=self.large_cohorts)
+@dataclass(frozen=True)
+class Crowds:
+    """Crowds' ``members`` (vertex, cohort, crowds) and their ``cohorts`` (cohort, crowds, n)."""
+
+    members: Stored
+    cohorts: Stored
+
+    def links(self, cohorts: DataFrame) -> DataFrame:
+        """Each given cohort with every ``other`` that shares a crowd with it, itself included.
+
+        Adds ``n_cycles``, the shared crowds, and ``n_others``, the other's size. Links can be
+        quadratic in number, so they should be aggregated or pruned where they arise.
+        """
+        n_tasks = settings.shuffle_partitions(cohorts.sparkSession)
+        ours = cohorts.selectExpr("*", "explode(crowds) AS crowd")
+        theirs = self.cohorts.df.selectExpr(
+            "cohort AS other", "n AS n_others", "crowds AS their_crowds", "explode(crowds) AS crowd"
+        )
+        mixed = HotKeys.among(["crowd"], ours, theirs)
+        return (
+            grid_join(ours.repartition(n_tasks, "crowd"), theirs, ["crowd"], mixed)
+            .selectExpr("*", "explode(array(array_intersect(crowds, their_crowds))) AS shared")
+            .where("shared[0] = crowd")
+            .selectExpr(*cohorts.columns, "other", "n_others", "size(shared) AS n_cycles")
+            .drop("crowds")
+        )
 
 
 @dataclass(frozen=True)
@@ -87,9 +128,8 @@ def find_overlaps(graph: Graph) -> Overlaps:
         pairs = _cycles_per_pair(wedges, wedges)
         return Overlaps(pairs.withColumn("n_crowd_cycles", F.lit(0)), None)
 
-    # Crowds are hot keys, whose number is bounded.
-    named = store(hot.df.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd"))).df
-    placed = wedges.join(F.broadcast(named), list(DIAGONAL), "left")
+    named = store(hot.df.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd")))
+    placed = lookup(wedges, named, DIAGONAL, "left", hot)
     crowds = _group_crowds(placed.dropna().selectExpr("center AS vertex", "crowd"))
     pairs = _cycles_per_pair(wedges, placed.where("crowd IS NULL").drop("crowd"))
     for end in PAIR:
@@ -121,21 +161,4 @@ def _group_crowds(attendance: DataFrame) -> Crowds:
     )
     common_lists = HotKeys.counted(cohorts.df, ["crowds"], "n")
     members = store(lookup(lists, cohorts.select("crowds", "cohort"), ["crowds"], hot=common_lists))
-
-    presence = cohorts.df.selectExpr("explode(crowds) AS crowd", "cohort", "n")
-    mixed = HotKeys.among(["crowd"], presence)
-    link = ("cohort", "other", "n_cycles", "n_members", "n_others")
-    links = union_all(
-        cohorts.df.selectExpr("cohort", "cohort", "size(crowds)", "n", "n").toDF(*link),
-        pairs_within(presence, ["crowd"], "cohort", mixed)
-        .groupBy("cohort1", "cohort2", "n1", "n2")
-        .count()
-        .select(
-            fan_out(
-                link,
-                ("cohort1", "cohort2", "count", "n1", "n2"),
-                ("cohort2", "cohort1", "count", "n2", "n1"),
-            )
-        ),
-    )
-    return Crowds(members, store(links), HotKeys.counted(cohorts.df, ["cohort"], "n"))
+    return Crowds(members, cohorts)

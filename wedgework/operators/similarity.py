@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from wedgework.functions.counting import ratio
 from wedgework.functions.randomness import random_bits
 from wedgework.functions.rows import fan_out, in_order
 from wedgework.operators.edges import EDGE
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import ARC, Graph
 from wedgework.operators.overlap import Crowds, common_count, find_overlaps
 from wedgework.operators.paths import PAIR, count_three_step_paths, two_step_paths
 from wedgework.plans.numbering import numbered
@@ -20,6 +20,9 @@ from wedgework.plans.scratch import Stored, store
 from wedgework.plans.skew import HotKeys, grid_join, lookup
 from wedgework.plans.tally import tally, union_all
 
+# Cohorts that need no more links than this have theirs cut down before the shuffle.
+_USUAL_DEPTH = 50
+
 
 def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
     """Describe each row's pair (u, v) by what a link between them would close.
@@ -78,13 +81,18 @@ def _offers_in_crowds(graph: Graph, crowds: Crowds, per_vertex: int) -> DataFram
     """
     members = crowds.members.select("vertex", "cohort")
     queue = store(numbered(members.df.toDF("candidate", "other"), ["other"], ["candidate"]))
-    arcs = graph.attach(graph.arcs, members, "vertex")
-    taken = store(
-        graph.attach(arcs, members, "neighbor", other="cohort").groupBy("vertex", "other").count()
+    arcs = graph.attach(graph.arcs, members, "vertex", cohort="cohort")
+    arcs = graph.attach(arcs, members, "neighbor", other="cohort")
+    taken = store(arcs.groupBy("vertex", "cohort", "other").count())
+    depths = tally(
+        ["vertex", "cohort"],
+        members.df.withColumn("depth", F.lit(per_vertex + 1)),
+        taken.df.selectExpr("vertex", "cohort", "count AS depth"),
     )
+    meetings = _best_cohorts(crowds, store(depths).df)
     last = f"least({per_vertex} + coalesce(count, 0), n_others - 1)"
     wanted = store(
-        lookup(crowds.meetings(members.df), taken, ["vertex", "other"], "left").selectExpr(
+        lookup(meetings, taken, ["vertex", "cohort", "other"], "left").selectExpr(
             "vertex", "other", "n_cycles", f"explode(sequence(0, {last})) AS position"
         )
     ).df
@@ -97,42 +105,74 @@ def _offers_in_crowds(graph: Graph, crowds: Crowds, per_vertex: int) -> DataFram
     return _unlinked(graph, offers, "vertex", "candidate")
 
 
+def _best_cohorts(crowds: Crowds, members: DataFrame) -> DataFrame:
+    """Each member with the ``depth`` cohorts that share the most crowds with its own.
+
+    A cohort is named by its smallest id, so those hold the member's ``depth`` best vertices.
+    """
+    needs = store(members.groupBy("cohort").agg(F.max("depth").alias("depth")), most="max(depth)")
+    seekers, most = lookup(crowds.cohorts.df, needs, ["cohort"]), needs.metrics["most"]
+    place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("n_cycles"), "other"))
+    tiers = (
+        crowds.links(seekers.where(F.col("depth").between(low + 1, high)))
+        .withColumn("place", place)
+        .where(f"place <= {high} AND place <= depth")
+        .select("cohort", "place", "other", "n_cycles", "n_others")
+        for low, high in pairwise(sorted({0, min(_USUAL_DEPTH, most), most}))
+    )
+    links = store(union_all(*tiers), last="max(place)")
+    places = f"explode(sequence(1, int(least(depth, {links.metrics['last']})))) AS place"
+    asking, key = members.selectExpr("vertex", "cohort", places), ["cohort", "place"]
+    return lookup(asking, links, key, hot=HotKeys.among(key, asking))
+
+
 def similar_neighborhoods(graph: Graph, min_jaccard: Fraction = Fraction(1, 2)) -> DataFrame:
     """All pairs (u < v, n_common, n_union, jaccard) with similar neighbors, two or more shared."""
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1.")
-    overlaps = find_overlaps(graph)
-    pairs = overlaps.pairs
-    if overlaps.crowds is not None:
-        pairs = (
-            union_all(pairs, _similar_in_crowds(graph, overlaps.crowds, min_jaccard))
-            .groupBy(*PAIR)
-            .agg(F.max("n_cycles").alias("n_cycles"))
-        )
     part, whole = min_jaccard.as_integer_ratio()
+    paths = two_step_paths(graph, store(_possibly_similar(graph, part, whole)))
     return (
-        graph.with_degrees(pairs.select(*PAIR, common_count("n_cycles").alias("n_common")), *PAIR)
+        graph.with_degrees(paths.groupBy(*PAIR).agg(F.count("*").alias("n_common")), *PAIR)
         .selectExpr(*PAIR, "n_common", "u_degree + v_degree - n_common AS n_union")
-        .where(f"{whole} * n_common >= {part} * n_union")
+        .where(f"n_common > 1 AND {whole} * n_common >= {part} * n_union")
         .withColumn("jaccard", ratio("n_common", "n_union"))
     )
 
 
-def _similar_in_crowds(graph: Graph, crowds: Crowds, min_jaccard: Fraction) -> DataFrame:
-    """The pairs whose degrees are so low that their shared crowds alone make them similar."""
-    part, whole = min_jaccard.as_integer_ratio()
-    members = store(graph.with_degrees(crowds.members.df.select("vertex", "cohort"), "vertex")).df
-    seekers = (
-        crowds.meetings(members)
-        .withColumn("n", common_count("n_cycles"))
-        .withColumn("most", F.expr(f"n + n * {whole} DIV {part} - vertex_degree"))
-        .where("most >= n")
-        .selectExpr("vertex AS u", "other", "n_cycles", "explode(sequence(n, most)) AS degree")
+def _possibly_similar(graph: Graph, part: int, whole: int) -> DataFrame:
+    """Pairs ``u < v``, among them all whose similarity reaches ``part / whole``.
+
+    With neighbors ordered from the lowest degree up, a pair can share no more than what is left of
+    both lists from its first common neighbor on. That test needs only each side's *kind*, its
+    degree and ``rest``. So kinds are matched first, and no pair that fails it is ever built.
+    """
+    arcs = graph.with_degrees(graph.arcs, *ARC).where("vertex_degree > 1")
+    prefixes = store(
+        numbered(arcs, ["vertex"], ["neighbor_degree", "neighbor"])
+        .where("neighbor_degree > 1")
+        .selectExpr("neighbor", "vertex_degree", "vertex_degree - position AS rest", "vertex")
+        .where(f"rest > 1 AND rest * {whole} >= vertex_degree * {part}")
+    ).df
+    u_kind, v_kind = (["neighbor", f"{end}_degree", f"{end}_rest"] for end in PAIR)
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        hot = HotKeys.among(keys, left, right) if graph.hubs else None
+        return grid_join(left, right, keys, hot)
+
+    kinds = prefixes.drop("vertex").distinct()
+    matches = store(
+        join(kinds.toDF(*u_kind), kinds.toDF(*v_kind), ["neighbor"])
+        .where("(u_degree, u_rest) <= (v_degree, v_rest)")
+        .where(f"least(u_rest, v_rest) * {part + whole} >= (u_degree + v_degree) * {part}")
+    ).df
+    seekers = join(prefixes.toDF(*u_kind, "u"), matches, u_kind)
+    return (
+        join(seekers, prefixes.toDF(*v_kind, "v"), v_kind)
+        .where("(u_degree, u_rest, u) < (v_degree, v_rest, v)")
+        .select(*in_order(*PAIR, PAIR))
+        .distinct()
     )
-    sought = members.selectExpr("vertex AS v", "cohort AS other", "vertex_degree AS degree")
-    kind = ["other", "degree"]
-    hot = HotKeys.among(kind, seekers, sought)
-    return grid_join(seekers, sought, kind, hot).where("u < v").select(*PAIR, "n_cycles")
 
 
 def twin_vertices(graph: Graph) -> DataFrame:

@@ -56,12 +56,10 @@ def triadic_closure_rate(graph: Graph, changes: DataFrame) -> DataFrame:
     by_cycles = overlaps.pairs.select(
         fan_out(("n_cycles", "n_pairs"), ("n_cycles", 1), ("n_crowd_cycles", -1))
     )
-    if overlaps.crowds is not None:
-        n_pairs = F.when(F.expr("cohort = other"), choose2("n_members"))
-        in_crowds = overlaps.crowds.links.df.where("cohort <= other").select(
-            "n_cycles", n_pairs.otherwise(F.expr("n_members * n_others")).alias("n_pairs")
-        )
-        by_cycles = union_all(by_cycles, in_crowds)
+    if crowds := overlaps.crowds:
+        n_pairs = F.when(F.expr("cohort = other"), choose2("n")).otherwise(F.expr("n * n_others"))
+        links = crowds.links(crowds.cohorts.df).where("cohort <= other")
+        by_cycles = union_all(by_cycles, links.select("n_cycles", n_pairs.alias("n_pairs")))
     sharing_several = (
         tally(["n_cycles"], by_cycles.where("n_cycles > 0"))
         .withColumn("n", common_count("n_cycles"))
