@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.rows import comma_separated
+from wedgework.functions.rows import comma_separated, fan_out
 from wedgework.operators.canonical import canonicalize
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import triangle_fans
+from wedgework.plans.scratch import store
+from wedgework.plans.tally import union_all
 
 
 def clique_seeds(graph: Graph) -> DataFrame:
@@ -63,18 +63,27 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     clique can still be extended downwards, but then the highest vertex that does so has found the
     extended clique. So it is enough to cancel every clique that is another one's tail.
     """
-    neighborhoods = (
-        triangle_fans(graph)
-        .where("size(apexes) > 0")
-        .groupBy("a")
-        .agg(F.collect_list(F.array_prepend("apexes", F.col("b"))).alias("links"))
-    )
-    tails = neighborhoods.select("a", F.explode(_local_clique_finder()("links")).alias("tail"))
-    votes = tails.selectExpr(
-        "stack(2, sort_array(array_append(tail, a)), true, sort_array(tail), false) AS (ids, found)"
+    searches = graph.upper_lists.df.where("size(above) > 1").selectExpr(
+        "vertex AS search",
+        "array(vertex) AS clique",
+        "above AS untried",
+        "slice(above, 1, 0) AS tried",
     )
+    found = []
+    while True:
+        branches = store(
+            _branches(graph, searches).withColumn("search", F.monotonically_increasing_id()),
+            n_open="count_if(size(untried) > 0)",
+        )
+        found.append(branches.df.where("size(untried) = 0").select("clique"))
+        searches = branches.df.where("size(untried) > 0")
+        if not branches.metrics["n_open"]:
+            break
+    tail = "sort_array(slice(clique, 2, size(clique)))"
     return (
-        votes.where("size(ids) >= 3")
+        union_all(*found)
+        .selectExpr(f"stack(2, sort_array(clique), true, {tail}, false) AS (ids, found)")
+        .where("size(ids) >= 3")
         .groupBy("ids")
         .agg(F.bool_and("found").alias("is_maximal"))
         .where("is_maximal")
@@ -82,35 +91,55 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     )
 
 
-def _local_clique_finder():
-    """A UDF from one vertex's links, each [x, neighbors of x...], to their maximal cliques.
+def _branches(graph: Graph, searches: DataFrame) -> DataFrame:
+    """One level of the pivoting search of Bron and Kerbosch, for all searches at once.
 
-    This is the pivoting search of Bron and Kerbosch, with sets held as bit masks. It is defined
-    locally so that it is sent to the executors by value, and they need no copy of this package.
+    A search grows ``clique`` by ``untried`` vertices, and is void if a ``tried`` one still fits in
+    the end. Every branch is a row that the next level may give to any task, and no row is longer
+    than an upper list. Untried vertices adjacent to all others join at once, so a large clique
+    takes one level.
     """
-
-    def bits_of(mask: int):
-        while mask:
-            yield mask & -mask
-            mask &= mask - 1
-
-    def find(links):
-        bit, neighbors = defaultdict(lambda: 1 << len(bit)), defaultdict(int)
-        for x, *others in links:
-            for y in others:
-                neighbors[bit[x]] |= bit[y]
-                neighbors[bit[y]] |= bit[x]
-        ids = list(bit)
-        cliques, pending = [], [(0, sum(neighbors), 0)]
-        while pending:
-            clique, untried, tried = pending.pop()
-            if not untried | tried:
-                cliques.append([ids[x.bit_length() - 1] for x in bits_of(clique)])
-                continue
-            covered = (untried & neighbors[pivot] for pivot in bits_of(untried | tried))
-            for x in bits_of(untried & ~max(covered, key=int.bit_count)):
-                pending.append((clique | x, untried & neighbors[x], tried & neighbors[x]))
-                untried, tried = untried & ~x, tried | x
-        return cliques
-
-    return F.udf(find, "array<array<bigint>>", useArrow=True)
+    search = Window.partitionBy("search")
+
+    def all_where(condition: str):
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.col("x"))).over(search))
+
+    pools = searches.selectExpr("search", "concat(untried, tried) AS pool")
+    near = (
+        graph.with_upper_list(pools.selectExpr("*", "explode(pool) AS x"), "x", "left")
+        .selectExpr("search", "x", "explode_outer(array_intersect(x_above, pool)) AS y")
+        .select("search", fan_out("xy", "xy", "yx"))
+        .where("x IS NOT NULL")
+        .repartition("search")
+        .groupBy("search", "x")
+        .agg(F.collect_list("y").alias("near"))
+    )
+    return (
+        near.join(searches, "search")
+        .withColumn("is_untried", F.expr("array_contains(untried, x)"))
+        .withColumn("reach", F.size(F.array_intersect("near", "untried")))
+        .withColumn("sure", all_where("is_untried AND reach = size(untried) - 1"))
+        # One is left to branch on.
+        .withColumn("sure", F.expr("slice(sure, 1, size(untried) - 1)"))
+        .where("size(array_except(sure, near)) = 0")
+        .withColumns(
+            {
+                "untried": all_where("is_untried"),
+                "tried": all_where("NOT is_untried"),
+                "covered": F.max_by("near", F.struct("reach", "x")).over(search),
+            }
+        )
+        .where("is_untried AND NOT array_contains(covered, x)")
+        .withColumn("earlier", F.expr("filter(array_except(untried, covered), y -> y < x)"))
+        .select(
+            fan_out(
+                ("clique", "untried", "tried"),
+                (
+                    "concat(clique, sure, array(x))",
+                    "array_intersect(array_except(untried, earlier), near)",
+                    "array_intersect(concat(tried, earlier), near)",
+                ),
+            )
+        )
+        .where("size(untried) > 0 OR size(tried) = 0 AND size(clique) > 2")
+    )

@@ -4,6 +4,8 @@ Every block is grown from its *anchor*, the smallest of its groups, so large gro
 starting point. A pass extends all open blocks by one group and by whatever that group implies.
 Extensions that imply an earlier group are dropped, so each block is reached once (Uno, Kiyomi and
 Arimura, "LCM ver. 2", 2004), and a block of thirty groups does not cost its 2^30 subsets.
+
+Groups with the same members are always in the same blocks, so only a few of each kind are searched.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import comma_separated
+from wedgework.operators.graph import Graph
+from wedgework.operators.similarity import twin_vertices
 from wedgework.operators.two_sided import TwoSidedGraph, own_id
 from wedgework.plans.scratch import Stored, store
 from wedgework.plans.skew import HotKeys, grid_join, lookup
@@ -28,7 +32,9 @@ def lockstep_blocks(sides: TwoSidedGraph, min_groups: int = 4, min_members: int
     """
     if min_groups < 2 or min_members < 1:
         raise ValueError("A block needs at least two groups and one member.")
-    baskets = _first_baskets(sides, min_groups, min_members)
+    graph = sides.graph
+    links, spares = _without_spare_groups(sides, min_groups, min_members)
+    baskets = _first_baskets(_companions(graph, links, min_members), min_groups, min_members)
     found = []
     while True:
         blocks = _close(baskets.df, min_members)
@@ -44,23 +50,61 @@ def lockstep_blocks(sides: TwoSidedGraph, min_groups: int = 4, min_members: int
         "first_member",
         "stack(2, sort_array(array_append(closed, anchor)), true, closed, false) AS (ids, found)",
     )
-    return (
+    blocks = (
         votes.where(F.size("ids") >= min_groups)
         .groupBy("ids", "n_members", "first_member")
         .agg(F.bool_and("found").alias("is_closed"))
         .where("is_closed")
-        .select(
-            comma_separated(F.transform("ids", own_id)).alias("group_ids"),
-            F.size("ids").alias("n_groups"),
-            "n_members",
-            own_id("first_member").alias("first_member"),
-        )
+    )
+    return _with_spare_groups(blocks, spares).select(
+        comma_separated(F.transform("ids", own_id)).alias("group_ids"),
+        F.size("ids").alias("n_groups"),
+        "n_members",
+        own_id("first_member").alias("first_member"),
     )
 
 
-def _first_baskets(sides: TwoSidedGraph, min_groups: int, min_members: int) -> Stored:
+def _without_spare_groups(
+    sides: TwoSidedGraph, min_groups: int, min_members: int
+) -> tuple[Stored, Stored]:
+    """The links to search, and the groups (vertex, twin_class) left out of them.
+
+    Of groups with equal members, ``min_groups`` stay, so a block is large enough with the others
+    exactly if it is without them.
+    """
+    busy = {"n_busy": f"count_if(member_degree > {sides.graph.hub_degree})"}
+    eligible = f"member_degree >= {min_groups} AND group_degree >= {min_members}"
+    links = store(sides.graph.with_degrees(sides.links, "member", "group").where(eligible), **busy)
+    graph = Graph(links.select(src="least(member, group)", dst="greatest(member, group)"))
+    spares = store(
+        twin_vertices(graph)
+        .where("vertex % 2 != 0")
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY twin_class ORDER BY vertex)"))
+        .where(F.col("place") > min_groups)
+        .select("vertex", "twin_class")
+    )
+    if spares.n_rows:
+        links = store(graph.attach(links.df, spares, "group", "left_anti"), **busy)
+    return links, spares
+
+
+def _with_spare_groups(blocks: DataFrame, spares: Stored) -> DataFrame:
+    if not spares.n_rows:
+        return blocks
+    block, kind = ["block", "n_members", "first_member"], ["twin_class"]
+    named = store(blocks.withColumn("block", F.monotonically_increasing_id())).df
+    searched = named.select(*block, F.explode("ids").alias("twin_class"))
+    others = grid_join(searched, spares.df, kind, HotKeys.among(kind, searched, spares.df))
+    return (
+        union_all(searched.withColumnRenamed("twin_class", "vertex"), others)
+        .groupBy(*block)
+        .agg(F.sort_array(F.collect_list("vertex")).alias("ids"))
+    )
+
+
+def _first_baskets(companions: DataFrame, min_groups: int, min_members: int) -> Stored:
     """For each anchor and member, the member's larger groups that could join the anchor."""
-    companions = store(_companions(sides, min_groups, min_members)).df
+    companions = store(companions).df
     pair = ["anchor", "group"]
     frequent = store(companions.groupBy(*pair).count().where(F.col("count") >= min_members))
     popular = HotKeys.counted(frequent.df, pair, "count")
@@ -80,19 +124,12 @@ def _first_baskets(sides: TwoSidedGraph, min_groups: int, min_members: int) -> S
     )
 
 
-def _companions(sides: TwoSidedGraph, min_groups: int, min_members: int) -> DataFrame:
+def _companions(graph: Graph, links: Stored, min_members: int) -> DataFrame:
     """Rows (anchor, member, group) for the larger groups that an anchor's members are in.
 
     A frequent companion is found through the anchor's ordinary members. Its busiest few, who are
     too few to form a block, are only tested against those finds and never expanded.
     """
-    graph = sides.graph
-    links = store(
-        graph.with_degrees(sides.links, "member", "group").where(
-            f"member_degree >= {min_groups} AND group_degree >= {min_members}"
-        ),
-        n_busy=f"count_if(member_degree > {graph.hub_degree})",
-    )
     anchors = links.df.selectExpr("member", "group AS anchor", "group_degree AS anchor_degree")
     groups = links.select("member", "group", "group_degree")
 
