@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import ranked_triangles
-from wedgework.plans.scratch import store
+from wedgework.plans.scratch import scratch_scope, store
 
 
 def triangle_dense_subgraph(graph: Graph, guarantee: float = 0.3) -> DataFrame:
@@ -19,8 +19,13 @@ def triangle_dense_subgraph(graph: Graph, guarantee: float = 0.3) -> DataFrame:
     """
     if not 0 < guarantee < 1 / 3:
         raise ValueError("guarantee must lie between 0 and 1/3.")
-    triangles = store(ranked_triangles(graph).select(*"abc")).df
-    inside, best, best_density = triangles, None, -1.0
+    with scratch_scope() as keep:
+        return keep(_densest_pass(graph, guarantee)).df
+
+
+def _densest_pass(graph: Graph, guarantee: float) -> DataFrame:
+    triangles = store(ranked_triangles(graph).select(*"abc"))
+    inside, best, best_density = triangles.df, None, -1.0
     while True:
         counts = store(
             inside.selectExpr("explode(array(a, b, c)) AS vertex")
@@ -35,8 +40,10 @@ def triangle_dense_subgraph(graph: Graph, guarantee: float = 0.3) -> DataFrame:
         if counts.metrics["most"] <= threshold:
             return best
         kept = counts.where(F.col("n_triangles") > threshold)
-        inside = triangles
+        inside = triangles.df
         for corner in "abc":
             inside = graph.attach(inside, kept, corner, "left_semi")
         if not kept.is_small:
-            inside = triangles = store(inside).df
+            spent, triangles = triangles, store(inside)
+            spent.discard()
+            inside = triangles.df

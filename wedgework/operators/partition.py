@@ -56,5 +56,7 @@ def _cluster_lineage(graph: Graph, n_shards: int, seed: int) -> Sized:
         affinity = F.col("support") / (F.col("volume") + random_unit(seed, "neighbor"))
         leaders, merged = coarsen(edges.df, arcs, affinity, seed + len(levels))
         levels.append(leaders)
-        edges, n_clusters = store(tally(EDGE, merged)), leaders.n_rows
+        spent, edges, n_clusters = edges, store(tally(EDGE, merged)), leaders.n_rows
+        spent.discard()
+        volumes.discard()
     return ancestors(levels)

@@ -19,13 +19,16 @@ from wedgework.operators.components import connected_components
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import SIDES, ranked_triangles
-from wedgework.plans.scratch import Stored, current_scope, joinable, scratch_scope, store
+from wedgework.plans.scratch import Stored, concatenated, current_scope, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 
 _NO_CEILING = 2**31 - 1
 # Peeling has stalled if the number of falling cells has not halved in this many passes.
 STALLED_PASSES = 10
+# The cells are only rewritten once this share of them has fallen since the last time.
+_REWRITE_SHARE = 1 / 16
+_MAX_DROP_TABLES = 16
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -56,26 +59,31 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
 class _Peeling:
     """Settles ``cells``, each a row of member ids.
 
-    Levels start from ``ceiling``, and cells that fall below ``floor`` are dropped.
+    Levels start from ``ceiling``, and cells that fall below ``floor`` are dropped. A pass writes
+    only its *drops*: the members that fell, with their new ``cap``. Later passes lay them over the
+    stored cells as they scan those.
     """
 
     def __init__(self, cells: DataFrame, floor: int = 0, ceiling: int = _NO_CEILING):
         self._members, self._floor = cells.columns, floor
         self._cells = cells.withColumn("level", F.lit(ceiling))
         self._scope = current_scope()
-        self._table: Stored | None = None
+        self._base = Sized(self._cells)
+        self._drops: list[Stored] = []
+        self._fallen = self._base
         self._sizes = store(self._incidences(self._cells).groupBy("member").count())
         self._busy = HotKeys.counted(self._sizes.df, ["member"], "count")
 
     def run(self) -> DataFrame:
         """One row (member, n_cells, level) per member that has cells left."""
-        n_fallen = [self._lower(self._sizes.select("member", cap="count"))]
+        self._rewrite(self._lowered(self._cells, self._sizes.select("member", cap="count")))
+        n_fallen = [self._fallen.n_rows]
         while n_fallen[-1]:
             with scratch_scope():
+                drops = self._h_indexes()
                 if len(n_fallen) > STALLED_PASSES and 2 * n_fallen[-1] > n_fallen[-STALLED_PASSES]:
-                    n_fallen = [self._lower(self._h_indexes(), self._domino_caps())]
-                else:
-                    n_fallen.append(self._lower(self._h_indexes()))
+                    drops, n_fallen = _lowest_caps(drops.unionByName(self._domino_caps())), []
+                n_fallen.append(self._apply(drops))
         return (
             self._incidences(self._cells)
             .groupBy("member")
@@ -85,50 +93,81 @@ class _Peeling:
     def _incidences(self, cells: DataFrame) -> DataFrame:
         return cells.selectExpr(f"explode(array({', '.join(self._members)})) AS member", "level")
 
-    def _lower(self, *cap_tables: Sized) -> int:
-        """Lower each cell to the ``cap`` of each of its members; return how many cells fell."""
-        cells, caps = self._cells, []
-        for table in cap_tables:
-            for member in self._members:
-                caps.append(f"cap{len(caps)}")
-                named = table.select(**{member: "member", caps[-1]: "cap"})
-                cells = lookup(cells, named, [member], "left", self._busy)
-        lowest = f"int(least(level, {', '.join(caps)}))"
-        lowered = self._scope.store(
-            cells.selectExpr(*self._members, f"{lowest} AS level", f"{lowest} < level AS fell"),
-            n_fallen="count_if(fell)",
-        )
-        if self._table is not None:
-            self._table.discard()
-        self._table, self._cells = lowered, lowered.df.where(f"level >= {self._floor}")
-        return lowered.metrics["n_fallen"]
-
-    def _h_indexes(self) -> Sized:
-        """Cap members at the largest h for which they have h cells of level h or more.
+    def _apply(self, drops: DataFrame) -> int:
+        """Take in rows (member, cap, n_falling), and return at most how many cells fell."""
+        newest = self._scope.store(drops, n_falling="coalesce(sum(n_falling), 0)")
+        if not newest.n_rows:
+            return 0
+        if len(self._drops) >= _MAX_DROP_TABLES:
+            merged = self._scope.store(self._earlier_caps().df, n_falling="sum(n_falling)")
+            self._replace_drops([merged])
+        before = self._base.df
+        if self._drops:
+            before = self._lowered(before, self._earlier_caps())
+        after = self._lowered(before.where(f"level >= {self._floor}"), newest)
+        self._drops.append(newest)
+        n_stale = sum(table.metrics["n_falling"] for table in self._drops)
+        # Caps too many to broadcast would shuffle the cells on every scan.
+        if n_stale >= _REWRITE_SHARE * self._base.n_rows or not self._earlier_caps().is_small:
+            self._rewrite(after)
+        else:
+            self._advance(after, newest.metrics["n_falling"])
+        return self._fallen.n_rows
+
+    def _earlier_caps(self) -> Sized:
+        return Sized(_lowest_caps(concatenated(self._drops)), sum(t.n_rows for t in self._drops))
+
+    def _replace_drops(self, tables: list[Stored]) -> None:
+        for table in self._drops:
+            table.discard()
+        self._drops = tables
+
+    def _rewrite(self, cells: DataFrame) -> None:
+        spent, self._base = self._base, self._scope.store(cells, n_fallen="count_if(fell)")
+        spent.discard()
+        self._replace_drops([])
+        self._advance(self._base.df, self._base.metrics["n_fallen"])
+
+    def _advance(self, cells: DataFrame, n_fallen: int) -> None:
+        self._cells = cells.where(f"level >= {self._floor}")
+        self._fallen = Sized(cells.where("fell"), n_fallen)
+
+    def _lowered(self, cells: DataFrame, caps: Sized) -> DataFrame:
+        """Lower each cell to the ``cap`` of each of its members, and note whether it ``fell``."""
+        for member in self._members:
+            named = caps.select(**{member: "member", f"{member}_cap": "cap"})
+            cells = lookup(cells, named, [member], "left", self._busy)
+        lowest = f"int(least(level, {', '.join(f'{member}_cap' for member in self._members)}))"
+        return cells.selectExpr(*self._members, f"{lowest} AS level", f"{lowest} < level AS fell")
+
+    def _h_indexes(self) -> DataFrame:
+        """Drop members to the largest h for which they have h cells of level h or more.
 
         Once few cells fall in a pass, only their members are looked at, and the cells are scanned
         but no longer shuffled.
         """
-        incidences, n_members = self._incidences(self._cells), self._sizes.n_rows
+        incidences = self._incidences(self._cells)
         shaken = Sized(
-            self._incidences(self._table.df.where("fell")),
-            len(self._members) * self._table.metrics["n_fallen"],
+            self._incidences(self._fallen.df).select("member"),
+            len(self._members) * self._fallen.n_rows,
         )
-        if shaken.n_rows < n_members and shaken.is_small:
+        if shaken.n_rows < self._sizes.n_rows and shaken.is_small:
             incidences = lookup(incidences, shaken, ["member"], "left_semi")
-            n_members = shaken.n_rows
         # The window sees one row per distinct level, not one per cell, so hubs do not weigh on it.
         from_top = Window.partitionBy("member").orderBy(F.desc("level"))
-        caps = (
+        return (
             incidences.groupBy("member", "level")
             .count()
             .withColumn("n_cells", F.sum("count").over(from_top))
             .groupBy("member")
-            .agg(F.expr("max(least(level, n_cells)) AS cap"))
+            .agg(
+                F.expr("max(least(level, n_cells)) AS cap"),
+                F.expr("sum(if(n_cells < level, count, 0)) AS n_falling"),
+            )
+            .where("n_falling > 0")
         )
-        return joinable(Sized(caps, n_members))
 
-    def _domino_caps(self) -> Sized:
+    def _domino_caps(self) -> DataFrame:
         """Topple whole chains of members that would otherwise fall one per pass.
 
         A member with no cell to spare at its level falls as soon as one next to it does. So of
@@ -150,4 +189,10 @@ class _Peeling:
         chained = store(lookup(frail.df, roots.select("root", member="vertex"), ["member"])).df
         falling = store(chained.where("n_cells < level").select("root").distinct())
         toppled = lookup(chained, falling, ["root"], "left_semi", HotKeys.among(["root"], chained))
-        return store(toppled.selectExpr("member", "level - 1 AS cap"))
+        return toppled.selectExpr("member", "level - 1 AS cap", "n_cells AS n_falling")
+
+
+def _lowest_caps(drops: DataFrame) -> DataFrame:
+    return drops.groupBy("member").agg(
+        F.min("cap").alias("cap"), F.sum("n_falling").alias("n_falling")
+    )

@@ -28,8 +28,11 @@ def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85)
 
     scores = per_vertex(arcs, F.lit(1 / n_vertices))
     next_score = (1 - damping) / n_vertices + damping * F.expr("sum(flow * weight)")
+    saved = scores
     for step in range(steps):
         if step and step % STEPS_PER_TABLE == 0:
             scores = store(scores.df)
+            saved.discard()
+            saved = scores
         scores = per_vertex(graph.attach(arcs, scores, "neighbor", flow="flow"), next_score)
     return scores.df.select("vertex", "score")

@@ -7,7 +7,7 @@ joins know whether they may broadcast it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -76,6 +76,12 @@ def joinable(table: Sized) -> Sized:
     return table if table.is_small else store(table.df)
 
 
+def concatenated(tables: Sequence[Stored]) -> DataFrame:
+    """The rows of stored tables with the same columns, as one scan."""
+    first = tables[0].df
+    return first.sparkSession.read.schema(first.schema).parquet(*(t._folder for t in tables))
+
+
 def current_scope() -> Scope:
     """The scope in force. An object that stores tables later keeps the one it was made in."""
     return _scope.get()
