@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework import settings
 from wedgework.operators.canonical import format_motifs
-from wedgework.plans.scratch import store
+from wedgework.plans.scratch import Stored, store
 from wedgework.sources.tables import save_mode
 
 # The fixed lines of the two report formats.
@@ -29,7 +30,7 @@ def write_triangle_report(
     to files that give the report when read in name order.
     """
     body = store(format_motifs(triangles))
-    _write(TRIANGLE_HEADER, body.df, [], path, overwrite, single_file)
+    _write(TRIANGLE_HEADER, body, [], path, overwrite, single_file)
     body.discard()
     return body.n_rows
 
@@ -50,26 +51,44 @@ def write_quadrilateral_report(
     body = store(format_motifs(quadrilaterals))
     elapsed = round(1000 * (time.monotonic() - started))
     footers = [COUNT_FOOTER.format(body.n_rows), TIME_FOOTER.format(elapsed)]
-    _write(QUADRILATERAL_HEADER, body.df, footers, path, overwrite, single_file)
+    _write(QUADRILATERAL_HEADER, body, footers, path, overwrite, single_file)
     body.discard()
     return body.n_rows
 
 
 def _write(
     header: str,
-    body: DataFrame,
+    body: Stored,
     footers: Sequence[str],
     path: str,
     overwrite: bool,
     single_file: bool,
 ) -> None:
-    frame = body.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([header, *footers])).alias("i", "line")
-    )
-    lines = frame.selectExpr("2 * i AS section", "line").union(body.selectExpr("1", "line"))
-    if single_file:
-        lines = lines.coalesce(1).sortWithinPartitions("section")
-    else:
-        lines = lines.orderBy("section", "line")
-    writer = lines.select("line").write.option("maxRecordsPerFile", 0)
-    writer.mode(save_mode(overwrite)).text(path)
+    arrange = _in_one_file if single_file else _in_many_files
+    lines = arrange(header, body, footers).select(F.explode("lines"))
+    lines.write.option("maxRecordsPerFile", 0).mode(save_mode(overwrite)).text(path)
+
+
+def _in_one_file(header: str, body: Stored, footers: Sequence[str]) -> DataFrame:
+    """Stream the body through one task, which adds the fixed lines to its first and last row."""
+    if not body.n_rows:
+        return _one_row(body).select(F.lit([header, *footers]).alias("lines"))
+    row = F.col("row")
+    closing = (F.when(row == body.n_rows - 1, footer) for footer in footers)
+    framed = F.array_compact(F.array(F.when(row == 0, header), "line", *closing))
+    lines = F.when(row.between(1, body.n_rows - 2), F.array("line")).otherwise(framed)
+    counted = body.df.coalesce(1).withColumn("row", F.monotonically_increasing_id())
+    return counted.select(lines.alias("lines"))
+
+
+def _in_many_files(header: str, body: Stored, footers: Sequence[str]) -> DataFrame:
+    """Give the header the first partition, the footers the last, and the body those between."""
+    n_parts = settings.shuffle_partitions(body.df.sparkSession)
+    parts = body.df.selectExpr(f"1 + pmod(hash(line), {n_parts}) AS part", "array(line) AS lines")
+    for part, lines in ((0, [header]), (n_parts + 1, list(footers))):
+        parts = parts.union(_one_row(body).select(F.lit(part), F.lit(lines)))
+    return parts.repartitionById(n_parts + 2, F.col("part"))
+
+
+def _one_row(body: Stored) -> DataFrame:
+    return body.df.sparkSession.range(1, numPartitions=1)
