@@ -11,8 +11,8 @@ import pytest
 
 from tests.brute_force import PlainGraph, adds, edges_after
 from tests.helpers import assert_rows, edge_frame, frame
-from tests.samples import MAX_ID, MIN_ID, change_feed, random_graph
-from wedgework import Graph
+from tests.samples import FEED_START, MAX_ID, MIN_ID, change_feed, random_graph
+from wedgework import Graph, settings
 from wedgework.jobs.derived_tables import QuadrilateralTable, TriangleTable, VertexTriangleTable
 from wedgework.jobs.edge_table import EdgeTable
 from wedgework.operators import temporal
@@ -20,6 +20,7 @@ from wedgework.operators.incremental import AFTER, ALWAYS, BEFORE, Transition
 from wedgework.plans.scratch import store
 from wedgework.session import overridden
 from wedgework.sources.tables import CHANGES
+from wedgework.sources.upsert_table import UpsertTable
 
 VERTICES = [MIN_ID, *range(-1, 11), MAX_ID]
 START = random_graph(Random(8), VERTICES, 0.6) + [(3, 3), (None, 2), (20, 21)]
@@ -108,10 +109,10 @@ def test_a_stopped_merge_goes_on_from_its_last_batch(any_plan, tmp_path, monkeyp
     first_run = EdgeTable(any_plan, str(tmp_path))
     first_run.start_from(edge_frame(any_plan, START))
 
-    def merge_once(batch, version):
+    def merge_once(batch):
         if len(first_run.versions()) > 1:
             raise InterruptedError
-        return EdgeTable.merge(first_run, batch, version)
+        return EdgeTable.merge(first_run, batch)
 
     monkeypatch.setattr(first_run, "merge", merge_once)
     with pytest.raises(InterruptedError):
@@ -124,3 +125,51 @@ def test_a_stopped_merge_goes_on_from_its_last_batch(any_plan, tmp_path, monkeyp
         second_run.merge_feed(changes, n_batches=2)
     assert second_run.versions()[:-2] == finished
     assert_rows(second_run.read(), [(*edge, at) for edge, at in edges_after(START, FEED).items()])
+
+
+def test_a_row_logged_at_the_last_merged_instant_is_merged(spark, tmp_path):
+    feed = [(i, *edge, "add", FEED_START, FEED_START) for i, edge in enumerate([(3, 4), (5, 6)])]
+    for n_rows in (1, 2):
+        table = EdgeTable(spark, str(tmp_path))
+        table.merge_feed(frame(spark, feed[:n_rows], CHANGES))
+    assert_rows(table.read(), [(3, 4, FEED_START), (5, 6, FEED_START)])
+
+
+def test_a_sweeping_change_does_not_pair_up_an_untouched_crowd(spark):
+    hubs = "explode(array(-1L, -2L)) AS src"
+    crowd = spark.range(100_000).selectExpr(hubs, "id AS dst", f"{ALWAYS} AS label")
+    corners = spark.range(10**6, 10**6 + 40_000).selectExpr("id", "id - id % 4 + (id + 1) % 4 next")
+    squares = corners.selectExpr("least(id, next) src", "greatest(id, next) dst", f"{AFTER} label")
+    transition = Transition(Graph(store(crowd.union(squares))), store(squares))
+    assert transition.changed_quadrilaterals().count() == 10_000
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    strip = [(i, i + step) for i in range(2000) for step in (1, 2)]
+    changes = [(1, 500, 503, "add"), (2, 501, 502, "remove")]
+    feed = [(*change, FEED_START, FEED_START) for change in changes]
+    read, files = set(), UpsertTable._files
+
+    def recording(table, folders):
+        read.update((rows := files(table, folders)).inputFiles())
+        return rows
+
+    with overridden(spark, {settings.BUCKET_ROWS: "100"}):
+        edges = EdgeTable(spark, str(tmp_path))
+        edges.start_from(edge_frame(spark, strip))
+        monkeypatch.setattr(UpsertTable, "_files", recording)
+        version = edges.merge(frame(spark, feed, CHANGES))
+    n_files = len(list(tmp_path.rglob("*.parquet")))
+    assert 0 < len(read) < n_files / 10
+
+    transition = edges.transition(version)
+    transition.graph.edges = transition.graph.edges.where("assert_true(src < 0, 'scanned') IS NULL")
+    read.clear()
+    old, new = PlainGraph(strip), PlainGraph(edges_after(strip, feed))
+    for changed, before, after in (
+        (transition.changed_triangles(), old.triangles, new.triangles),
+        (transition.changed_quadrilaterals(), old.quadrilaterals, new.quadrilaterals),
+    ):
+        assert_rows(changed, [(*ids, ids in after) for ids in before ^ after])
+    assert 0 < len(read) < n_files / 4
+    assert_rows(edges.read().select("src", "dst"), new.edges)

@@ -8,7 +8,7 @@ empty. Every motif search starts from these lists, so none pairs up the neighbor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +37,17 @@ class Graph:
 
     Columns named in ``by`` tell many graphs apart, so that their triangles, four-cycles, cliques of
     four and quadrilaterals can be listed or totaled in one run. All other operators take one graph.
+
+    ``edges_near`` is given by storage that can read the edges at some vertices without the rest.
     """
 
-    def __init__(self, edges: Sized, by: Sequence[str] = ()):
-        self.edges = edges
+    def __init__(
+        self,
+        edges: Sized,
+        by: Sequence[str] = (),
+        edges_near: Callable[[DataFrame], Sized] | None = None,
+    ):
+        self.edges, self._edges_near = edges, edges_near
         self.by = list(by)
         self.is_labeled = "label" in edges.df.columns
         self._scope = current_scope()
@@ -63,6 +70,12 @@ class Graph:
         numbered = self.edges.df.withColumn("label", F.monotonically_increasing_id())
         return self.relabeled(store(numbered))
 
+    def around(self, rows: DataFrame, *vertices: str) -> Graph:
+        """A subgraph with at least all edges at the vertices in the named columns of ``rows``."""
+        if self._edges_near is None:
+            return self
+        return Graph(self._edges_near(rows.select(F.explode(F.array(*vertices)))))
+
     @property
     def spark(self) -> SparkSession:
         """The session that holds the graph."""
@@ -93,7 +106,7 @@ class Graph:
         """The vertices whose rows must be split over tasks, or None if there are none."""
         if not self.degrees.metrics["n_hubs"]:
             return None
-        return HotKeys.counted(self.degrees.df, [*self.by, "vertex"], "degree")
+        return HotKeys.counted(self.degrees.df, [*self.by, "vertex"], "degree", scope=self._scope)
 
     def attach(
         self, rows: DataFrame, table: Sized, on: str, how: str = "inner", **columns: str
@@ -123,7 +136,7 @@ class Graph:
         """``edges`` for at least each (src, dst) in ``wanted``. A few cost only a scan."""
         if not self._are_few(wanted):
             return self.edges
-        return store(lookup(self.edges.df, wanted, EDGE, "left_semi"))
+        return store(lookup(self.around(wanted.df, "src").edges.df, wanted, EDGE, "left_semi"))
 
     def _are_few(self, keys: Sized) -> bool:
         return keys.is_small and 4 * keys.n_rows < self.edges.n_rows

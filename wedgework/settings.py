@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 SCRATCH_FOLDER = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.wedgework.broadcastBytes"
 HOT_KEY_ROWS = "spark.wedgework.hotKeyRows"
+BUCKET_ROWS = "spark.wedgework.bucketRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -44,3 +45,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_rows(spark: SparkSession) -> int:
+    """The rows per folder of a stored table, which is the least that a lookup reads of it."""
+    return int(spark.conf.get(BUCKET_ROWS, "2000000"))

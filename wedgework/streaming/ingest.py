@@ -21,7 +21,7 @@ class EdgeIngest(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "src bigint, dst bigint, copies bigint"
-        self._edges = UpsertTable(spark, f"{path}/edges", schema, EDGE)
+        self._edges = UpsertTable(spark, f"{path}/edges", schema, EDGE, filed_by=["(src, dst)"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         if self._edges.has_reached(version):

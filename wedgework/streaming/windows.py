@@ -40,7 +40,7 @@ class WindowMotifStream(StreamJob):
         super().__init__(spark, path)
         self._slide, self._reach = slide, length // slide - 1
         adds = "slot bigint, src bigint, dst bigint"
-        self._adds = UpsertTable(spark, f"{path}/adds", adds, ["slot", *EDGE])
+        self._adds = UpsertTable(spark, f"{path}/adds", adds, ["slot", *EDGE], filed_by=["slot"])
         self._counts = UpsertTable(spark, f"{path}/counts", _COUNTS, ["window_start"])
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -50,15 +50,11 @@ class WindowMotifStream(StreamJob):
         self._adds.commit(version, added_edges(batch).select(slot, *EDGE).distinct())
 
         windows = f"explode(sequence(slot - {self._reach}, slot)) AS window"
-        touched = store(
-            self._adds.changes(version).df.selectExpr(windows).distinct(),
-            first="min(window)",
-            last=f"max(window) + {self._reach}",
-        )
+        touched = store(self._adds.changes(version).df.selectExpr(windows).distinct())
         if not touched.n_rows:
             return
-        span = F.col("slot").between(touched.metrics["first"], touched.metrics["last"])
-        edges = self._adds.read().df.where(span).selectExpr(windows, *EDGE)
+        slots = touched.df.selectExpr(f"explode(sequence(window, window + {self._reach}))")
+        edges = self._adds.read(near=slots).df.selectExpr(windows, *EDGE)
         edges = lookup(edges, touched, ["window"], "left_semi", HotKeys.among(["window"], edges))
         graphs = Graph.from_edges(edges, by=["window"])
         start = period_start(F.col("window"), self._slide)
