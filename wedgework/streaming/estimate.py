@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 from wedgework.functions.randomness import random_unit
 from wedgework.operators.changes import added_edges
 from wedgework.operators.edges import EDGE
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, both_ways
 from wedgework.operators.triangles import ranked_triangles
 from wedgework.plans.scratch import Stored, store
-from wedgework.plans.tally import tally
+from wedgework.plans.tally import tally, union_all
 from wedgework.sources.tables import EDGES
 from wedgework.sources.upsert_table import UpsertTable
 from wedgework.streaming.base import StreamJob
 
-_RATE_STEPS = 1024
+# Edges whose ends both have more neighbors than this are favored in proportion.
+_USUAL_DEGREE = 16
+# Sampling rates are powers of two with this many steps in the exponent per doubling.
+_RATE_STEPS = 64
 
 
 class TriangleEstimateStream(StreamJob):
     """From a ``change_stream``, an unbiased ``estimate`` of the triangles among all added edges.
 
-    An edge is remembered while its hash lies below the sampling rate, so adding it again changes
-    nothing. The rate falls as needed to keep at most ``min_edges`` edges or ``share`` of the adds
-    seen, whichever is more. Each estimate counts the triangles among the whole current batch and
-    the remembered edges, and weights the latter by 1 / rate.
+    Each remembered edge carries its ``chance`` of having come this far, which is 1 in a batch that
+    adds it, however often. A triangle counts as one over the product of its edges' chances. After
+    each batch the edges are thinned to ``min_edges`` or ``share`` of the adds seen, whichever is
+    more. An edge can lie in as many triangles as its lesser end has neighbors, and its chance rises
+    accordingly, so an edge between two hubs is kept for sure.
+
+    Only the latest sample is ever read. A run removes the earlier ones that it wrote itself, and
+    ``sample.superseded_folders()`` lists those left by other runs.
     """
 
     def __init__(
@@ -39,45 +46,58 @@ class TriangleEstimateStream(StreamJob):
         seed: int = 0,
     ):
         super().__init__(spark, path)
-        self._min_edges, self._share, self._lot = min_edges, share, random_unit(seed, *EDGE)
-        self.sample = UpsertTable(spark, f"{path}/sample", EDGES, EDGE, kept_snapshots=1)
-        schema = "batch bigint, n_adds bigint, rate double, estimate double"
+        self._min_edges, self._share, self._seed = min_edges, share, seed
+        schema = f"{EDGES}, chance double"
+        self.sample = UpsertTable(spark, f"{path}/sample", schema, EDGE, kept_snapshots=1)
+        schema = "batch bigint, n_adds bigint, estimate double"
         self.estimates = UpsertTable(spark, f"{path}/estimates", schema, ["batch"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         if self.sample.has_reached(version):
             return
-        n_adds, rate = 0, 1.0
-        if earlier := self.sample.versions():
-            n_adds, rate = self.estimates.changes(earlier[-1]).df.select("n_adds", "rate").first()
+        arrived = added_edges(batch).selectExpr(*EDGE, "1D AS chance", "1 AS n_adds")
         known = store(
-            tally(EDGE, added_edges(batch).selectExpr(*EDGE, "1 AS n_adds"), self.sample.read().df),
+            union_all(arrived, self.sample.read().df)
+            .groupBy(*EDGE)
+            .agg(F.max("chance").alias("label"), F.sum("n_adds").alias("n_adds")),
             n_adds="coalesce(sum(n_adds), 0)",
-            n_sampled=F.count_if(self._lot < rate),
         )
-        n_adds += known.metrics["n_adds"]
-        next_rate = self._affordable_rate(known, rate, max(self._min_edges, self._share * n_adds))
+        n_adds = known.metrics["n_adds"]
+        if earlier := self.sample.versions():
+            n_adds += self.estimates.changes(earlier[-1]).df.first().n_adds
 
-        chances = known.select(*EDGE, label=f"if(n_adds > 0, 1, {rate:.17e})")
-        published = ranked_triangles(Graph(chances)).agg(
+        graph = Graph(known.select(*EDGE, "label"))
+        published = ranked_triangles(graph).agg(
             F.lit(version).alias("batch"),
             F.lit(n_adds).alias("n_adds"),
-            F.lit(next_rate).alias("rate"),
             F.expr("rint(coalesce(sum(1 / (ab * ac * bc)), 0)) AS estimate"),
         )
         self.estimates.commit(version, published)
-        self.sample.replace(version, known.df.where(self._lot < next_rate))
+        budget = max(self._min_edges, self._share * n_adds)
+        self.sample.replace(version, self._thinned(graph, budget, version))
 
     def read(self) -> DataFrame:
         latest = max(self.estimates.versions(), default=0)
         return tally([], self.estimates.changes(latest).df.select("estimate"))
 
-    def _affordable_rate(self, known: Stored, rate: float, budget: float) -> float:
-        """The highest rate up to ``rate`` that keeps at most ``budget`` of the known edges."""
-        if known.metrics["n_sampled"] <= budget:
-            return rate
-        step = F.floor(self._lot / rate * _RATE_STEPS)
-        histogram = sorted(known.df.where(self._lot < rate).groupBy(step).count().collect())
-        totals = accumulate(n for _, n in histogram)
-        too_many = next(i for (i, _), total in zip(histogram, totals) if total > budget)
-        return rate * too_many / _RATE_STEPS
+    def _thinned(self, graph: Graph, budget: float, version: int) -> DataFrame:
+        """At most ``budget`` edges, each with a chance of up to a common rate times its weight."""
+        if graph.edges.n_rows <= budget:
+            return graph.edges.df.withColumnRenamed("label", "chance")
+        arcs = both_ways(graph.edges.df).selectExpr("vertex", "1 / label AS degree")
+        degrees, edges = store(tally(["vertex"], arcs)), graph.edges.df
+        for end in EDGE:
+            edges = graph.attach(edges, degrees, end, **{f"{end}_degree": "degree"})
+        weight = F.greatest(F.least("src_degree", "dst_degree") / _USUAL_DEGREE, F.lit(1))
+        lot = 1 - random_unit(self._seed, F.lit(version), *EDGE)
+        least_step = F.ceil(F.log2(lot * F.col("label") / weight) * _RATE_STEPS)
+        drawn = store(edges.withColumns({"weight": weight, "step": least_step}))
+        step = _highest_affordable_step(drawn, budget)
+        chance = F.least("label", F.col("weight") * 2 ** (step / _RATE_STEPS))
+        return drawn.df.where(F.col("step") <= step).withColumn("chance", chance)
+
+
+def _highest_affordable_step(drawn: Stored, budget: float) -> int:
+    """Steps are logarithms of doubles, so there are few of them however many edges there are."""
+    steps, counts = zip(*sorted(drawn.df.groupBy("step").count().collect()))
+    return next(step for step, total in zip(steps, accumulate(counts)) if total > budget) - 1
