@@ -18,6 +18,7 @@ from wedgework.session import overridden
 # Shapes on which plain edge sampling goes wrong: one edge in most triangles, one diagonal in most
 # cycles, and vertices whose wedges are all closed.
 LOPSIDED = [(0, 1), *product([0, 1], range(2, 400)), *clique(range(500, 525)), *[(0, 2)] * 300]
+SEEDS = range(3)
 
 
 @pytest.fixture(scope="module", params=["accounts", "lopsided"])
@@ -35,20 +36,23 @@ def plain(rows):
     return PlainGraph(rows)
 
 
-def test_triangle_estimate(spark, rows, plain):
-    [(estimate,)] = rows_of(sampling.estimate_triangles(edge_frame(spark, rows)))
+@pytest.mark.parametrize("seed", SEEDS)
+def test_triangle_estimate(spark, rows, plain, seed):
+    [(estimate,)] = rows_of(sampling.estimate_triangles(edge_frame(spark, rows), seed=seed))
     exact = len(plain.triangles)
     assert abs(estimate - exact) <= 0.03 * exact + 20 * sqrt(exact)
 
 
-def test_quadrilateral_estimate(graph, plain):
-    [(estimate,)] = rows_of(sampling.estimate_quadrilaterals(graph))
+@pytest.mark.parametrize("seed", SEEDS)
+def test_quadrilateral_estimate(graph, plain, seed):
+    [(estimate,)] = rows_of(sampling.estimate_quadrilaterals(graph, seed=seed))
     exact = len(plain.quadrilaterals)
     assert abs(estimate - exact) <= 0.03 * exact + 40 * sqrt(exact)
 
 
-def test_vertex_triangle_estimates(graph, plain):
-    found = rows_of(sampling.estimate_vertex_triangles(graph))
+@pytest.mark.parametrize("seed", SEEDS)
+def test_vertex_triangle_estimates(graph, plain, seed):
+    found = rows_of(sampling.estimate_vertex_triangles(graph, seed=seed))
     assert sorted(row[:2] for row in found) == sorted((v, plain.degree(v)) for v in plain.neighbors)
     assert all(0 <= estimate <= comb(degree, 2) for _, degree, estimate in found)
     total = 3 * len(plain.triangles)

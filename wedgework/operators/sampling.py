@@ -20,7 +20,7 @@ from wedgework.operators.cliques import clique_fans, clique_seeds
 from wedgework.operators.cycles import DIAGONAL, WEDGE, as_quadrilaterals, ranked_wedges
 from wedgework.operators.edges import EDGE, edge_rows
 from wedgework.operators.graph import Graph
-from wedgework.plans.scratch import Stored, store
+from wedgework.plans.scratch import Stored, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
@@ -57,11 +57,12 @@ def estimate_triangles(
     wanted_hits = (STANDARD_DEVIATIONS / tolerance.relative) ** 2
     rate = min(safe_rate, math.sqrt(10 * wanted_hits / max(edges.count(), 1)))
     while True:
-        trial = _triangle_trial(rows, rate, seed)
+        with scratch_scope():
+            trial = _triangle_trial(rows, rate, seed)
         estimate, variance = trial.metrics["estimate"], trial.metrics["variance"]
         is_informative = rate >= safe_rate or estimate * rate**2 >= wanted_hits / 10
         if is_informative and variance <= tolerance.max_variance(estimate):
-            return trial.df.selectExpr("rint(estimate) AS estimate")
+            return edges.sparkSession.range(1).select(F.rint(F.lit(estimate)).alias("estimate"))
         rate = min(1.0, 2 * rate)
 
 
@@ -214,14 +215,18 @@ def estimate_vertex_triangles(
         )
         if estimates.metrics["share_cut"] <= halved.relative:
             return estimates.df.select("vertex", "degree", "estimate")
+        estimates.discard()
         odds /= 3
 
 
 def _sampled_triangles(graph: Graph, rate: float, seed: int) -> DataFrame:
-    """Each triangle (a, b, c) with chance ``rate``. Only the sampled wedges are looked up."""
-    wedges = graph.rising_edges.selectExpr("a", "b", "explode(a_above) AS c")
-    sample = wedges.where(random_unit(seed, *"abc") < rate)
-    return graph.with_upper_list(sample, "b").where("array_contains(b_above, c)")
+    """Each triangle (a, b, c) with chance ``rate``. Lists are thinned before they are joined."""
+    kept = F.filter("a_above", lambda c: random_unit(seed, "a", "b", c) < rate)
+    bases = graph.rising_edges.where("size(a_above) > 0")
+    thinned = bases.select("a", "b", F.explode(F.array(kept)).alias("kept")).where("size(kept) > 0")
+    return graph.with_upper_list(thinned, "b").selectExpr(
+        "a", "b", "explode(array_intersect(kept, b_above)) AS c"
+    )
 
 
 def estimate_clustering_by_degree(graph: Graph, error: float = 0.02, seed: int = 0) -> DataFrame:
