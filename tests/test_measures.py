@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import pairwise, permutations
-from math import comb
+from math import comb, exp, log
 from random import Random
+from statistics import linear_regression
 
 from tests.brute_force import SHAPES, ascending
 from tests.helpers import assert_rows, edge_frame, frame
@@ -69,6 +70,17 @@ def test_egonets_of_equal_degree_are_fitted_by_a_constant(any_plan):
     assert_rows(fitted, [(vertex, geometric_mean) for vertex in range(1, 8)])
 
 
+def test_egonets_are_scored_against_a_least_squares_power_law(zoo, plain_zoo):
+    vertices = [v for v in plain_zoo.neighbors if plain_zoo.degree(v) > 1]
+    degrees = [plain_zoo.degree(v) for v in vertices]
+    n_edges = [d + plain_zoo.triangles_at[v] for v, d in zip(vertices, degrees)]
+    slope, intercept = linear_regression([*map(log, degrees)], [*map(log, n_edges)])
+    assert slope > 1
+    usual = [exp(intercept) * d**slope for d in degrees]
+    scores = [max(n, u) / min(n, u) * log(abs(n - u) + 1) for n, u in zip(n_edges, usual)]
+    assert_rows(clustering.egonet_outliers(zoo), zip(vertices, degrees, n_edges, usual, scores))
+
+
 def test_heaviest_triangles(any_plan, plain_zoo):
     n = plain_zoo.copies
     order = sorted((-n[a, b] * n[a, c] * n[b, c], a, b, c) for a, b, c in plain_zoo.triangles)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, edge_frame, frame, rows_of, table_rows
 from tests.samples import clique
@@ -13,6 +15,7 @@ from wedgework import Graph
 from wedgework.models.logistic import LogisticModel
 from wedgework.models.roles import vertex_roles
 from wedgework.queries import estimates
+from wedgework.sources.tables import read_table
 
 
 def area_under_curve(scores, outcomes) -> float:
@@ -56,6 +59,29 @@ def test_spam_model(spark, medium_dir, plain_accounts):
     )
 
 
+@pytest.mark.parametrize(
+    ("model", "table", "label", "is_held_out"),
+    [
+        (estimates.spam_vertex_model, "vertex_profiles", "is_spam", "vertex % 5 = 0"),
+        (
+            estimates.link_prediction_model,
+            "candidate_pairs",
+            "accepted",
+            f"shown_at >= '{estimates.SUGGESTIONS_HELD_OUT_FROM}'",
+        ),
+    ],
+)
+def test_held_out_labels_affect_no_score(
+    spark, small_dir, tmp_path, model, table, label, is_held_out
+):
+    flipped = F.expr(f"{label} != ({is_held_out})")
+    read_table(spark, small_dir, table).withColumn(label, flipped).write.parquet(
+        f"{tmp_path}/{table}.parquet"
+    )
+    shutil.copy(f"{small_dir}/graph_edges.parquet", tmp_path)
+    assert_rows(model(spark, str(tmp_path)), rows_of(model(spark, small_dir)))
+
+
 @pytest.mark.parametrize(("outcomes", "chance"), [([None], 1 / 2), ([True, True, None], 3 / 4)])
 def test_without_both_outcomes_the_model_is_constant(spark, outcomes, chance):
     examples = frame(spark, enumerate(outcomes), "x bigint, outcome boolean")
