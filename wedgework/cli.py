@@ -11,9 +11,10 @@ from typing import NoReturn
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from wedgework.jobs.export import export_edge_list
 from wedgework.jobs.outputs import check_outputs
 from wedgework.jobs.reports import ReportOptions, run_quadrilateral_report, run_triangle_report
-from wedgework.jobs.tables import build_motif_tables, load_edge_list
+from wedgework.jobs.tables import build_motif_tables, load_edge_list, load_whole_files
 from wedgework.motifs import MODES
 from wedgework.queries.catalog import all_queries
 from wedgework.session import get_session
@@ -68,6 +69,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Wrote {edges.count()} edges to {table}")
 
 
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    edges, refused = load_whole_files(spark, args.input, args.output, args.go_on, args.overwrite)
+    print(f"Wrote {edges.count()} edges to {args.output}")
+    for (file,) in refused.toLocalIterator():
+        print(f"Refused {file}")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_edge_list(spark.read.parquet(*args.input), args.output, args.overwrite)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, source = STREAMS[args.result]
     stream = source(spark, args.input, args.files_per_batch)
@@ -106,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     text_job("tables", _tables, "write edge, triangle and quadrilateral tables, or resume doing so")
     job = text_job("load", _load, "write an edge table and a quarantine of malformed lines")
     job.add_argument("--overwrite", action="store_true", help="replace existing outputs")
+    job = text_job("load-files", _load_files, "write an edge table from wholly well-formed files")
+    job.add_argument("--go-on", action="store_true", help="refuse other files instead of failing")
+    job.add_argument("--overwrite", action="store_true", help="replace an existing output")
+    job = text_job("export", _export, "write a Parquet edge table as renumbered edge-list text")
+    job.add_argument("--overwrite", action="store_true", help="replace an existing export")
 
     job = jobs.add_parser("stream", help="keep a result current while files arrive")
     job.add_argument("result", choices=STREAMS)

@@ -10,12 +10,21 @@ from wedgework.jobs.outputs import check_outputs
 from wedgework.operators.cycles import list_quadrilaterals
 from wedgework.operators.edges import count_copies, simplify
 from wedgework.operators.graph import Graph
+from wedgework.operators.history import triangle_history
 from wedgework.operators.triangles import list_triangles
 from wedgework.operators.wedges import adjacency_blocks
-from wedgework.plans.scratch import scratch_scope
+from wedgework.plans.scratch import scratch_scope, store
 from wedgework.plans.sizes import Sized
+from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import union_all
-from wedgework.sources.edge_list import Paths, read_lines, set_aside_malformed
+from wedgework.sources.edge_list import (
+    Paths,
+    malformed,
+    parse_edges,
+    read_lines,
+    read_lines_by_file,
+    set_aside_malformed,
+)
 from wedgework.sources.tables import EDGES, write_table
 
 MOTIF_TABLES = {"triangles": list_triangles, "quadrilaterals": list_quadrilaterals}
@@ -34,6 +43,32 @@ def load_edge_list(
     return write_table(edges, table, overwrite)
 
 
+def load_whole_files(
+    spark: SparkSession, inputs: Paths, table: str, go_on: bool = False, overwrite: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Load text files into a table (file, src, dst), and never any file in part.
+
+    A malformed line fails the load and leaves no table. With ``go_on``, only its file is refused.
+    Returns the table, and each refused ``file``.
+    """
+    check_outputs(spark, inputs, [table], overwrite)
+    lines = read_lines_by_file(spark, inputs)
+    refused = store(malformed(lines).select("file").distinct(), first="min(file)")
+    if refused.n_rows and not go_on:
+        first = refused.metrics["first"]
+        raise ValueError(f"Malformed lines in {refused.n_rows} files, the first being {first}")
+    sound = lookup(lines, refused, ["file"], "left_anti", HotKeys.among(["file"], lines))
+    return write_table(parse_edges(sound, keep=["file"]), table, overwrite), refused.df
+
+
+def write_triangle_history(
+    starting_edges: DataFrame, changes: DataFrame, table: str, overwrite: bool = False
+) -> DataFrame:
+    """Store the periods in which each triangle existed, and return the table."""
+    with scratch_scope():
+        return write_table(triangle_history(starting_edges, changes), table, overwrite)
+
+
 def write_simple_edge_table(edges: DataFrame, table: str, overwrite: bool = False) -> DataFrame:
     """Store each undirected edge once as (src < dst, copies), and return the table."""
     return write_table(count_copies(edges).where("src < dst"), table, overwrite)

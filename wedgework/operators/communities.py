@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.counting import wide
-from wedgework.functions.rows import in_order
-from wedgework.operators.components import connected_components, named_components
+from wedgework.functions.rows import fan_out, in_order
+from wedgework.operators.components import components_of, connected_components, named_components
 from wedgework.operators.edges import EDGE
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import ARC, Graph
 from wedgework.operators.triangles import edge_triangles, ranked_triangles
 from wedgework.plans.scratch import store
 from wedgework.plans.sizes import Sized
-from wedgework.plans.skew import lookup
+from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import union_all
 
 
@@ -95,3 +95,34 @@ def structural_clusters(
             F.min("cluster_id").alias("cluster_id"),
         )
     )
+
+
+def neighborhood_circles(graph: Graph) -> DataFrame:
+    """One row (vertex, neighbor, circle, circle_size) per arc.
+
+    A circle is a connected part of a vertex's neighbors, named by its smallest one. Each triangle
+    ties the two arcs at each of its corners, so one search for components serves all vertices, and
+    no neighborhood is ever gathered.
+    """
+
+    def arc(edge: str, vertex: str, neighbor: str) -> str:
+        return f"2 * {edge} + int({vertex} > {neighbor})"
+
+    graph = graph.with_edge_ids()
+    corners = (
+        (arc("ab", "a", "b"), arc("ac", "a", "c")),
+        (arc("ab", "b", "a"), arc("bc", "b", "c")),
+        (arc("ac", "c", "a"), arc("bc", "c", "b")),
+    )
+    roots = components_of(store(ranked_triangles(graph).select(fan_out(EDGE, *corners))))
+    arcs = graph.arcs.withColumn("arc", F.expr(arc("label", *ARC)))
+    members = store(
+        lookup(arcs, roots.select("root", arc="vertex"), ["arc"], "left").selectExpr(
+            *ARC, "coalesce(root, arc) AS root"
+        )
+    ).df
+    circles = store(
+        members.groupBy("root").agg(F.expr("min(neighbor) circle"), F.expr("count(*) circle_size"))
+    )
+    large = HotKeys.counted(circles.df, ["root"], "circle_size")
+    return lookup(members, circles, ["root"], hot=large).drop("root")

@@ -3,9 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wedgework.operators import communities, components, dense_subgraph, partition, peeling, ranking
+from pyspark.sql import functions as F
+
+from wedgework.functions.rows import comma_separated
+from wedgework.operators import (
+    blocks,
+    communities,
+    components,
+    dense_subgraph,
+    partition,
+    peeling,
+    ranking,
+)
+from wedgework.operators.graph import Graph
+from wedgework.operators.patterns import Pattern, find_pattern
+from wedgework.plans.tally import union_all
 from wedgework.queries.common import ACCOUNT_GRAPH_CTES, account_graph
+from wedgework.sources.tables import read_table
+
+_SPOKES = [(1, 5), (2, 5), (3, 5), (4, 5)]
+_RUNGS = [(1, 4), (2, 5), (3, 6)]
+PATTERNS = {
+    "wheel": Pattern([(1, 2), (2, 3), (3, 4), (4, 1), *_SPOKES]),
+    "fan": Pattern([(1, 2), (2, 3), (3, 4), *_SPOKES], induced=True),
+    "prism": Pattern([(1, 2), (2, 3), (3, 1), (4, 5), (5, 6), (6, 4), *_RUNGS], induced=True),
+}
 
 
 def component_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +60,28 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.triangle_communities(account_graph(spark, data_dir))
 
 
+def neighborhood_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's neighbors, split into the circles that its triangles tie together."""
+    return communities.neighborhood_circles(account_graph(spark, data_dir))
+
+
+def cycle_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks of the mesh that no cycle leaves, and the links and devices that join them."""
+    return blocks.cycle_blocks(Graph.from_edges(read_table(spark, data_dir, "mesh_edges")))
+
+
+def pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wheel, fan and prism among the accounts."""
+    graph = account_graph(spark, data_dir)
+    members = comma_separated("members").alias("members")
+    return union_all(
+        *(
+            find_pattern(graph, pattern).select(F.lit(name).alias("pattern"), members)
+            for name, pattern in PATTERNS.items()
+        )
+    )
+
+
 def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of accounts with shared neighbors, and the bridges and outliers between them."""
     return communities.structural_clusters(account_graph(spark, data_dir))

@@ -22,10 +22,19 @@ def as_list(paths: Paths) -> list[str]:
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of text files, folders or globs, in the column ``line``."""
+    """The lines of text files, folders or globs, in the column ``line``.
+
+    Nothing is trimmed, except that Spark's reader skips a byte order mark at the start of a file.
+    """
     return spark.read.text(as_list(paths)).selectExpr("value AS line")
 
 
+def read_lines_by_file(spark: SparkSession, paths: Paths) -> DataFrame:
+    """As ``read_lines``, with the URI of each line's ``file``."""
+    text = spark.read.text(as_list(paths))
+    return text.selectExpr("_metadata.file_path AS file", "value AS line")
+
+
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``src``, ``dst`` and ``reason``. Where ``reason`` is not null, the line is malformed."""
     return lines.select("*", line_ends(F.col(line))).withColumn(
@@ -43,14 +52,15 @@ def malformed(lines: DataFrame, line: str = "line") -> DataFrame:
     return parse_lines(lines, line).where(_IS_MALFORMED).drop("src", "dst")
 
 
-def parse_edges(lines: DataFrame, line: str = "line") -> DataFrame:
-    """One row (src, dst) per line. A malformed line fails whichever action reads it."""
+def parse_edges(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """One row (*keep, src, dst) per line. A malformed line fails whichever action reads it."""
     complaint = F.format_string(
         "Malformed edge line (%s): '%s'", "reason", F.left(line, F.lit(_QUOTED_CHARACTERS))
     )
     # As a generator, the check outlives both column pruning and filters pushed down from above.
     edge = F.when(F.col("reason").isNull(), F.array(F.struct("src", "dst")))
-    return parse_lines(lines, line).select(F.inline(edge.otherwise(F.raise_error(complaint))))
+    checked = F.inline(edge.otherwise(F.raise_error(complaint)))
+    return parse_lines(lines, line).select(*keep, checked)
 
 
 def read_edge_list(spark: SparkSession, paths: Paths) -> DataFrame:
