@@ -40,6 +40,10 @@ def runs(positions) -> list[tuple[int, int]]:
     return [(run[0][1], run[-1][1] + 1) for run in (list(pairs) for _, pairs in groups)]
 
 
+def bounds(spans) -> tuple[tuple, tuple]:
+    return tuple(start for start, _ in spans), tuple(end for _, end in spans)
+
+
 @cache
 def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(str(tokenizer_file(name)))
@@ -131,5 +135,6 @@ def source_targets(sizes: dict, weights: dict, volume: Fraction, max_copies: int
     while rest := [source for source in sizes if source not in targets]:
         left = volume * sum(sizes.values()) - sum(targets.values())
         shares = {s: left * weights[s] / sum(weights[other] for other in rest) for s in rest}
-        targets |= {s: max_copies * sizes[s] for s in rest if shares[s] > max_copies * sizes[s]} or shares
+        full = {s: max_copies * sizes[s] for s in rest if shares[s] > max_copies * sizes[s]}
+        targets |= full or shares
     return targets

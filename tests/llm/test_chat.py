@@ -44,7 +44,7 @@ def trained(turns) -> str:
 
 
 def test_the_layout(spark):
-    said = [("user", "é<|a"), ("user", None), ("assistant", "b"), ("assistant", "cd"), ("user", "e")]
+    said = zip(["user", "user", "assistant", "assistant", "user"], ["é<|a", None, "b", "cd", "e"])
     rows = with_clashing_columns(documents(spark, [(1, i, *t) for i, t in enumerate(said)], TURNS))
     (chat,) = format_chats(rows).collect()
     assert chat.formatted == (

@@ -22,6 +22,7 @@ from wedgework.llm.decontamination import ContaminationRule, drop_contaminated,
 from wedgework.llm.fm_index import FMIndex
 
 ITEMS = "item_id bigint, text string"
+BOUNDS = ("spans.start", "spans.end")
 QUESTION = prose(1, 30)
 BENCHMARK = [
     *[(9, QUESTION)] * 2,
@@ -57,9 +58,9 @@ def assert_like_sliding(spark, rows, items, rule):
     found = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), rule)
     hits = plain.benchmark_hits([text for _, text in rows], items, rule.window)
     assert_rows(
-        found.select("doc_id", "n_words", "n_hit", "spans.start", "spans.end", "item_ids", "contaminated"),
+        found.select("doc_id", "n_words", "n_hit", *BOUNDS, "item_ids", "contaminated"),
         (
-            (i, n, len(hit), *(tuple(zip(*plain.runs(hit))) or ((), ())), tuple(ids), 20 * len(hit) >= n > 0)
+            (i, n, len(hit), *plain.bounds(plain.runs(hit)), tuple(ids), 20 * len(hit) >= n > 0)
             for (i, _), (n, hit, ids) in zip(rows, hits)
         ),
     )
@@ -93,6 +94,7 @@ def test_spans_are_cut_out_and_contaminated_documents_dropped(spark):
 def test_empty_tables_and_other_columns(spark):
     assert_like_sliding(spark, [], BENCHMARK, ContaminationRule())
     assert_like_sliding(spark, [(1, QUESTION), (2, None)], [], ContaminationRule())
-    crowded, items = with_clashing_columns(documents(spark, [(1, "x")])), frame(spark, BENCHMARK, ITEMS)
+    crowded = with_clashing_columns(documents(spark, [(1, "x")]))
+    items = frame(spark, BENCHMARK, ITEMS)
     assert_passed_through(find_contamination(crowded, items), "N_WORDS", "spans")
     assert_passed_through(drop_contaminated(crowded, with_clashing_columns(items)))

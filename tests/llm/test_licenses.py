@@ -58,7 +58,8 @@ def test_the_filters_lose_no_block(any_plan, threshold):
     def line(longest: int) -> str:
         return " ".join(random.choices(words, range(1, 23), k=random.randrange(longest)))
 
-    templates = [*((f"t{i // 2}", line(14)) for i in range(30)), (None, "a"), ("x", None), ("y", "zz")]
+    templates = [(f"t{i // 2}", line(14)) for i in range(30)]
+    templates += [(None, "a"), ("x", None), ("y", "zz")]
     rows = [(i, "\n".join(line(25) for _ in range(4))) for i in range(60)]
     table = frame(any_plan, templates, "label string, text string")
     scanned = scan_licenses(documents(any_plan, rows), table, float(threshold))

@@ -33,11 +33,13 @@ def weights_of(spark):
 
 
 def test_pivotal_rounding_keeps_each_total_and_each_expectation():
-    capacity, mass, n_trials = np.array([10, 200, 30, 30, 999, 5]), np.array([1, 150, 0, 17, 333, 4]), 20_000
+    capacity, mass = np.array([[10, 200, 30, 30, 999, 5], [1, 150, 0, 17, 333, 4]])
+    n_trials = 20_000
     group = np.repeat(np.arange(n_trials), len(mass))
     lots = np.random.default_rng(0).integers(2**63, size=len(group))
     inputs = group, lots, np.tile(mass, n_trials), np.tile(capacity, n_trials)
-    inner, final = (play_off(*inputs, np.full(len(group), r)).reshape(n_trials, -1) for r in (False, True))
+    results = (play_off(*inputs, np.full(len(group), is_root)) for is_root in (False, True))
+    inner, final = (result.reshape(n_trials, -1) for result in results)
     assert (inner.sum(axis=1) == mass.sum()).all()
     assert ((inner % capacity > 0).sum(axis=1) <= 1).all() and not (final % capacity).any()
     assert final.mean(axis=0) / capacity == pytest.approx(mass / capacity, abs=0.015)
@@ -53,7 +55,8 @@ def test_every_source_comes_within_one_document_of_its_target(any_plan):
     assert targets["small"] == 2 * sizes["small"] and targets["twins"] % sizes["twins"]
     for source, target in targets.items():
         rows, due = [row for row in planned if row.source == source], target / sizes[source]
-        assert abs(sum(row.size * row.copies for row in rows) - target) < max(row.size for row in rows)
+        taken = sum(row.size * row.copies for row in rows)
+        assert abs(taken - target) < max(row.size for row in rows)
         for row in rows:
             assert row.size == len(plain.spaced_words(row.text))
             assert (row.source_size, row.target) == (sizes[source], pytest.approx(float(target)))
@@ -80,7 +83,7 @@ def test_given_sizes_an_empty_table_and_other_columns(spark):
     nothing = documents(spark, [], SCHEMA)
     assert_rows(plan_mix(nothing, cyclic_weights(nothing, [1])), [])
     sized = [(1, 7, "big"), (1, 7, "big"), (2, None, "big"), (3, -1, "small")]
-    rows = with_clashing_columns(documents(spark, sized, "doc_id bigint, tokens int, source string"))
+    rows = with_clashing_columns(documents(spark, sized, "doc_id int, tokens int, source string"))
     planned = plan_mix(rows, weights_of(spark), Recipe(3), size="tokens")
     assert_rows(planned.select("size", "copies"), [(7, 3), (7, 3), (0, 0), (0, 0)])
     assert_passed_through(planned, "size", "copies")

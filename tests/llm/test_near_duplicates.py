@@ -55,7 +55,9 @@ def test_sketches_merge_whatever_they_were_batched_with():
     assert (one == sketches(elements[:1])).all() and one.all() and not empty.any()
 
 
-@pytest.mark.parametrize(("n_left", "n_right", "n_either"), [(17, 20, 20), (90, 95, 100), (60, 70, 100)])
+@pytest.mark.parametrize(
+    ("n_left", "n_right", "n_either"), [(17, 20, 20), (90, 95, 100), (60, 70, 100)]
+)
 def test_the_joint_estimate_is_close_and_rejects_only_dissimilar_pairs(n_left, n_right, n_either):
     pools, truth = random_elements(600, n_either), (n_left + n_right) / n_either - 1
     left, right = sketches(*pools[:, :n_left]), sketches(*pools[:, -n_right:])
@@ -105,7 +107,8 @@ def test_large_groups_cost_about_as_many_pairs_as_they_have_members(spark, monke
 
 def test_one_row_of_each_group_stays_with_its_other_columns(spark):
     a, b = prose(1, 200), prose(2, 200)
-    rows = [(5, a), (5, a), (7, edited(a, 0, 1)), (None, a), (8, b), (8, edited(b, 0, 1)), (9, None)]
+    rows = [(5, a), (5, a), (7, edited(a, 0, 1)), (None, a)]
+    rows += [(8, b), (8, edited(b, 0, 1)), (9, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     assert sorted(rows_of(kept.select("doc_id"))) == [(5,), (8,), (9,)]
     assert_passed_through(kept)

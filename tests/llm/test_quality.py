@@ -25,7 +25,7 @@ JUNK = {
     "capital_share": " ".join(LINES).upper(),
     "stop_word_share": " ".join(f"item{i}" for i in range(80)),
     "repeat_word_share": " ".join(LINES[:2] * 6),
-    "dup_line_share": "\n".join(f"{line}\nab{i}\nab{i}\nMenu\nMenu" for i, line in enumerate(LINES)),
+    "dup_line_share": "\n".join(f"{x}\nab{i}\nab{i}\nMenu\nMenu" for i, x in enumerate(LINES)),
     "bullet_line_share": "\n".join(f" - {line}" for line in LINES),
     "ellipsis_line_share": "\n".join(line + end for line, end in zip(LINES, ["... ", "…"] * 6)),
 }
@@ -42,7 +42,8 @@ def test_counts(spark):
 
 
 def test_each_rule_rejects_its_kind_of_junk(spark):
-    cases = {**{text: (rule,) for rule, text in JUNK.items()}, "\n".join(LINES): (), None: ("n_words",)}
+    cases = {text: (rule,) for rule, text in JUNK.items()}
+    cases |= {"\n".join(LINES): (), None: ("n_words",)}
     rows = documents(spark, [(0, text) for text in cases])
     assert_rows(
         judge_quality(rows).select("text", "failed_rules", "kept"),

@@ -40,7 +40,8 @@ def assert_mixed(data_dir: str, texts: dict, copies: Counter):
     targets = plain.source_targets(sizes, dict(zip(sizes, cycle([3, 1, 2]))), Fraction(3, 2), 2)
     assert copies.keys() <= texts.keys() and max(copies.values()) == 2
     for source, ids in members.items():
-        assert abs(sum(words[i] * copies[i] for i in ids) - targets[source]) < max(map(words.get, ids))
+        taken = sum(words[i] * copies[i] for i in ids)
+        assert abs(taken - targets[source]) < max(map(words.get, ids))
 
 
 def test_token_shards(spark, small_dir, texts):
@@ -50,7 +51,9 @@ def test_token_shards(spark, small_dir, texts):
 def test_repeated_passages(spark, small_dir, texts):
     sizes = [len(text.encode()) for text in texts.values()]
     results = zip(texts, sizes, plain.without_repeats(texts.values(), 200))
-    expected = [(i, n, n - len(kept), len(spans), plain.digest(kept)) for i, n, (spans, kept) in results]
+    expected = [
+        (i, n, n - len(kept), len(spans), plain.digest(kept)) for i, n, (spans, kept) in results
+    ]
     assert_rows(queries.repeated_passages(spark, small_dir), expected)
 
 
@@ -61,7 +64,9 @@ def test_token_counts(spark, small_dir, texts):
 
 
 def test_quality_verdicts(spark, small_dir, texts):
-    for doc_id, *counts, base_failed, kept, failed in rows_of(queries.quality_verdicts(spark, small_dir)):
+    verdicts = rows_of(queries.quality_verdicts(spark, small_dir))
+    assert len(verdicts) == len(texts)
+    for doc_id, *counts, base_failed, kept, failed in verdicts:
         assert tuple(counts) == plain.quality_counts(texts[doc_id])
         assert base_failed == (counts[0] < 50 or 2 * counts[-1] > counts[0])
         assert kept == (not base_failed and not failed)
@@ -99,7 +104,7 @@ def test_near_duplicate_groups(spark, small_dir, texts):
     assert_rows(queries.near_duplicate_groups(spark, small_dir), expected)
 
 
-def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, small_dir, texts, tmp_path):
+def test_each_stage_works_on_what_the_last_one_kept(spark, small_dir, texts, tmp_path):
     prose = rows_of(queries.quality_verdicts(spark, small_dir).where("kept").select("doc_id"))
     prose = sorted(doc_id for (doc_id,) in prose)
     _, groups = plain.similar_groups(map(texts.get, prose), 5, Fraction("0.8"))
@@ -116,7 +121,8 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, small
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_stages_take_odd_rows_and_empty_tables(spark, small_dir, rows, tmp_path):
-    docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "string(doc_id % 2) source"))
+    sourced = documents(spark, rows).selectExpr("*", "string(doc_id % 2) AS source")
+    docs = with_clashing_columns(sourced)
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

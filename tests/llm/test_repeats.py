@@ -43,7 +43,9 @@ TEXTS = [
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11]), min_size=1), st.data())
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11]), min_size=1), st.data()
+)
 def test_suffixes_are_sorted_to_the_depth(parts, data):
     text, depth = b"".join(parts), data.draw(st.integers(1, 120))
     order = sort_suffixes(np.frombuffer(text, np.uint8), depth).tolist()
@@ -72,7 +74,7 @@ def assert_like_counting(spark, rows, length):
     assert_rows(
         found.select("doc_id", "n_bytes", "spans.start", "spans.end", "kept_bytes"),
         (
-            (i, len((text or "").encode()), *(tuple(zip(*spans)) or ((), ())), kept)
+            (i, len((text or "").encode()), *plain.bounds(spans), kept)
             for (i, text), (spans, kept) in zip(rows, expected)
         ),
     )

@@ -82,7 +82,8 @@ def test_the_filter_passes_all_members_and_few_others(spark):
 
 
 def test_empty_tables_and_other_columns(spark):
-    rules, pages = prefix_rules(spark, queries.URL_RULES), documents(spark, [(1, CASES[0][0])], PAGES)
+    rules = prefix_rules(spark, queries.URL_RULES)
+    pages = documents(spark, [(1, CASES[0][0])], PAGES)
     assert_rows(judge_urls(pages.limit(0), rules), [])
     unlisted = judge_urls(pages, prefix_rules(spark, []))
     assert_rows(unlisted.select("rule", "verdict"), [(None, "allow")])

@@ -106,7 +106,7 @@ def _unescaped(text: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, n_turns: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only conversations with more than one need their turns ranked."""
+    """Add ``part`` and ``n_parts``. Only conversations with several need their turns ranked."""
     key = ["conversation"]
     whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     long = store(rows.groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") > n_turns))

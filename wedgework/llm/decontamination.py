@@ -72,7 +72,7 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Adds
     ``n_words``, ``n_hit``, the merged ``spans`` of hit words (``start``, exclusive ``end``), the
-    sorted ``item_ids`` that occur as strings, ``clean_text`` without the spans, and ``contaminated``.
+    sorted ``item_ids`` found, as strings, ``clean_text`` without the spans, and ``contaminated``.
 
     Null and empty texts, on either side, have no words, and long ones are searched whole. Items
     with one id are one item; those with a null id hit words but are not listed. Every document row
@@ -217,7 +217,7 @@ def _occurrences(symbols: np.ndarray, windows: _Windows) -> tuple[np.ndarray, ..
 def _cut_out(
     texts: pa.Array, words: Words, owner: np.ndarray, first: np.ndarray, end: np.ndarray
 ) -> pa.Array:
-    """The texts without the runs of words ``first`` to ``end`` - 1; null for those that have none."""
+    """The texts without the runs of words ``first`` to ``end`` - 1; null where there are none."""
     data, offsets = flat_bytes(texts)
     starts = words.starts[first]
     lengths = words.ends[end - 1] - starts

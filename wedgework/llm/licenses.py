@@ -103,7 +103,8 @@ def scan_licenses(
         templates = template_table(documents.sparkSession)
     rows = Carried(documents, id=doc_id, text=text)
     texts = keyed(rows.df, "text")
-    blocks = texts.select(*KEY, F.posexplode(F.split("text", block_separator)).alias("block", "text"))
+    each_block = F.posexplode(F.split("text", block_separator)).alias("block", "text")
+    blocks = texts.select(*KEY, each_block)
     with scratch_scope() as keep:
         matches = _containment_join(blocks, _word_sets(templates, Fraction(str(containment))))
         notices = F.sort_array(F.collect_set(F.struct("block", "label", "containment")))
@@ -161,9 +162,8 @@ def _containment_join(blocks: DataFrame, templates: Stored) -> DataFrame:
     probes = (
         rarest_first(_each_word(_with_any_word(blocks, prefixes)), *KEY, "block")
         .where(F.size("words") >= least_needed)
-        .selectExpr(
-            "*", f"posexplode(slice(words, 1, size(words) - {least_needed} + 1)) AS (position, word)"
-        )
+        .withColumn("prefix", F.slice("words", 1, F.size("words") - least_needed + 1))
+        .selectExpr("*", "posexplode(prefix) AS (position, word)")
     )
     candidates = (
         lookup(probes, prefixes, ["word"], hot=common_words)
@@ -199,7 +199,7 @@ def _frequencies(blocks: DataFrame, vocabulary: Stored) -> Stored:
 
 
 def _with_any_word(blocks: DataFrame, prefixes: Stored) -> DataFrame:
-    """Apply the prefix filter before the first shuffle, if the prefixes can be sent to each task."""
+    """Apply the prefix filter before any shuffle, if the prefixes can be sent to each task."""
     if not prefixes.is_small:
         return blocks
     wanted = [word for (word,) in prefixes.df.select(F.lower("word")).collect()]
@@ -219,7 +219,7 @@ def _phrase_places(text: Column, phrases: Mapping[str, str]) -> Column:
             return reduce(and_, (words[i + k] == word for k, word in enumerate(phrase)))
 
         starts = F.filter(indexes(F.size(words) - len(phrase) + 1), stands_at)
-        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(label).alias("label")))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(label)))
 
     def places(words: Column) -> Column:
         each = F.array(*(places_of(phrase, label, words) for phrase, label in spelled))

@@ -45,7 +45,7 @@ class Recipe:
 def cyclic_weights(
     documents: DataFrame, cycle: Sequence[float], *, source: str = "source"
 ) -> DataFrame:
-    """Rows (source, weight) that repeat ``cycle`` over the sources in ascending order, null last."""
+    """Rows (source, weight) that repeat ``cycle`` over the sorted sources, with null last."""
     sources = Carried(documents, source=source).df.select("source").distinct()
     ranked = numbered(sources.withColumn("is_null", F.isnull("source")), [], ["is_null", "source"])
     turn = (F.col("position") % len(cycle)).cast("int")
@@ -149,7 +149,9 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> Stored:
         share = F.col("weight") * float(total - full_size) / open_weight
         is_full, n_before = share > limit, n_full
         n_full, full_size, open_weight = sources.df.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))
+            F.count_if(is_full),
+            F.sum(F.when(is_full, limit)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if n_full <= n_before:
             break

@@ -33,7 +33,7 @@ _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.ui
 
 # The split pattern of word-level BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Steps of a tokenizer that end a pre-token at each of our cuts, and steps that never act across one.
+# Steps of a tokenizer that end a pre-token at each of our cuts, and steps that act across none.
 _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -236,7 +236,7 @@ def _can_cut(definition: dict) -> bool:
 
     def stays_whole(token: dict) -> bool:
         content = token["content"]
-        looks_around = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
+        looks_around = any(map(token.get, ("lstrip", "rstrip", "single_word", "normalized")))
         return not looks_around and len(_cut_points(*flat_bytes(pa.array([content])))) == 2
 
     steps = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]

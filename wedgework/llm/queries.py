@@ -50,7 +50,8 @@ def tokenizer_file(name: str) -> Path:
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token shards, and checksum what the shards give back."""
-    return export_tokens(read_table(spark, data_dir, "documents"), new_scratch_path(spark, "tokens"))
+    documents = read_table(spark, data_dir, "documents")
+    return export_tokens(documents, new_scratch_path(spark, "tokens"))
 
 
 def export_tokens(documents: DataFrame, path: str) -> DataFrame:

@@ -51,7 +51,9 @@ class JointEstimate:
     The evidence is how many registers are larger on the left, larger on the right, and equal.
     """
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray):
+    def __init__(
+        self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray
+    ):
         self._more, self._fewer = (left > right).sum(axis=-1), (left < right).sum(axis=-1)
         self._same = left.shape[-1] - self._more - self._fewer
         self._u, self._v = n_left / (n_left + n_right), n_right / (n_left + n_right)

@@ -130,7 +130,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = store(spark.read.schema("shard string, start long").parquet(f"{path}/shards"))
     places = lookup(spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents"), starts, ["shard"])
     # The index is far smaller than the ids, so its own splits would make too few tasks.
-    stretches = places.repartition(max(starts.n_rows, 1), "shard", F.expr(f"offset div {_READ_IDS}"))
+    stretch = "shard", F.expr(f"offset div {_READ_IDS}")
+    stretches = places.repartition(max(starts.n_rows, 1), *stretch)
     schema = "doc_id long, start long, n_tokens long, ids binary"
     return map_batches(stretches.sortWithinPartitions("shard", "offset"), read_documents, schema)
 
