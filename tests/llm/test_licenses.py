@@ -12,6 +12,7 @@ from tests.llm import plain
 from tests.llm.corpus import assert_passed_through, documents, with_clashing_columns, with_odd_rows
 from wedgework.llm.licenses import NOTICES, PHRASES, scan_licenses, template_table
 
+# Made-up notices; they license nothing.
 TEXTS = [
     "Released UNDER the\nMIT-License; under the mit license_",
     "wunder the mit license, under the mit licenses, under the mit lİcense",
