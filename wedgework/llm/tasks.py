@@ -25,12 +25,16 @@ from wedgework.plans.scratch import new_scratch_path
 Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, pa.Array | np.ndarray]
 
+# Spark's default of 64 MiB suits small rows. Whole texts fill it, and a task holds several copies
+# of a batch outside the Java heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def map_batches(
     rows: DataFrame, kernel: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields columns by name, of any castable type."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -44,7 +48,7 @@ def map_values(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], kind: str
 ) -> Callable[[Column | str], Column]:
     """A column function from a kernel that maps one Arrow array to another of type ``kind``."""
-    _ship_library(spark)
+    _prepare(spark)
     arrow_kind = to_arrow_type(DataType.fromDDL(kind))
 
     def run(values: pa.Array) -> pa.Array:
@@ -97,6 +101,13 @@ def whole_groups(
 
 
 @cache
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for kernels. A batch size that it has chosen itself is left alone."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import a library that is a plain folder. Spark ships ``--py-files`` itself."""
     package = Path(wedgework.__file__).parent
