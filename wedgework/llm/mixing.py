@@ -18,6 +18,7 @@ from wedgework.llm.columns import KEY, SPACES, Carried, keyed, words_of
 from wedgework.llm.pivotal import round_masses
 from wedgework.plans.numbering import numbered
 from wedgework.plans.scratch import Stored, scratch_scope, store
+from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 
 # Masses are whole multiples of one such part of a word, so that transfers lose nothing.
@@ -119,7 +120,8 @@ def _planned(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
             .agg(F.count("*").alias("n_rows"), F.expr("count_if(mass > 0) AS n_extra")),
             n_repeated="count_if(n_rows > 1)",
         )
-    planned = lookup(rows, plan, KEY, hot=HotKeys.counted(plan.df, KEY, "n_rows"))
+    # The plan has a row per document, so it is joined by a shuffle whatever the corpus's size.
+    planned = lookup(rows, Sized(plan.df), KEY, hot=HotKeys.counted(plan.df, KEY, "n_rows"))
     ranked = planned.where("n_rows = 1").withColumn("position", F.lit(0))
     if plan.metrics["n_repeated"]:
         twins = planned.where("n_rows > 1").withColumn("serial", F.monotonically_increasing_id())
