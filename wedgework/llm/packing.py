@@ -1,0 +1,32 @@
+"""Compress whole texts for a shuffle.
+
+Spark's default codec has no entropy coder, and saves little on prose where zstandard saves half.
+"""
+
+from __future__ import annotations
+
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from wedgework.llm.tasks import map_values
+
+
+def packed(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each value of a binary column without nulls compressed."""
+    return rows.withColumn(column, map_values(rows.sparkSession, _compress, "binary")(column))
+
+
+def unpacked(rows: DataFrame, column: str) -> DataFrame:
+    """The inverse of ``packed``."""
+    return rows.withColumn(column, map_values(rows.sparkSession, _decompress, "binary")(column))
+
+
+def _compress(values: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array((compress(value.as_py()) for value in values), pa.binary(), size=len(values))
+
+
+def _decompress(values: pa.Array) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array((decompress(value.as_py()) for value in values), pa.binary(), size=len(values))

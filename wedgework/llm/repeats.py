@@ -27,6 +27,7 @@ from wedgework import settings
 from wedgework.llm.anchors import fragments_of
 from wedgework.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, ranges, true_runs
 from wedgework.llm.columns import KEY, Carried, keyed, let, or_empty
+from wedgework.llm.packing import packed, unpacked
 from wedgework.llm.suffixes import equal_windows, sort_suffixes
 from wedgework.llm.tasks import Batches, Columns, byte_lengths, grouped, map_batches, whole_groups
 from wedgework.plans.scratch import scratch_scope, store
@@ -67,7 +68,8 @@ def remove_repeats(
         pieces = F.collect_list(F.struct("start", "end"))
         spans = keep(union_all(*found).groupBy(*KEY).agg(let(pieces, _merged).alias("spans")))
     none = F.array().cast(spans.df.schema["spans"].dataType)
-    marked = lookup(texts, spans, KEY, "left").withColumn("spans", F.coalesce("spans", none))
+    marked = unpacked(lookup(packed(texts, "bytes"), spans, KEY, "left"), "bytes")
+    marked = marked.withColumn("spans", F.coalesce("spans", none))
     results = {
         "n_bytes": F.octet_length("bytes").cast("long"),
         "spans": F.col("spans"),
@@ -92,7 +94,7 @@ def _search(passages: DataFrame, length: int, gram: int) -> DataFrame:
         .groupBy(*place)
         .agg(F.collect_set(route).alias("routes"))
     )
-    distinct = passages.groupBy(*place).agg(
+    distinct = packed(passages, "bytes").groupBy(*place).agg(
         F.first("bytes").alias("bytes"), (F.count("*") > 1).alias("is_copied")
     )
 
@@ -102,7 +104,7 @@ def _search(passages: DataFrame, length: int, gram: int) -> DataFrame:
         )
 
     routed = (
-        lookup(distinct, routes, place)
+        unpacked(lookup(distinct, routes, place), "bytes")
         .select(*place, "is_copied", F.inline(let(F.col("bytes"), cut_out)))
         .selectExpr("group", *KEY, "start + offset AS start", "bytes", "is_copied", "is_split")
     )
