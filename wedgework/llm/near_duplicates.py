@@ -31,7 +31,8 @@ from wedgework.llm.tiles import links_between_classes
 from wedgework.operators.components import components_of, named_components
 from wedgework.plans.scratch import Stored, scratch_scope, store
 from wedgework.plans.sizes import Sized
-from wedgework.plans.skew import HotKeys, lookup
+from wedgework.plans.skew import HotKeys, any_hot, lookup
+from wedgework.plans.tally import union_all
 
 _SLICE_BYTES = 1 << 20
 
@@ -149,14 +150,22 @@ def _labelled(rows: DataFrame, classes: Sized) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> Stored:
-    """The rows (bucket, node, label) of buckets with several labels, and each bucket's ``pivot``."""
-    buckets = store(
-        members.groupBy("bucket")
-        .agg(*map(F.expr, ("min(node) pivot", "count(*) n", "min(label) < max(label) is_mixed")))
-        .where("is_mixed")
-    )
-    crowded = HotKeys.counted(buckets.df, ["bucket"], "n")
-    return store(lookup(members, buckets.select("bucket", "pivot"), ["bucket"], hot=crowded))
+    """The rows (bucket, node, label) of buckets with several labels, and each bucket's ``pivot``.
+
+    A window settles ordinary buckets in one shuffle. Crowded ones are aggregated and joined back.
+    """
+
+    def summary(over: str = "") -> list[Column]:
+        columns = f"min(node) {over} AS pivot", f"min(label) {over} < max(label) {over} AS is_mixed"
+        return [F.expr(column) for column in columns]
+
+    crowded, parts = HotKeys.sampled(["bucket"], members), []
+    if any_hot(crowded):
+        crowds, members = (crowded.join(members, ["bucket"], how) for how in ("semi", "anti"))
+        buckets = store(crowds.groupBy("bucket").agg(*summary()))
+        parts.append(lookup(crowds, buckets, ["bucket"], hot=crowded))
+    parts.append(members.select("*", *summary("OVER (PARTITION BY bucket)")))
+    return store(union_all(*parts).where("is_mixed").drop("is_mixed"))
 
 
 def _stars(members: Stored) -> Stored:
