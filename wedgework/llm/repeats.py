@@ -45,9 +45,9 @@ def remove_repeats(
 
     All occurrences go, also overlapping ones and those within one document. No match crosses
     documents. Adds ``n_bytes``, ``spans`` (the maximal removed runs as byte offsets ``start`` and
-    exclusive ``end``) and ``kept_bytes``, which is binary because a span may end inside a character.
+    exclusive ``end``) and ``kept_bytes``, which is binary as a span may end inside a character.
 
-    A null text is empty, and texts shorter than ``length`` stay whole. Long ones are searched whole.
+    A null text is empty, texts shorter than ``length`` stay, and long ones are searched whole.
     Every row is a document, whether its integer ``doc_id`` is null, shared or unique, so repeated
     rows remove each other. An empty table stays empty. Other columns pass through unless a result
     column replaces them.
@@ -68,7 +68,7 @@ def remove_repeats(
         pieces = F.collect_list(F.struct("start", "end"))
         spans = keep(union_all(*found).groupBy(*KEY).agg(let(pieces, _merged).alias("spans")))
     none = F.array().cast(spans.df.schema["spans"].dataType)
-    marked = unpacked(lookup(packed(texts, "bytes"), spans, KEY, "left"), "bytes")
+    marked = unpacked(packed(texts, "bytes").join(spans.df, KEY, "left"), "bytes")
     marked = marked.withColumn("spans", F.coalesce("spans", none))
     results = {
         "n_bytes": F.octet_length("bytes").cast("long"),
