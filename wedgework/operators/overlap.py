@@ -26,6 +26,9 @@ from wedgework.plans.scratch import Stored, store
 from wedgework.plans.skew import HotKeys, any_hot, grid_join, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
+# While a wedge meets no more centers than this on average, pooling them does not pay.
+_FEW_CENTERS = 32
+
 
 def common_count(n_cycles: str) -> Column:
     """The n common neighbors of a pair that is a diagonal of ``n_cycles`` = n(n-1)/2 cycles."""
@@ -47,10 +50,25 @@ def shared_pairs(graph: Graph) -> DataFrame:
 def common_neighbor_witnesses(graph: Graph) -> DataFrame:
     """Wedges (u < v, center), among them all that lie on a four-cycle, with few repeats.
 
-    Each end of a diagonal is a common neighbor of any two of its centers. In a dense block, an end
-    meets the same centers on diagonal after diagonal, so it pools them if that makes fewer pairs.
+    Each end of a diagonal is a common neighbor of any two of its centers.
+    """
+    hot = hot_diagonals(graph)
+    wedges = store(cycle_wedges(graph, hot), mean="coalesce(avg(n_centers), 0)")
+    if wedges.metrics["mean"] > min(_FEW_CENTERS, graph.hub_degree):
+        crossing = _pooled_witnesses(graph, wedges.df)
+    else:
+        crossing = pairs_within(wedges.df.select(*WEDGE), DIAGONAL, "center", hot).selectExpr(
+            "center1 AS u", "center2 AS v", "explode(array(far, top)) AS center"
+        )
+    return union_all(wedges.df.select(*in_order(*DIAGONAL, PAIR), "center"), crossing)
+
+
+def _pooled_witnesses(graph: Graph, wedges: DataFrame) -> DataFrame:
+    """Pair up the centers at each end of a diagonal.
+
+    In a dense block, an end meets the same centers on diagonal after diagonal. So it pools all of
+    them if that makes fewer pairs.
     """
-    wedges = store(cycle_wedges(graph, hot_diagonals(graph))).df
     spokes = wedges.select(
         "center", "n_centers", fan_out(("vertex", "opposite"), ("far", "top"), ("top", "far"))
     )
@@ -72,11 +90,8 @@ def common_neighbor_witnesses(graph: Graph) -> DataFrame:
     )
     large = members.where(F.col("n") > graph.hub_degree).select(*group, "n").distinct()
     hot = HotKeys.counted(large, group, "n") if graph.hubs else None
-    return union_all(
-        wedges.select(*in_order(*DIAGONAL, PAIR), "center"),
-        pairs_within(members.drop("n"), group, "center", hot).selectExpr(
-            "center1 AS u", "center2 AS v", "vertex AS center"
-        ),
+    return pairs_within(members.drop("n"), group, "center", hot).selectExpr(
+        "center1 AS u", "center2 AS v", "vertex AS center"
     )
 
 
