@@ -98,13 +98,14 @@ def _groups(texts: DataFrame, similarity: Similarity) -> Stored:
         labelled = _labelled(nodes.df, _classes(texts, nodes, similarity))
         members = labelled.select("digest", *identity, F.col("label").alias("root"))
         named = named_components(members, F.struct(*identity)).select("digest", "component")
-        documents = sketches.groupBy(*identity, "n_shingles", "digest").agg(F.expr("count(*) n_rows"))
+        documents = sketches.groupBy(*identity, "n_shingles", "digest").count()
+        much_copied = HotKeys.among(["digest"], sketches)
         leader = F.coalesce("component", F.struct(*identity))
         leaders = Sized(named, nodes.n_rows, nodes.column_bytes)
         return keep(
-            lookup(documents, leaders, ["digest"], "left", HotKeys.among(["digest"], sketches)).select(
+            lookup(documents, leaders, ["digest"], "left", much_copied).select(
                 *KEY,
-                "n_rows",
+                F.col("count").alias("n_rows"),
                 "n_shingles",
                 leader["id"].alias("component_id"),
                 (leader == F.struct(*identity)).alias("kept"),
