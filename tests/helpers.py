@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from wedgework.sources.tables import EDGES, SCHEMAS
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a graph of a few dozen vertices take the plans meant for very large ones.
 SALTED = {**NO_BROADCASTS, settings.HOT_KEY_ROWS: "3"}
+FIXED_PARTITIONS = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
 
 
 def frame(spark, rows, schema: str):
@@ -38,6 +40,12 @@ def rows_of(df) -> list[tuple]:
     return _tuples(df.toArrow())
 
 
+def largest_share(df) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [n for _, n in rows_of(df.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def assert_rows(df, expected):
     """The same rows, as often, in any order. Floats may differ by rounding."""
     actual, expected = rows_of(df), list(expected)

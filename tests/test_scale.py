@@ -10,30 +10,23 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCASTS, assert_rows, frame, rows_of
+from tests.helpers import FIXED_PARTITIONS, assert_rows, frame, largest_share, rows_of
 from wedgework import Graph, Multigraph, settings
 from wedgework.functions.counting import WIDE_INTEGER, choose2, choose3
 from wedgework.operators import components, cycles, graphlets, peeling, similarity, triangles
 from wedgework.operators.paths import two_step_paths
 from wedgework.plans import scratch, skew
-from wedgework.plans.numbering import numbered
+from wedgework.plans.numbering import in_sorted_runs, numbered
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, grid_join, lookup, pairs_within, with_group_size
 from wedgework.session import overridden
 
-FIXED_PARTITIONS = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
-
 
 def plan_of(df, capsys) -> str:
     df.explain()
     return capsys.readouterr().out
 
 
-def largest_share(df) -> float:
-    sizes = [n for _, n in rows_of(df.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "operator", [triangles.list_triangles, cycles.list_quadrilaterals, cycles.count_quadrilaterals]
 )
@@ -99,6 +92,27 @@ def test_one_hot_key_is_spread_over_the_tasks(spark):
             assert largest_share(result) < 0.3
 
 
+def test_rows_that_are_equal_throughout_are_spread_too(spark):
+    rows = spark.range(2000, numPartitions=40).selectExpr("id DIV 2000 AS key", "map(1, 2) AS tags")
+    with overridden(spark, {**FIXED_PARTITIONS, settings.HOT_KEY_ROWS: "20"}):
+        table = Sized(spark.range(5).selectExpr("id AS key", "id AS y"))
+        joined = lookup(rows, table, ["key"], hot=HotKeys.among(["key"], rows))
+        counted = numbered(rows, ["key"], [])
+        assert_rows(joined.groupBy("y").count(), [(0, 2000)])
+        assert_rows(counted.select("position"), zip(range(2000)))
+        assert largest_share(joined) < 0.3 and largest_share(counted) < 0.3
+        assert largest_share(in_sorted_runs(rows, "key")) < 0.3
+
+
+def test_a_salted_lookup_reads_no_text_that_its_caller_drops(spark, capsys):
+    rows = scratch.store(spark.range(100).selectExpr("id % 2 AS key", "string(id) AS html")).df
+    with overridden(spark, {**FIXED_PARTITIONS, settings.HOT_KEY_ROWS: "20"}):
+        table = Sized(spark.range(5).selectExpr("id AS key", "id AS y"))
+        joined = lookup(rows, table, ["key"], hot=HotKeys.among(["key"], rows))
+        plan = plan_of(joined.select("y"), capsys)
+    assert "_salt" in plan and "html" not in plan
+
+
 def test_an_edge_that_all_pairs_test_is_spread_over_the_tasks(spark):
     leaves = spark.range(20_000)
     with overridden(spark, FIXED_PARTITIONS):

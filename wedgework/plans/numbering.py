@@ -14,6 +14,16 @@ from wedgework.plans.skew import HotKeys, lookup
 REPEAT_CHUNK = 100_000
 
 
+def in_sorted_runs(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort the rows across partitions. Those that tie may be cut apart, so any number can."""
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .drop("_origin")
+    )
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, which counts the rows of each key from 0 in ascending ``order``.
 
@@ -21,11 +31,8 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     runs, and only one row per run passes through a window, to find where each run starts.
     """
     run = [*keys, "_run"]
-    runs = store(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    ).df
+    places = {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    runs = store(in_sorted_runs(rows, *keys, *order).withColumns(places)).df
     earlier = Window.partitionBy(*keys).orderBy("_run")
     shifts = store(
         runs.groupBy(*run)

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, NumericType
 
 from wedgework import settings
 from wedgework.plans.scratch import Scope, Stored, current_scope
@@ -92,7 +92,7 @@ class HotKeys:
 
         ways = "coalesce(_ways, 1)"
         copied = salted(listed, _all_parts(ways, "_way"))
-        joined = salted(rows, _one_part(rows, ways, "_way")).join(copied, [*keys, "_way"], how)
+        joined = salted(rows, _salt(rows, ways, "_way")).join(copied, [*keys, "_way"], how)
         return joined.drop("_way")
 
     @property
@@ -131,7 +131,7 @@ def lookup(
     if not any_hot(hot):
         return rows.join(table.df, keys, how)
     parts = _parts(rows, "_n0")
-    salted = hot.join(rows, keys).select(*rows.columns, _one_part(rows, parts, "_salt"))
+    salted = hot.join(rows, keys).select(*rows.columns, _salt(rows, parts, "_salt"))
     copied = hot.join(table.df, keys).select(*table.df.columns, _all_parts(parts, "_salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -213,7 +213,18 @@ def _parts(df: DataFrame, n_rows: str, part_rows: str = "1") -> str:
     return f"int(least(greatest(ceil({n_rows} / {part_rows}), 1), {_max_parts(df)}))"
 
 
+def _salt(df: DataFrame, parts: str, name: str) -> Column:
+    """A part for each row, from its numbers and the partition that it comes from.
+
+    The partition spreads rows that are equal throughout. Unlike a row's position, it is the same
+    when a lost task runs again. Texts are left out, so the scan can still prune them.
+    """
+    numbers = "".join(f", `{c.name}`" for c in df.schema if isinstance(c.dataType, NumericType))
+    return F.expr(f"int(pmod(hash(0{numbers}) + bigint(spark_partition_id()), {parts})) AS {name}")
+
+
 def _one_part(df: DataFrame, parts: str, name: str) -> Column:
+    """A part for each row from its values alone, on which both sides of a self-join agree."""
     cheap = (f"`{c.name}`" for c in df.schema if not isinstance(c.dataType, ArrayType | BinaryType))
     return F.expr(f"int(pmod(xxhash64({', '.join(cheap)}), {parts})) AS {name}")
 
