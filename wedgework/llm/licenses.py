@@ -126,7 +126,8 @@ def scan_licenses(
         "score": F.coalesce(F.array_max(notices.containment), F.lit(0.0)),
         "notices": notices,
     }
-    return rows.restore(lookup(measured, found, KEY, "left").withColumns(results), *results)
+    labelled = lookup(measured, found, KEY, "left", HotKeys.sampled(KEY, texts))
+    return rows.restore(labelled.withColumns(results), *results)
 
 
 def _word_sets(templates: DataFrame, containment: Fraction) -> Stored:

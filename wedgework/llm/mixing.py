@@ -94,16 +94,18 @@ def mix_sources(
 
 
 def _planned(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    """Repeated rows are rounded as one unit, however many they are, and share what it gets."""
     rows = keyed(rows, "source", "measure")
     is_text = dict(rows.dtypes)["measure"] == "string"
     size = F.size(words_of("measure", SPACES)) if is_text else F.greatest("measure", F.lit(0))
     # Inside a struct, a null source joins like any other.
     origin = F.struct("source").alias("origin")
     with scratch_scope() as keep:
-        sizes = store(rows.select(*KEY, origin, size.cast("long").alias("size"))).df
+        sized = rows.select(*KEY, origin, size.cast("long").alias("size"))
+        sizes = store(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows"))).df
         targets = _targets(sizes, weights.where("weight > 0").select(origin, "weight"), recipe)
         large = HotKeys.counted(targets.df, ["origin"], "n_units")
-        due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+        due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
         capacity = F.col("size") * _PARTS_PER_WORD
         units = lookup(sizes, targets, ["origin"], hot=large).withColumns(
             {
@@ -115,18 +117,17 @@ def _planned(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
             }
         )
         plan = keep(
-            round_masses(units.drop("origin"), recipe.fan_in)
-            .groupBy(*KEY, "size", "source_size", "target", "sure")
-            .agg(F.count("*").alias("n_rows"), F.expr("count_if(mass > 0) AS n_extra")),
+            round_masses(units.drop("origin"), recipe.fan_in).selectExpr(
+                *KEY, "size", "source_size", "target", "n_rows", "sure + int(mass > 0) AS n_taken"
+            ),
             n_repeated="count_if(n_rows > 1)",
         )
     # The plan has a row per document, so it is joined by a shuffle whatever the corpus's size.
     planned = lookup(rows, Sized(plan.df), KEY, hot=HotKeys.counted(plan.df, KEY, "n_rows"))
     ranked = planned.where("n_rows = 1").withColumn("position", F.lit(0))
     if plan.metrics["n_repeated"]:
-        twins = planned.where("n_rows > 1").withColumn("serial", F.monotonically_increasing_id())
-        ranked = ranked.unionByName(numbered(store(twins).df, KEY, ["serial"]).drop("serial"))
-    return ranked.withColumn("copies", F.expr("sure + int(position < n_extra)"))
+        ranked = ranked.unionByName(numbered(planned.where("n_rows > 1"), KEY, []))
+    return ranked.withColumn("copies", F.expr("(n_taken + position) DIV n_rows"))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> Stored:
@@ -136,7 +137,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> Stored:
         .groupBy("origin")
         .agg(
             F.count("size").alias("n_units"),
-            F.sum("size").alias("source_size"),
+            F.expr("sum(size * n_rows) AS source_size"),
             F.expr("coalesce(sum(double(weight)), 0) AS weight"),
         )
         .where("n_units > 0"),

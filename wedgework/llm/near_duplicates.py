@@ -178,7 +178,8 @@ def _stars(members: Stored) -> Stored:
 def _profiles(texts: DataFrame, nodes: Stored, wanted: Stored, similarity: Similarity) -> Stored:
     """The sketch and the full set of each ``wanted`` node. No other set is ever stored."""
     keys = store(lookup(nodes.df, wanted, ["node"], "left_semi").select(*KEY, "node"))
-    examples = lookup(texts, keys, KEY).select("node", "text").dropDuplicates(["node"])
+    copied = HotKeys.counted(nodes.df, KEY, "n_copies")
+    examples = lookup(texts, keys, KEY, hot=copied).select("node", "text").dropDuplicates(["node"])
     schema = "node long, n_shingles long, registers binary, shingles array<long>"
     return store(map_batches(examples, partial(_sketch, similarity), schema))
 

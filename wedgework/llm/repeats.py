@@ -31,6 +31,7 @@ from wedgework.llm.packing import packed, unpacked
 from wedgework.llm.suffixes import equal_windows, sort_suffixes
 from wedgework.llm.tasks import Batches, Columns, byte_lengths, grouped, map_batches, whole_groups
 from wedgework.plans.scratch import scratch_scope, store
+from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import union_all
 
@@ -68,8 +69,9 @@ def remove_repeats(
         pieces = F.collect_list(F.struct("start", "end"))
         spans = keep(union_all(*found).groupBy(*KEY).agg(let(pieces, _merged).alias("spans")))
     none = F.array().cast(spans.df.schema["spans"].dataType)
-    marked = unpacked(packed(texts, "bytes").join(spans.df, KEY, "left"), "bytes")
-    marked = marked.withColumn("spans", F.coalesce("spans", none))
+    repeated_rows = HotKeys.sampled(KEY, texts)
+    marked = lookup(packed(texts, "bytes"), Sized(spans.df), KEY, "left", repeated_rows)
+    marked = unpacked(marked, "bytes").withColumn("spans", F.coalesce("spans", none))
     results = {
         "n_bytes": F.octet_length("bytes").cast("long"),
         "spans": F.col("spans"),

@@ -30,6 +30,7 @@ from wedgework.llm.columns import KEY, Carried, keyed
 from wedgework.llm.pieces import SharedTokenizer
 from wedgework.llm.planes import Layout, PlaneReader, PlaneWriter
 from wedgework.llm.tasks import Batches, Columns, map_batches
+from wedgework.plans.numbering import in_sorted_runs
 from wedgework.plans.scratch import store
 from wedgework.plans.skew import lookup
 from wedgework.sources.tables import write_table
@@ -92,7 +93,7 @@ def write_token_files(
             writer.finish()
 
     texts = keyed(Carried(documents, id=doc_id, text=text).df.select("id", "text"), "text")
-    in_order = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY).drop(*KEY)
+    in_order = in_sorted_runs(texts, *KEY).drop(*KEY)
     places = write_table(map_batches(in_order, write_shard, _DOCUMENTS), f"{path}/documents")
     shards = places.groupBy("shard").agg(
         F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_documents")
