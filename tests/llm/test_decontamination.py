@@ -73,14 +73,34 @@ def test_hits_do_not_depend_on_shards_and_blocks(spark, rule):
     assert_like_sliding(spark, with_odd_rows(TEXTS), BENCHMARK, rule)
 
 
-def test_overlapping_windows_in_a_small_vocabulary(spark):
+def test_the_documents_are_searched_once_however_many_blocks_there_are(spark, tmp_path, capsys):
+    documents(spark, enumerate(TEXTS)).write.parquet(str(tmp_path / "documents"))
+    rows = spark.read.parquet(str(tmp_path / "documents"))
+    items = frame(spark, BENCHMARK, ITEMS)
+    found = find_contamination(rows, items, ContaminationRule(block_bytes=100))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert sorted(found.inputFiles()) == sorted(rows.inputFiles())
+    assert sorted(found.collect()) == sorted(find_contamination(rows, items).collect())
+
+
+def test_a_lone_window_is_found_wherever_it_starts_in_its_item(spark):
+    item = [f"w{i}" for i in range(40)]
+    texts = [" ".join(item[i : i + n]) for n in (12, 13) for i in range(len(item) - n + 1)]
+    items = [(1, "w3 w4 other"), (2, " ".join(item))]
+    assert_like_sliding(spark, list(enumerate(texts)), items, ContaminationRule())
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 6])
+def test_overlapping_windows_in_a_small_vocabulary(spark, window):
     random = Random(0)
 
     def texts(n: int, shortest: int, longest: int) -> list[tuple]:
         lengths = (random.randint(shortest, longest) for _ in range(n))
         return list(enumerate(" ".join(random.choices("abcd", k=k)) for k in lengths))
 
-    assert_like_sliding(spark, texts(80, 0, 60), texts(25, 3, 9), ContaminationRule(window=5))
+    assert_like_sliding(spark, texts(80, 0, 60), texts(25, 3, 9), ContaminationRule(window))
 
 
 def test_spans_are_cut_out_and_contaminated_documents_dropped(spark):
@@ -94,6 +114,7 @@ def test_spans_are_cut_out_and_contaminated_documents_dropped(spark):
 def test_empty_tables_and_other_columns(spark):
     assert_like_sliding(spark, [], BENCHMARK, ContaminationRule())
     assert_like_sliding(spark, [(1, QUESTION), (2, None)], [], ContaminationRule())
+    assert_like_sliding(spark, [(1, QUESTION), (2, None)], [(1, "?!")], ContaminationRule())
     crowded = with_clashing_columns(documents(spark, [(1, "x")]))
     items = frame(spark, BENCHMARK, ITEMS)
     assert_passed_through(find_contamination(crowded, items), "N_WORDS", "spans")

@@ -1,13 +1,14 @@
 """Find benchmark text in training documents, with an FM-index per shard of them.
 
 Each task indexes the words of its documents, a shard at a time, and searches that index backward
-for every window of the benchmark. The documents are never shuffled. The benchmark is the query set
-and is broadcast in blocks of bounded size; each block is one pass over the documents.
+for the windows of the benchmark. The benchmark is the query set. Spark cuts it into blocks of
+bounded size and copies them to the executors' disks, from where a task reads one at a time. So the
+documents are read and indexed once and never shuffled, however large the benchmark is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -15,7 +16,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,18 @@ from wedgework.llm.arrays import (
 )
 from wedgework.llm.columns import SEPARATORS, Carried
 from wedgework.llm.fm_index import FMIndex
-from wedgework.llm.tasks import map_values, text_cuts
+from wedgework.llm.tasks import Batches, Columns, map_batches, map_values, text_cuts
 from wedgework.llm.words import Words, split_words
-from wedgework.plans.scratch import store
-from wedgework.plans.sizes import Sized
+from wedgework.plans.scratch import new_scratch_path
+from wedgework.sources.tables import write_table
 
 RESULTS = ("n_words", "n_hit", "spans", "item_ids", "clean_text", "contaminated")
 _SPANS = "array<struct<start: int, end: int>>"
 _FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>, clean_text string"
-# The symbol between documents, and of every word that the benchmark lacks. No window holds it.
-_OTHER = 1
-_FIRST_WORD = 2
-_BYTES_PER_ITEM = 64
+_BLOCKS = "vocabulary array<binary>, codes array<int>, n_words array<int>, item_ids array<string>"
+# The symbols of an index: between documents, for any word that the shard lacks, and its own words.
+_SEPARATOR, _ABSENT, _FIRST_WORD = 1, 2, 3
+_Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class ContaminationRule:
     window: int = 13
     min_share: float = 0.05
     shard_bytes: int = 4 << 20
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
 
     def __post_init__(self):
         if self.window < 1 or not 0 <= self.min_share <= 1:
@@ -95,123 +97,146 @@ def drop_contaminated(
     return rows.restore(_searched(rows.df, benchmark, rule).where("NOT contaminated"))
 
 
+def _searched(rows: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+    kernel = partial(_search_shards, _shipped_blocks(benchmark, rule.block_bytes), rule)
+    found, share = F.col("found"), Fraction(rule.min_share).limit_denominator(1_000_000)
+    enough = found.n_hit * share.denominator >= found.n_words * share.numerator
+    results = {
+        **{name: found[name] for name in ("n_words", "n_hit", "spans")},
+        "item_ids": F.sort_array(F.array_distinct(found.item_ids)),
+        "clean_text": F.coalesce(found.clean_text, "text"),
+        "contaminated": (found.n_hit > 0) & enough,
+    }
+    search = map_values(rows.sparkSession, kernel, _FINDINGS)
+    return rows.withColumn("found", search("text")).withColumns(results)
+
+
+def _shipped_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Write the benchmark with one row per block, and return the names of its ``SparkFiles``."""
+
+    def encode(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for cut in text_cuts(batch["text"], block_bytes):
+                words = split_words(batch["text"][cut], SEPARATORS)
+                block = {
+                    "vocabulary": words.spellings,
+                    "codes": words.codes,
+                    "n_words": np.diff(words.offsets),
+                    "item_ids": batch["id"][cut],
+                }
+                yield {name: _lists(np.array([0, len(part)]), part) for name, part in block.items()}
+
+    spark = benchmark.sparkSession
+    items = benchmark.where("text != ''").selectExpr("string(item_id) AS id", "text")
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = map_batches(items.repartition(n_bytes // block_bytes + 1), encode, _BLOCKS)
+    files = write_table(blocks, new_scratch_path(spark, "benchmark")).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [file.rpartition("/")[2] for file in files]
+
+
 @dataclass(frozen=True)
 class _Windows:
-    """A block of the benchmark. Window ``i`` is ``symbols[starts[i]:ends[i]]`` of ``items[i]``."""
+    """A block of the benchmark. Window ``i`` is ``codes[starts[i]:ends[i]]`` of ``items[i]``."""
 
     vocabulary: pa.Array
-    symbols: np.ndarray
+    codes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
 
     @classmethod
-    def of(cls, item_ids: list[str | None], texts: list[str], size: int) -> _Windows:
-        words = split_words(pa.array(texts, pa.large_string()), SEPARATORS)
-        n_words = np.diff(words.offsets)
+    def of(cls, block: pa.RecordBatch, size: int) -> _Windows:
+        vocabulary, codes, n_words, item_ids = (column.flatten() for column in block.columns)
+        n_words = n_words.to_numpy().astype(np.int64)
         n_windows = np.maximum(n_words - size + 1, n_words > 0)
-        starts, items = ranges(words.offsets[:-1], n_windows), owners_of(n_windows)
+        starts, items = ranges(offsets_of(n_words)[:-1], n_windows), owners_of(n_windows)
         ends = starts + np.minimum(n_words, size)[items]
-        compact = (column.astype(np.int32) for column in (starts, ends, items))
-        ids = pa.array(item_ids, pa.string())
-        return cls(words.spellings, words.codes + _FIRST_WORD, *compact, ids)
-
-
-def _blocks(benchmark: DataFrame, rule: ContaminationRule) -> Iterator[_Windows]:
-    """At least one block. Each has at most ``block_bytes`` of items, or a single item."""
-    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id) AS id", "text")
-    size = F.octet_length(F.concat_ws("", "id", "text")) + _BYTES_PER_ITEM
-    ids, texts, n_bytes = [], [], 0
-    for item_id, text, item_bytes in items.select("*", size).toLocalIterator():
-        if ids and n_bytes + item_bytes > rule.block_bytes:
-            yield _Windows.of(ids, texts, rule.window)
-            ids, texts, n_bytes = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        n_bytes += item_bytes
-    yield _Windows.of(ids, texts, rule.window)
+        return cls(vocabulary, codes.to_numpy(), starts, ends, items, item_ids)
 
 
-def _searched(rows: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    spark = rows.sparkSession
-    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    rows = rows.withColumns(nothing)
-    previous = Sized(rows)
-    for number, block in enumerate(_blocks(benchmark, rule)):
-        if number:
-            spent, previous = previous, store(rows.drop("clean_text"))
-            spent.discard()
-        kernel = partial(_search_shards, spark.sparkContext.broadcast(block), rule.shard_bytes)
-        found = map_values(spark, kernel, _FINDINGS)(F.struct("text", "spans"))
-        results = {
-            **{name: F.col(f"found.{name}") for name in ("n_words", "n_hit", "spans")},
-            "item_ids": F.sort_array(F.array_union("item_ids", "found.item_ids")),
-            "clean_text": F.coalesce("found.clean_text", "text"),
-        }
-        rows = previous.df.withColumn("found", found).withColumns(results).drop("found")
-    share = Fraction(rule.min_share).limit_denominator(1_000_000)
-    enough = F.col("n_hit") * share.denominator >= F.col("n_words") * share.numerator
-    return rows.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
-
-
-def _search_shards(block: Broadcast, shard_bytes: int, batch: pa.StructArray) -> pa.Array:
-    shards = (batch[cut] for cut in text_cuts(batch.field("text"), shard_bytes))
-    return pa.concat_arrays([_search_shard(block.value, *shard.flatten()) for shard in shards])
-
-
-def _search_shard(windows: _Windows, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.Array:
+def _read_blocks(files: list[str], window: int) -> Iterator[_Windows]:
+    for name in files:
+        with pq.ParquetFile(SparkFiles.get(name)) as file:
+            for block in file.iter_batches(batch_size=1, use_threads=False):
+                yield _Windows.of(block, window)
+
+
+def _search_shards(files: list[str], rule: ContaminationRule, texts: pa.Array) -> pa.Array:
+    shards = (texts[cut] for cut in text_cuts(texts, rule.shard_bytes))
+    return pa.concat_arrays([_search_shard(s, _read_blocks(files, rule.window)) for s in shards])
+
+
+def _search_shard(texts: pa.Array, blocks: Iterable[_Windows]) -> pa.Array:
     """Positions here count the shard's words, plus one separator after each document."""
     words = split_words(texts, SEPARATORS)
-    n_documents, first_position = len(texts), words.offsets + np.arange(len(texts) + 1)
-    known = pc.index_in(words.spellings, windows.vocabulary).fill_null(_OTHER - _FIRST_WORD)
-    symbols = np.insert((known.to_numpy() + _FIRST_WORD)[words.codes], words.offsets[1:], _OTHER)
-    starts, ends, phrases, found, phrase_of_found = _occurrences(symbols, windows)
-
-    owner = np.repeat(first_position[:-1], earlier_spans.value_lengths().to_numpy())
-    old_starts, old_ends = (owner + side.to_numpy() for side in earlier_spans.flatten().flatten())
-    is_hit = _covered(np.append(starts, old_starts), np.append(ends, old_ends), len(symbols))
+    first_position = words.offsets + np.arange(len(texts) + 1)
+    symbols = np.insert(words.codes + _FIRST_WORD, words.offsets[1:], _SEPARATOR)
+    index = FMIndex(symbols, len(words.spellings) + _FIRST_WORD)
+
+    is_hit = np.zeros(len(symbols), bool)
+    documents, item_ids = [np.zeros(0, np.int64)], [pa.array([], pa.string())]
+    for windows in blocks:
+        starts, ends, phrases, found, phrase_of_found = _occurrences(index, words, windows)
+        is_hit |= _covered(starts, ends, len(symbols))
+        named = np.asarray(windows.item_ids.is_valid())[windows.items[found]]
+        holders, items = _composed(
+            _distinct_pairs(first_position.searchsorted(starts, "right") - 1, phrases),
+            _distinct_pairs(phrase_of_found[named], windows.items[found][named]),
+        )
+        documents.append(holders)
+        item_ids.append(windows.item_ids.take(items))
+    documents = np.concatenate(documents)
+
     span_starts, span_ends = true_runs(is_hit)
     span_offsets = span_starts.searchsorted(first_position)
     owner = owners_of(np.diff(span_offsets))
     spans = [side - first_position[owner] for side in (span_starts, span_ends)]
-
-    documents, phrases = _distinct_pairs(first_position.searchsorted(starts, "right") - 1, phrases)
-    named = np.asarray(windows.item_ids.is_valid())[windows.items[found]]
-    item_phrases, items = _distinct_pairs(phrase_of_found[named], windows.items[found][named])
-    low, high = (item_phrases.searchsorted(phrases, side) for side in ("left", "right"))
-    documents, items = _distinct_pairs(documents.repeat(high - low), items[ranges(low, high - low)])
-
     findings = {
         "n_words": np.diff(words.offsets),
         "n_hit": np.diff(offsets_of(span_ends - span_starts)[span_offsets]),
         "spans": _lists(span_offsets, pa.StructArray.from_arrays(spans, ["start", "end"])),
         "item_ids": _lists(
-            documents.searchsorted(np.arange(n_documents + 1)), windows.item_ids.take(items)
+            offsets_of(np.bincount(documents, minlength=len(texts))),
+            pa.concat_arrays(item_ids).take(documents.argsort()),
         ),
         "clean_text": _cut_out(texts, words, owner, span_starts - owner, span_ends - owner),
     }
     return pa.record_batch(findings).to_struct_array()
 
 
-def _occurrences(symbols: np.ndarray, windows: _Windows) -> tuple[np.ndarray, ...]:
+def _occurrences(index: FMIndex, words: Words, windows: _Windows) -> tuple[np.ndarray, ...]:
     """Search and locate the windows. Equal windows are one *phrase*, and are located once.
 
     Returns each occurrence's start, end and phrase, then each occurring window and its phrase.
     """
-    is_word = symbols != _OTHER
-    # A run of other words breaks a match just as one does, so the index holds only its first.
-    indexed = np.flatnonzero(is_word | np.roll(is_word, 1))
-    index = FMIndex(symbols[indexed], len(windows.vocabulary) + _FIRST_WORD)
-    first_row, n_rows = index.search(windows.symbols, windows.starts, windows.ends)
-    found, lengths = np.flatnonzero(n_rows), windows.ends - windows.starts
+    known = pc.index_in(windows.vocabulary.cast(words.spellings.type), words.spellings)
+    symbols = (known.fill_null(_ABSENT - _FIRST_WORD).to_numpy() + _FIRST_WORD)[windows.codes]
+    tried = _seeded(index, symbols, windows)
+    first_row, n_rows = index.search(symbols, windows.starts[tried], windows.ends[tried])
+    found, lengths = np.flatnonzero(n_rows), windows.ends[tried] - windows.starts[tried]
     _, examples, phrase_of_found = np.unique(
         first_row[found] << 32 | lengths[found], return_index=True, return_inverse=True
     )
     examples = found[examples]
-    starts = indexed[index.locate(ranges(first_row[examples], n_rows[examples]))]
+    starts = index.locate(ranges(first_row[examples], n_rows[examples]))
     phrases = owners_of(n_rows[examples])
-    return starts, starts + lengths[examples][phrases], phrases, found, phrase_of_found
+    return starts, starts + lengths[examples][phrases], phrases, tried[found], phrase_of_found
+
+
+def _seeded(index: FMIndex, symbols: np.ndarray, windows: _Windows) -> np.ndarray:
+    """The windows that can occur, found with a fraction of the searches.
+
+    The block is cut into *seeds* of half a window, so every full window holds a whole one. If the
+    index lacks a seed, it lacks all the windows around it.
+    """
+    size = ((windows.ends - windows.starts).max(initial=1) + 1) // 2
+    bounds = np.arange(0, len(symbols) + 2 * size, size).clip(max=len(symbols))
+    _, n_rows = index.search(symbols, bounds[:-1], bounds[1:])
+    seed = -(-windows.starts // size)
+    return np.flatnonzero((n_rows[seed] > 0) | ((seed + 1) * size > windows.ends))
 
 
 def _cut_out(
@@ -230,10 +255,16 @@ def _covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=n) - np.bincount(ends, minlength=n)) > 0
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> _Pairs:
     pairs = np.unique(left.astype(np.int64) << 32 | right)
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
+def _composed(first: _Pairs, second: _Pairs) -> _Pairs:
+    """The distinct (a, c) for which some (a, b) is in ``first`` and (b, c) in sorted ``second``."""
+    low, high = (second[0].searchsorted(first[1], side) for side in ("left", "right"))
+    return _distinct_pairs(first[0].repeat(high - low), second[1][ranges(low, high - low)])
+
+
+def _lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
