@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, operators_run
 from tests.llm import plain
 from tests.llm.corpus import (
     assert_passed_through,
@@ -104,6 +104,34 @@ def test_no_shard_gathers_a_passage_that_all_documents_have(spark, monkeypatch):
     assert len(largest) == 3 and max(largest) <= 90
 
 
+def test_copies_of_a_text_are_anchored_once(spark, monkeypatch):
+    n_fragments, routes = [], repeats._routes
+
+    def counting(fragments, shard_rows):
+        n_fragments.append(fragments.count())
+        return routes(fragments, shard_rows)
+
+    monkeypatch.setattr(repeats, "_routes", counting)
+    for n_copies in (1, 2000):
+        assert_like_counting(spark, list(enumerate([SHARED] * n_copies)), 200)
+    assert n_fragments == [n_fragments[0]] * 2
+
+
+def test_equal_fragments_send_their_bytes_once(spark, monkeypatch):
+    sent, grouped = [], repeats.grouped
+
+    def measuring(rows):
+        sent.append(rows.selectExpr("sum(octet_length(bytes))").first()[0])
+        names = [name for name, _ in operators_run(rows)]
+        assert names.count("MapInArrow") == 1 and "ReusedExchange" in names
+        return grouped(rows)
+
+    monkeypatch.setattr(repeats, "grouped", measuring)
+    passage = prose(3, 1000)
+    assert_like_counting(spark, [(i, f"{i} {passage}") for i in range(200)], 200)
+    assert sum(sent) < 200 * len(passage) / 10
+
+
 def test_an_empty_table_and_other_columns(spark):
     assert_rows(remove_repeats(documents(spark, [])), [])
     crowded = with_clashing_columns(documents(spark, enumerate(TEXTS[:3])))

@@ -1,47 +1,58 @@
 """Remove every passage that occurs twice in a corpus, with suffix arrays over shards of it.
 
 Equal windows have equal anchors (see ``anchors``), so the corpus's suffix array falls into
-independent shards by anchor. A pass has three steps:
-
-1. Count the anchors. A window whose anchor occurs once is unique, and its bytes never move.
-2. Send the other fragments to their shard, sort its suffixes by bucket-pointer refinement, and
-   report each window that equals a neighbor in that order.
-3. An anchor too frequent for one shard is dealt out over several. Each of those hands one copy of
+independent shards by anchor. A pass has four steps:
+
+1. Equal texts become one counted class, which is cut into anchored fragments once.
+2. Group the fragments by anchor, without their bytes. A window whose anchor occurs once is unique.
+   Of the other fragments, equal ones form a class too, and only one of each fetches its bytes.
+3. Sort each shard's suffixes by bucket-pointer refinement, and report each window that equals a
+   neighbor in that order or whose class counts several.
+4. An anchor too frequent for one shard is dealt out over several. Each of those hands one copy of
    each distinct window on to the next pass, whose longer anchors tell them apart.
 
 The last pass anchors a window by all its bytes, and so meets at most one copy per earlier shard.
-Hashes only route the text. Whether a window is repeated is decided on its bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from wedgework import settings
+from wedgework.functions.randomness import random_below
 from wedgework.llm.anchors import fragments_of
-from wedgework.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, ranges, true_runs
-from wedgework.llm.columns import KEY, Carried, keyed, let, or_empty
-from wedgework.llm.packing import packed, unpacked
+from wedgework.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    owners_of,
+    ranges,
+    true_runs,
+)
+from wedgework.llm.columns import Carried, let, or_empty
 from wedgework.llm.suffixes import equal_windows, sort_suffixes
 from wedgework.llm.tasks import Batches, Columns, byte_lengths, grouped, map_batches, whole_groups
-from wedgework.plans.scratch import scratch_scope, store
+from wedgework.plans.scratch import Stored, scratch_scope, store
 from wedgework.plans.sizes import Sized
-from wedgework.plans.skew import HotKeys, lookup
-from wedgework.plans.tally import union_all
+from wedgework.plans.skew import PARTS_PER_PARTITION, HotKeys, lookup
 
-_SHARD_BYTES = 1 << 19
-_PLACE = "key_id long, key_hash long, start int"
+_SHARD_BYTES, _ROW_BYTES = 1 << 19, 32
+_FRAGMENTS = (
+    "digest binary, start int, n_bytes int, content long, part long, is_dealt boolean, n int"
+)
+_NO_GIANTS = pa.table({"part": [0], "n_parts": [1]}).slice(1)
 
 
-def remove_repeats(
-    documents: DataFrame, length: int = 200, *, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, *, text: str = "text") -> DataFrame:
     """Remove each byte within ``length`` bytes of UTF-8 that also occur anywhere else.
 
     All occurrences go, also overlapping ones and those within one document. No match crosses
@@ -49,88 +60,172 @@ def remove_repeats(
     exclusive ``end``) and ``kept_bytes``, which is binary as a span may end inside a character.
 
     A null text is empty, texts shorter than ``length`` stay, and long ones are searched whole.
-    Every row is a document, whether its integer ``doc_id`` is null, shared or unique, so repeated
-    rows remove each other. An empty table stays empty. Other columns pass through unless a result
-    column replaces them.
+    Every row is a document, whatever its id, so repeated rows remove each other. An empty table
+    stays empty. Other columns pass through, nulls included, unless a result column replaces them.
     """
     if not 8 <= length <= 1 << 16:
         raise ValueError("length must be between 8 and 65536 bytes.")
-    rows = Carried(documents, id=doc_id, text=text)
-    texts = keyed(rows.df, "text").withColumn("bytes", or_empty("text").cast("binary"))
-    passages, found = texts.select(*KEY, F.lit(0).alias("start"), "bytes"), []
-    with scratch_scope() as keep:
-        for gram in (length // 4, length - length // 8, length):
-            with scratch_scope() as keep_pass:
-                result = keep_pass(_search(passages, length, gram), n_open="count(bytes)")
-            found.append(result.df.where("bytes IS NULL"))
-            passages = result.df.where("bytes IS NOT NULL").drop("end")
-            if not result.metrics["n_open"]:
-                break
-        pieces = F.collect_list(F.struct("start", "end"))
-        spans = keep(union_all(*found).groupBy(*KEY).agg(let(pieces, _merged).alias("spans")))
-    none = F.array().cast(spans.df.schema["spans"].dataType)
-    repeated_rows = HotKeys.sampled(KEY, texts)
-    marked = lookup(packed(texts, "bytes"), Sized(spans.df), KEY, "left", repeated_rows)
-    marked = unpacked(marked, "bytes").withColumn("spans", F.coalesce("spans", none))
+    rows = Carried(documents, text=text)
+    texts = _with_digest(rows.df.withColumn("bytes", or_empty("text").cast("binary")))
+    spans = _repeated_spans(texts, length, (length // 4, length - length // 8, length)).df
+    # Most texts of a crawl have a repeat, so the spans are joined by a shuffle at every size.
+    marked = lookup(texts, Sized(spans), ["digest"], "left", HotKeys.sampled(["digest"], texts))
+    none = F.array().cast(spans.schema["spans"].dataType)
     results = {
         "n_bytes": F.octet_length("bytes").cast("long"),
         "spans": F.col("spans"),
         "kept_bytes": let(F.col("bytes"), lambda data: _without(data, F.col("spans"))),
     }
+    marked = marked.withColumn("spans", F.coalesce("spans", none))
     return rows.restore(marked.withColumns(results), *results)
 
 
-def _search(passages: DataFrame, length: int, gram: int) -> DataFrame:
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Name each value of ``bytes`` by half its SHA-256.
+
+    The name cannot be null. If it could, a join would push a filter into one of the two readers of
+    ``_classes``, and they would no longer share its shuffle.
+    """
+    digest = F.substring(F.unhex(F.sha2("bytes", 256)), 1, 16)
+    return rows.withColumn("digest", F.coalesce(digest, F.lit(b"")))
+
+
+def _repeated_spans(texts: DataFrame, length: int, grams: Sequence[int]) -> Stored:
+    """One row (digest, spans) per distinct text with a repeat, by a pass per length of anchor."""
+    with scratch_scope() as keep:
+        result = store(_search(texts, length, grams[0]), n_open="count(bytes)")
+        found = result.df.where("bytes IS NULL").drop("bytes")
+        if result.metrics["n_open"]:
+            handed_on = result.df.dropna().selectExpr("digest AS owner", "start AS shift", "bytes")
+            passages = _with_digest(handed_on)
+            inside = _repeated_spans(passages, length, grams[1:])
+            found = found.union(
+                lookup(passages, inside, ["digest"], hot=HotKeys.among(["digest"], passages))
+                .select("owner", "shift", F.inline("spans"))
+                .selectExpr("owner", "shift + start", "shift + end")
+            )
+        pieces = F.collect_list(F.struct("start", "end"))
+        return keep(found.groupBy("digest").agg(let(pieces, _merged).alias("spans")))
+
+
+def _search(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """One pass. Returns repeated spans, whose ``bytes`` are null, and passages for the next."""
-    place = [*KEY, "start"]
-    schema = f"{_PLACE}, offset int, n_bytes int, anchor long, n_places int"
-    fragments = map_batches(passages, partial(_anchor, length=length, gram=gram), schema)
-    shared = store(fragments.groupBy("anchor").agg(F.sum("n_places").alias("n")).where("n > 1"))
-    frequent = HotKeys.counted(shared.df, ["anchor"], "n")
-    shard_rows = settings.hot_key_rows(passages.sparkSession)
-    n_shards = F.ceil(F.col("n") / shard_rows) if gram < length else F.lit(1)
-    shard = F.xxhash64("anchor", F.pmod(F.xxhash64(*place, "offset"), n_shards))
-    route = F.struct("offset", "n_bytes", shard.alias("group"), (n_shards > 1).alias("is_split"))
-    routes = store(
-        lookup(fragments.drop("n_places"), shared, ["anchor"], hot=frequent)
-        .groupBy(*place)
-        .agg(F.collect_set(route).alias("routes"))
-    )
-    distinct = packed(passages, "bytes").groupBy(*place).agg(
-        F.first("bytes").alias("bytes"), (F.count("*") > 1).alias("is_copied")
-    )
+    texts = texts.where(F.octet_length("bytes") >= length)
+    shard_rows, giants = 1 << 62, _NO_GIANTS
+    if gram < length:
+        shard_rows = settings.hot_key_rows(texts.sparkSession)
+        giants = _giants(texts, length, gram, shard_rows)
+    classes = _classes(texts)
+    routes = _routes(_fragments(classes, length, gram, giants), shard_rows)
 
     def cut_out(data: Column) -> Column:
-        return F.transform(
-            "routes", lambda r: r.withField("bytes", F.substring(data, r.offset + 1, r.n_bytes))
-        )
+        def with_bytes(route: Column) -> Column:
+            own = F.substring(data, route.start + 1, route.n_bytes)
+            return route.withField("bytes", F.when(route.is_example, own))
+
+        return F.transform("routes", with_bytes)
 
     routed = (
-        unpacked(lookup(distinct, routes, place), "bytes")
-        .select(*place, "is_copied", F.inline(let(F.col("bytes"), cut_out)))
-        .selectExpr("group", *KEY, "start + offset AS start", "bytes", "is_copied", "is_split")
+        classes.join(routes, "digest")
+        .select("digest", "is_copied", F.inline(let(F.col("bytes"), cut_out)))
+        .drop("n_bytes", "is_example")
     )
-    schema = f"{_PLACE}, end int, bytes binary"
+    schema = "digest binary, start int, end int, bytes binary"
     return map_batches(grouped(routed), partial(_search_shards, length=length), schema)
 
 
-def _anchor(batches: Batches, length: int, gram: int) -> Iterator[Columns]:
+def _classes(texts: DataFrame) -> DataFrame:
+    """One row per distinct text. Copies are combined before the shuffle."""
+    return texts.groupBy("digest").agg(
+        F.first("bytes").alias("bytes"), (F.count("*") > 1).alias("is_copied")
+    )
+
+
+def _fragments(classes: DataFrame, length: int, gram: int, giants: pa.Table) -> DataFrame:
+    return map_batches(classes, partial(_anchor, length, gram, giants), _FRAGMENTS)
+
+
+def _giants(texts: DataFrame, length: int, gram: int, shard_rows: int) -> pa.Table:
+    """The most frequent anchors of a sample of the texts, and the parts to deal each into.
+
+    A few per partition are enough: no other anchor can then have a large share of one. They only
+    say where fragments are grouped, and change no result.
+    """
+    one_in = max(1, shard_rows // 10)
+    most = PARTS_PER_PARTITION * settings.shuffle_partitions(texts.sparkSession)
+    sample = _classes(texts.where(random_below(one_in, 0, "digest") == 0))
+    return (
+        _fragments(sample, length, gram, _NO_GIANTS)
+        .groupBy("part")
+        .agg(F.ceil(F.count("*") * one_in / shard_rows).alias("n_parts"))
+        .where("n_parts > 1")
+        .orderBy(F.desc("n_parts"), "part")
+        .limit(most)
+        .withColumn("n_parts", F.least("n_parts", F.lit(most)))
+        .toArrow()
+    )
+
+
+def _routes(fragments: DataFrame, shard_rows: int) -> DataFrame:
+    """For each text, the fragments whose anchor may occur twice, and the ``group`` of each.
+
+    The first of a group's fragments with the same ``content`` is their example.
+    """
+    in_order = Window.partitionBy("part").orderBy("content", "digest", "start")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    route = F.struct(
+        *("start", "n_bytes", "content"),
+        F.expr(f"xxhash64(part, place DIV {shard_rows}) AS group"),
+        F.expr(f"is_dealt OR n_rows > {shard_rows} AS is_split"),
+        F.expr(f"place % {shard_rows} = 0 OR content != previous AS is_example"),
+    )
+    placed = fragments.select(
+        "*",
+        (F.row_number().over(in_order) - 1).alias("place"),
+        F.lag("content").over(in_order).alias("previous"),
+        F.count("*").over(whole).alias("n_rows"),
+    )
+    shared = placed.where("is_dealt OR n_rows > 1 OR n > 1")
+    return shared.groupBy("digest").agg(F.collect_list(route).alias("routes"))
+
+
+def _anchor(length: int, gram: int, giants: pa.Table, batches: Batches) -> Iterator[Columns]:
+    """A fragment's ``part`` is its anchor, salted by its text if the anchor is a giant."""
     for batch in batches:
-        for fragments in fragments_of(*flat_bytes(batch["bytes"]), length, gram):
-            places = {name: batch[name].take(fragments.text) for name in (*KEY, "start")}
-            yield {**fragments._asdict(), "offset": fragments.start, **places}
+        data, offsets = flat_bytes(batch["bytes"])
+        if not (chunks := list(fragments_of(data, offsets, length, gram))):
+            continue
+        text, start, n_bytes, anchor, n_places = map(np.concatenate, zip(*chunks, strict=True))
+        n_parts = giants["n_parts"].take(pc.index_in(anchor, giants["part"])).fill_null(1)
+        n_parts = n_parts.to_numpy().astype(np.uint64)
+        lots = flat_bytes(batch["digest"])[0].view(np.uint64)[::2]
+        first, view = offsets[text] + start, memoryview(data)
+        pieces = map(view.__getitem__, map(slice, first.tolist(), (first + n_bytes).tolist()))
+        yield {
+            "digest": batch["digest"].take(text),
+            "start": start,
+            "n_bytes": n_bytes,
+            "content": np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64).view(np.int64),
+            "part": anchor ^ (lots[text] % n_parts * GOLDEN).view(np.int64),
+            "is_dealt": n_parts > 1,
+            "n": n_places + np.asarray(batch["is_copied"])[text],
+        }
 
 
 def _search_shards(batches: Batches, length: int) -> Iterator[Columns]:
-    for shard in whole_groups(batches, _SHARD_BYTES, lambda rows: byte_lengths(rows["bytes"])):
+    def weigh(rows: pa.RecordBatch) -> np.ndarray:
+        return byte_lengths(rows["bytes"]) + _ROW_BYTES
+
+    for shard in whole_groups(batches, _SHARD_BYTES, weigh):
         yield from _search_shard(shard, length)
 
 
 def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[Columns]:
     """Sort the suffixes of the shard's distinct fragments, weighted by how often each occurs."""
-    coded = shard["bytes"].dictionary_encode()
-    fragment_of_row = coded.indices.to_numpy()
-    data, offsets = flat_bytes(coded.dictionary)
+    contents, examples = shard["content"].to_numpy(), np.flatnonzero(shard["bytes"].is_valid())
+    distinct, firsts = np.unique(contents[examples], return_index=True)
+    fragment_of_row = distinct.searchsorted(contents)
+    data, offsets = flat_bytes(shard["bytes"].take(examples[firsts]))
     is_copied, is_split = (np.asarray(shard[name]) for name in ("is_copied", "is_split"))
     fragment_of_byte = owners_of(np.diff(offsets))
 
@@ -154,8 +249,8 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[Columns]:
         content = pa.nulls(len(row), pa.binary())
         if with_bytes:
             content = binary_array(data[ranges(first, n_bytes)], offsets_of(n_bytes))
-        keys = {name: shard[name].take(row) for name in KEY}
-        return {**keys, "start": start, "end": start + n_bytes, "bytes": content}
+        digest = shard["digest"].take(row)
+        return {"digest": digest, "start": start, "end": start + n_bytes, "bytes": content}
 
     yield spans_of(windows[np.bincount(kinds, weights)[kinds] > 1], np.arange(len(shard)), False)
     if is_split.any():
