@@ -14,12 +14,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wedgework import settings
+from wedgework.plans import scratch
+from wedgework.session import overridden
 from wedgework.sources.tables import EDGES, SCHEMAS
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a graph of a few dozen vertices take the plans meant for very large ones.
 SALTED = {**NO_BROADCASTS, settings.HOT_KEY_ROWS: "3"}
 FIXED_PARTITIONS = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
+_AS_WRITTEN = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.optimizer.excludedRules": ",".join(
+        f"org.apache.spark.sql.catalyst.optimizer.{rule}"
+        for rule in ("PushDownPredicates", "PushPredicateThroughJoin", "ReorderJoin")
+    ),
+}
 
 
 def frame(spark, rows, schema: str):
@@ -46,6 +55,41 @@ def largest_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
+def operators_run(df) -> list[tuple[str, int]]:
+    """Run ``df``, and return the name of each operator of its final plan and the rows it made."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    found, waiting = [], [execution.executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if (name := node.nodeName()) == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            n_rows, children = node.metrics().get("numOutputRows"), node.children()
+            found.append((name, n_rows.get().value() if n_rows.isDefined() else 0))
+            waiting += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def most_rows_built(spark, query) -> tuple:
+    """The result of ``query()``, and the most rows that any one operator made on the way to it.
+
+    Filters are kept out of joins, so that pairs count even if they are dropped at once.
+    """
+    counts, write = [], scratch._write
+
+    def measuring(df, metrics):
+        with overridden(spark, _AS_WRITTEN):
+            counts.extend(n_rows for _, n_rows in operators_run(df.select("*")))
+        return write(df, metrics)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_write", measuring)
+        return scratch.store(query()).df, max(counts)
+
+
 def assert_rows(df, expected):
     """The same rows, as often, in any order. Floats may differ by rounding."""
     actual, expected = rows_of(df), list(expected)

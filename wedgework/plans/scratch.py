@@ -26,7 +26,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 # Nothing reads the shuffles behind a written table, so they need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A session that has chosen for itself is left alone.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -127,8 +128,9 @@ def _write(df: DataFrame, metrics: Mapping[str, Column | str]) -> Stored:
         for name, value in {"_rows": "count(*)", **sizes, **metrics}.items()
     )
     folder, observation = new_scratch_path(spark, "table"), Observation()
-    with session.overridden(spark, _FREE_SHUFFLES):
-        df.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(folder)
+    if spark.conf.get(_FREE_SHUFFLES, None) is None:
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    df.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(folder)
     seen = observation.get
     return Stored(
         df=spark.read.schema(df.schema).parquet(folder),

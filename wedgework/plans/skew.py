@@ -154,6 +154,13 @@ def grid_join(
     return _spread(left, *tile).hint("merge").join(right, tile).drop("_x", "_y")
 
 
+def all_matches(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join: by broadcast if ``table`` is small, else by ``grid_join``."""
+    if table.is_small:
+        return lookup(rows, table, keys)
+    return grid_join(rows, table.df, keys, HotKeys.among(keys, rows, table.df))
+
+
 def pairs_within(rows: DataFrame, keys: Sequence[str], item: str, hot: HotKeys | None) -> DataFrame:
     """Pair up the rows that share ``keys``, for results that consist of these pairs.
 
