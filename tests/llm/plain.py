@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -138,3 +139,48 @@ def source_targets(sizes: dict, weights: dict, volume: Fraction, max_copies: int
         full = {s: max_copies * sizes[s] for s in rest if shares[s] > max_copies * sizes[s]}
         targets |= full or shares
     return targets
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """For each prefix: conv_id, depth, parent's conv_id, members, children, leaves, saved, ends."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    n_children, rows = Counter(prefix[:-1] for prefix in members if prefix), []
+    for prefix, ids in members.items():
+        below = [other for other in members if other[: len(prefix)] == prefix]
+        parent = members[prefix[:-1]][0] if prefix else None
+        n_leaves = sum(not n_children[other] for other in below)
+        saved = sum((len(members[p]) - 1) * len(spaced_words(p[-1][1])) for p in below if p)
+        ends = digest(",".join(str(i) for i in ids if len(conversations[i]) == len(prefix)))
+        counts = len(ids), n_children[prefix], n_leaves, saved
+        rows.append((ids[0], len(prefix), parent, *counts, ends))
+    return rows
+
+
+def squared_distance(a, b) -> int:
+    return sum((x - y) ** 2 for x, y in zip(a, b))
+
+
+def k_means(vectors, n_dimensions: int, n_clusters: int) -> tuple[list[tuple], list[tuple]]:
+    """Three rounds on a grid of 64. Returns rows (vec_id, cluster, distance), and the centroids."""
+    points = [
+        (vec_id, tuple(math.floor(64 * x) for x in vector))
+        for vec_id, vector in vectors
+        if len(vector or ()) == n_dimensions
+        if all(x is not None and abs(64 * x) < 2**53 for x in vector)
+    ]
+    drawn = sorted(points, key=lambda p: ("z" if p[0] is None else digest(f"1:{p[0]}"), p[1]))
+    centroids = [point for _, point in drawn[:n_clusters]]
+
+    def nearest(point) -> tuple[int, int]:
+        return min((squared_distance(point, c), i) for i, c in enumerate(centroids))[::-1]
+
+    for _ in range(3):
+        clusters = defaultdict(list)
+        for _, point in points:
+            clusters[nearest(point)[0]].append(point)
+        for i, own in clusters.items():
+            centroids[i] = tuple(sum(column) // len(own) for column in zip(*own))
+    return [(vec_id, *nearest(point)) for vec_id, point in points], centroids

@@ -4,13 +4,16 @@ Nothing else in the library depends on this package. It needs the extra ``wedgew
 
 =====================  ==========================================================================
 ``quality``            judge documents by a table of thresholds
+``classifier``         score documents by a model learned from labels
 ``urls``               allow or block pages by a list of URLs and prefixes
 ``licenses``           find license notices
 ``near_duplicates``    group documents with similar sets of word shingles
 ``repeats``            cut out passages that occur twice
 ``decontamination``    find and remove benchmark text
+``clustering``         cluster embeddings by k-means
 ``mixing``             take copies of documents so that sources meet target weights
 ``chat``               format conversations, with a loss mask
+``prefix_trie``        merge conversations that begin alike
 ``token_counts``       count tokens
 ``token_files``        write and read compressed shards of token ids
 ``queries``            each of these, applied to a folder of Parquet tables

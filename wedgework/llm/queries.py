@@ -1,6 +1,6 @@
 """The corpus operators, applied to a folder of Parquet tables.
 
-Each query is a function of (spark, data_dir) and returns one row per input document, page or
+Each query is a function of (spark, data_dir) and returns one row per document, page, vector or
 conversation, with counts and digests of what the operator made of it. Two runs can thus be compared
 without moving any text. Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 """
@@ -13,22 +13,30 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.functions.rows import comma_separated
 from wedgework.llm.chat import format_chats, text_under, turns_of
+from wedgework.llm.classifier import fit_classifier, score_documents
+from wedgework.llm.clustering import KMeans, cluster_vectors
 from wedgework.llm.decontamination import find_contamination
+from wedgework.llm.digests import id_digests
 from wedgework.llm.licenses import scan_licenses
 from wedgework.llm.mixing import Recipe, cyclic_weights, plan_mix
 from wedgework.llm.near_duplicates import find_near_duplicates
+from wedgework.llm.prefix_trie import build_prefix_trie
 from wedgework.llm.quality import judge_quality
 from wedgework.llm.repeats import remove_repeats
 from wedgework.llm.shingles import Similarity
 from wedgework.llm.token_counts import count_tokens
 from wedgework.llm.token_files import read_token_files, write_token_files
 from wedgework.llm.urls import judge_urls, prefix_rules
-from wedgework.plans.scratch import new_scratch_path
+from wedgework.plans.scratch import new_scratch_path, store
+from wedgework.plans.skew import HotKeys, lookup
 
 TRAINING_TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 COUNTING_TOKENIZER, CONTEXT_TOKENS = "word_bpe_49k.json", 2048
 SOURCE_WEIGHTS, RECIPE = (3, 1, 2), Recipe(volume=1.5, max_copies=2)
+CLUSTERING = KMeans(n_dimensions=64, n_clusters=16, n_rounds=3, scale=64, seed=1)
+N_FOLDS, LEAST_GOOD_SCORE = 5, 0.3
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -198,3 +206,39 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), similarity).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
     )
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the ids that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    return trie.nodes.join(id_digests(trie.ends, "node", "conv_id"), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children"),
+        *("n_leaves", "saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each well-formed embedding, and how tight the clusters are."""
+    clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"), CLUSTERING)
+    digest = F.sha2(comma_separated("centroid"), 256).alias("centroid_sha256")
+    summary = store(clusters.centroids.select("cluster", "n_vectors", "inertia", digest))
+    large = HotKeys.counted(summary.df, ["cluster"], "n_vectors")
+    return lookup(clusters.members, summary, ["cluster"], hot=large).select(
+        *("vec_id", "cluster", "distance"),
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(clusters.inertia).cast("long").alias("inertia"),
+        "centroid_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned without the labels of a held-out fifth."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+    return score_documents(documents, fit_classifier(documents, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted"),
+    )
