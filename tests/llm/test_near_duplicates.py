@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from math import comb
+from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, rows_of
 from tests.llm import plain
@@ -17,16 +20,26 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_odd_rows,
 )
-from wedgework.llm import near_duplicates, set_sketch, tiles
+from wedgework.llm import near_duplicates, prefix_filter, set_sketch, tiles
 from wedgework.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from wedgework.llm.set_sketch import JointEstimate
 from wedgework.llm.shingles import Similarity
 
 STRICT = Similarity(shingle_words=3, threshold=0.85)
 NUMBERS = [f"n{i}" for i in range(400)]
+
+
+def form(seed: int, n_words: int, step: int, n_values: int) -> str:
+    """A fixed text in which one word in ``step`` is drawn from ``n_values``."""
+    draw = Random(seed).randrange
+    return " ".join(f"w{i}" if i % step != 3 else f"v{draw(n_values)}" for i in range(n_words))
+
+
 TEXTS = [
     # A loose cloud, whose few links the pivots alone do not find.
     *(edited(edited(prose(1, 120), seed // 2, 3), 500 + seed, 1) for seed in range(50)),
+    # Forms with a few blanks and endings, of which many pairs lie on either side of the threshold.
+    *(" ".join(form(seed, 96, 8, 2).split()[: 96 - seed % 9]) for seed in range(60)),
     # A chain, whose ends have nothing in common.
     *(" ".join(NUMBERS[start : start + 100]) for start in range(0, 150, 6)),
     # 17 of 20 shingles reach the threshold exactly, and 16 of 19 just miss it.
@@ -66,6 +79,9 @@ def test_the_joint_estimate_is_close_and_rejects_only_dissimilar_pairs(n_left, n
     assert estimate.similarity().mean() == pytest.approx(truth, abs=0.005)
     assert estimate.similarity().std() <= 1.1 * np.sqrt(truth * (1 - truth) / 240)
     assert (estimate.may_reach(0.85, 1e-8) == (truth > 0.8)).all()
+    n_differing = set_sketch.n_differing(set_sketch.low_bits(left), set_sketch.low_bits(right))
+    assert n_differing.mean() == pytest.approx(240 * 0.75 * (1 - truth), rel=0.03)
+    assert ((n_differing <= set_sketch.most_differing(240, 0.85, 1e-8)) == (truth > 0.8)).all()
 
 
 def test_bands_are_as_wide_as_the_risk_allows():
@@ -76,6 +92,7 @@ def test_bands_are_as_wide_as_the_risk_allows():
 
 def test_groups_are_those_of_all_pairs(any_plan, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(prefix_filter, "BLOCK_POSTINGS", 3)
     rows = with_odd_rows(TEXTS)
     sets, groups = plain.similar_groups([text for _, text in rows], 3, Fraction("0.85"))
     ids = ([rows[i][0] for i in group if rows[i][0] is not None] for group in groups)
@@ -105,6 +122,28 @@ def test_large_groups_cost_about_as_many_pairs_as_they_have_members(spark, monke
     assert sum(n_pairs) < 8 * 1100
 
 
+def test_pages_of_one_template_are_told_apart_without_their_full_sets(spark, monkeypatch):
+    n_pairs, n_sets, grouped = [], [], tiles.grouped
+
+    def count_pairs(rows):
+        sizes = rows.groupBy("group").agg(*map(F.count_if, ("is_left", "is_right", F.lit(True))))
+        n_pairs.append(sum(comb(n, 2) if a == b == n else a * b for _, a, b, n in rows_of(sizes)))
+        return grouped(rows)
+
+    def count_sets(rows):
+        n_sets.append(rows.count())
+        return grouped(rows)
+
+    monkeypatch.setattr(prefix_filter, "grouped", count_pairs)
+    monkeypatch.setattr(tiles, "grouped", count_sets)
+    for n_pages in (3000, 6000):
+        pages = [form(seed, 120, 6, 40) for seed in range(n_pages)]
+        copies = [edited(page, 0, 3) for page in pages[::100]]
+        kept = drop_near_duplicates(documents(spark, enumerate(pages + copies)), STRICT)
+        assert_rows(kept.select("doc_id"), zip(range(n_pages)))
+        assert n_pairs[-1] < comb(n_pages, 2) / 10 and n_sets[-1] <= 2 * len(copies)
+
+
 def test_one_row_of_each_group_stays_with_its_other_columns(spark):
     a, b = prose(1, 200), prose(2, 200)
     rows = [(5, a), (5, a), (7, edited(a, 0, 1)), (None, a)]

@@ -24,6 +24,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def binary_rows(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row of an array."""
+    return binary_array(rows.ravel().view(np.uint8), np.arange(len(rows) + 1) * rows[:1].nbytes)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -4,8 +4,8 @@
 2. Cut each sketch into bands. Nodes that agree on a band share a *bucket*.
 3. Test each node against the first of its bucket only: by the joint likelihood of their sketches,
    then exactly. That is linear in a bucket's size, and unites nearly every group.
-4. A bucket that still holds several classes may hide more links. Drop its members that have too few
-   shingles in common with all other classes together, and search the rest in ``tiles``.
+4. A bucket that still holds several classes may hide more links. The members of all such buckets
+   pass an exact ``prefix_filter``, and the pairs that it leaves are tested in ``tiles``.
 
 No bucket is capped, so the groups are those that testing all pairs of every bucket would give.
 """
@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wedgework.llm.arrays import binary_array, flat_bytes
+from wedgework.llm.arrays import binary_rows, flat_bytes
 from wedgework.llm.columns import KEY, Carried, keyed
-from wedgework.llm.set_sketch import REGISTER, JointEstimate, sketch
+from wedgework.llm.prefix_filter import with_prefixes
+from wedgework.llm.set_sketch import REGISTER, JointEstimate, low_bits, sketch
 from wedgework.llm.shingles import Similarity, shingle_sets
 from wedgework.llm.tasks import Batches, Columns, map_batches, text_cuts
 from wedgework.llm.tiles import links_between_classes
@@ -118,22 +119,19 @@ def _groups(texts: DataFrame, similarity: Similarity) -> Stored:
 def _classes(texts: DataFrame, nodes: Stored, similarity: Similarity) -> Sized:
     """One row (vertex, root) for each node that is linked with another."""
     bands = nodes.df.select("node", F.explode(_buckets(similarity)).alias("bucket"))
-    members = _in_mixed_buckets(bands.withColumn("label", F.col("node")))
+    members = _in_shared_buckets(bands)
     profiles = _profiles(texts, nodes, store(members.df.select("node").distinct()), similarity)
     links = _confirmed(_stars(members), profiles, similarity)
     classes = components_of(links)
 
-    untested = members.df.where("node != pivot").select("bucket", "node")
-    members = _in_mixed_buckets(_labelled(untested, classes))
-    if members.n_rows:
-        members = _in_mixed_buckets(_without_loners(members, profiles, similarity))
-    if not members.n_rows:
+    unsettled = _unsettled(members, classes)
+    if not unsettled.n_rows:
         return classes
-    neighborhoods = components_of(_stars(members)).select(node="vertex", neighborhood="root")
-    neighbors = store(_labelled(lookup(profiles.df, neighborhoods, ["node"]), classes)).df
-    more = store(
-        links_between_classes(neighbors.withColumn("buckets", _buckets(similarity)), similarity)
-    )
+    sets = store(lookup(profiles.df, unsettled, ["node"]))
+    hopeful = with_prefixes(sets, similarity)
+    if not hopeful.n_rows:
+        return classes
+    more = store(links_between_classes(hopeful.df, sets, similarity))
     return components_of(Sized(links.df.union(more.df))) if more.n_rows else classes
 
 
@@ -150,15 +148,14 @@ def _labelled(rows: DataFrame, classes: Sized) -> DataFrame:
     return lookup(rows, labels, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> Stored:
-    """The rows (bucket, node, label) of buckets with several labels, and each bucket's ``pivot``.
+def _in_shared_buckets(members: DataFrame) -> Stored:
+    """The rows (bucket, node) of buckets with several, and each bucket's ``pivot`` and size ``n``.
 
     A window settles ordinary buckets in one shuffle. Crowded ones are aggregated and joined back.
     """
 
     def summary(over: str = "") -> list[Column]:
-        columns = f"min(node) {over} AS pivot", f"min(label) {over} < max(label) {over} AS is_mixed"
-        return [F.expr(column) for column in columns]
+        return [F.expr(f"min(node) {over} AS pivot"), F.expr(f"count(*) {over} AS n")]
 
     crowded, parts = HotKeys.sampled(["bucket"], members), []
     if any_hot(crowded):
@@ -166,7 +163,24 @@ def _in_mixed_buckets(members: DataFrame) -> Stored:
         buckets = store(crowds.groupBy("bucket").agg(*summary()))
         parts.append(lookup(crowds, buckets, ["bucket"], hot=crowded))
     parts.append(members.select("*", *summary("OVER (PARTITION BY bucket)")))
-    return store(union_all(*parts).where("is_mixed").drop("is_mixed"))
+    return store(union_all(*parts).where("n > 1"))
+
+
+def _unsettled(members: Stored, classes: Sized) -> Stored:
+    """Each node that shares a bucket with another class, pivots aside: (node, label, home).
+
+    Its home is the smallest pivot of those buckets.
+    """
+    untested = _labelled(members.df.where("node != pivot AND n > 2"), classes)
+    mixed = store(
+        untested.groupBy("bucket")
+        .agg(F.expr("min(label) < max(label) AS is_mixed"))
+        .where("is_mixed")
+        .select("bucket")
+    )
+    crowded = HotKeys.counted(members.df.where("node = pivot"), ["bucket"], "n")
+    in_mixed = lookup(untested, mixed, ["bucket"], "left_semi", crowded)
+    return store(in_mixed.groupBy("node", "label").agg(F.min("pivot").alias("home")))
 
 
 def _stars(members: Stored) -> Stored:
@@ -180,7 +194,7 @@ def _profiles(texts: DataFrame, nodes: Stored, wanted: Stored, similarity: Simil
     keys = store(lookup(nodes.df, wanted, ["node"], "left_semi").select(*KEY, "node"))
     copied = HotKeys.counted(nodes.df, KEY, "n_copies")
     examples = lookup(texts, keys, KEY, hot=copied).select("node", "text").dropDuplicates(["node"])
-    schema = "node long, n_shingles long, registers binary, shingles array<long>"
+    schema = "node long, n_shingles long, registers binary, low_bits binary, shingles array<long>"
     return store(map_batches(examples, partial(_sketch, similarity), schema))
 
 
@@ -206,42 +220,18 @@ def _confirmed(pairs: Stored, profiles: Stored, similarity: Similarity) -> Store
     )
 
 
-def _without_loners(members: Stored, profiles: Stored, similarity: Similarity) -> DataFrame:
-    """Keep a member only if other classes have enough of its shingles for a link to be possible.
-
-    That clears out the buckets of texts which merely share some boilerplate.
-    """
-    labels = store(members.df.select("node", "label").distinct())
-    shingles = lookup(profiles.df, labels, ["node"]).select(
-        "node", "label", "n_shingles", F.explode("shingles").alias("shingle")
-    )
-    shared = store(
-        shingles.groupBy("shingle")
-        .agg(F.expr("count(*) n"), F.expr("min(label) < max(label) is_shared"))
-        .where("is_shared")
-    )
-    common = HotKeys.counted(shared.df, ["shingle"], "n")
-    hopeful = store(
-        lookup(shingles, shared.select("shingle"), ["shingle"], hot=common)
-        .groupBy("node", "n_shingles")
-        .count()
-        .where(similarity.is_reached(F.col("count"), F.col("n_shingles")))
-    )
-    return lookup(members.df.drop("pivot"), hopeful.select("node"), ["node"])
-
-
 def _sketch(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for cut in text_cuts(batch["text"], _SLICE_BYTES):
             rows = batch[cut]
             shingles, offsets = shingle_sets(rows["text"], similarity.shingle_words)
             registers = sketch(shingles, np.diff(offsets), similarity.n_registers)
-            row_offsets = np.arange(len(offsets)) * registers[0].nbytes
             yield {
                 **dict(zip(rows.column_names, rows.columns, strict=True)),
                 "n_shingles": np.diff(offsets),
                 "digest": pa.array(xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets)),
-                "registers": binary_array(registers.ravel().view(np.uint8), row_offsets),
+                "registers": binary_rows(registers),
+                "low_bits": binary_rows(low_bits(registers)),
                 "shingles": pa.LargeListArray.from_arrays(offsets, shingles.view(np.int64)),
             }
 

@@ -7,6 +7,8 @@ on a register at least as often as their Jaccard similarity says.
 
 from __future__ import annotations
 
+from math import lgamma
+
 import numpy as np
 
 from wedgework.llm.arrays import GOLDEN, owners_of, scramble, unit_floats
@@ -45,6 +47,29 @@ def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(left, right)
 
 
+def low_bits(registers: np.ndarray) -> np.ndarray:
+    """Each sketch shrunk eightfold: the two lowest bit planes of its registers, in 64-bit words."""
+    padded = np.pad(registers, ((0, 0), (0, -registers.shape[1] % 64)))
+    return np.packbits(np.stack([padded & 1, padded & 2], axis=1), axis=-1).view(np.uint64)
+
+
+def n_differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of ``low_bits``, the registers that they tell apart."""
+    changed = left ^ right
+    return np.bitwise_count(changed[:, 0] | changed[:, 1]).sum(axis=-1)
+
+
+def most_differing(n_registers: int, threshold: float, risk: float) -> int:
+    """The ``n_differing`` that a pair at ``threshold`` exceeds with at most this ``risk``.
+
+    It is binomial: a quarter of the unequal registers agree in their low bits by chance.
+    """
+    chance, n = max(0.75 * (1 - threshold), np.finfo(float).tiny), np.arange(n_registers + 1)
+    orders = np.array([lgamma(k + 1) for k in n])
+    logs = orders[-1] - orders - orders[::-1] + n * np.log(chance) + n[::-1] * np.log1p(-chance)
+    return int((np.exp(logs)[::-1].cumsum() > risk).sum()) - 1
+
+
 class JointEstimate:
     """What pairs of sketches, of non-empty sets of known sizes, tell about their similarity.
 

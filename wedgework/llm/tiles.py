@@ -1,9 +1,12 @@
 """Find the links that remain among candidates, without a row per pair.
 
-The members of a *neighborhood* are dealt into blocks, and two blocks meet in a tile of bounded
-size. A tile returns only links that join classes, so fewer than it has members. The largest class
-of a neighborhood has blocks of its own, which never meet each other: a huge group of near copies
-with a few stragglers costs about as much as its rows.
+Members are dealt into blocks, and two blocks meet in a tile of bounded size. A full set goes to a
+tile only if ``prefix_filter`` leaves it a partner in the other block. It thus moves at most once
+per likely link, and where those are many, once per block of them. A tile returns only links that
+join classes, so fewer than it has members.
+
+Similar members mostly have the same *home*, and share its blocks. The largest class of a home has
+blocks of its own: a huge group of near copies with a few stragglers costs about its rows.
 """
 
 from __future__ import annotations
@@ -17,50 +20,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.llm.arrays import flat_bytes, offsets_of, ranges
+from wedgework.llm.prefix_filter import partner_blocks
 from wedgework.llm.set_sketch import REGISTER, JointEstimate
 from wedgework.llm.shingles import Similarity
 from wedgework.llm.tasks import Batches, Columns, grouped, map_batches, whole_groups
-from wedgework.plans.scratch import store
+from wedgework.plans.scratch import Stored, store
 from wedgework.plans.skew import HotKeys, lookup
 
 BLOCK_MEMBERS = 256
 _SHINGLES_PER_MEMBER = 2048
 
 
-def links_between_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows (src, dst) of labels that connect all classes which a link joins in a neighborhood.
+def links_between_classes(members: DataFrame, sets: Stored, similarity: Similarity) -> DataFrame:
+    """Rows (src, dst) of labels that connect all classes which a link between members joins.
 
-    ``members`` has the columns neighborhood, node, label, buckets, registers and shingles.
+    ``members`` are rows of ``prefix_filter.with_prefixes`` with a ``home``. ``sets`` has the
+    registers and shingles of each node.
     """
-    load = F.greatest(F.size("shingles") / _SHINGLES_PER_MEMBER, F.lit(1)) / BLOCK_MEMBERS
+    visits = store(partner_blocks(_in_blocks(members), similarity)).df
+    full = sets.select("node", "label", "registers", "shingles")
+    tiled = lookup(visits, full, ["node"], hot=HotKeys.among(["node"], visits)).selectExpr(
+        "xxhash64(least(block, other), greatest(block, other)) AS group",
+        "block <= other AS is_left",
+        "block >= other AS is_right",
+        *("label", "registers", "shingles"),
+    )
+    return map_batches(grouped(tiled), partial(_search_tiles, similarity), "src long, dst long")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_MEMBER, F.lit(1)) / BLOCK_MEMBERS
     plans = store(
-        members.groupBy("neighborhood", "label")
+        members.groupBy("home", "label")
         .agg(F.sum(load).alias("load"), F.count("*").alias("n"))
-        .groupBy("neighborhood")
+        .groupBy("home")
         .agg(
             F.expr("max_by(label, load) AS major"),
-            F.expr("ceil(max(load)) AS n_major"),
+            F.expr("IF(sum(load) > 1, ceil(max(load)), 0) AS n_major"),
             F.expr("greatest(ceil(sum(load) - max(load)), 1) AS n_minor"),
             F.expr("sum(n) AS n"),
         )
     )
-    large = HotKeys.counted(plans.df, ["neighborhood"], "n")
-    tiled = (
-        lookup(members, plans, ["neighborhood"], hot=large)
-        .selectExpr(
-            "*",
-            "IF(label = major, n_minor + pmod(xxhash64(node), n_major),"
-            " pmod(xxhash64(node), n_minor)) AS block",
-            "explode(sequence(0, n_minor + IF(label = major, 0, n_major) - 1)) AS other",
-        )
-        .selectExpr(
-            "xxhash64(neighborhood, least(block, other), greatest(block, other)) AS group",
-            "block <= other AS is_left",
-            "block >= other AS is_right",
-            *("label", "buckets", "registers", "shingles"),
-        )
+    number = F.expr(
+        "IF(label = major AND n_major > 0, n_minor + pmod(xxhash64(node), n_major),"
+        " pmod(xxhash64(node), n_minor))"
     )
-    return map_batches(grouped(tiled), partial(_search_tiles, similarity), "src long, dst long")
+    planned = lookup(members, plans, ["home"], hot=HotKeys.counted(plans.df, ["home"], "n"))
+    return planned.select(*members.columns, F.xxhash64("home", number).alias("block"))
 
 
 def _search_tiles(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
@@ -70,9 +76,8 @@ def _search_tiles(similarity: Similarity, batches: Batches) -> Iterator[Columns]
 
 
 def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Test each left member against the right ones that share a bucket but not yet its class."""
+    """Test each left member against the right ones that are not yet in its class."""
     labels = tile["label"].to_numpy().copy()
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
     registers = flat_bytes(tile["registers"])[0].view(REGISTER).reshape(len(tile), -1)
     sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)
     coded, offsets = tile["shingles"].flatten().dictionary_encode(), offsets_of(sizes)
@@ -81,7 +86,6 @@ def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tu
     for one in np.flatnonzero(tile["is_left"]):
         waiting[one] = False
         others = np.flatnonzero(waiting & (labels != labels[one]))
-        others = others[(buckets[others] == buckets[one]).any(axis=1)]
         if not len(others):
             continue
         estimate = JointEstimate(registers[one], registers[others], sizes[one], sizes[others])
