@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
@@ -27,6 +28,7 @@ def spaced_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+@cache
 def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded(text))
 
@@ -79,6 +81,19 @@ def quality_counts(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def style_counts(text: str | None, stop_words) -> tuple[int, ...]:
+    """Capitals, stop words, lines with a word, those with a bullet and those with an ellipsis."""
+    lines = [line for line in (text or "").split("\n") if spaced_words(line)]
+    bullets = tuple(f"{mark} " for mark in "-*•‣◦▪")
+    return (
+        sum(unicodedata.category(character) == "Lu" for character in text or ""),
+        sum(word.lower() in stop_words for word in spaced_words(text)),
+        len(lines),
+        sum(line.lstrip(" \t\v\f\r").startswith(bullets) for line in lines),
+        sum(line.rstrip(" \t\r").endswith(("...", "…")) for line in lines),
+    )
+
+
 def phrase_places(text: str | None, phrases) -> list[tuple[int, str]]:
     words = plain_words(text)
     return [
@@ -89,19 +104,63 @@ def phrase_places(text: str | None, phrases) -> list[tuple[int, str]]:
     ]
 
 
+def matching_windows(text: str | None, template: str | None, threshold: Fraction) -> list[tuple]:
+    """Each (start, common words, words in their place) that begins with a word of the template."""
+    words, wanted, found = plain_words(text), plain_words(template), []
+    for start in (i for i, word in enumerate(words) if word in wanted):
+        window = words[start : start + len(wanted) * 5 // 4]
+        n_common, n_aligned = len({*window} & {*wanted}), sum(map(str.__eq__, window, wanted))
+        if n_aligned == len(wanted) or len(wanted) >= 8 and n_common >= threshold * len({*wanted}):
+            found.append((start, n_common, n_aligned))
+    return found
+
+
 def notices(text: str | None, templates, threshold: Fraction) -> list[tuple[int, str, float]]:
-    wanted = [(label, set(plain_words(notice))) for label, notice in templates]
-    blocks = [set(plain_words(line)) for line in (text or "").split("\n")]
+    matches = []
+    for label, template in templates:
+        wanted = plain_words(template)
+        merits = {i: (*n, -i) for i, *n in matching_windows(text, template, threshold) if label}
+        for start, merit in merits.items():
+            if merit == max(m for i, m in merits.items() if abs(i - start) < len(wanted)):
+                notice = start, label, merit[0] / len({*wanted})
+                evidence = 2 * merit[0] - len({*wanted})
+                matches.append((notice, {*range(start, start + len(wanted))}, evidence))
     return sorted(
         {
-            (number, label, len(block & words) / len(words))
-            for number, block in enumerate(blocks)
-            for label, words in wanted
-            if label and words and len(block & words) >= threshold * len(words)
+            notice
+            for notice, own, evidence in matches
+            if not any(e > evidence and 2 * len(own & other) > len(own) for _, other, e in matches)
         }
     )
 
 
+def url_parts(url: str | None) -> tuple[str, str, str]:
+    rest, _, query = (url or "").partition("://")[2].partition("#")[0].partition("?")
+    host, slash, path = rest.partition("/")
+    return folded(host), slash + path, query
+
+
+def canonical_url(url: str | None) -> tuple[str, str]:
+    host, path, query = url_parts(url)
+    host = host.rpartition("@")[2].removeprefix("www.")
+    host = host.removesuffix(":80" if host.endswith(":80") else ":443").removesuffix(".")
+    parameters = (p for p in query.split("&") if p and not p.startswith("utm_"))
+    kept = sorted(p for p in parameters if p.split("=")[0] not in ("fbclid", "gclid", "msclkid"))
+    return host, path.rstrip("/") + ("?" + "&".join(kept) if kept else "")
+
+
+def url_verdict(url: str | None, listed, prefixes_first: bool) -> tuple[str | None, str]:
+    """The rule and the verdict of the best entry (url, verdict, is_prefix) that fits."""
+    (own_host, own_path, _), fitting = url_parts(url), []
+    for entry, verdict, is_prefix in listed:
+        host, path = url_parts(entry)[:2] if is_prefix else canonical_url(entry)
+        is_under = f".{own_host}".endswith(f".{host}") and own_path.startswith(path)
+        if host and (is_under if is_prefix else (host, path) == canonical_url(url)):
+            rank = is_prefix == prefixes_first, len(host + path), len(host)
+            fitting.append((rank, host + path, verdict))
+    return max(fitting, default=(None, None, "allow"))[1:]
+
+
 def benchmark_hits(texts, items, size: int) -> list[tuple[int, set, list[str]]]:
     """For each text, its number of words, the hit ones, and the items that hit them."""
     owners = defaultdict(set)

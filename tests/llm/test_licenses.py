@@ -1,4 +1,4 @@
-"""License scans, against comparing every block with every template."""
+"""License scans, against hand-written answers and comparing every window with every template."""
 
 from __future__ import annotations
 
@@ -6,20 +6,41 @@ from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tests.llm import plain
 from tests.llm.corpus import assert_passed_through, documents, with_clashing_columns, with_odd_rows
+from wedgework.llm import sieve
+from wedgework.llm.containment import TemplateIndex
 from wedgework.llm.licenses import NOTICES, PHRASES, scan_licenses, template_table
+from wedgework.plans import scratch
 
 # Made-up notices; they license nothing.
-TEXTS = [
-    "Released UNDER the\nMIT-License; under the mit license_",
-    "wunder the mit license, under the mit licenses, under the mit lİcense",
-    "cc by cc by nc\nLicensed under the Apache License, Version 2.0.",
-    "This work is licensed under the GNU General Public License, version 3.\nreserved: rights, all",
-    "under the terms of the GNU\nLesser General Public License",
-]
+GNU = (
+    "Frob is free software; you can redistribute it and/or modify it under the terms of the\n"
+    " * GNU {} Public License as published by the Free Software Foundation; either\n"
+    " * version 2 of the License, or (at your option) any later version.\n\n"
+)
+GPL, LGPL, AGPL = (GNU.format(f"{kind} General") for kind in ("", "Lesser", "Affero"))
+ANSWERS = {
+    "All of the seats were reserved for the human rights delegation.": "",
+    "The driver's license of the MIT student was released under the court order.": "",
+    LGPL: "lgpl",
+    AGPL: "agpl",
+    GPL: "gpl",
+    GPL + LGPL: "gpl,lgpl",
+    AGPL + GPL: "agpl,gpl",
+    "under the terms of the\nGNU General Public License": "gpl",
+    "under the terms of the GNU\nLesser General Public License": "lgpl",
+    "The general public may license a gnu, if the terms of its care are under review.": "",
+    "Photo: Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+    "Released UNDER the\nMIT-License; under the mit license_": "mit",
+    "wunder the mit license, under the mit licenses, under the mit lİcense": "",
+    "cc by cc by nc\nLicensed under the Apache License, Version 2.0.": "apache-2,cc-by-nc",
+    "Licensed under the GNU General Public License, version 3.\nreserved: rights, all": "gpl",
+    "All rights reserved. " * 300: "all-rights-reserved",
+}
 
 
 def expected_row(doc_id, text, templates, threshold):
@@ -35,43 +56,79 @@ def expected_row(doc_id, text, templates, threshold):
         tuple(sorted(named)),
         tuple(sorted(named | {label for _, label, _ in notices})),
         max((share for *_, share in notices), default=0.0),
-        tuple(f"{block} {label}" for block, label, _ in notices),
+        tuple(f"{start} {label}" for start, label, _ in notices),
     )
 
 
 def assert_like_comparing_all(scanned, rows, templates, threshold):
-    listed = scanned.selectExpr("*", "transform(notices, n -> n.block || ' ' || n.label)")
+    listed = scanned.selectExpr("*", "transform(notices, n -> n.start || ' ' || n.label)")
     expected = [expected_row(*row, templates, Fraction(threshold)) for row in rows]
     assert_rows(listed.drop("text", "notices"), expected)
 
 
-def test_phrases_and_customary_notices(spark):
-    rows = [*with_odd_rows(TEXTS), *[(None, TEXTS[2])] * 2]
-    scanned = scan_licenses(documents(spark, rows))
-    assert_like_comparing_all(scanned, rows, NOTICES, "0.9")
-    assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("threshold", ["0.7", "1"])
-def test_the_filters_lose_no_block(any_plan, threshold):
+def random_case() -> tuple[list, list]:
     random, words = Random(0), [*"abcdefghijklmnopqrs", "É", "é", "T"]
 
     def line(longest: int) -> str:
         return " ".join(random.choices(words, range(1, 23), k=random.randrange(longest)))
 
-    templates = [(f"t{i // 2}", line(14)) for i in range(30)]
+    templates = [(f"t{i // 2}", line(30)) for i in range(30)]
     templates += [(None, "a"), ("x", None), ("y", "zz")]
-    rows = [(i, "\n".join(line(25) for _ in range(4))) for i in range(60)]
+    return templates, [(i, "\n".join(line(40) for _ in range(4))) for i in range(60)]
+
+
+def test_phrases_and_customary_notices(spark, monkeypatch):
+    plans, write = [], scratch._write
+
+    def recording(df, metrics):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, metrics)
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    rows = [*with_odd_rows(ANSWERS), *[(None, GPL)] * 2]
+    scanned = scratch.store(scan_licenses(documents(spark, rows))).df
+    labelled = scanned.where("doc_id >= 100").selectExpr("text", "array_join(labels, ',')")
+    assert_rows(labelled, ANSWERS.items())
+    assert_like_comparing_all(scanned, rows, NOTICES, "0.9")
+    n_splits_of_templates, plan = 1, "".join(plans)
+    assert "Python" not in plan and "Arrow" not in plan
+    assert "".join(plans[n_splits_of_templates:]).count("regexp_extract_all") == 2
+
+
+@pytest.mark.parametrize("threshold", ["0.7", "1"])
+def test_the_best_of_all_matches_are_the_notices(any_plan, threshold):
+    templates, rows = random_case()
     table = frame(any_plan, templates, "label string, text string")
     scanned = scan_licenses(documents(any_plan, rows), table, float(threshold))
     assert_like_comparing_all(scanned, rows, templates, threshold)
 
 
+def test_the_filters_lose_no_window_even_if_the_sieves_are_full(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_CELL_BITS", 1)
+    (templates, rows), threshold = random_case(), Fraction("0.8")
+    table, texts = (
+        frame(spark, [(key, plain.plain_words(text)) for key, text in pairs], schema)
+        for pairs, schema in (
+            (templates, "label string, words array<string>"),
+            (rows, "id int, words array<string>"),
+        )
+    )
+    index = TemplateIndex(table, texts, threshold)
+    found = index.matches(texts.select("id", F.inline(index.blocks(F.col("words")))), ["id"])
+    expected = [
+        (i, label, *window)
+        for i, text in rows
+        for label, template in templates
+        for window in plain.matching_windows(text, template, threshold)
+        if label
+    ]
+    assert len(expected) > 1000
+    assert_rows(found.select("id", "label", "start", "n_common", "n_aligned"), expected)
+
+
 def test_empty_tables_and_other_columns(spark):
     assert_rows(scan_licenses(documents(spark, [])), [])
-    rows = documents(spark, [(1, TEXTS[4])])
+    rows = with_clashing_columns(documents(spark, [(1, LGPL)]))
     bare = scan_licenses(rows, template_table(spark, []), phrases={})
     assert_rows(bare.select("labels", "score"), [((), 0.0)])
-    by_paragraph = scan_licenses(with_clashing_columns(rows), containment=1, block_separator="\n\n")
-    assert_rows(by_paragraph.select("labels"), [(("gpl", "lgpl"),)])
-    assert_passed_through(by_paragraph, "N_WORDS", "labels")
+    assert_passed_through(bare, "N_WORDS", "labels")

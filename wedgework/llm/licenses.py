@@ -1,13 +1,9 @@
 """Find license notices in documents, with built-in Spark functions only.
 
-A block of text matches a template if it contains a given share of the template's distinct words.
-That is a set-containment join, made exact and cheap by the filters of Xiao, Wang, Lin and Yu,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008. With all words in order of their
-frequency in the corpus, rarest first, and ``needed`` common words to reach:
-
-- prefix: the block has one of the template's first ``size - needed + 1`` words;
-- length: the block has at least ``needed`` words that any template has;
-- position: from that shared word on, both still have ``needed`` words.
+Related licenses share most of their words, so one notice matches several templates in several
+windows (see ``containment``). The notice is the match that fits best.
+
+The texts are split into words twice: once to count the words, and once for everything else.
 """
 
 from __future__ import annotations
@@ -18,22 +14,14 @@ from fractions import Fraction
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wedgework.llm.columns import (
-    KEY,
-    SEPARATORS,
-    Carried,
-    fold_case,
-    indexes,
-    keyed,
-    let,
-    words_of,
-)
-from wedgework.plans.scratch import Stored, scratch_scope, store
+from wedgework.llm.columns import KEY, Carried, fold_case, indexes, keyed, words_of
+from wedgework.llm.containment import TemplateIndex
+from wedgework.llm.notices import NOTICES
+from wedgework.plans.scratch import scratch_scope, store
 from wedgework.plans.skew import HotKeys, lookup
-from wedgework.plans.tally import tally
 
 # Phrases that name a license outright, and their labels.
 PHRASES = {
@@ -41,26 +29,8 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# The customary notices of widely used licenses, and their labels.
-NOTICES = (
-    ("agpl", "under the terms of the GNU Affero General Public License"),
-    ("all-rights-reserved", "All rights reserved"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial License"),
-    ("cc-by-nc", "Licensed under CC BY-NC"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike License"),
-    ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("gpl", "licensed under the GNU General Public License"),
-    ("gpl", "under the terms of the GNU General Public License"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("mit", "Released under the MIT License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-)
+# ASCII but letters and digits. Java tests single characters by a table, and ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def template_table(spark: SparkSession, notices: Iterable[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -76,17 +46,16 @@ def scan_licenses(
     containment: float = 0.9,
     *,
     phrases: Mapping[str, str] = PHRASES,
-    block_separator: str = r"\n",
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Label documents by the ``templates`` (label, text) and literal ``phrases`` that they hold.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Texts
-    are cut into blocks at the pattern ``block_separator``. Adds:
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Line
+    breaks separate words and nothing more. Adds:
 
-    - ``notices``: every (block, label, containment) that reaches ``containment``, and ``score``,
-      the highest of these or 0;
+    - ``notices``: each (start, label, containment) that reaches ``containment`` and that no better
+      match explains, and ``score``, the highest of these or 0;
     - ``n_phrases``, the places where a phrase's words stand in a row, ``first_word`` and
       ``last_word``, their smallest and largest start among the ``n_words`` or null, and
       ``phrase_labels``;
@@ -103,18 +72,24 @@ def scan_licenses(
         templates = template_table(documents.sparkSession)
     rows = Carried(documents, id=doc_id, text=text)
     texts = keyed(rows.df, "text")
-    each_block = F.posexplode(F.split("text", block_separator)).alias("block", "text")
-    blocks = texts.select(*KEY, each_block)
+    words = words_of(fold_case(F.col("text")), _SEPARATORS).alias("words")
     with scratch_scope() as keep:
-        matches = _containment_join(blocks, _word_sets(templates, Fraction(str(containment))))
-        notices = F.sort_array(F.collect_set(F.struct("block", "label", "containment")))
-        found = keep(matches.groupBy(*KEY).agg(notices.alias("notices")))
-    measured = texts.withColumns(
-        {
-            "n_words": F.size(words_of("text", SEPARATORS)).cast("long"),
-            "places": _phrase_places(F.col("text"), phrases),
+        share = Fraction(str(containment))
+        index = TemplateIndex(templates.select("label", words), texts.select(words), share)
+        measures = {
+            "n_words": F.size("words").cast("long"),
+            "places": _phrase_places(F.col("words"), phrases),
+            "blocks": index.blocks(F.col("words")),
         }
-    )
+        scanned = store(
+            texts.select(*KEY, words)
+            .withColumns(measures)
+            .groupBy(*KEY, *measures)
+            .agg(F.count("*").alias("n_rows"))
+        ).df
+        matches = index.matches(scanned.select(*KEY, F.inline("blocks")), KEY)
+        notices = store(_notices(matches, index.longest))
+        found = keep(lookup(scanned.drop("blocks"), notices, KEY, "left"))
     notices = F.coalesce("notices", F.array().cast(found.df.schema["notices"].dataType))
     results = {
         "n_words": F.col("n_words"),
@@ -126,106 +101,48 @@ def scan_licenses(
         "score": F.coalesce(F.array_max(notices.containment), F.lit(0.0)),
         "notices": notices,
     }
-    labelled = lookup(measured, found, KEY, "left", HotKeys.sampled(KEY, texts))
+    labelled = lookup(texts, found, KEY, hot=HotKeys.counted(found.df, KEY, "n_rows"))
     return rows.restore(labelled.withColumns(results), *results)
 
 
-def _word_sets(templates: DataFrame, containment: Fraction) -> Stored:
-    """One row (template, label, words, needed) per template."""
-    words = F.array_distinct(F.transform(words_of("text", SEPARATORS), fold_case))
-    top, bottom = containment.as_integer_ratio()
-    needed = F.expr(f"int((size(words) * {top}BD + {bottom - 1}) div {bottom})")
-    return store(
-        templates.select("label", words.alias("words"))
-        .where("label IS NOT NULL AND size(words) > 0")
-        .withColumns({"template": F.monotonically_increasing_id(), "needed": needed})
-    )
-
-
-def _containment_join(blocks: DataFrame, templates: Stored) -> DataFrame:
-    """Every block and template that have ``needed`` words in common, with their containment."""
-    template_words = templates.df.select("template", "needed", F.explode("words").alias("word"))
-    vocabulary = _frequencies(blocks, store(template_words.select("word").distinct()))
-    common_words = HotKeys.counted(vocabulary.df, ["word"], "frequency")
-
-    def rarest_first(words: DataFrame, *owner: str) -> DataFrame:
-        ordered = F.sort_array(F.collect_set(F.struct("frequency", "word"))).word
-        known = lookup(words, vocabulary, ["word"], hot=common_words)
-        return known.groupBy(*owner).agg(ordered.alias("words"))
+def _notices(matches: DataFrame, longest: int) -> DataFrame:
+    """For each text, the matches that neither a better window nor a better template explains.
 
-    prefixes = store(
-        rarest_first(template_words, "template", "needed").selectExpr(
-            "template", "needed", "explode(slice(words, 1, size(words) - needed + 1)) AS word"
-        ),
-        least_needed="coalesce(min(needed), 1)",
-    )
-    least_needed = prefixes.metrics["least_needed"]
-    probes = (
-        rarest_first(_each_word(_with_any_word(blocks, prefixes)), *KEY, "block")
-        .where(F.size("words") >= least_needed)
-        .withColumn("prefix", F.slice("words", 1, F.size("words") - least_needed + 1))
-        .selectExpr("*", "posexplode(prefix) AS (position, word)")
-    )
-    candidates = (
-        lookup(probes, prefixes, ["word"], hot=common_words)
-        .where("size(words) - position >= needed")
-        .select(*KEY, "block", "words", "template")
-        .distinct()
-    )
-    full = templates.select("template", "label", "needed", template_words="words")
+    Of one template's windows less than its length apart, the best has the most common words, then
+    the most in their place, then comes first. Such a match, taken to be as long as its template,
+    gives way if over half of it lies in one with more *evidence*: words found less words missed.
+    """
+    nearby = Window.partitionBy(*KEY, "template").orderBy(F.expr("start / (length - 0.5D)"))
+    merit = F.struct("n_common", "n_aligned", (-F.col("start")).alias("earliness"))
+    within_reach = Window.partitionBy(*KEY).orderBy("start").rangeBetween(-longest, longest)
+    overlap = "least(r.start + r.length, start + length) - greatest(r.start, start)"
+    notice = F.struct("start", "label", F.expr("n_common / size AS containment"))
     return (
-        lookup(candidates, full, ["template"], hot=HotKeys.among(["template"], candidates))
-        .withColumn("n_common", F.size(F.array_intersect("words", "template_words")))
-        .where("n_common >= needed")
-        .selectExpr(*KEY, "block", "label", "n_common / size(template_words) AS containment")
+        matches.repartition(*KEY)
+        .withColumn("is_best", merit == F.max(merit).over(nearby.rangeBetween(-1, 1)))
+        .where("is_best")
+        .withColumn("evidence", F.expr("2 * n_common - size"))
+        .withColumn("rivals", F.expr("collect_list((start, length, evidence))").over(within_reach))
+        .where(f"NOT exists(rivals, r -> r.evidence > evidence AND 2 * ({overlap}) > length)")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     )
 
 
-def _each_word(blocks: DataFrame) -> DataFrame:
-    words = blocks.select(*KEY, "block", F.explode(words_of("text", SEPARATORS)).alias("word"))
-    return words.withColumn("word", fold_case(F.col("word")))
-
+def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
+    """Each (start, label) of a phrase. Only texts with all its words are searched word by word."""
 
-def _frequencies(blocks: DataFrame, vocabulary: Stored) -> Stored:
-    """How often the whole corpus has each word of the vocabulary."""
-    words = _each_word(blocks)
-    if vocabulary.is_small:
-        words = lookup(words, vocabulary, ["word"], "left_semi")
-    counts = tally(
-        ["word"],
-        words.selectExpr("word", "1 AS frequency"),
-        vocabulary.df.selectExpr("word", "1 AS wanted"),
-    )
-    return store(counts.where("wanted > 0").drop("wanted"))
-
-
-def _with_any_word(blocks: DataFrame, prefixes: Stored) -> DataFrame:
-    """Apply the prefix filter before any shuffle, if the prefixes can be sent to each task."""
-    if not prefixes.is_small:
-        return blocks
-    wanted = [word for (word,) in prefixes.df.select(F.lower("word")).collect()]
-    return blocks.where(F.exists(words_of("text", SEPARATORS), lambda w: F.lower(w).isin(wanted)))
-
-
-def _phrase_places(text: Column, phrases: Mapping[str, str]) -> Column:
-    """Each (start, label) of a phrase. Only texts that seem to hold one are split into words."""
-    spelled = [
-        (words, label)
-        for phrase, label in phrases.items()
-        if (words := re.findall(f"[^{SEPARATORS}]+", phrase.encode().lower().decode()))
-    ]
-
-    def places_of(phrase: list[str], label: str, words: Column) -> Column:
+    def places_of(phrase: list[str], label: str) -> Column:
         def stands_at(i: Column) -> Column:
             return reduce(and_, (words[i + k] == word for k, word in enumerate(phrase)))
 
-        starts = F.filter(indexes(F.size(words) - len(phrase) + 1), stands_at)
+        has_all = reduce(and_, (F.array_contains(words, word) for word in phrase))
+        starts = F.filter(indexes(F.when(has_all, F.size(words) - len(phrase) + 1)), stands_at)
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(label)))
 
-    def places(words: Column) -> Column:
-        each = F.array(*(places_of(phrase, label, words) for phrase, label in spelled))
-        return F.flatten(each.cast("array<array<struct<start: long, label: string>>>"))
-
-    any_phrase = "(?i)" + "|".join(f"[{SEPARATORS}]++".join(words) for words, _ in spelled)
-    likely = F.when(text.rlike(any_phrase), text)
-    return let(F.transform(words_of(likely, SEPARATORS), fold_case), places)
+    each = (
+        places_of(spelled, label)
+        for phrase, label in phrases.items()
+        if (spelled := re.findall(f"[^{_SEPARATORS}]+", phrase.encode().lower().decode()))
+    )
+    return F.flatten(F.array(*each).cast("array<array<struct<start: long, label: string>>>"))
