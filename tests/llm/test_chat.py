@@ -59,7 +59,8 @@ def test_the_layout(spark):
 def test_turns_and_trained_text_read_back(any_plan, turns_per_part):
     rows, text = hostile_turns(), F.col("formatted")
     parts = format_chats(documents(any_plan, rows, TURNS), turns_per_part=turns_per_part)
-    read = parts.select("*", turns_of(text).alias("turns"), text_under(text, F.col("loss_spans")))
+    turns = turns_of(text, F.col("open_role")).alias("turns")
+    read = parts.select("*", turns, text_under(text, F.col("loss_spans")))
     found = defaultdict(list)
     for part in sorted(read.collect(), key=lambda row: row.part):
         assert len(part.turns) <= turns_per_part and part[-1] == trained(part.turns)
@@ -68,6 +69,20 @@ def test_turns_and_trained_text_read_back(any_plan, turns_per_part):
     assert "Python" not in read._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_text_and_its_mask_do_not_depend_on_the_cuts(spark):
+    def in_a_row(turns_per_part: int) -> tuple[dict, dict]:
+        turns = documents(spark, hostile_turns(), TURNS)
+        parts = format_chats(turns, turns_per_part=turns_per_part)
+        texts, masks = defaultdict(str), defaultdict(list)
+        for part in sorted(parts.collect(), key=lambda row: row.part):
+            shift = len(texts[part.conv_id])
+            masks[part.conv_id] += [(start + shift, end + shift) for start, end in part.loss_spans]
+            texts[part.conv_id] += part.formatted
+        return texts, masks
+
+    assert in_a_row(1000) == in_a_row(16) == in_a_row(1)
+
+
 def test_digests_cover_whole_conversations(spark, small_dir):
     endless = [(-5, i, "assistant" if i % 3 else "user", f"<|{i}") for i in range(2500)]
     rows = [*table_rows(small_dir, "conversations"), *endless]

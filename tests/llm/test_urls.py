@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import duckdb
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import NO_BROADCASTS, assert_rows, frame, operators_run
+from tests.llm import plain
 from tests.llm.corpus import assert_passed_through, documents, with_clashing_columns
 from wedgework.llm import queries
 from wedgework.llm.bloom import BlockedBloomFilter
 from wedgework.llm.urls import judge_urls, prefix_rules
 from wedgework.plans.sizes import Sized
+from wedgework.session import overridden
 
 PAGES, LISTED = "page_id bigint, url string", "url string, verdict string, is_prefix boolean"
 LONG = "/es/" + "x" * 100_000
@@ -37,7 +41,7 @@ def test_the_longest_prefix_decides(any_plan):
     rows = [*enumerate(CASES), *[(None, CASES[0])] * 9]
     pages = documents(any_plan, [(i, case[0]) for i, case in rows], PAGES)
     judged = judge_urls(pages, prefix_rules(any_plan, queries.URL_RULES))
-    assert_rows(judged, [(i, *case) for i, case in rows])
+    assert_rows(judged, [(i, *case, case[3] and True) for i, case in rows])
 
 
 def test_whole_urls_match_in_canonical_form_and_ties_are_settled(spark):
@@ -65,6 +69,37 @@ def test_whole_urls_match_in_canonical_form_and_ties_are_settled(spark):
     assert_rows(judged.select("url", "rule", "verdict"), [(u, *v) for u, v in verdicts.items()])
 
 
+@pytest.mark.parametrize("prefixes_first", [False, True])
+def test_random_urls_and_lists(spark, prefixes_first):
+    random = Random(0)
+    pieces = (
+        ["http://", "HTTPS://", "://", "http://me@", ""],
+        ["", "", "www.", "M."],
+        ["a.org", "b.a.org", "ba.org", "org", "É.net", ""],
+        ["", "", "", ".", ":80", ":8080"],
+        ["", "/", "/x", "/x/", "/xy", "/X//"],
+        ["", "", "?", "?a=1&b", "?b&utm_x=1&a=1", "?gclid"],
+        ["", "", "#?a"],
+    )
+    urls = ["".join(map(random.choice, pieces)) for _ in range(700)]
+    listed = [(url, random.choice(["allow", "block"]), i < 15) for i, url in enumerate(urls[:80])]
+    pages, entries = documents(spark, enumerate(urls), PAGES), frame(spark, listed, LISTED)
+    assert_rows(
+        judge_urls(pages, entries, prefixes_first=prefixes_first).drop("page_id", "is_prefix"),
+        [(u, *plain.url_parts(u)[:2], *plain.url_verdict(u, listed, prefixes_first)) for u in urls],
+    )
+
+
+def test_pages_that_the_filter_clears_enter_no_join(spark):
+    pages = spark.range(20_000).selectExpr("id", "'http://h' || id % 7 || '.net/' || id AS url")
+    listed = pages.where("id % 100 = 0").selectExpr("url", "'block' verdict", "false is_prefix")
+    with overridden(spark, NO_BROADCASTS):
+        judged = judge_urls(pages, listed)
+        (n_joined,) = (n_rows for name, n_rows in operators_run(judged) if "Join" in name)
+        assert_rows(judged.groupBy("verdict").count(), [("allow", 19_800), ("block", 200)])
+    assert 200 <= n_joined < 300
+
+
 @pytest.mark.parametrize("max_filter_bytes", [64, 1 << 20])
 def test_false_positives_of_the_filter_block_nothing(spark, max_filter_bytes):
     pages = spark.range(6000).selectExpr("id", "'http://h' || id % 7 || '.net/' || id AS url")

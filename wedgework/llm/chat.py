@@ -37,11 +37,12 @@ def format_chats(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One row (conv_id, part, n_parts, formatted, loss_spans) per conversation, or part of one.
+    """Rows (conv_id, part, n_parts, open_role, formatted, loss_spans), mostly one per conversation.
 
     ``loss_spans`` are the code points, from ``start`` to before ``end``, that hold the text of each
     turn of the ``trained_roles``. A conversation of over ``turns_per_part`` turns comes in several
-    parts, numbered from 0, so that no task collects more. In a row, the parts are its transcript.
+    parts, numbered from 0, so that no task collects more. In a row, the parts are its transcript,
+    the same wherever it is cut. ``open_role`` is that of a message which the part continues.
 
     A null text or role is empty, and long texts stay whole. Null turn numbers come last, ties are
     ordered by role and text, and repeated rows are repeated turns. Rows with a null ``conv_id`` are
@@ -62,23 +63,32 @@ def format_chats(
         )
 
     def rendered(ordered: Column) -> Column:
-        return F.struct(_text(ordered).alias("formatted"), _loss_spans(ordered).alias("loss_spans"))
+        open_role = F.url_encode("open_role")
+        formatted = _text(ordered, open_role.isNotNull(), F.col("stays_open")).alias("formatted")
+        return F.struct(formatted, _loss_spans(ordered, open_role).alias("loss_spans"))
 
     return (
         _in_parts(rows, turns_per_part)
         .groupBy("conversation", "part", "n_parts")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
+        .agg(
+            F.expr(f"sort_array(collect_list(IF(side = 0, ({', '.join(_ORDER)}), NULL))) AS turns"),
+            F.expr("collect_list(IF(side < 0, role, NULL)) AS before"),
+            F.expr("collect_list(IF(side > 0, role, NULL)) AS after"),
+        )
+        .withColumn("open_role", F.expr("IF(before = array(turns[0].role), before[0], NULL)"))
+        .withColumn("stays_open", F.expr("after = array(element_at(turns, -1).role)"))
         .select(
-            F.col("conversation.id").alias("conv_id"),
-            "part",
-            "n_parts",
+            *(F.col("conversation.id").alias("conv_id"), "part", "n_parts", "open_role"),
             F.inline(F.array(let(F.transform("turns", escaped), rendered))),
         )
     )
 
 
-def turns_of(formatted: Column) -> Column:
-    """Read the turns (role, text) back from a formatted conversation."""
+def turns_of(formatted: Column, open_role: Column | None = None) -> Column:
+    """Read the turns (role, text) back from a conversation, or from a part with its open role."""
+    if open_role is not None:
+        rest = F.substr(formatted, F.lit(len(BREAK) + 1))
+        formatted = F.coalesce(F.concat(_header(F.url_encode(open_role)), rest), formatted)
 
     def turns_in(message: Column) -> Column:
         def turns(halves: Column) -> Column:
@@ -101,25 +111,36 @@ def text_under(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, under), "")
 
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), role, F.lit("\n"))
+
+
 def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
 def _in_parts(rows: DataFrame, n_turns: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only conversations with several need their turns ranked."""
+    """Add ``part`` and ``n_parts``. Only conversations with several need their turns ranked.
+
+    A part also gets the turn before and the turn after its own, whose ``side`` is -1 and 1.
+    """
     key = ["conversation"]
-    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    whole = {"part": F.expr("0L"), "n_parts": F.expr("1L"), "side": F.expr("0L")}
     long = store(rows.groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") > n_turns))
     if not long.n_rows:
         return rows.withColumns(whole)
     counted = lookup(rows, long, key, "left", HotKeys.counted(long.df, key, "n"))
-    parts = numbered(counted.where("n IS NOT NULL"), key, _ORDER).selectExpr(
-        *rows.columns, f"position div {n_turns} AS part", f"(n - 1) div {n_turns} + 1 AS n_parts"
+    previous, following = "greatest(position - 1, 0)", "least(position + 1, n - 1)"
+    near = f"sequence({previous} DIV {n_turns}, {following} DIV {n_turns})"
+    parts = (
+        numbered(counted.where("n IS NOT NULL"), key, _ORDER)
+        .selectExpr("*", f"explode({near}) AS part", f"(n - 1) DIV {n_turns} + 1 AS n_parts")
+        .selectExpr(*rows.columns, "part", "n_parts", f"position DIV {n_turns} - part AS side")
     )
     return counted.where("n IS NULL").drop("n").withColumns(whole).unionByName(parts)
 
 
-def _text(turns: Column) -> Column:
+def _text(turns: Column, is_open: Column, stays_open: Column) -> Column:
     """Fold the turns into runs of one role, and write each run as a message."""
 
     def extend(starts: Column, i: Column) -> Column:
@@ -128,15 +149,16 @@ def _text(turns: Column) -> Column:
 
     def message(start: Column, end: Column) -> Column:
         run = F.slice(turns, start + 1, F.coalesce(end, F.size(turns)) - start)
-        header = F.concat(F.lit(START), turns[start].role, F.lit("\n"))
-        return F.concat(header, F.array_join(run.text, BREAK), F.lit(END))
+        header = F.when(is_open & (start == 0), BREAK).otherwise(_header(turns[start].role))
+        ending = F.when(stays_open & end.isNull(), "").otherwise(END)
+        return F.concat(header, F.array_join(run.text, BREAK), ending)
 
     run_starts = F.aggregate(indexes(F.size(turns)), F.array().cast("array<int>"), extend)
     messages = let(run_starts, lambda s: F.zip_with(s, F.slice(s, 2, F.size(s)), message))
     return F.array_join(messages, "")
 
 
-def _loss_spans(turns: Column) -> Column:
+def _loss_spans(turns: Column, open_role: Column) -> Column:
     """Follow the layout of ``_text`` by lengths alone."""
 
     def place(state: Column, turn: Column) -> Column:
@@ -149,7 +171,7 @@ def _loss_spans(turns: Column) -> Column:
         return F.struct(turn.role.alias("role"), end.alias("end"), spans.alias("spans"))
 
     nothing = F.struct(
-        F.lit(None).cast("string").alias("role"),
+        open_role.alias("role"),
         F.lit(0).alias("end"),
         F.array().cast(_SPANS).alias("spans"),
     )

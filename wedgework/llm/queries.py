@@ -100,10 +100,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the longest of ``URL_RULES`` that fits; by default, allow."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), prefix_rules(spark, URL_RULES))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+def url_verdicts(spark: SparkSession, data_dir: str, blocked: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page by the longest of ``URL_RULES`` that fits.
+
+    Where none does, a page is allowed unless its canonical URL is that of a ``blocked`` ``url``.
+    """
+    listed = prefix_rules(spark, URL_RULES)
+    if blocked is not None:
+        listed = listed.union(blocked.selectExpr("url", "'block'", "false"))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), listed, prefixes_first=True)
+    return judged.selectExpr("page_id", "host", "path", "IF(is_prefix, rule, NULL) rule", "verdict")
 
 
 URL_VERDICTS_SQL = f"""
@@ -147,7 +153,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     parts = (
         format_chats(turns)
-        .withColumn("turns", turns_of(formatted))
+        .withColumn("turns", turns_of(formatted, F.col("open_role")))
         .select(
             *("conv_id", "part", "n_parts"),
             F.size("turns").cast("long").alias("n_turns"),

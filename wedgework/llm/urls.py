@@ -2,7 +2,7 @@
 
 Each page's URL is turned into the few canonical forms under which it could be listed. A broadcast
 Bloom filter of the list stops nearly all of them on the map side. Only possible hits go on to the
-exact hash join with the list, which removes the false ones.
+exact hash join with the list, which removes the false ones. A page without one is never shuffled.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.llm.arrays import offsets_of
 from wedgework.llm.bloom import BlockedBloomFilter
 from wedgework.llm.columns import Carried, fold_case, indexes, let, or_empty
 from wedgework.llm.tasks import map_values
 from wedgework.plans.scratch import Stored, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
+from wedgework.plans.tally import union_all
 
 VERDICTS = ("allow", "block")
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -40,10 +42,13 @@ def judge_urls(
     *,
     url: str = "url",
     default: str = "allow",
+    prefixes_first: bool = False,
     bits_per_entry: int = 16,
     max_filter_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` (else null) and ``verdict`` (else ``default``).
+    """Add ``host``, ``path``, and the deciding entry's ``rule``, ``verdict`` and ``is_prefix``.
+
+    If no entry fits, the verdict is ``default`` and the other two are null.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
     path follows it up to ``?`` or ``#``. ``listed`` has the columns url, verdict and is_prefix:
@@ -52,8 +57,9 @@ def judge_urls(
     - Any other entry fits one canonical URL: whatever the scheme, user, default port, leading
       ``www.``, closing slashes, fragment, tracking parameters and order of parameters.
 
-    A whole URL beats a prefix, and a longer prefix a shorter one. Ties go to the longer host, then
-    to "block". Entries without a host, or whose verdict is neither of ``VERDICTS``, are ignored.
+    A whole URL beats a prefix, unless ``prefixes_first``, and a longer prefix a shorter one. Ties
+    go to the longer host, then to "block". Entries without a host, or whose verdict is neither of
+    ``VERDICTS``, are ignored.
 
     A URL that is null, empty or without ``://`` has an empty host and path and fits nothing. Long
     ones are read whole. Repeated rows stay, and either table may be empty. Other columns pass
@@ -67,14 +73,19 @@ def judge_urls(
         entries = _entries(listed)
         hashes = Sized(entries.df.select(F.xxhash64(*_FORM).alias("hash")), entries.n_rows)
         bloom = BlockedBloomFilter.of(hashes, bits_per_entry, max_filter_bytes)
-        decided = keep(_best_entries(store(_possible_hits(urls, entries, bloom)).df, entries))
-    judged = lookup(urls, decided, ["url"], "left", HotKeys.sampled(["url"], urls))
+        probed = _with_possible_hits(urls, entries, bloom)
+        hits = store(probed.select("url", F.inline("hits"))).df
+        decided = keep(_best_entries(hits, entries, prefixes_first))
+    cleared, suspects = (probed.where(f"size(hits) {test} 0").drop("hits") for test in "=>")
+    hot = HotKeys.sampled(["url"], urls)
+    judged = union_all(cleared, lookup(suspects, decided, ["url"], "left", hot))
     host, path, _ = _parts()
     results = {
         "host": host,
         "path": path,
         "rule": F.col("rule"),
         "verdict": F.coalesce("verdict", F.lit(default)),
+        "is_prefix": F.col("is_prefix"),
     }
     return rows.restore(judged.withColumns(results), *results)
 
@@ -90,7 +101,7 @@ def _form(host: Column, path: Column, is_prefix: bool) -> Column:
 
 def _canonical_form() -> Column:
     host, path, query = _parts()
-    host = F.regexp_replace(host, r"\A(.*@)?(www\.)?|\.?(:80|:443)?\z", "")
+    host = F.regexp_extract(host, r"(?s)\A(?:.*@)?(?:www\.)?(.*?)\.?(?::80|:443)?\z", 1)
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return _form(host, F.concat_ws("?", F.rtrim(path, F.lit("/")), query), False)
@@ -111,8 +122,8 @@ def _entries(listed: DataFrame) -> Stored:
     )
 
 
-def _possible_hits(urls: DataFrame, entries: Stored, bloom: BlockedBloomFilter) -> DataFrame:
-    """The forms of each URL that pass the Bloom filter."""
+def _with_possible_hits(urls: DataFrame, entries: Stored, bloom: BlockedBloomFilter) -> DataFrame:
+    """Add ``hits``: the forms of the URL that pass the Bloom filter."""
     spark = urls.sparkSession
     shared = spark.sparkContext.broadcast(bloom)
     lengths = F.lit([int(n) for n in entries.metrics["path_lengths"].split()]).cast("array<int>")
@@ -127,22 +138,27 @@ def _possible_hits(urls: DataFrame, entries: Stored, bloom: BlockedBloomFilter)
         return F.flatten(F.transform(indexes(n_labels), under))
 
     def probe(hashes: pa.Array) -> pa.Array:
-        return pa.array(shared.value.may_contain(hashes.to_numpy()))
+        passes = shared.value.may_contain(hashes.flatten().to_numpy())
+        return pa.LargeListArray.from_arrays(offsets_of(hashes.value_lengths().to_numpy()), passes)
 
     host, path, _ = _parts()
     forms = F.array_append(let(_form(host, path, True), prefixes), _canonical_form())
-    may_be_listed = map_values(spark, probe, "boolean")(F.xxhash64(*_FORM))
-    return urls.select("url", F.inline(forms)).where(may_be_listed)
+    hashes = F.transform("forms", lambda form: F.xxhash64(*(form[name] for name in _FORM)))
+    return (
+        urls.withColumn("forms", forms)
+        .withColumn("passes", map_values(spark, probe, "array<boolean>")(hashes))
+        .select(*urls.columns, F.expr("filter(forms, (form, i) -> passes[i]) AS hits"))
+    )
 
 
-def _best_entries(hits: DataFrame, entries: Stored) -> DataFrame:
-    """One row (url, rule, verdict) for each URL that is really listed."""
+def _best_entries(hits: DataFrame, entries: Stored, prefixes_first: bool) -> DataFrame:
+    """One row (url, rule, verdict, is_prefix) for each URL that is really listed."""
     table = entries if entries.is_small else Sized(entries.df.hint("shuffle_hash"))
     rule = F.concat("host", "path")
-    rank = F.struct(~F.col("is_prefix"), F.length(rule), F.length("host"))
+    rank = F.struct(F.col("is_prefix") == prefixes_first, F.length(rule), F.length("host"))
     return (
         lookup(hits, table, _FORM, hot=HotKeys.among(_FORM, hits))
         .groupBy("url")
-        .agg(F.max_by(F.struct(rule.alias("rule"), "verdict"), rank).alias("best"))
+        .agg(F.max_by(F.struct(rule.alias("rule"), "verdict", "is_prefix"), rank).alias("best"))
         .select("url", "best.*")
     )
