@@ -9,6 +9,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm import plain
@@ -73,6 +74,15 @@ def test_the_mix_depends_on_the_seed_but_not_on_order_or_partitions(spark):
     assert sorted(rows_of(reseeded)) != sorted(expected)
 
 
+def test_rows_that_differ_only_in_other_columns_keep_their_copies_in_any_order(spark):
+    def planned(rows) -> list[tuple]:
+        tied = frame(spark, rows, f"{SCHEMA}, note int").withColumn("tags", F.expr("map(1, note)"))
+        return sorted(rows_of(plan_mix(tied, weights_of(spark), Recipe(1.5))["note", "copies"]))
+
+    rows = [(1, "the same text", "big", note) for note in range(20)]
+    assert planned(rows) == planned(rows[::-1])
+
+
 def test_weights_cycle_over_sources_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "\uffff", "😀", None]
     rows = documents(spark, [(1, "x", source) for source in sources * 2], SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import inf
+
 import pytest
 
 from tests.helpers import assert_rows, rows_of, table_rows
@@ -13,7 +15,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_odd_rows,
 )
-from wedgework.llm.quality import Rule, drop_low_quality, judge_quality
+from wedgework.llm import quality
+from wedgework.llm.quality import COUNTS, RATIOS, Rule, drop_low_quality, judge_quality
 from wedgework.llm.queries import read_table
 
 LINES = [f"Line{i} tells the story{i} with word{i} after item{i}" for i in range(12)]
@@ -41,6 +44,19 @@ def test_counts(spark):
     )
 
 
+def test_all_counts_and_the_verdict(spark, small_dir):
+    def judged(text: str | None) -> tuple:
+        counts = *plain.quality_counts(text), *plain.style_counts(text, quality.STOP_WORDS)
+        values = dict(zip(COUNTS, counts))
+        values |= {name: values[a] / values[b] for name, (a, b) in RATIOS.items() if values[b]}
+        bounds = ((r.measure, r.least or 0, r.most or inf) for r in quality.PROSE_RULES)
+        failed = [name for name, low, high in bounds if not low <= values.get(name, low) <= high]
+        return *counts, tuple(failed), not failed
+
+    rows = with_odd_rows([*JUNK.values(), *(row[1] for row in table_rows(small_dir, "documents"))])
+    assert_rows(judge_quality(documents(spark, rows)), [(*row, *judged(row[1])) for row in rows])
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     cases = {text: (rule,) for rule, text in JUNK.items()}
     cases |= {"\n".join(LINES): (), None: ("n_words",)}

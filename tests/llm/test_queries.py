@@ -119,6 +119,23 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, small_dir, texts, tmp
     assert found == token_rows(texts, copies.elements())
 
 
+def test_each_stage_meets_odd_rows_as_it_says(spark, small_dir):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS).selectExpr("*", "string(NULL) source"))
+    *filters, (_, export) = corpus_pipeline.STAGES
+    results = [stage(spark, docs, small_dir) for _, stage in filters]
+    assert all(result.dtypes == docs.dtypes for result in results)
+    prose, unique, clean, mixed = (Counter(rows_of(df.select("doc_id", "text"))) for df in results)
+    given, n_words = Counter(ODD_ROWS), {row: len(plain.spaced_words(row[1])) for row in ODD_ROWS}
+    assert prose and all(n == given[row] and n_words[row] >= 50 for row, n in prose.items())
+    assert unique == Counter(set(ODD_ROWS)) and clean == given
+    assert mixed.keys() == {row for row in given if n_words[row]}
+    assert all(given[row] <= n <= 2 * given[row] for row, n in mixed.items())
+    assert_rows(
+        export(spark, docs, small_dir).select("doc_id", "n_tokens"),
+        [(i, len(plain.token_ids(queries.TRAINING_TOKENIZER, text)) + 1) for i, text in ODD_ROWS],
+    )
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_stages_take_odd_rows_and_empty_tables(spark, small_dir, rows, tmp_path):
     sourced = documents(spark, rows).selectExpr("*", "string(doc_id % 2) AS source")

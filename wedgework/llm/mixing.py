@@ -70,8 +70,9 @@ def plan_mix(
 
     Null and empty texts, and null or negative numbers, have size 0 and are never taken. Long texts
     are counted whole. A null source is a source of its own. Every row is a document, whether it is
-    repeated or its integer ``doc_id`` is null. An empty table stays empty. Other columns pass
-    through unless a result column replaces them.
+    repeated or its integer ``doc_id`` is null. Rows that tie in id, source and text share their
+    copies in the order of a hash of their other columns. An empty table stays empty. Other columns
+    pass through unless a result column replaces them.
     """
     rows = Carried(documents, id=doc_id, source=source, measure=size)
     planned = _planned(rows.df, weights, recipe)
@@ -126,7 +127,9 @@ def _planned(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     planned = lookup(rows, Sized(plan.df), KEY, hot=HotKeys.counted(plan.df, KEY, "n_rows"))
     ranked = planned.where("n_rows = 1").withColumn("position", F.lit(0))
     if plan.metrics["n_repeated"]:
-        ranked = ranked.unionByName(numbered(planned.where("n_rows > 1"), KEY, []))
+        content = F.xxhash64(F.to_json(F.struct(*rows.columns))).alias("content")
+        repeats = numbered(planned.where("n_rows > 1").select("*", content), KEY, ["content"])
+        ranked = ranked.unionByName(repeats.drop("content"))
     return ranked.withColumn("copies", F.expr("(n_taken + position) DIV n_rows"))
 
 
