@@ -1,7 +1,8 @@
 """From raw documents to token shards for training, in five stages.
 
 A stage takes (spark, docs, sf_dir): what the stage before it kept, and the folder of input tables.
-All but the last return the columns of ``docs``.
+All but the last return the columns of ``docs`` unchanged, whatever their names and nulls included,
+and every stage turns an empty table into an empty one.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -24,29 +25,50 @@ from wedgework.session import get_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts have too few words and go. Long ones are measured whole, and one right at
+    a bound stays. Each row is judged by itself, so repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    Null and empty texts are like no other and stay, and long ones are compared whole. A null id
+    comes last, and equal ids are ordered by a hash of the text. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is text of the table ``benchmark``."""
+    """Drop the documents of which a twentieth or more is text of the table ``benchmark``.
+
+    Null and empty texts have no words and stay, and long ones are searched whole. Each row is
+    judged by itself, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share. Copies keep their id."""
+    """Drop and repeat documents until each source has its share. Copies keep their id.
+
+    Null and empty texts have no words and go, and long ones are counted whole. A null source is
+    the last source. Repeated rows, and those with a null id, are documents like any other.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), RECIPE)
 
 
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write token shards, and return each document's place and checksum as read back from them."""
+    """Write token shards, and return each document's place and checksum as read back from them.
+
+    A null or empty text is just the end id, and long ones are encoded whole. Null ids come last,
+    and rows with equal ids are all written, ordered by a hash of the text. Other columns are
+    ignored.
+    """
     return export_tokens(docs, output or new_scratch_path(spark, "tokens"))
 
 
