@@ -1,15 +1,23 @@
 """Rings of accounts that link onward in turn: directed cycles whose adds follow in time.
 
 Following adds forward in time would pair everything that enters a hub with everything that leaves
-it. Instead, each ring is cut open at its busiest vertex, the *top*. Paths grow away from there in
-both directions, through less busy vertices only, and meet halfway.
+it. Instead, each ring is cut open at its busiest vertex, the *top*, and found in three sweeps:
+
+1. From each top, and back to it, follow adds halfway round through less busy vertices. However many
+   paths reach a vertex, they go on as a few *legs*, which hold only the best of their times.
+2. From the far side back, keep the adds from which some leg leads home in time.
+3. Spell out paths along those adds, and only while each still fits a leg that leads home.
+
+A leg is a struct. ``n_breaks`` counts how often time fails to advance along it, which happens
+exactly once around a ring. ``departs`` and ``arrives`` are the times of its first and last add, and
+``earliest`` and ``latest`` the extremes. ``passed`` has each add's source, or null if paths differ.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import comma_separated
@@ -17,10 +25,17 @@ from wedgework.functions.time import micros, period_number
 from wedgework.operators.changes import IS_ADD
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
-from wedgework.plans.scratch import store
-from wedgework.plans.skew import HotKeys, grid_join
+from wedgework.plans.scratch import Stored, scratch_scope, store
+from wedgework.plans.skew import all_matches
 from wedgework.plans.tally import union_all
 
+_MIN_EDGES = 3
+_SEARCH = ("period", "top")
+_STEP = (
+    "(0 AS n_breaks, add.at AS departs, add.at AS arrives, add.at AS earliest, add.at AS latest,"
+    " array(src.id) AS passed)"
+)
+
 
 def time_ordered_rings(
     changes: DataFrame, max_edges: int = 6, within: timedelta = timedelta(days=1)
@@ -30,8 +45,25 @@ def time_ordered_rings(
     Rows are (change_ids, n_edges, origin, closed_at): the adds in time order, their number, the
     first one's source and the last one's time. Rows with the same ``change_id`` count once.
     """
-    if max_edges < 3:
+    if max_edges < _MIN_EDGES:
         raise ValueError("A ring has at least three edges.")
+    with scratch_scope() as keep:
+        rings = _Search(_steps(changes, within), max_edges, micros(within)).rings()
+        in_own_period = rings.where("array_min(adds.period) = period")
+        rings = keep(in_own_period.selectExpr("sort_array(adds) AS adds")).df
+    return rings.select(
+        comma_separated("adds.change_id").alias("change_ids"),
+        F.size("adds").alias("n_edges"),
+        F.expr("adds[0].origin AS origin"),
+        F.timestamp_micros(F.array_max("adds.at")).alias("closed_at"),
+    )
+
+
+def _steps(changes: DataFrame, within: timedelta) -> Stored:
+    """Rows (period, src, dst, add), with vertices as structs that compare by rank.
+
+    A ring is searched in the period of its first add, among the adds of that one and the next.
+    """
     adds = Graph(
         store(
             changes.where(f"{IS_ADD} AND changed_at IS NOT NULL AND src != dst")
@@ -39,54 +71,117 @@ def time_ordered_rings(
             .distinct()
         )
     )
-    # A ring is searched in the period of its first add, among the adds of that one and the next.
-    steps = store(
+    return store(
         adds.with_degrees(adds.edges.df, *EDGE)
+        .where("least(src_degree, dst_degree) > 1")
         .withColumn("own", period_number("changed_at", within))
         .selectExpr(
             "explode(array(own - 1, own)) AS period",
             *(f"({end}_degree AS degree, {end} AS id) AS {end}" for end in EDGE),
             "(unix_micros(changed_at) AS at, own AS period, change_id, src AS origin) AS add",
         )
-    ).df
-    is_brief = f"array_max(adds.at) - array_min(adds.at) <= {micros(within)}"
-    out = _paths(steps, "src", "dst", (max_edges + 1) // 2, f"{is_brief} AND {_breaks('>=')} <= 1")
-    back = _paths(steps, "dst", "src", max_edges // 2, f"{is_brief} AND {_breaks('<=')} <= 1")
-    out, back = out.where("size(adds) > 1"), back.toDF("period", "top", "end", "behind", "returns")
-    meeting = ["period", "top", "end"]
-    return (
-        grid_join(out, back, meeting, HotKeys.among(meeting, out, back))
-        .where("size(adds) - size(returns) IN (0, 1) AND NOT arrays_overlap(passed, behind)")
-        .selectExpr("period", "concat(adds, reverse(returns), slice(adds, 1, 1)) AS adds")
-        .where(f"{is_brief} AND {_breaks('>=')} = 1 AND array_min(adds.period) = period")
-        .selectExpr("sort_array(slice(adds, 2, size(adds))) AS adds")
-        .select(
-            comma_separated("adds.change_id").alias("change_ids"),
-            F.size("adds").alias("n_edges"),
-            F.expr("adds[0].origin AS origin"),
-            F.timestamp_micros(F.array_max("adds.at")).alias("closed_at"),
-        )
     )
 
 
-def _breaks(comparison: str) -> str:
-    """How often time fails to advance along ``adds``. Around a ring, it does so exactly once."""
-    return f"size(filter(adds, (x, i) -> x.at {comparison} get(adds, i + 1).at))"
+class _Search:
+    def __init__(self, steps: Stored, max_edges: int, span: int):
+        self._steps, self._max_edges, self._span = steps, max_edges, span
 
+    def rings(self) -> DataFrame:
+        """Each ring's ``period`` and ``adds``, in order from its top."""
+        moves, step, closed = self._moves(), F.expr(_STEP), []
+        paths = moves.df.where("place = 1").selectExpr(
+            *_SEARCH, "dst AS src", "array(add) AS adds", f"{_STEP} AS leg"
+        )
+        for place in range(2, self._max_edges + 1):
+            longer = store(
+                all_matches(paths, moves.where(f"place = {place}"), [*_SEARCH, "src"])
+                .where(F.exists("rests", lambda rest: self._fit(F.col("leg"), rest)))
+                .withColumn("leg", _joined(F.col("leg"), step))
+                .selectExpr(*_SEARCH, "dst AS src", "array_append(adds, add) AS adds", "leg"),
+                n_open="count_if(src != top)",
+            )
+            closed.append(longer.df.where("src = top"))
+            paths = longer.df.where("src != top")
+            if not longer.metrics["n_open"]:
+                break
+        return union_all(*closed)
 
-def _paths(steps: DataFrame, tail: str, head: str, longest: int, is_viable: str) -> DataFrame:
-    """Paths (period, top, end, passed, adds) of up to ``longest`` adds, all below their top."""
-    onward = steps.selectExpr("period", f"{tail} AS end", f"{head} AS next", "add")
-    first = onward.where("next < end").selectExpr(
-        "period", "end AS top", "next", "slice(array(end.id), 1, 0) AS passed", "array(add) AS adds"
-    )
-    levels, joint = [first.withColumnRenamed("next", "end")], ["period", "end"]
-    while len(levels) < longest:
-        longer = (
-            grid_join(levels[-1], onward, joint, HotKeys.among(joint, levels[-1], onward))
-            .where("next < top AND NOT array_contains(passed, next.id)")
-            .withColumn("passed", F.expr("array_append(passed, end.id)"))
-            .selectExpr("period", "top", "next AS end", "passed", "array_append(adds, add) AS adds")
+    def _moves(self) -> Stored:
+        """The adds that may stand at each ``place`` of a ring, and their legs home, ``rests``."""
+        outward, homeward, step = self._outward(), self._homeward(), F.expr(_STEP)
+        places = [union_all(*homeward[:n]) for n in range(len(homeward), 0, -1)]
+        for adds in reversed(outward):
+            rests = store(self._merged(places[0], "src").toDF(*_SEARCH, "dst", "rest"))
+            going_on = (
+                all_matches(adds, rests, [*_SEARCH, "dst"])
+                .where(self._fit(F.col("leg"), F.col("rest")))
+                .withColumn("leg", _joined(step, F.col("rest")))
+            )
+            closing = adds.where("dst = top").withColumn("leg", step)
+            places.insert(0, union_all(going_on.drop("rest"), closing))
+        return store(
+            union_all(*(adds.withColumn("place", F.lit(i)) for i, adds in enumerate(places, 1)))
+            .groupBy(*_SEARCH, "place", *EDGE, "add")
+            .agg(F.collect_set("leg").alias("rests"))
         )
-        levels.append(store(longer.where(is_viable)).df)
-    return union_all(*levels)
+
+    def _outward(self) -> list[DataFrame]:
+        """The adds that can come first, second and so on from a top, with the legs they end."""
+        first = self._steps.df.where("dst < src").selectExpr("*", "src AS top", f"{_STEP} AS leg")
+        levels = [first]
+        for place in range(2, (self._max_edges + 1) // 2 + 1):
+            reached = self._merged(levels[-1].where("dst != top"), "dst")
+            onward = self._touching(reached, "src").where(f"dst {'<' if place < 3 else '<='} top")
+            levels.append(self._extended(onward, F.col("leg"), F.expr(_STEP)))
+        return levels
+
+    def _homeward(self) -> list[DataFrame]:
+        """The adds that can come last, last but one and so on, with the legs they begin."""
+        last = self._steps.df.where("src < dst").selectExpr("*", "dst AS top", f"{_STEP} AS leg")
+        levels = [last]
+        while len(levels) < self._max_edges // 2:
+            earlier = self._touching(self._merged(levels[-1], "src"), "dst").where("src < top")
+            levels.append(self._extended(earlier, F.expr(_STEP), F.col("leg")))
+        return levels
+
+    def _touching(self, legs: DataFrame, end: str) -> DataFrame:
+        return all_matches(legs.toDF(*_SEARCH, end, "leg"), self._steps, ["period", end])
+
+    def _extended(self, rows: DataFrame, first: Column, second: Column) -> DataFrame:
+        fitting = rows.where(self._fit(first, second))
+        return store(fitting.withColumn("leg", _joined(first, second))).df
+
+    def _fit(self, first: Column, second: Column) -> Column:
+        """Whether one leg and then the other can be part of a ring."""
+        both = _joined(first, second)
+        return (
+            (both.n_breaks + (both.arrives >= both.departs).cast("int") <= 1)
+            & (both.latest - both.earliest <= self._span)
+            & ~F.arrays_overlap(first.passed, second.passed).eqNullSafe(True)
+        )
+
+    def _merged(self, rows: DataFrame, vertex: str) -> DataFrame:
+        """One leg per top, vertex, length and breaks, which fits wherever one of the merged did."""
+        ids = (f"get(leg.passed, {i})" for i in range(self._max_edges - 1))
+        sure = (f"IF(count({v}) = count(*) AND min({v}) = max({v}), min({v}), NULL)" for v in ids)
+        best = F.expr(
+            "(n_breaks, max(leg.departs) AS departs, min(leg.arrives) AS arrives,"
+            " max(leg.earliest) AS earliest, min(leg.latest) AS latest,"
+            f" slice(array({', '.join(sure)}), 1, n_adds) AS passed) AS leg"
+        )
+        kinds = rows.selectExpr("*", "leg.n_breaks", "size(leg.passed) AS n_adds")
+        merged = kinds.groupBy(*_SEARCH, vertex, "n_breaks", "n_adds").agg(best)
+        return merged.drop("n_breaks", "n_adds")
+
+
+def _joined(first: Column, second: Column) -> Column:
+    n_breaks = first.n_breaks + second.n_breaks + (first.arrives >= second.departs).cast("int")
+    return F.struct(
+        n_breaks.alias("n_breaks"),
+        first.departs.alias("departs"),
+        second.arrives.alias("arrives"),
+        F.least(first.earliest, second.earliest).alias("earliest"),
+        F.greatest(first.latest, second.latest).alias("latest"),
+        F.concat(first.passed, second.passed).alias("passed"),
+    )
