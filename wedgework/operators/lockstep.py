@@ -1,28 +1,34 @@
-"""Blocks of members who all joined the same groups: the closed group sets of a membership table.
-
-Every block is grown from its *anchor*, the smallest of its groups, so large groups are never a
-starting point. A pass extends all open blocks by one group and by whatever that group implies.
-Extensions that imply an earlier group are dropped, so each block is reached once (Uno, Kiyomi and
-Arimura, "LCM ver. 2", 2004), and a block of thirty groups does not cost its 2^30 subsets.
-
-Groups with the same members are always in the same blocks, so only a few of each kind are searched.
+"""Blocks of members who all joined the same groups: the maximal bicliques of a membership table.
+
+Vertices rank by degree, and on a tie members rank below groups. Of a block's two sides, the one
+with its lowest vertex are the *holders* and the other the *items*. All items are thus in the short
+list of higher neighbors of one holder, whether the hubs are large groups or busy members. Holders
+with the same list form a class, which keeps it once.
+
+A block is grown from its lowest item, the *anchor*. Holders below the anchor bring their lists as
+*baskets*. Those above it are only tested against these, and their own neighbors are never listed.
+A pass extends all open blocks by one item and by whatever that item implies. Extensions that imply
+an earlier item are dropped, so each block is reached once (Uno, Kiyomi and Arimura, "LCM ver. 2",
+2004), and a block of thirty items does not cost its 2^30 subsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.rows import comma_separated
+from wedgework.functions.rows import comma_separated, in_order
+from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
-from wedgework.operators.similarity import twin_vertices
 from wedgework.operators.two_sided import TwoSidedGraph, own_id
-from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import HotKeys, grid_join, lookup
+from wedgework.plans.scratch import Stored, concatenated, scratch_scope, store
+from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import union_all
 
-# A candidate is a block (its anchor and its other groups) and the group added to it.
+# A candidate is a block (its anchor and its items) and the item added to it.
 _CANDIDATE = ("anchor", "chosen", "added")
+# A set of vertices is known by its size, its smallest one and a 128-bit fingerprint.
+_TALLY = {"n": "sum", "first": "min", "print1": "bit_xor", "print2": "bit_xor"}
 
 
 def lockstep_blocks(sides: TwoSidedGraph, min_groups: int = 4, min_members: int = 5) -> DataFrame:
@@ -32,187 +38,165 @@ def lockstep_blocks(sides: TwoSidedGraph, min_groups: int = 4, min_members: int
     """
     if min_groups < 2 or min_members < 1:
         raise ValueError("A block needs at least two groups and one member.")
-    graph = sides.graph
-    links, spares = _without_spare_groups(sides, min_groups, min_members)
-    baskets = _first_baskets(_companions(graph, links, min_members), min_groups, min_members)
-    found = []
-    while True:
-        blocks = _close(baskets.df, min_members)
-        found.append(blocks.df.select("anchor", "closed", "n_members", "first_member"))
-        if not blocks.metrics["n_open"]:
-            break
-        spent, baskets = baskets, _extend(baskets.df, blocks)
-        spent.discard()
-
-    # A block that a group below its anchor extends for free is the tail of another such block.
-    votes = union_all(*found).selectExpr(
-        "n_members",
-        "first_member",
-        "stack(2, sort_array(array_append(closed, anchor)), true, closed, false) AS (ids, found)",
-    )
-    blocks = (
-        votes.where(F.size("ids") >= min_groups)
-        .groupBy("ids", "n_members", "first_member")
-        .agg(F.bool_and("found").alias("is_closed"))
-        .where("is_closed")
-    )
-    return _with_spare_groups(blocks, spares).select(
-        comma_separated(F.transform("ids", own_id)).alias("group_ids"),
-        F.size("ids").alias("n_groups"),
-        "n_members",
-        own_id("first_member").alias("first_member"),
+    min_items = F.expr(f"IF({_is_member('anchor')}, {min_members}, {min_groups})")
+    min_holders = min_groups + min_members - min_items
+    with scratch_scope() as keep:
+        lists = _upper_lists(sides, min_groups, min_members)
+        classes = _classes(lists, min_items)
+        baskets = [_first_baskets(sides.graph, lists, classes, min_items, min_holders)]
+        found = [_close(baskets[-1].df, min_holders)]
+        while found[-1].metrics["n_open"]:
+            baskets.append(_extend(baskets[-1].df, found[-1]))
+            found.append(_close(baskets[-1].df, min_holders))
+        blocks = _maximal(concatenated(found).where(F.size("closed") >= min_items))
+        by_groups = blocks.df.where(f"NOT {_is_member('anchor')}").select("closed", "n", "first")
+        by_members = _with_groups(blocks, concatenated(baskets), classes)
+        rows = keep(by_groups.union(by_members)).df
+    return rows.select(
+        comma_separated(F.transform("closed", own_id)).alias("group_ids"),
+        F.size("closed").alias("n_groups"),
+        F.col("n").alias("n_members"),
+        own_id("first").alias("first_member"),
     )
 
 
-def _without_spare_groups(
-    sides: TwoSidedGraph, min_groups: int, min_members: int
-) -> tuple[Stored, Stored]:
-    """The links to search, and the groups (vertex, twin_class) left out of them.
+def _is_member(vertex: str) -> str:
+    return f"({vertex} % 2 = 0)"
 
-    Of groups with equal members, ``min_groups`` stay, so a block is large enough with the others
-    exactly if it is without them.
-    """
-    busy = {"n_busy": f"count_if(member_degree > {sides.graph.hub_degree})"}
-    eligible = f"member_degree >= {min_groups} AND group_degree >= {min_members}"
-    links = store(sides.graph.with_degrees(sides.links, "member", "group").where(eligible), **busy)
-    graph = Graph(links.select(src="least(member, group)", dst="greatest(member, group)"))
-    spares = store(
-        twin_vertices(graph)
-        .where("vertex % 2 != 0")
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY twin_class ORDER BY vertex)"))
-        .where(F.col("place") > min_groups)
-        .select("vertex", "twin_class")
-    )
-    if spares.n_rows:
-        links = store(graph.attach(links.df, spares, "group", "left_anti"), **busy)
-    return links, spares
-
-
-def _with_spare_groups(blocks: DataFrame, spares: Stored) -> DataFrame:
-    if not spares.n_rows:
-        return blocks
-    block, kind = ["block", "n_members", "first_member"], ["twin_class"]
-    named = store(blocks.withColumn("block", F.monotonically_increasing_id())).df
-    searched = named.select(*block, F.explode("ids").alias("twin_class"))
-    others = grid_join(searched, spares.df, kind, HotKeys.among(kind, searched, spares.df))
-    return (
-        union_all(searched.withColumnRenamed("twin_class", "vertex"), others)
-        .groupBy(*block)
-        .agg(F.sort_array(F.collect_list("vertex")).alias("ids"))
-    )
 
+def _tally_of(vertices: str) -> list[Column]:
+    """``_TALLY`` for an array of vertices."""
+    prints = (f"aggregate({vertices}, 0L, (x, v) -> x ^ xxhash64({i}, v)) print{i}" for i in (1, 2))
+    return [*map(F.expr, (f"bigint(size({vertices})) n", f"array_min({vertices}) first", *prints))]
 
-def _first_baskets(companions: DataFrame, min_groups: int, min_members: int) -> Stored:
-    """For each anchor and member, the member's larger groups that could join the anchor."""
-    companions = store(companions).df
-    pair = ["anchor", "group"]
-    frequent = store(companions.groupBy(*pair).count().where(F.col("count") >= min_members))
-    popular = HotKeys.counted(frequent.df, pair, "count")
-    return _merge_equal(
-        lookup(companions, frequent, pair, "left_semi", popular)
-        .groupBy("anchor", "member")
-        .agg(F.sort_array(F.collect_list("group")).alias("basket"))
-        .where(F.size("basket") >= min_groups - 1)
+
+def _combined() -> list[Column]:
+    """``_TALLY`` for the union of disjoint sets."""
+    return [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in _TALLY.items()]
+
+
+def _upper_lists(sides: TwoSidedGraph, min_groups: int, min_members: int) -> Stored:
+    """Each ``vertex`` that could be in a block, with such neighbors ``above`` it, lowest first."""
+    member, group = (f"({side}_degree AS degree, {side} AS id)" for side in ("member", "group"))
+    return store(
+        sides.graph.with_degrees(sides.links, "member", "group")
+        .where(f"member_degree >= {min_groups} AND group_degree >= {min_members}")
         .selectExpr(
-            "anchor",
-            "slice(basket, 1, 0) AS chosen",
-            "slice(basket, 1, 0) AS added",
-            "basket",
-            "1 AS n_members",
-            "member AS first_member",
+            "IF(member_degree <= group_degree, member, group) AS vertex",
+            f"IF(member_degree <= group_degree, {group}, {member}) AS upper",
         )
+        .groupBy("vertex")
+        .agg(F.expr("sort_array(collect_list(upper)).id AS above"))
     )
 
 
-def _companions(graph: Graph, links: Stored, min_members: int) -> DataFrame:
-    """Rows (anchor, member, group) for the larger groups that an anchor's members are in.
+def _classes(lists: Stored, min_items: Column) -> Stored:
+    """The holders of each list with enough items. Groups are listed, as their block will be."""
+    groups = F.expr(f"collect_list(IF({_is_member('vertex')}, NULL, vertex)) AS groups")
+    return store(
+        lists.df.selectExpr("*", "above[0] AS anchor")
+        .where(F.size("above") >= min_items)
+        .select("*", *_tally_of("array(vertex)"))
+        .groupBy("above")
+        .agg(*_combined(), groups)
+    )
 
-    A frequent companion is found through the anchor's ordinary members. Its busiest few, who are
-    too few to form a block, are only tested against those finds and never expanded.
-    """
-    anchors = links.df.selectExpr("member", "group AS anchor", "group_degree AS anchor_degree")
-    groups = links.select("member", "group", "group_degree")
-
-    def expand(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
-        return (
-            grid_join(rows, groups.df, ["member"], hot)
-            .where("(anchor_degree, anchor) < (group_degree, group)")
-            .select("anchor", "member", "group")
-        )
 
-    if not links.metrics["n_busy"]:
-        return expand(anchors, None)
-    busiest_first = Window.partitionBy("group").orderBy(F.desc("member_degree"), "member")
-    busiest = store(
-        links.df.where(F.col("member_degree") > graph.hub_degree)
-        .withColumn("place", F.row_number().over(busiest_first))
-        .where(F.col("place") < min_members)
-        .selectExpr("group AS anchor", "member")
+def _first_baskets(
+    graph: Graph, lists: Stored, classes: Stored, min_items: Column, min_holders: Column
+) -> Stored:
+    """For each anchor and holder, the items from the anchor up that could be in a block of both."""
+    low = (
+        classes.df.selectExpr("*", "posexplode(above) AS (i, anchor)")
+        .selectExpr("anchor", "slice(above, i + 1, size(above)) AS basket", "true is_low", *_TALLY)
+        .where(F.size("basket") >= min_items)
     )
-    expanded = store(
-        expand(
-            lookup(anchors, busiest, ["anchor", "member"], "left_anti"),
-            HotKeys.counted(graph.degrees.df, ["vertex"], "degree", "degree"),
-        )
-    ).df
-    tests = lookup(expanded.select("anchor", "group").distinct(), busiest, ["anchor"])
-    link = ["member", "group"]
-    passed = lookup(tests, groups, link, "left_semi", HotKeys.sampled(link, tests))
-    return union_all(expanded, passed)
+    items = low.selectExpr("anchor", "n", "explode(basket) AS item").groupBy("anchor", "item")
+    tests = store(
+        graph.attach(items.agg(F.sum("n").alias("n")), lists, "anchor", above="above")
+        .where(F.col("n") + F.size("above") >= min_holders)
+        .selectExpr("anchor", "item", "explode(above) AS holder")
+    ).df.select("*", *in_order("item", "holder"))
+    high = (
+        lookup(tests, graph.edges, EDGE, "left_semi", HotKeys.sampled(EDGE, tests))
+        .groupBy("anchor", "holder")
+        .agg(F.collect_list("item").alias("basket"))
+        .where(F.size("basket") >= min_items)
+        .select("anchor", "basket", F.lit(False).alias("is_low"), *_tally_of("array(holder)"))
+    )
+    nothing = F.expr("slice(basket, 1, 0)")
+    start = {"basket": F.sort_array("basket"), "chosen": nothing, "added": nothing}
+    return _merge_equal(union_all(low, high).withColumns(start))
 
 
 def _merge_equal(baskets: DataFrame) -> Stored:
-    """Count the members who have the same basket for a candidate in one row."""
-    return store(
-        baskets.groupBy(*_CANDIDATE, "basket").agg(
-            F.sum("n_members").alias("n_members"), F.min("first_member").alias("first_member")
-        )
-    )
+    """Count the members with the same basket in one row. Groups stay apart, to be listed later."""
+    apart = F.expr(f"IF({_is_member('anchor')}, first, NULL) AS apart")
+    merged = baskets.groupBy(*_CANDIDATE, "basket", apart)
+    return store(merged.agg(F.bool_or("is_low").alias("is_low"), *_combined()).drop("apart"))
 
 
-def _close(baskets: DataFrame, min_members: int) -> Stored:
-    """Complete each candidate to ``closed``, and list in ``open`` the groups that may follow."""
-    # The null group stands for the candidate itself, and counts all its members.
+def _close(baskets: DataFrame, min_holders: Column) -> Stored:
+    """Complete each candidate to ``closed``, and list in ``open`` the items that may follow."""
+    # The null item stands for the candidate itself, and counts all its holders.
     counts = (
-        baskets.selectExpr("*", "explode(array_append(basket, NULL)) AS group")
-        .groupBy(*_CANDIDATE, "group")
-        .agg(F.sum("n_members").alias("n"), F.min("first_member").alias("first_member"))
-        .where(F.col("n") >= min_members)
+        baskets.selectExpr("*", "explode(array_append(basket, NULL)) AS item")
+        .groupBy(*_CANDIDATE, "item")
+        .agg(F.bool_or("is_low").alias("has_low"), *_combined())
+        .where(F.col("has_low") & (F.col("n") >= min_holders))
     )
     return store(
         counts.groupBy(*_CANDIDATE)
         .agg(
-            F.max("n").alias("n_members"),
-            F.min("first_member").alias("first_member"),
-            F.expr("collect_list(if(group IS NULL, NULL, struct(group, n))) AS counts"),
+            *(F.expr(f"max(IF(item IS NULL, {name}, NULL)) AS {name}") for name in _TALLY),
+            F.expr("collect_list(IF(item IS NULL, NULL, struct(item, n))) AS counts"),
         )
-        .withColumn("implied", F.expr("filter(counts, x -> x.n = n_members).group"))
+        .withColumn("implied", F.expr("filter(counts, x -> x.n = n).item"))
         .where("size(added) = 0 OR array(array_min(implied)) = added")
         .selectExpr(
             *_CANDIDATE,
-            "n_members",
-            "first_member",
+            *_TALLY,
             "sort_array(concat(chosen, implied)) AS closed",
-            "filter(counts, x -> x.n < n_members).group AS open",
+            "filter(counts, x -> x.n < n).item AS open",
         ),
         n_open="count_if(size(open) > 0 AND array(array_max(open)) > added)",
     )
 
 
 def _extend(baskets: DataFrame, blocks: Stored) -> Stored:
-    """The baskets of the next candidates: each block with one later open group added."""
-    popular = HotKeys.counted(blocks.df, _CANDIDATE, "n_members")
+    """The baskets of the next candidates: each block with one later open item added."""
+    popular = HotKeys.counted(blocks.df, _CANDIDATE, "n")
     return _merge_equal(
         lookup(baskets, blocks.select(*_CANDIDATE, "closed", "open"), _CANDIDATE, hot=popular)
         .withColumn("basket", F.array_intersect("basket", "open"))
-        .selectExpr("*", "explode(basket) AS group")
-        .where("array(group) > added")
-        .selectExpr(
-            "anchor",
-            "closed AS chosen",
-            "array(group) AS added",
-            "basket",
-            "n_members",
-            "first_member",
-        )
+        .selectExpr("*", "explode(basket) AS item")
+        .where("array(item) > added")
+        .selectExpr("anchor", "closed AS chosen", "array(item) added", "basket", "is_low", *_TALLY)
+    )
+
+
+def _maximal(blocks: DataFrame) -> Stored:
+    """Drop the blocks that an item below their anchor extends for free.
+
+    The larger block has the same holders on one of its sides, and more vertices on the other.
+    """
+    sides = union_all(
+        blocks.selectExpr(*_TALLY, "size(closed) n_opposite", "struct(* EXCEPT (open)) AS block"),
+        blocks.select(*_tally_of("closed"), F.col("n").alias("n_opposite")),
+    )
+    largest = sides.groupBy(*_TALLY).agg(F.max_by("block", "n_opposite").alias("block"))
+    return store(largest.where("block IS NOT NULL").select("block.*"))
+
+
+def _with_groups(blocks: Stored, baskets: DataFrame, classes: Stored) -> DataFrame:
+    """The blocks whose items are members, as (sorted groups, members, first member)."""
+    holders = baskets.where(_is_member("anchor")).select(*_CANDIDATE, "first", "is_low")
+    popular = HotKeys.counted(blocks.df, _CANDIDATE, "n")
+    rows = lookup(holders, blocks.select(*_CANDIDATE, "closed"), _CANDIDATE, hot=popular)
+    listed = classes.select("first", "groups")
+    return (
+        lookup(rows, listed, ["first"], "left", HotKeys.sampled(["first"], holders))
+        .groupBy("closed")
+        .agg(F.expr("flatten(collect_list(IF(is_low, groups, array(first)))) AS groups"))
+        .selectExpr("sort_array(groups)", "size(closed)", "array_min(closed)")
     )
