@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import PlainGraph, line
-from tests.helpers import assert_rows, edge_frame, frame
+from tests.helpers import assert_rows, edge_frame, frame, most_rows_built
 from tests.samples import clique, random_graph
 from wedgework import Graph, TwoSidedGraph, settings
-from wedgework.operators import cliques, overlap, peeling, similarity, temporal
+from wedgework.operators import cliques, cohorts, overlap, peeling, similarity, temporal
 from wedgework.operators.lockstep import lockstep_blocks
 from wedgework.plans import scratch
 from wedgework.session import overridden
@@ -45,7 +45,7 @@ def test_shared_pairs_of_a_block_cost_about_their_common_neighbors(spark):
 
 
 def test_overlapping_hubs_store_no_table_of_all_cohort_pairs(spark, stored, monkeypatch):
-    monkeypatch.setattr(similarity, "_USUAL_DEPTH", 6)
+    monkeypatch.setattr(cohorts, "_USUAL_DEPTH", 6)
     random = Random(0)
     rows = [edge for edge in product(range(-12, 0), range(400)) if random.random() < 0.5]
     rows += random_graph(random, range(400), 0.002)
@@ -79,6 +79,25 @@ def test_overlapping_hubs_store_no_table_of_all_cohort_pairs(spark, stored, monk
         )
 
 
+def test_twelve_overlapping_hubs_build_far_fewer_rows_than_pairs_of_cohorts(spark):
+    vertices = range(4096)
+    rows = [(~hub, vertex) for vertex in vertices for hub in range(12) if vertex >> hub & 1]
+    n_pairs = Counter({k: comb(12, k) * (3 ** (12 - k) - 1) // 2 for k in range(1, 12)})
+    n_pairs[1024] = comb(12, 2)
+    sample, best = vertices[3::97], []
+    for v in sample:
+        offers = sorted((-(v & other).bit_count(), other) for other in vertices if other != v)
+        best += [(v, place, x, -n) for place, (n, x) in enumerate(offers[:5], 1) if n < -1]
+    graph, changes = Graph.from_edges(edge_frame(spark, rows)), frame(spark, [], CHANGES)
+    rates, n_for_rates = most_rows_built(
+        spark, lambda: temporal.triadic_closure_rate(graph, changes)
+    )
+    links, n_for_links = most_rows_built(spark, lambda: similarity.suggest_links(graph))
+    assert_rows(rates.select("n_common", "n_pairs"), n_pairs.items())
+    assert_rows(links.where(F.col("vertex").isin(*sample)), best)
+    assert max(n_for_rates, n_for_links) < comb(len(vertices), 2) / 10
+
+
 def test_no_row_holds_all_cliques_of_a_vertex(spark, stored):
     parts = [(a, b) for a, b in combinations(range(24), 2) if a // 3 != b // 3]
     graph = Graph.from_edges(edge_frame(spark, parts + clique(range(100, 160))))

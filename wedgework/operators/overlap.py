@@ -5,8 +5,7 @@ So these pairs come from the ranked wedges, and the far more numerous pairs that
 never appear.
 
 Two hubs can still share a *crowd* of neighbors, any two of which are such a pair. Where a result
-does not consist of those pairs, they are not listed either: vertices that are in the same crowds
-form a *cohort*, and are handled together.
+does not consist of those pairs, they are not listed either, but left to ``cohorts``.
 """
 
 from __future__ import annotations
@@ -16,18 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework import settings
 from wedgework.functions.counting import choose2
 from wedgework.functions.rows import fan_out, in_order
+from wedgework.operators.cohorts import Cohorts
 from wedgework.operators.cycles import DIAGONAL, WEDGE, cycle_wedges, hot_diagonals
 from wedgework.operators.graph import Graph
 from wedgework.operators.paths import PAIR
-from wedgework.plans.scratch import Stored, store
-from wedgework.plans.skew import HotKeys, any_hot, grid_join, lookup, pairs_within
+from wedgework.plans.scratch import store
+from wedgework.plans.skew import HotKeys, any_hot, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
-# While a wedge meets no more centers than this on average, pooling them does not pay.
-_FEW_CENTERS = 32
+# A wedge on a diagonal of no more centers than this makes few pairs, so pooling could save little.
+_NARROW_DIAGONAL = 32
 
 
 def common_count(n_cycles: str) -> Column:
@@ -52,15 +51,15 @@ def common_neighbor_witnesses(graph: Graph) -> DataFrame:
 
     Each end of a diagonal is a common neighbor of any two of its centers.
     """
-    hot = hot_diagonals(graph)
-    wedges = store(cycle_wedges(graph, hot), mean="coalesce(avg(n_centers), 0)")
-    if wedges.metrics["mean"] > min(_FEW_CENTERS, graph.hub_degree):
-        crossing = _pooled_witnesses(graph, wedges.df)
-    else:
-        crossing = pairs_within(wedges.df.select(*WEDGE), DIAGONAL, "center", hot).selectExpr(
+    is_wide = F.col("n_centers") > min(_NARROW_DIAGONAL, graph.hub_degree)
+    wedges = store(cycle_wedges(graph, hot_diagonals(graph))).df
+    return union_all(
+        wedges.select(*in_order(*DIAGONAL, PAIR), "center"),
+        pairs_within(wedges.where(~is_wide).select(*WEDGE), DIAGONAL, "center", None).selectExpr(
             "center1 AS u", "center2 AS v", "explode(array(far, top)) AS center"
-        )
-    return union_all(wedges.df.select(*in_order(*DIAGONAL, PAIR), "center"), crossing)
+        ),
+        _pooled_witnesses(graph, wedges.where(is_wide)),
+    )
 
 
 def _pooled_witnesses(graph: Graph, wedges: DataFrame) -> DataFrame:
@@ -95,63 +94,35 @@ def _pooled_witnesses(graph: Graph, wedges: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Crowds:
-    """Crowds' ``members`` (vertex, cohort, crowds) and their ``cohorts`` (cohort, crowds, n)."""
-
-    members: Stored
-    cohorts: Stored
-
-    def links(self, cohorts: DataFrame) -> DataFrame:
-        """Each given cohort with every ``other`` that shares a crowd with it, itself included.
-
-        Adds ``n_cycles``, the shared crowds, and ``n_others``, the other's size. Links can be
-        quadratic in number, so they should be aggregated or pruned where they arise.
-        """
-        n_tasks = settings.shuffle_partitions(cohorts.sparkSession)
-        ours = cohorts.selectExpr("*", "explode(crowds) AS crowd")
-        theirs = self.cohorts.df.selectExpr(
-            "cohort AS other", "n AS n_others", "crowds AS their_crowds", "explode(crowds) AS crowd"
-        )
-        mixed = HotKeys.among(["crowd"], ours, theirs)
-        return (
-            grid_join(ours.repartition(n_tasks, "crowd"), theirs, ["crowd"], mixed)
-            .selectExpr("*", "explode(array(array_intersect(crowds, their_crowds))) AS shared")
-            .where("shared[0] = crowd")
-            .selectExpr(*cohorts.columns, "other", "n_others", "size(shared) AS n_cycles")
-            .drop("crowds")
-        )
-
-
 @dataclass(frozen=True)
 class Overlaps:
     """All pairs with two or more common neighbors.
 
-    ``pairs`` has (u < v, n_cycles, n_crowd_cycles), the second count being part of the first. Any
-    pair that it lacks is a diagonal only of cycles in ``crowds``, which is None without crowds.
+    ``pairs`` has (u < v, n_common). The common neighbors of any pair that it lacks are the hubs
+    which its ``cohorts`` share. Those are None if there is no crowd.
     """
 
     pairs: DataFrame
-    crowds: Crowds | None
+    cohorts: Cohorts | None
 
 
 def find_overlaps(graph: Graph) -> Overlaps:
     """Count the cycles on every diagonal of the graph."""
     hot = hot_diagonals(graph)
     wedges = store(cycle_wedges(graph, hot).select(*WEDGE)).df
+    n_common = common_count("n_cycles").alias("n_common")
     if not any_hot(hot):
-        pairs = _cycles_per_pair(wedges, wedges)
-        return Overlaps(pairs.withColumn("n_crowd_cycles", F.lit(0)), None)
+        return Overlaps(_cycles_per_pair(wedges, wedges).select(*PAIR, n_common), None)
 
     named = store(hot.df.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd")))
     placed = lookup(wedges, named, DIAGONAL, "left", hot)
-    crowds = _group_crowds(placed.dropna().selectExpr("center AS vertex", "crowd"))
+    cohorts = Cohorts(placed.dropna())
     pairs = _cycles_per_pair(wedges, placed.where("crowd IS NULL").drop("crowd"))
     for end in PAIR:
-        pairs = graph.attach(pairs, crowds.members, end, "left", **{f"{end}_crowds": "crowds"})
+        pairs = graph.attach(pairs, cohorts.members, end, "left", **{f"{end}_crowds": "crowds"})
     in_crowds = "coalesce(array_size(array_intersect(u_crowds, v_crowds)), 0)"
-    counts = f"n_cycles + {in_crowds} AS n_cycles", f"{in_crowds} AS n_crowd_cycles"
-    return Overlaps(pairs.selectExpr(*PAIR, *counts), crowds)
+    pairs = pairs.withColumn("n_cycles", F.expr(f"n_cycles + {in_crowds}"))
+    return Overlaps(pairs.select(*PAIR, n_common), cohorts)
 
 
 def _cycles_per_pair(wedges: DataFrame, uncrowded: DataFrame) -> DataFrame:
@@ -164,16 +135,3 @@ def _cycles_per_pair(wedges: DataFrame, uncrowded: DataFrame) -> DataFrame:
         ),
     )
     return counts.select(*PAIR, (choose2("n_centers") + F.col("n_crossing")).alias("n_cycles"))
-
-
-def _group_crowds(attendance: DataFrame) -> Crowds:
-    """Form cohorts from rows (vertex, crowd)."""
-    lists = store(
-        attendance.groupBy("vertex").agg(F.sort_array(F.collect_list("crowd")).alias("crowds"))
-    ).df
-    cohorts = store(
-        lists.groupBy("crowds").agg(F.min("vertex").alias("cohort"), F.count("*").alias("n"))
-    )
-    common_lists = HotKeys.counted(cohorts.df, ["crowds"], "n")
-    members = store(lookup(lists, cohorts.select("crowds", "cohort"), ["crowds"], hot=common_lists))
-    return Crowds(members, cohorts)

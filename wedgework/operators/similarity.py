@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import count, pairwise
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from wedgework.functions.counting import ratio
 from wedgework.functions.randomness import random_bits
 from wedgework.functions.rows import fan_out, in_order
+from wedgework.operators.cohorts import Cohorts
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import ARC, Graph
-from wedgework.operators.overlap import Crowds, common_count, find_overlaps
+from wedgework.operators.overlap import find_overlaps
 from wedgework.operators.paths import PAIR, count_three_step_paths, two_step_paths
 from wedgework.plans.numbering import numbered
 from wedgework.plans.scratch import Stored, store
 from wedgework.plans.skew import HotKeys, grid_join, lookup
 from wedgework.plans.tally import tally, union_all
 
-# Cohorts that need no more links than this have theirs cut down before the shuffle.
-_USUAL_DEPTH = 50
-
 
 def score_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
     """Describe each row's pair (u, v) by what a link between them would close.
@@ -52,20 +50,20 @@ def suggest_links(graph: Graph, per_vertex: int = 5) -> DataFrame:
     """
     overlaps = find_overlaps(graph)
     offers = _unlinked(graph, overlaps.pairs, *PAIR).select(
-        "n_cycles", fan_out(("vertex", "candidate"), "uv", "vu")
+        "n_common", fan_out(("vertex", "candidate"), "uv", "vu")
     )
-    if overlaps.crowds is not None:
+    if overlaps.cohorts is not None:
         offers = (
-            union_all(offers, _offers_in_crowds(graph, overlaps.crowds, per_vertex))
+            union_all(offers, _offers_in_crowds(graph, overlaps.cohorts, per_vertex))
             .groupBy("vertex", "candidate")
-            .agg(F.max("n_cycles").alias("n_cycles"))
+            .agg(F.max("n_common").alias("n_common"))
         )
     # Spark cuts each vertex's offers down to the best few before this window's shuffle.
-    best_first = Window.partitionBy("vertex").orderBy(F.desc("n_cycles"), "candidate")
+    best_first = Window.partitionBy("vertex").orderBy(F.desc("n_common"), "candidate")
     return (
         offers.withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= per_vertex)
-        .select("vertex", "place", "candidate", common_count("n_cycles").alias("n_common"))
+        .select("vertex", "place", "candidate", "n_common")
     )
 
 
@@ -73,13 +71,13 @@ def _unlinked(graph: Graph, rows: DataFrame, a: str, b: str) -> DataFrame:
     return lookup(rows.select("*", *in_order(a, b)), graph.edges, EDGE, "left_anti").drop(*EDGE)
 
 
-def _offers_in_crowds(graph: Graph, crowds: Crowds, per_vertex: int) -> DataFrame:
+def _offers_in_crowds(graph: Graph, cohorts: Cohorts, per_vertex: int) -> DataFrame:
     """The offers from each cohort that can reach a vertex's best few.
 
     A cohort's members tie, so these are its smallest ids, plus spares for the vertex itself and
     for its neighbors in that cohort.
     """
-    members = crowds.members.select("vertex", "cohort")
+    members = cohorts.members.select("vertex", "cohort")
     queue = store(numbered(members.df.toDF("candidate", "other"), ["other"], ["candidate"]))
     arcs = graph.attach(graph.arcs, members, "vertex", cohort="cohort")
     arcs = graph.attach(arcs, members, "neighbor", other="cohort")
@@ -89,43 +87,22 @@ def _offers_in_crowds(graph: Graph, crowds: Crowds, per_vertex: int) -> DataFram
         members.df.withColumn("depth", F.lit(per_vertex + 1)),
         taken.df.selectExpr("vertex", "cohort", "count AS depth"),
     )
-    meetings = _best_cohorts(crowds, store(depths).df)
+    meetings = cohorts.closest(store(depths).df)
     last = f"least({per_vertex} + coalesce(count, 0), n_others - 1)"
     wanted = store(
         lookup(meetings, taken, ["vertex", "cohort", "other"], "left").selectExpr(
-            "vertex", "other", "n_cycles", f"explode(sequence(0, {last})) AS position"
+            "vertex", "other", "n_shared", f"explode(sequence(0, {last})) AS position"
         )
     ).df
     seat = ["other", "position"]
     offers = (
         lookup(wanted, queue, seat, hot=HotKeys.among(seat, wanted))
         .where("vertex != candidate")
-        .select("vertex", "candidate", "n_cycles")
+        .selectExpr("vertex", "candidate", "n_shared AS n_common")
     )
     return _unlinked(graph, offers, "vertex", "candidate")
 
 
-def _best_cohorts(crowds: Crowds, members: DataFrame) -> DataFrame:
-    """Each member with the ``depth`` cohorts that share the most crowds with its own.
-
-    A cohort is named by its smallest id, so those hold the member's ``depth`` best vertices.
-    """
-    needs = store(members.groupBy("cohort").agg(F.max("depth").alias("depth")), most="max(depth)")
-    seekers, most = lookup(crowds.cohorts.df, needs, ["cohort"]), needs.metrics["most"]
-    place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("n_cycles"), "other"))
-    tiers = (
-        crowds.links(seekers.where(F.col("depth").between(low + 1, high)))
-        .withColumn("place", place)
-        .where(f"place <= {high} AND place <= depth")
-        .select("cohort", "place", "other", "n_cycles", "n_others")
-        for low, high in pairwise(sorted({0, min(_USUAL_DEPTH, most), most}))
-    )
-    links = store(union_all(*tiers), last="max(place)")
-    places = f"explode(sequence(1, int(least(depth, {links.metrics['last']})))) AS place"
-    asking, key = members.selectExpr("vertex", "cohort", places), ["cohort", "place"]
-    return lookup(asking, links, key, hot=HotKeys.among(key, asking))
-
-
 def similar_neighborhoods(graph: Graph, min_jaccard: Fraction = Fraction(1, 2)) -> DataFrame:
     """All pairs (u < v, n_common, n_union, jaccard) with similar neighbors, two or more shared."""
     if not 0 < min_jaccard <= 1:

@@ -14,7 +14,7 @@ from wedgework.operators.canonical import canonicalize
 from wedgework.operators.changes import added_edges
 from wedgework.operators.edges import EDGE, edge_rows
 from wedgework.operators.graph import Graph
-from wedgework.operators.overlap import common_count, find_overlaps
+from wedgework.operators.overlap import find_overlaps
 from wedgework.operators.paths import PAIR, two_step_paths
 from wedgework.operators.triangles import edge_triangles, ranked_triangles
 from wedgework.plans.scratch import store
@@ -53,17 +53,13 @@ def triadic_closure_rate(graph: Graph, changes: DataFrame) -> DataFrame:
     they are the wedges that the pairs with two or more leave over.
     """
     overlaps = find_overlaps(graph)
-    by_cycles = overlaps.pairs.select(
-        fan_out(("n_cycles", "n_pairs"), ("n_cycles", 1), ("n_crowd_cycles", -1))
-    )
-    if crowds := overlaps.crowds:
-        n_pairs = F.when(F.expr("cohort = other"), choose2("n")).otherwise(F.expr("n * n_others"))
-        links = crowds.links(crowds.cohorts.df).where("cohort <= other")
-        by_cycles = union_all(by_cycles, links.select("n_cycles", n_pairs.alias("n_pairs")))
-    sharing_several = (
-        tally(["n_cycles"], by_cycles.where("n_cycles > 0"))
-        .withColumn("n", common_count("n_cycles"))
-        .select(fan_out(("n_common", "n_pairs"), ("n", "n_pairs"), (1, "-n * n_pairs")))
+    counts = overlaps.pairs.selectExpr("n_common AS n", "1 AS n_pairs")
+    if cohorts := overlaps.cohorts:
+        listed = cohorts.with_shared_hubs(graph, overlaps.pairs)
+        moved = listed.select(fan_out(("n", "n_pairs"), ("n_common", 1), ("n_shared", -1)))
+        counts = moved.union(cohorts.pair_counts())
+    sharing_several = tally(["n"], counts.where("n > 1")).select(
+        fan_out(("n_common", "n_pairs"), ("n", "n_pairs"), (1, "-n * n_pairs"))
     )
     all_wedges = graph.degrees.df.select(
         F.lit(1).alias("n_common"), choose2("degree").alias("n_pairs")
