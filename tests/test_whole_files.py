@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.helpers import assert_rows, edge_frame, lines_in, write_lines
 from tests.samples import MAX_ID
 from wedgework import cli
+from wedgework.jobs import export
 from wedgework.jobs.export import read_exported_edges
 
 
@@ -27,3 +30,19 @@ def test_an_export_is_renumbered_and_only_replaced_on_request(spark, tmp_path):
     assert sorted(lines_in(f"{tmp_path}/out/edges")) == ["1 2", "1 3"]
     exported = read_exported_edges(spark, f"{tmp_path}/out")
     assert_rows(exported, [("1 2", -1, 0), ("1 3", -1, MAX_ID)])
+
+
+def test_lines_come_back_as_spelled_and_a_stopped_export_is_refused(spark, tmp_path, monkeypatch):
+    output = f"{tmp_path}/out"
+    export.export_edge_list(edge_frame(spark, [(5, 7)]), output)
+    write_lines(tmp_path / "out" / "edges" / "more.txt", ["+1 02 note"])
+    assert_rows(read_exported_edges(spark, output), [("1 2", 5, 7), ("+1 02 note", 5, 7)])
+
+    def stopping(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(export, "_translated", stopping)
+    with pytest.raises(InterruptedError):
+        export.export_edge_list(edge_frame(spark, [(8, 9)]), output, overwrite=True)
+    with pytest.raises(ValueError, match="half replaced"):
+        read_exported_edges(spark, output)

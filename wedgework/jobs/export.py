@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework import filesystem
 from wedgework.jobs.outputs import check_outputs
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.plans.numbering import numbered
 from wedgework.plans.scratch import scratch_scope, store
 from wedgework.plans.sizes import Sized
-from wedgework.sources.edge_list import read_edge_list
+from wedgework.sources.edge_list import parse_edges, read_lines
 from wedgework.sources.tables import save_mode, write_table
 
+_PARTS, _MARKER = ("dictionary", "edges"), "_export-"
+
 
 def export_edge_list(edges: DataFrame, output: str, overwrite: bool = False) -> None:
     """Write the table ``dictionary`` (vertex, number) and the text files ``edges`` into ``output``.
 
     Numbers follow the order of the ids, without gaps. Each edge of the simple graph is one line,
-    with its smaller number first.
+    with its smaller number first. Once both are whole, each gets an empty file that names the run.
     """
     check_outputs(edges.sparkSession, edges.inputFiles(), [output], overwrite)
     with scratch_scope():
@@ -30,16 +35,23 @@ def export_edge_list(edges: DataFrame, output: str, overwrite: bool = False) ->
         lines = _translated(graph, Sized(stored, graph.degrees.n_rows), "number")
         text = lines.select(F.concat_ws(" ", "new_src", "new_dst"))
         text.write.mode(save_mode(overwrite)).text(f"{output}/edges")
+    marker = f"{_MARKER}{uuid4().hex}"
+    for part in _PARTS:
+        filesystem.touch(edges.sparkSession, f"{output}/{part}/{marker}")
 
 
 def read_exported_edges(spark: SparkSession, output: str) -> DataFrame:
-    """Each ``line`` of an export, with the ids ``src < dst`` that its dictionary gives."""
-    graph = Graph(store(read_edge_list(spark, f"{output}/edges")))
+    """Each ``line`` of an export, with the ids ``src < dst`` that its dictionary gives.
+
+    Raises ValueError unless the dictionary and the edges come from one finished run.
+    """
+    listings = (set(filesystem.list_names(spark, f"{output}/{part}")) for part in _PARTS)
+    if not any(name.startswith(_MARKER) for name in set.intersection(*listings)):
+        raise ValueError(f"The export in {output} is unfinished or half replaced.")
+    graph = Graph(store(parse_edges(read_lines(spark, f"{output}/edges"), keep=["line"])))
     dictionary = spark.read.parquet(f"{output}/dictionary")
     ids = Sized(dictionary, dictionary.count()).select(id="vertex", vertex="number")
-    return _translated(graph, ids, "id").selectExpr(
-        "concat_ws(' ', src, dst) AS line", "new_src AS src", "new_dst AS dst"
-    )
+    return _translated(graph, ids, "id").selectExpr("line", "new_src AS src", "new_dst AS dst")
 
 
 def _translated(graph: Graph, dictionary: Sized, column: str) -> DataFrame:
