@@ -11,6 +11,7 @@ from typing import NoReturn
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from wedgework.jobs.audit import audit_reports
 from wedgework.jobs.export import export_edge_list
 from wedgework.jobs.outputs import check_outputs
 from wedgework.jobs.reports import ReportOptions, run_quadrilateral_report, run_triangle_report
@@ -18,6 +19,7 @@ from wedgework.jobs.tables import build_motif_tables, load_edge_list, load_whole
 from wedgework.motifs import MODES
 from wedgework.queries.catalog import all_queries
 from wedgework.session import get_session
+from wedgework.sources.edge_list import read_edge_list
 from wedgework.sources.tables import write_table
 from wedgework.streaming.base import change_stream, line_stream
 from wedgework.streaming.estimate import TriangleEstimateStream
@@ -80,6 +82,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_edge_list(spark.read.parquet(*args.input), args.output, args.overwrite)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    check_outputs(spark, [*args.input, *args.reports], [args.output], args.overwrite)
+    verdicts = audit_reports(read_edge_list(spark, args.input), args.reports)
+    write_table(verdicts, args.output, args.overwrite).groupBy("kind", "verdict").count().show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, source = STREAMS[args.result]
     stream = source(spark, args.input, args.files_per_batch)
@@ -123,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--overwrite", action="store_true", help="replace an existing output")
     job = text_job("export", _export, "write a Parquet edge table as renumbered edge-list text")
     job.add_argument("--overwrite", action="store_true", help="replace an existing export")
+    job = text_job("audit", _audit, "write a table of what earlier reports got right and wrong")
+    job.add_argument("--reports", type=split_paths, required=True, help="their files or folders")
+    job.add_argument("--overwrite", action="store_true", help="replace an existing output")
 
     job = jobs.add_parser("stream", help="keep a result current while files arrive")
     job.add_argument("result", choices=STREAMS)

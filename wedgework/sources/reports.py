@@ -5,10 +5,11 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework import settings
+from wedgework.functions.rows import comma_separated
 from wedgework.operators.canonical import format_motifs
 from wedgework.plans.scratch import Stored, store
 from wedgework.sources.tables import save_mode
@@ -18,6 +19,7 @@ TRIANGLE_HEADER = "=== Unique Triangles ==="
 QUADRILATERAL_HEADER = "=== Unique Quadrilaterals ==="
 COUNT_FOOTER = "quadrilateral num: {}"
 TIME_FOOTER = "time cost: {}ms"
+_KINDS = {TRIANGLE_HEADER: ("triangle", 3), QUADRILATERAL_HEADER: ("quadrilateral", 4)}
 
 
 def write_triangle_report(
@@ -30,7 +32,7 @@ def write_triangle_report(
     to files that give the report when read in name order.
     """
     body = store(format_motifs(triangles))
-    _write(TRIANGLE_HEADER, body, [], path, overwrite, single_file)
+    write_report(TRIANGLE_HEADER, body, [], path, overwrite, single_file)
     body.discard()
     return body.n_rows
 
@@ -51,19 +53,58 @@ def write_quadrilateral_report(
     body = store(format_motifs(quadrilaterals))
     elapsed = round(1000 * (time.monotonic() - started))
     footers = [COUNT_FOOTER.format(body.n_rows), TIME_FOOTER.format(elapsed)]
-    _write(QUADRILATERAL_HEADER, body, footers, path, overwrite, single_file)
+    write_report(QUADRILATERAL_HEADER, body, footers, path, overwrite, single_file)
     body.discard()
     return body.n_rows
 
 
-def _write(
+def read_report(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The kind of a report, "triangle" or "quadrilateral", and each motif ``line`` of it.
+
+    The files of a folder count in name order. One parallel scan checks the report, and raises
+    ValueError if it has no header, a malformed line, or a missing or wrong quadrilateral count.
+    """
+    place = "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    lines = spark.read.text(path).selectExpr("value AS line", f"{place} AS place")
+    lines = lines.withColumn("shape", _shape(F.col("line")))
+    first, last = F.expr("min((place, line)) AS first"), F.expr("max(place) AS last")
+    summary = lines.groupBy("shape").agg(F.count("*").alias("n"), first, last)
+    header, *others = sorted(summary.collect(), key=lambda part: part.first) or [None]
+    if not header or header.shape not in _KINDS:
+        raise ValueError(f"The report {path} has no header.")
+    kind, n_ids = _KINDS[header.shape]
+    motif, parts = str(n_ids), {part.shape: part for part in others}
+    footers = (COUNT_FOOTER, TIME_FOOTER) if header.shape == QUADRILATERAL_HEADER else ()
+    for part in (header, *others):
+        if part.shape != motif and (part.n > 1 or part.shape not in (header.shape, *footers)):
+            raise ValueError(f"The report {path} has a malformed line: {part.first.line[:200]!r}")
+    if footers:
+        body, count = parts.get(motif), parts.get(COUNT_FOOTER)
+        due = COUNT_FOOTER.format(body.n if body else 0)
+        if not count or count.first.line != due or count.last < (body or header).last:
+            raise ValueError(f"The report {path} does not end with its count, {due!r}.")
+    return kind, lines.where(F.col("shape") == motif).select("line")
+
+
+def _shape(line: Column) -> Column:
+    """The number of ids on a motif line, the format of a fixed line, and null for any other."""
+    ids = F.split(line, ",").try_cast("array<bigint>")
+    is_motif = F.size(ids).isin(3, 4) & (comma_separated(ids) == line)
+    shape = F.when(is_motif, F.size(ids).cast("string"))
+    for fixed in (*_KINDS, COUNT_FOOTER, TIME_FOOTER):
+        shape = shape.when(line.rlike(rf"\A{fixed.format('[0-9]+')}\z"), fixed)
+    return shape
+
+
+def write_report(
     header: str,
     body: Stored,
     footers: Sequence[str],
     path: str,
-    overwrite: bool,
-    single_file: bool,
+    overwrite: bool = False,
+    single_file: bool = True,
 ) -> None:
+    """Write finished lines between a header and footers, as ``write_triangle_report`` does."""
     arrange = _in_one_file if single_file else _in_many_files
     lines = arrange(header, body, footers).select(F.explode("lines"))
     lines.write.option("maxRecordsPerFile", 0).mode(save_mode(overwrite)).text(path)
