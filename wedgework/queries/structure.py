@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wedgework.functions.rows import comma_separated
 from wedgework.operators import (
@@ -11,13 +10,15 @@ from wedgework.operators import (
     communities,
     components,
     dense_subgraph,
+    detours,
+    distances,
+    inference,
     partition,
     peeling,
     ranking,
 )
 from wedgework.operators.graph import Graph
-from wedgework.operators.patterns import Pattern, find_pattern
-from wedgework.plans.tally import union_all
+from wedgework.operators.patterns import Pattern, find_patterns
 from wedgework.queries.common import ACCOUNT_GRAPH_CTES, account_graph
 from wedgework.sources.tables import read_table
 
@@ -72,14 +73,24 @@ def cycle_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wheel, fan and prism among the accounts."""
-    graph = account_graph(spark, data_dir)
-    members = comma_separated("members").alias("members")
-    return union_all(
-        *(
-            find_pattern(graph, pattern).select(F.lit(name).alias("pattern"), members)
-            for name, pattern in PATTERNS.items()
-        )
-    )
+    found = find_patterns(account_graph(spark, data_dir), PATTERNS)
+    return found.withColumn("members", comma_separated("members"))
+
+
+def edge_shortest_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest cycle through each link of the mesh, which shows the detour if it fails."""
+    return detours.shortest_cycles(Graph.from_edges(read_table(spark, data_dir, "mesh_edges")))
+
+
+def path_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many steps apart the accounts are, up to the exact diameter."""
+    return distances.path_length_profile(account_graph(spark, data_dir))
+
+
+def segment_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's declared segment, or else the one that its closest ties suggest."""
+    profiles = read_table(spark, data_dir, "vertex_profiles")
+    return inference.infer_segments(account_graph(spark, data_dir), profiles)
 
 
 def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
