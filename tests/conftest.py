@@ -11,6 +11,7 @@ from tests import samples
 from tests.brute_force import PlainGraph
 from tests.helpers import SALTED, edge_frame, table_rows
 from wedgework import Graph
+from wedgework.plans import scratch
 from wedgework.session import get_session, overridden
 
 # The tests run thousands of tiny jobs, on which the JVM's optimizing compiler is wasted.
@@ -45,6 +46,19 @@ def any_plan(spark, plan_settings):
         yield spark
 
 
+@pytest.fixture
+def stored(monkeypatch) -> list[scratch.Stored]:
+    """Every scratch table that the test writes."""
+    tables, write = [], scratch._write
+
+    def recording(*arguments):
+        tables.append(write(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    return tables
+
+
 @pytest.fixture(scope="module")
 def prepared_zoo(spark, plan_settings) -> Graph:
     return Graph.from_edges(edge_frame(spark, samples.ZOO))

@@ -7,7 +7,6 @@ from itertools import combinations, product
 from math import comb
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import PlainGraph, line
@@ -16,24 +15,10 @@ from tests.samples import clique, random_graph
 from wedgework import Graph, TwoSidedGraph, settings
 from wedgework.operators import cliques, cohorts, overlap, peeling, similarity, temporal
 from wedgework.operators.lockstep import lockstep_blocks
-from wedgework.plans import scratch
 from wedgework.session import overridden
 from wedgework.sources.tables import CHANGES
 
 
-@pytest.fixture
-def stored(monkeypatch) -> list[scratch.Stored]:
-    """Every scratch table that the test writes."""
-    tables, write = [], scratch._write
-
-    def recording(*arguments):
-        tables.append(write(*arguments))
-        return tables[-1]
-
-    monkeypatch.setattr(scratch, "_write", recording)
-    return tables
-
-
 def test_shared_pairs_of_a_block_cost_about_their_common_neighbors(spark):
     block = Graph.from_edges(edge_frame(spark, product(range(100), range(100, 200))))
     n_common = 2 * comb(100, 2) * 100

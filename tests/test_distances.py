@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import PlainGraph
 from tests.helpers import assert_rows, edge_frame, frame, rows_of
-from tests.samples import MAX_ID, MIN_ID, clique
+from tests.samples import MAX_ID, MIN_ID, ZOO, clique, random_graph
 from wedgework import Graph
 from wedgework.operators.detours import shortest_cycles
 from wedgework.operators.distances import path_length_profile
@@ -27,6 +28,7 @@ RINGS = [
     *((0, leaf) for leaf in range(30, 35)),
     (40, 41),
 ]
+SPARSE = random_graph(Random(4), range(100, 190), 0.03)
 
 
 def distances(graph: PlainGraph, sources) -> dict[int, int]:
@@ -65,30 +67,44 @@ def test_shortest_cycles(spark):
         detour = distances(PlainGraph(edges - {(src, dst)}), [src]).get(dst)
         return detour and detour + 1
 
-    edges = PlainGraph(RINGS).edges
+    edges = PlainGraph(RINGS + SPARSE).edges
     expected = [(*edge, length(*edge)) for edge in edges]
-    assert {row[2] for row in expected} == {None, 3, 4, 5, 6, 9}
-    assert_rows(shortest_cycles(Graph.from_edges(edge_frame(spark, RINGS))), expected)
+    assert {row[2] for row in expected} >= {None, *range(3, 10)}
+    assert_rows(shortest_cycles(Graph.from_edges(edge_frame(spark, edges))), expected)
 
 
-def test_infer_segments(zoo, plain_zoo):
-    random, spellings = Random(2), ["b", " B ", "É", "é ", "e", "\tb", "", " ", None]
-    profiles = [(v, random.choice(spellings)) for v in sorted(plain_zoo.neighbors)[::5]]
+def test_infer_segments(any_plan):
+    plain, random = PlainGraph(ZOO + [(-a, -b) for a, b in SPARSE]), Random(2)
+    spellings = ["b", " B ", "É", "é ", "e", "\tb", "", " ", None]
+    profiles = [(v, random.choice(spellings)) for v in sorted(plain.neighbors)[::7]]
     segments = {v: name for v, s in profiles if (name := (s or "").strip(" ").lower())}
-    hops = distances(plain_zoo, segments)
+    hops = distances(plain, segments)
     for vertex in (v for v in hops if hops[v]):
         votes = Counter()
-        for x in plain_zoo.around(vertex):
+        for x in plain.around(vertex):
             if hops[x] < hops[vertex]:
-                votes[segments[x]] += 1 + len(plain_zoo.common(vertex, x))
+                votes[segments[x]] += 1 + len(plain.common(vertex, x))
         segments[vertex] = max(sorted(votes), key=votes.get)
-    assert max(hops.values()) > 1
+    assert max(hops.values()) > 3
+    graph = Graph.from_edges(edge_frame(any_plan, plain.edges))
     assert_rows(
-        infer_segments(zoo, frame(zoo.spark, [*profiles, (10**9, "far")], PROFILES)),
-        [(v, segments.get(v), hops.get(v)) for v in plain_zoo.neighbors],
+        infer_segments(graph, frame(any_plan, [*profiles, (10**9, "far")], PROFILES)),
+        [(v, segments.get(v), hops.get(v)) for v in plain.neighbors],
     )
 
 
+def test_long_chains_take_few_passes(spark, stored):
+    ring, chord = [*range(3000), 0], [0, *range(3000, 3499), 1000]
+    island = [*range(-700, 0), -700]
+    graph = Graph.from_edges(edge_frame(spark, chain(*map(pairwise, (ring, chord, island)))))
+    cycles = shortest_cycles(graph).groupBy("cycle_length").count()
+    assert_rows(cycles, [(700, 700), (1500, 1500), (2500, 2000)])
+    inferred = infer_segments(graph, frame(spark, [(400, "b"), (2000, "a")], PROFILES))
+    expected = [("a", 1501, 800), ("b", 1998, 799), (None, 700, None)]
+    assert_rows(inferred.groupBy("segment").agg(F.count("*"), F.max("hops")), expected)
+    assert len(stored) < 250
+
+
 def test_an_empty_graph(spark):
     graph = Graph.from_edges(edge_frame(spark, [(1, 1)]))
     assert_rows(path_length_profile(graph), [])

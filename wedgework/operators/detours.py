@@ -1,7 +1,8 @@
 """The shortest cycle through each edge: one more than the detour if that edge fails.
 
-Triangles and four-cycles settle most edges without a search, and bridges have no cycle. For each
-other edge, a search spreads from both ends at once, inside the edge's block, until the two meet.
+Triangles and four-cycles settle most edges without a search, and bridges have no cycle. The edges
+of a chain lie on the same cycles, so a chain is searched once, and is one step in other searches.
+A search spreads from both ends of its chain, inside its block, until no shorter way can be left.
 """
 
 from __future__ import annotations
@@ -9,60 +10,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.rows import fan_out
+from wedgework.functions.rows import fan_out, in_order
 from wedgework.operators.blocks import cycle_blocks
+from wedgework.operators.chains import follow_chains, passing_vertices
 from wedgework.operators.cycles import cycle_sides, cycle_wedges, hot_diagonals
 from wedgework.operators.edges import EDGE
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import ARC, Graph, both_ways
 from wedgework.operators.triangles import triangle_sides
-from wedgework.plans.scratch import Stored, concatenated, scratch_scope, store
+from wedgework.plans.scratch import concatenated, scratch_scope, store
+from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, all_matches, lookup
 from wedgework.plans.tally import union_all
 
+_BLOCK = ("block_src", "block_dst")
+_SEARCH = (*_BLOCK, "chain")
+_WAYS = ("out", "back")
+
 
 def shortest_cycles(graph: Graph) -> DataFrame:
     """One row (src, dst, cycle_length) per edge. The length is null for an edge on no cycle."""
     with scratch_scope() as keep:
-        blocks = cycle_blocks(graph).selectExpr(*EDGE, "is_bridge", "block_src", "block_dst")
         squares = cycle_sides(cycle_wedges(graph, hot_diagonals(graph)))
         facts = union_all(
-            blocks,
+            cycle_blocks(graph).select(*EDGE, *_BLOCK, "is_bridge"),
             triangle_sides(graph).selectExpr(*EDGE, "3 AS cycle_length"),
             squares.selectExpr(*EDGE, "4 AS cycle_length"),
         )
         known = (F.min(name).alias(name) for name in facts.columns if name not in EDGE)
         edges = store(facts.groupBy(*EDGE).agg(*known)).df
-        on_cycles = edges.where("NOT is_bridge").drop("is_bridge")
-        arcs = store(both_ways(on_cycles.drop("cycle_length")))
-        longer = _searched(on_cycles.where("cycle_length IS NULL").drop("cycle_length"), arcs)
+        longer = _longer_cycles(both_ways(edges.where("NOT is_bridge").drop("is_bridge")))
         settled = edges.where("is_bridge OR cycle_length IS NOT NULL").select(*longer.columns)
         return keep(settled.union(longer)).df
 
 
-def _searched(edges: DataFrame, arcs: Stored) -> DataFrame:
-    """Each pass keeps just the last two rings of vertices around each end, with their distances."""
-    ends = fan_out(("vertex", "from_src", "from_dst"), ("src", 0, "NULL"), ("dst", "NULL", 0))
-    balls, found, spent = edges.select("*", ends), [], None
+def _longer_cycles(arcs: DataFrame) -> DataFrame:
+    """Fill in each missing ``cycle_length``. A chain is named by the smaller of its last arcs."""
+    inner = passing_vertices(arcs, _BLOCK).where("vertex != block_src")
+    walks = store(follow_chains(arcs, inner, _BLOCK))
+    edges = store(
+        walks.df.where("cycle_length IS NULL")
+        .groupBy(*_BLOCK, *in_order(*ARC))
+        .agg(*map(F.expr, ("min((end, before)) chain", "max(end) goal", "sum(length) - 1 n_edges")))
+    ).df
+    chain = "least((end, before), (vertex AS end, neighbor AS before))"
+    steps = walks.select(*_BLOCK, "vertex", "end", "length", via=chain)
+    searches = edges.select(*_SEARCH, "goal", "n_edges").distinct()
+    long = HotKeys.counted(searches, ["chain"], "n_edges")
+    return lookup(edges, _detours(searches, steps), ["chain"], hot=long).selectExpr(
+        *EDGE, "int(n_edges + detour) AS cycle_length"
+    )
+
+
+def _detours(searches: DataFrame, steps: Sized) -> Sized:
+    """One row per ``chain`` with the shortest ``detour`` between its ends.
+
+    Each vertex has its distances ``out`` from one end and ``back`` from the other. It passes one on
+    when that has just fallen, and is less than half the best detour so far.
+    """
+    ends = fan_out(("vertex", *_WAYS), ("chain.end", "0L", "NULL"), ("goal", "NULL", "0L"))
+    offers = searches.select(*_SEARCH, ends, *(F.expr(f"bigint(NULL) was_{way}") for way in _WAYS))
+    fallen = [f"nullif({way}, was_{way})" for way in _WAYS]
+    balls, passes = Sized(offers), []
     while True:
-        radius = len(found)
-        rim = balls.where(f"coalesce(from_src, from_dst) = {radius}")
-        reached = (
-            all_matches(rim, arcs, ["block_src", "block_dst", "vertex"])
-            .where("neighbor NOT IN (src, dst)")
-            .selectExpr(*edges.columns, "neighbor", "from_src + 1", "from_dst + 1")
+        shortest = (F.min(name).alias(name) for way in _WAYS for name in (way, f"was_{way}"))
+        spent, balls = balls, store(offers.groupBy(*_SEARCH, "vertex").agg(*shortest))
+        spent.discard()
+        progress = "min(out + back) detour", f"min(least({', '.join(fallen)})) rim", "count(*) n"
+        states = store(
+            balls.df.groupBy("chain")
+            .agg(*map(F.expr, progress))
+            .selectExpr("*", "coalesce(2 * rim < detour, rim IS NOT NULL) AS is_open"),
+            n_open="count_if(is_open)",
         )
-        grown = store(
-            balls.where(f"coalesce(from_src, from_dst) >= {radius - 1}")
-            .union(reached)
-            .groupBy(*edges.columns, "vertex")
-            .agg(F.min("from_src").alias("from_src"), F.min("from_dst").alias("from_dst"))
+        passes.append(states)
+        if not states.metrics["n_open"]:
+            done = concatenated(passes).where("NOT is_open").select("chain", "detour")
+            return Sized(done, passes[0].n_rows)
+        wide = HotKeys.counted(states.df, ["chain"], "n")
+        live = lookup(balls.df, states.where("is_open"), ["chain"], hot=wide)
+        news = (f"IF(2 * {x} >= detour, NULL, {x}) AS {way}" for x, way in zip(fallen, _WAYS))
+        rim = live.selectExpr(*_SEARCH, "vertex", *news).dropna("all", subset=_WAYS)
+        offers = union_all(
+            live.selectExpr(*_SEARCH, "vertex", *_WAYS, "out AS was_out", "back AS was_back"),
+            all_matches(rim, steps, [*_BLOCK, "vertex"])
+            .where("via != chain")
+            .selectExpr(*_SEARCH, "end AS vertex", "out + length AS out", "back + length AS back"),
         )
-        if spent:
-            spent.discard()
-        lengths = F.expr("min(from_src + from_dst) + 1 AS cycle_length"), F.count("*").alias("n")
-        found.append(store(grown.df.groupBy(*EDGE).agg(*lengths), n_met="count(cycle_length)"))
-        if found[-1].metrics["n_met"] == found[-1].n_rows:
-            return concatenated(found).dropna().drop("n")
-        unmet = found[-1].where("cycle_length IS NULL").select(*EDGE)
-        wide = HotKeys.counted(found[-1].df, EDGE, "n")
-        spent, balls = grown, lookup(grown.df, unmet, EDGE, "left_semi", wide)

@@ -1,41 +1,74 @@
-"""Fill in a category that only some vertices declare, from the inside out."""
+"""Fill in a category that only some vertices declare, from the inside out.
+
+Only a *junction*, an undeclared vertex with three or more neighbors, can change what it passes on.
+The junctions are settled in order of distance, with each chain between them as one step. All other
+vertices then read their votes off the ends of their chains.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.operators.chains import follow_chains, passing_vertices
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import labeled_with_support
-from wedgework.plans.scratch import concatenated, scratch_scope, store
+from wedgework.plans.scratch import Stored, concatenated, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import lookup
 
 
 def infer_segments(graph: Graph, profiles: DataFrame) -> DataFrame:
-    """One row (vertex, segment, hops) per vertex, from ``profiles`` with one per (vertex, segment).
+    """One row (vertex, segment, hops) per vertex, from ``profiles`` with a row per ``vertex``.
 
     Declared segments are lower-cased and trimmed of spaces, and an empty one is none. ``hops`` is
     the distance to the nearest. The neighbors one hop nearer vote for their segments, each with 1
     plus the triangles on its edge, and ties go to the first segment in code point order. Both
     results are null where no declared segment can be reached.
-
-    A pass settles one more hop, and keeps only the arcs into vertices that are still open.
     """
-    declared = profiles.selectExpr("vertex", "lower(trim(segment)) AS segment", "0 AS hops")
+    declared = profiles.selectExpr("vertex", "lower(trim(segment)) AS segment", "0L AS hops")
     with scratch_scope() as keep:
-        arcs = Sized(labeled_with_support(graph).arcs.select("vertex", "neighbor", "label"))
-        levels = [store(declared.where("segment != ''"))]
-        while levels[-1].n_rows:
-            spent, arcs = arcs, store(graph.attach(arcs.df, levels[-1], "vertex", "left_anti"))
-            spent.discard()
-            winners = (
-                graph.attach(arcs.df, levels[-1], "neighbor", segment="segment")
-                .groupBy("vertex", "segment")
-                .agg(F.expr("sum(label + 1) AS votes"))
-                .groupBy("vertex")
-                .agg(F.expr("min((-votes, segment)).segment AS segment"))
-            )
-            levels.append(store(winners.withColumn("hops", F.lit(len(levels)))))
+        declared = store(declared.where("segment != ''"))
+        arcs = labeled_with_support(graph).arcs.selectExpr(
+            *("vertex", "neighbor", "label + 1 AS votes"),
+            "IF(vertex < neighbor, src_degree, dst_degree) > 2 AS is_junction",
+        )
+        arcs = store(graph.attach(arcs, declared, "vertex", "left_anti")).df
+        walks = store(follow_chains(arcs, passing_vertices(arcs)).drop("neighbor", "before")).df
+        settled = _with_junctions(graph, declared, walks.where("is_junction"))
+        others = _winners(_heard(graph, walks.where("NOT is_junction"), settled, "inner"))
         vertices = graph.degrees.df.select("vertex")
-        return keep(lookup(vertices, Sized(concatenated(levels)), ["vertex"], "left")).df
+        found = lookup(vertices, Sized(settled.df.union(others)), ["vertex"], "left")
+        return keep(found.withColumn("hops", F.col("hops").cast("int"))).df
+
+
+def _with_junctions(graph: Graph, declared: Stored, walks: DataFrame) -> Sized:
+    """A pass settles the nearest junctions, and keeps the walks of those that are still open."""
+    levels, waiting = [declared], Sized(walks)
+    rows = _heard(graph, walks, declared, "left")
+    while True:
+        spent, waiting = waiting, store(rows, nearest="min(hops)")
+        spent.discard()
+        if waiting.metrics["nearest"] is None:
+            n_bytes = sum(level.column_bytes["segment"] for level in levels)
+            return Sized(concatenated(levels), sum(t.n_rows for t in levels), {"segment": n_bytes})
+        levels.append(store(_winners(waiting.df.where(f"hops = {waiting.metrics['nearest']}"))))
+        rest = graph.attach(waiting.df, levels[-1], "vertex", "left_anti")
+        silent = rest.where("hops IS NULL").drop("segment", "hops")
+        rows = _heard(graph, silent, levels[-1], "left").unionByName(rest.where("hops IS NOT NULL"))
+
+
+def _heard(graph: Graph, walks: DataFrame, settled: Sized, how: str) -> DataFrame:
+    """Add the ``segment`` of each walk's end, and the ``hops`` to a declared one by that walk."""
+    rows = graph.attach(walks, settled, "end", how, segment="segment", hops="hops")
+    return rows.withColumn("hops", F.expr("hops + length"))
+
+
+def _winners(walks: DataFrame) -> DataFrame:
+    return (
+        walks.groupBy("vertex", "hops", "segment")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("vertex")
+        .agg(F.expr("min((hops, -votes, segment)) AS best"))
+        .select("vertex", "best.segment", "best.hops")
+    )
