@@ -10,11 +10,12 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.brute_force import PlainGraph, line
-from tests.helpers import assert_rows, edge_frame, frame, most_rows_built
+from tests.helpers import assert_rows, edge_frame, frame, most_rows_built, operators_run
 from tests.samples import clique, random_graph
 from wedgework import Graph, TwoSidedGraph, settings
 from wedgework.operators import cliques, cohorts, overlap, peeling, similarity, temporal
 from wedgework.operators.lockstep import lockstep_blocks
+from wedgework.plans import scratch
 from wedgework.session import overridden
 from wedgework.sources.tables import CHANGES
 
@@ -105,3 +106,20 @@ def test_late_passes_of_peeling_write_only_what_fell(spark, stored):
     assert_rows(peeling.core_numbers(graph).groupBy("core").count(), [(1, 6), (59, 60)])
     _, cells, *passes = (table.n_rows for table in stored)
     assert cells == graph.edges.n_rows and len(passes) >= 5 and max(passes) <= 2
+
+
+def test_late_passes_of_peeling_skip_the_settled_cells(spark, monkeypatch):
+    # A star is settled at once, while a ladder crumbles from its ends.
+    ladder = [(~i, ~(i + 2)) for i in range(14)] + [(~i, ~(i + 1)) for i in range(0, 16, 2)]
+    star = spark.range(1, 400_000).selectExpr("0L AS src", "id AS dst")
+    graph = Graph.from_edges(star.union(edge_frame(spark, ladder)))
+    n_scanned, write = [], scratch._write
+
+    def measuring(df, metrics):
+        n_scanned.append(max(n for name, n in operators_run(df.select("*")) if "Scan" in name))
+        return write(df, metrics)
+
+    monkeypatch.setattr(scratch, "_write", measuring)
+    assert_rows(peeling.core_numbers(graph).groupBy("core").count(), [(1, 400_000), (2, 16)])
+    _, _, first, *later = n_scanned
+    assert first == graph.edges.n_rows and len(later) >= 3 and max(later) < first / 2

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 from tests.brute_force import PlainGraph
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, edge_frame, rows_of
+from wedgework import Graph
 from wedgework.operators import communities, components, dense_subgraph, partition, peeling, ranking
 
 
@@ -24,6 +26,15 @@ def test_core_numbers(zoo, plain_zoo):
     assert_rows(peeling.core_numbers(zoo), [(v, plain_zoo.degree(v), k) for v, k in cores.items()])
 
 
+def test_cores_that_crumble_slowly_above_settled_ones(spark):
+    random = Random(4)
+    edges = [(random.randrange(n), random.randrange(n)) for n in (900, 300) for _ in range(1200)]
+    plain = PlainGraph(edges)
+    cores = {v: k for k in range(1, 12) for v in plain.k_core(k).neighbors}
+    found = peeling.core_numbers(Graph.from_edges(edge_frame(spark, edges)))
+    assert_rows(found, [(v, plain.degree(v), k) for v, k in cores.items()])
+
+
 def test_truss_numbers(zoo, plain_zoo):
     trusses = {edge: k for k in range(2, 15) for edge in plain_zoo.k_truss(k).edges}
     assert_rows(peeling.truss_numbers(zoo), [(*edge, k) for edge, k in trusses.items()])

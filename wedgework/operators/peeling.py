@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import fan_out, in_order
@@ -26,8 +26,8 @@ from wedgework.plans.skew import HotKeys, lookup
 _NO_CEILING = 2**31 - 1
 # Peeling has stalled if the number of falling cells has not halved in this many passes.
 STALLED_PASSES = 10
-# The cells are only rewritten once this share of them has fallen since the last time.
-_REWRITE_SHARE = 1 / 16
+# The cells are only rewritten once this share of the members has fallen since the last time.
+_REWRITE_SHARE = 1 / 8
 _MAX_DROP_TABLES = 16
 
 
@@ -62,107 +62,114 @@ class _Peeling:
     Levels start from ``ceiling``, and cells that fall below ``floor`` are dropped. A pass writes
     only its *drops*: the members that fell, with their new ``cap``. Later passes lay them over the
     stored cells as they scan those.
+
+    If no member falls below some level in one pass, none ever will. The cells up to that level are
+    then *settled*. Cells are stored in order of level, so later scans skip the settled ones.
     """
 
-    def __init__(self, cells: DataFrame, floor: int = 0, ceiling: int = _NO_CEILING):
-        self._members, self._floor = cells.columns, floor
-        self._cells = cells.withColumn("level", F.lit(ceiling))
+    def __init__(self, cells: DataFrame, floor: int = 1, ceiling: int = _NO_CEILING):
+        self._members, self._floor, self._settled = cells.columns, floor, floor - 1
+        self._cells = self._fallen = cells.withColumn("level", F.lit(ceiling))
         self._scope = current_scope()
         self._base = Sized(self._cells)
         self._drops: list[Stored] = []
-        self._fallen = self._base
         self._sizes = store(self._incidences(self._cells).groupBy("member").count())
         self._busy = HotKeys.counted(self._sizes.df, ["member"], "count")
 
     def run(self) -> DataFrame:
         """One row (member, n_cells, level) per member that has cells left."""
-        self._rewrite(self._lowered(self._cells, self._sizes.select("member", cap="count")))
-        n_fallen = [self._fallen.n_rows]
+        n_fallen = [self._rewrite(self._sizes.select("member", was="int(NULL)", cap="count"))]
         while n_fallen[-1]:
             with scratch_scope():
-                drops = self._h_indexes()
+                drops = self._h_indexes(n_fallen[-1])
                 if len(n_fallen) > STALLED_PASSES and 2 * n_fallen[-1] > n_fallen[-STALLED_PASSES]:
-                    drops, n_fallen = _lowest_caps(drops.unionByName(self._domino_caps())), []
+                    drops, n_fallen = drops.unionByName(self._domino_caps()), []
                 n_fallen.append(self._apply(drops))
         return (
-            self._incidences(self._cells)
+            self._incidences(self._cells.where(f"level >= {self._floor}"))
             .groupBy("member")
             .agg(F.count("*").alias("n_cells"), F.max("level").alias("level"))
         )
 
+    @property
+    def _open_cells(self) -> DataFrame:
+        return self._cells.where(f"stored_level > {self._settled}")
+
     def _incidences(self, cells: DataFrame) -> DataFrame:
         return cells.selectExpr(f"explode(array({', '.join(self._members)})) AS member", "level")
 
     def _apply(self, drops: DataFrame) -> int:
         """Take in rows (member, cap, n_falling), and return at most how many cells fell."""
-        newest = self._scope.store(drops, n_falling="coalesce(sum(n_falling), 0)")
+        newest = self._scope.store(drops, n_falling="sum(n_falling)", lowest="min(cap)")
         if not newest.n_rows:
             return 0
+        self._settled, caps = newest.metrics["lowest"], self._caps_after(newest)
+        # Caps too many to broadcast would shuffle the cells on every scan.
+        if caps.n_rows >= _REWRITE_SHARE * self._sizes.n_rows or not caps.is_small:
+            return self._rewrite(caps)
+        self._cells = self._lowered(caps)
+        self._fallen = self._open_cells.where("fell")
+        return newest.metrics["n_falling"]
+
+    def _caps_after(self, newest: Stored) -> Sized:
+        """The ``cap`` of each member that fell since the last rewrite, and what it ``was``."""
         if len(self._drops) >= _MAX_DROP_TABLES:
-            merged = self._scope.store(self._earlier_caps().df, n_falling="sum(n_falling)")
-            self._replace_drops([merged])
-        before = self._base.df
+            merged = concatenated(self._drops).groupBy("member").agg(F.min("cap").alias("cap"))
+            self._replace_drops([self._scope.store(merged)])
+        rows = newest.df.selectExpr("member", "bigint(NULL) AS was", "cap")
         if self._drops:
-            before = self._lowered(before, self._earlier_caps())
-        after = self._lowered(before.where(f"level >= {self._floor}"), newest)
+            rows = rows.union(concatenated(self._drops).select("member", "cap", "cap"))
         self._drops.append(newest)
-        n_stale = sum(table.metrics["n_falling"] for table in self._drops)
-        # Caps too many to broadcast would shuffle the cells on every scan.
-        if n_stale >= _REWRITE_SHARE * self._base.n_rows or not self._earlier_caps().is_small:
-            self._rewrite(after)
-        else:
-            self._advance(after, newest.metrics["n_falling"])
-        return self._fallen.n_rows
-
-    def _earlier_caps(self) -> Sized:
-        return Sized(_lowest_caps(concatenated(self._drops)), sum(t.n_rows for t in self._drops))
+        lowest = rows.groupBy("member").agg(F.expr("min(was) AS was"), F.expr("min(cap) AS cap"))
+        return Sized(lowest, sum(table.n_rows for table in self._drops))
 
     def _replace_drops(self, tables: list[Stored]) -> None:
         for table in self._drops:
             table.discard()
         self._drops = tables
 
-    def _rewrite(self, cells: DataFrame) -> None:
-        spent, self._base = self._base, self._scope.store(cells, n_fallen="count_if(fell)")
+    def _rewrite(self, caps: Sized) -> int:
+        cells = self._lowered(caps).where(f"stored_level >= {self._floor}").drop("stored_level")
+        spent = self._base
+        self._base = self._scope.store(cells.sortWithinPartitions("level"), n="count_if(fell)")
         spent.discard()
         self._replace_drops([])
-        self._advance(self._base.df, self._base.metrics["n_fallen"])
-
-    def _advance(self, cells: DataFrame, n_fallen: int) -> None:
-        self._cells = cells.where(f"level >= {self._floor}")
-        self._fallen = Sized(cells.where("fell"), n_fallen)
+        self._cells = self._base.df.selectExpr("*", "level AS stored_level")
+        self._fallen = self._cells.where("fell")
+        return self._base.metrics["n"]
 
-    def _lowered(self, cells: DataFrame, caps: Sized) -> DataFrame:
-        """Lower each cell to the ``cap`` of each of its members, and note whether it ``fell``."""
+    def _lowered(self, caps: Sized) -> DataFrame:
+        """The stored cells under their members' caps, and whether each ``fell`` just now."""
+        cells = self._base.df
         for member in self._members:
-            named = caps.select(**{member: "member", f"{member}_cap": "cap"})
-            cells = lookup(cells, named, [member], "left", self._busy)
-        lowest = f"int(least(level, {', '.join(f'{member}_cap' for member in self._members)}))"
-        return cells.selectExpr(*self._members, f"{lowest} AS level", f"{lowest} < level AS fell")
+            named = {member: "member", f"{member}_was": "was", f"{member}_cap": "cap"}
+            cells = lookup(cells, caps.select(**named), [member], "left", self._busy)
+        before, now = (
+            f"int(least(level, {', '.join(f'{member}_{name}' for member in self._members)}))"
+            for name in ("was", "cap")
+        )
+        levels = "level AS stored_level", f"{now} AS level", f"{now} < {before} AS fell"
+        return cells.selectExpr(*self._members, *levels)
 
-    def _h_indexes(self) -> DataFrame:
+    def _h_indexes(self, n_fallen: int) -> DataFrame:
         """Drop members to the largest h for which they have h cells of level h or more.
 
-        Once few cells fall in a pass, only their members are looked at, and the cells are scanned
-        but no longer shuffled.
+        Once few cells fall in a pass, only their members are looked at, and the open cells are
+        scanned but no longer shuffled.
         """
-        incidences = self._incidences(self._cells)
-        shaken = Sized(
-            self._incidences(self._fallen.df).select("member"),
-            len(self._members) * self._fallen.n_rows,
-        )
+        incidences = self._incidences(self._open_cells)
+        shaken = Sized(self._incidences(self._fallen).drop("level"), len(self._members) * n_fallen)
         if shaken.n_rows < self._sizes.n_rows and shaken.is_small:
             incidences = lookup(incidences, shaken, ["member"], "left_semi")
         # The window sees one row per distinct level, not one per cell, so hubs do not weigh on it.
-        from_top = Window.partitionBy("member").orderBy(F.desc("level"))
         return (
             incidences.groupBy("member", "level")
             .count()
-            .withColumn("n_cells", F.sum("count").over(from_top))
+            .selectExpr("*", "sum(count) OVER (PARTITION BY member ORDER BY level DESC) n_cells")
             .groupBy("member")
             .agg(
-                F.expr("max(least(level, n_cells)) AS cap"),
-                F.expr("sum(if(n_cells < level, count, 0)) AS n_falling"),
+                F.expr(f"greatest(max(least(level, n_cells)), {self._settled}) AS cap"),
+                F.expr("sum(IF(n_cells < level, count, 0)) AS n_falling"),
             )
             .where("n_falling > 0")
         )
@@ -173,15 +180,16 @@ class _Peeling:
         A member with no cell to spare at its level falls as soon as one next to it does. So of
         each connected set of such members, all fall if any does.
         """
+        cells = self._open_cells.where(f"level > {self._settled}")
         frail = store(
-            self._incidences(self._cells)
+            self._incidences(cells)
             .groupBy("member", "level")
             .count()
             .groupBy("member")
             .agg(F.max("level").alias("level"), F.max_by("count", "level").alias("n_cells"))
             .where("n_cells <= level")
         )
-        ties = self._cells.select("level", fan_out("xy", *combinations(self._members, 2)))
+        ties = cells.select("level", fan_out("xy", *combinations(self._members, 2)))
         for end in "xy":
             ties = lookup(ties, frail.select(**{end: "member"}, own="level"), [end], hot=self._busy)
             ties = ties.where("own = level").drop("own")
@@ -190,9 +198,3 @@ class _Peeling:
         falling = store(chained.where("n_cells < level").select("root").distinct())
         toppled = lookup(chained, falling, ["root"], "left_semi", HotKeys.among(["root"], chained))
         return toppled.selectExpr("member", "level - 1 AS cap", "n_cells AS n_falling")
-
-
-def _lowest_caps(drops: DataFrame) -> DataFrame:
-    return drops.groupBy("member").agg(
-        F.min("cap").alias("cap"), F.sum("n_falling").alias("n_falling")
-    )
