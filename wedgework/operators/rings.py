@@ -6,7 +6,8 @@ it. Instead, each ring is cut open at its busiest vertex, the *top*, and found i
 1. From each top, and back to it, follow adds halfway round through less busy vertices. However many
    paths reach a vertex, they go on as a few *legs*, which hold only the best of their times.
 2. From the far side back, keep the adds from which some leg leads home in time.
-3. Spell out paths along those adds, and only while each still fits a leg that leads home.
+3. Spell out paths along those adds, and only while each still fits a leg that leads home. Where
+   many paths meet many adds, both are sorted by time into blocks, and only blocks that fit meet.
 
 A leg is a struct. ``n_breaks`` counts how often time fails to advance along it, which happens
 exactly once around a ring. ``departs`` and ``arrives`` are the times of its first and last add, and
@@ -25,12 +26,17 @@ from wedgework.functions.time import micros, period_number
 from wedgework.operators.changes import IS_ADD
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
+from wedgework.plans.numbering import numbered
 from wedgework.plans.scratch import Stored, scratch_scope, store
-from wedgework.plans.skew import all_matches
-from wedgework.plans.tally import union_all
+from wedgework.plans.sizes import Sized
+from wedgework.plans.skew import HotKeys, all_matches, lookup
+from wedgework.plans.tally import tally, union_all
 
 _MIN_EDGES = 3
 _SEARCH = ("period", "top")
+_STOP = (*_SEARCH, "src")
+# With no more paths or adds at a vertex than this, pairing them all is cheaper than sorting them.
+FEW_AT_A_STOP = 32
 _STEP = (
     "(0 AS n_breaks, add.at AS departs, add.at AS arrives, add.at AS earliest, add.at AS latest,"
     " array(src.id) AS passed)"
@@ -95,8 +101,8 @@ class _Search:
         )
         for place in range(2, self._max_edges + 1):
             longer = store(
-                all_matches(paths, moves.where(f"place = {place}"), [*_SEARCH, "src"])
-                .where(F.exists("rests", lambda rest: self._fit(F.col("leg"), rest)))
+                self._meetings(paths, moves.where(f"place = {place}"))
+                .where(self._any_fit("array(leg)", "rests"))
                 .withColumn("leg", _joined(F.col("leg"), step))
                 .selectExpr(*_SEARCH, "dst AS src", "array_append(adds, add) AS adds", "leg"),
                 n_open="count_if(src != top)",
@@ -107,6 +113,33 @@ class _Search:
                 break
         return union_all(*closed)
 
+    def _meetings(self, paths: DataFrame, moves: Sized) -> DataFrame:
+        """Each path with every move from its end that it fits, and with few others."""
+        ones = paths.selectExpr(*_STOP, "1 n_paths"), moves.df.selectExpr(*_STOP, "1 n_moves")
+        crowded = store(tally(_STOP, *ones).where(F.least("n_paths", "n_moves") > FEW_AT_A_STOP))
+        if not crowded.n_rows:
+            return all_matches(paths, moves, _STOP)
+        hot = HotKeys.counted(crowded.df, _STOP, "greatest(n_paths, n_moves)")
+        crowds = (lookup(rows, crowded, _STOP, "left_semi", hot) for rows in (paths, moves.df))
+        others = lookup(paths, crowded, _STOP, "left_anti", hot)
+        return union_all(all_matches(others, moves, _STOP), self._meetings_by_block(*crowds))
+
+    def _meetings_by_block(self, paths: DataFrame, moves: DataFrame) -> DataFrame:
+        """A row goes only to those blocks of the other side whose merged legs it fits."""
+        paths = _in_blocks(paths, "x", "leg.arrives", "leg.departs")
+        moves = _in_blocks(moves, "y", "add.at", "dst")
+        rests = moves.withColumn("leg", F.explode("rests"))
+        ours, theirs = self._legs_by(paths, "x"), self._legs_by(rests, "y")
+        tiles = store(all_matches(ours.df, theirs, _STOP).where(self._any_fit("x_legs", "y_legs")))
+        left = all_matches(paths, tiles, [*_STOP, "x"]).where(self._any_fit("array(leg)", "y_legs"))
+        right = all_matches(moves, tiles, [*_STOP, "y"]).where(self._any_fit("x_legs", "rests"))
+        left, right = (store(rows.drop("x_legs", "y_legs")) for rows in (left, right))
+        return all_matches(left.df, right, [*_STOP, "x", "y"])
+
+    def _legs_by(self, rows: DataFrame, block: str) -> Stored:
+        merged = self._merged(rows, "src", block)
+        return store(merged.groupBy(*_STOP, block).agg(F.expr(f"collect_list(leg) {block}_legs")))
+
     def _moves(self) -> Stored:
         """The adds that may stand at each ``place`` of a ring, and their legs home, ``rests``."""
         outward, homeward, step = self._outward(), self._homeward(), F.expr(_STEP)
@@ -152,6 +185,9 @@ class _Search:
         fitting = rows.where(self._fit(first, second))
         return store(fitting.withColumn("leg", _joined(first, second))).df
 
+    def _any_fit(self, firsts: str, seconds: str) -> Column:
+        return F.exists(F.expr(firsts), lambda a: F.exists(seconds, lambda b: self._fit(a, b)))
+
     def _fit(self, first: Column, second: Column) -> Column:
         """Whether one leg and then the other can be part of a ring."""
         both = _joined(first, second)
@@ -161,8 +197,8 @@ class _Search:
             & ~F.arrays_overlap(first.passed, second.passed).eqNullSafe(True)
         )
 
-    def _merged(self, rows: DataFrame, vertex: str) -> DataFrame:
-        """One leg per top, vertex, length and breaks, which fits wherever one of the merged did."""
+    def _merged(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """One leg per top, key, length and breaks, which fits wherever one of the merged did."""
         ids = (f"get(leg.passed, {i})" for i in range(self._max_edges - 1))
         sure = (f"IF(count({v}) = count(*) AND min({v}) = max({v}), min({v}), NULL)" for v in ids)
         best = F.expr(
@@ -171,10 +207,15 @@ class _Search:
             f" slice(array({', '.join(sure)}), 1, n_adds) AS passed) AS leg"
         )
         kinds = rows.selectExpr("*", "leg.n_breaks", "size(leg.passed) AS n_adds")
-        merged = kinds.groupBy(*_SEARCH, vertex, "n_breaks", "n_adds").agg(best)
+        merged = kinds.groupBy(*_SEARCH, *keys, "n_breaks", "n_adds").agg(best)
         return merged.drop("n_breaks", "n_adds")
 
 
+def _in_blocks(rows: DataFrame, block: str, *order: str) -> DataFrame:
+    """Cut the n rows at a stop into sqrt(n) blocks, so pairs of blocks are as few as rows."""
+    return numbered(rows, _STOP, order).selectExpr(*rows.columns, f"int(sqrt(position)) {block}")
+
+
 def _joined(first: Column, second: Column) -> Column:
     n_breaks = first.n_breaks + second.n_breaks + (first.arrives >= second.departs).cast("int")
     return F.struct(
