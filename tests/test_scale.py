@@ -16,7 +16,7 @@ from wedgework.functions.counting import WIDE_INTEGER, choose2, choose3
 from wedgework.operators import components, cycles, graphlets, peeling, similarity, triangles
 from wedgework.operators.paths import two_step_paths
 from wedgework.plans import scratch, skew
-from wedgework.plans.numbering import in_sorted_runs, numbered
+from wedgework.plans.numbering import in_sorted_runs, numbered, with_running_total
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, grid_join, lookup, pairs_within, with_group_size
 from wedgework.session import overridden
@@ -121,6 +121,15 @@ def test_an_edge_that_all_pairs_test_is_spread_over_the_tasks(spark):
         assert largest_share(two_step_paths(star, pairs)) < 0.3
 
 
+def test_the_running_total_of_a_hot_key_is_spread(spark):
+    rows = spark.range(6000).selectExpr("greatest(id DIV 25, 199) AS key", "id AS x", "3 AS amount")
+    expected = [(max(x // 25, 199), x, 3, 3 * (x if x < 5000 else x % 25) + 3) for x in range(6000)]
+    with overridden(spark, {**FIXED_PARTITIONS, "spark.sql.shuffle.partitions": "24"}):
+        totals = with_running_total(rows, ["key"], ["x"], "amount")
+        assert_rows(totals, expected)
+        assert largest_share(totals.where("total > 0")) < 0.3
+
+
 def test_every_hot_key_is_listed_however_many_there_are(spark):
     counts = spark.range(150_000).selectExpr("id AS key", "2000 AS n")
     assert HotKeys.counted(counts, ["key"], "n").df.count() == 150_000

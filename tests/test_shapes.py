@@ -10,15 +10,17 @@ from random import Random
 import pytest
 
 from tests.brute_force import PlainGraph, ascending, complete, edges_after, line
-from tests.helpers import assert_rows, edge_frame, frame
-from tests.samples import MAX_ID, MIN_ID, change_feed, random_graph
+from tests.helpers import FIXED_PARTITIONS, assert_rows, edge_frame, frame, largest_share
+from tests.samples import FEED_START, MAX_ID, MIN_ID, change_feed, random_graph
 from wedgework import Graph
+from wedgework.operators import rings as ring_search
 from wedgework.operators.blocks import cycle_blocks
 from wedgework.operators.communities import neighborhood_circles
 from wedgework.operators.history import triangle_history, triangles_as_of
 from wedgework.operators.patterns import Pattern, find_pattern
 from wedgework.operators.rings import time_ordered_rings
 from wedgework.queries.structure import PATTERNS
+from wedgework.session import overridden
 from wedgework.sources.tables import CHANGES
 
 VERTICES = [MIN_ID, *range(-1, 13), MAX_ID]
@@ -79,6 +81,11 @@ def test_time_ordered_rings(any_plan):
     assert_rows(time_ordered_rings(frame(any_plan, feed, CHANGES)), expected)
 
 
+def test_sorting_crowds_into_blocks_changes_no_ring(spark, monkeypatch):
+    monkeypatch.setattr(ring_search, "FEW_AT_A_STOP", 1)
+    test_time_ordered_rings(spark)
+
+
 def test_triangle_history(any_plan):
     feed = change_feed(6, VERTICES[:9], n_rows=400, minutes=600)
     moments = sorted({row[4] for row in feed if row[4]})
@@ -95,6 +102,16 @@ def test_triangle_history(any_plan):
     assert_rows(triangles_as_of(history, moments[4]), states[6])
 
 
+def test_the_history_of_an_edge_that_keeps_coming_and_going(spark):
+    times = [FEED_START + timedelta(seconds=i) for i in range(4000)]
+    feed = [(i, 1, 2, ("add", "remove")[i % 2], at, at) for i, at in enumerate(times)]
+    expected = [(1, 2, 3, i // 2 + 1, *times[i : i + 2]) for i in range(0, len(times), 2)]
+    with overridden(spark, FIXED_PARTITIONS):
+        history = triangle_history(edge_frame(spark, [(1, 3), (2, 3)]), frame(spark, feed, CHANGES))
+        assert_rows(history, expected)
+        assert largest_share(history) < 0.3
+
+
 def test_neighborhood_circles(zoo, plain_zoo):
     expected = []
     for vertex, around in plain_zoo.neighbors.items():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import fan_out
@@ -13,7 +13,7 @@ from wedgework.operators.changes import IS_ADD, valid_changes
 from wedgework.operators.edges import EDGE, simplify
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import ranked_triangles
-from wedgework.plans.numbering import numbered
+from wedgework.plans.numbering import numbered, with_running_total
 from wedgework.plans.scratch import store
 from wedgework.plans.skew import HotKeys, grid_join
 from wedgework.plans.tally import union_all
@@ -46,7 +46,7 @@ def triangle_history(starting_edges: DataFrame, changes: DataFrame) -> DataFrame
     """One row (v1, v2, v3, period_no, valid_from, valid_to) per maximal period of a triangle.
 
     A period includes its start and excludes its end, and null stands for an open one. One search
-    over all edges that ever existed serves all times.
+    over all edges that ever existed serves all times. No task needs all changes of a triangle.
     """
     flips = store(edge_flips(starting_edges, changes)).df
     ever = Graph(store(flips.groupBy(*EDGE).agg(F.expr("count(changed_at) > 0 AS label"))))
@@ -55,16 +55,21 @@ def triangle_history(starting_edges: DataFrame, changes: DataFrame) -> DataFrame
     sides = triangles.where("has_changed").select(
         *_CORNERS, fan_out(EDGE, ("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
     )
-    in_time = Window.partitionBy(*_CORNERS).orderBy("valid_from")
-    periods = (
+    steps = (
         grid_join(sides, flips, EDGE, HotKeys.among(EDGE, sides, flips))
-        .groupBy(*_CORNERS, F.col("changed_at").alias("valid_from"))
+        .groupBy(*_CORNERS, "changed_at")
         .agg(F.sum("step").alias("step"))
-        .withColumn("n_sides", F.sum("step").over(in_time))
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .where("n_sides = 3")
-        .withColumn("period_no", F.row_number().over(in_time))
-        .select(*_CORNERS, "period_no", "valid_from", "valid_to")
+        .where("step != 0")
+    )
+    counted = with_running_total(steps, _CORNERS, ["changed_at"], "step")
+    # A triangle appears and goes in turn, so every two of these turns make one period.
+    periods = (
+        numbered(counted.where("3 IN (total, total - step)"), _CORNERS, ["changed_at"])
+        .groupBy(*_CORNERS, F.expr("int(position DIV 2 + 1) AS period_no"))
+        .agg(
+            F.expr("max(IF(total = 3, changed_at, NULL)) AS valid_from"),
+            F.expr("max(IF(total < 3, changed_at, NULL)) AS valid_to"),
+        )
     )
     lasting = triangles.where("NOT has_changed").selectExpr(*_CORNERS, "1 AS period_no")
     return union_all(periods, lasting)

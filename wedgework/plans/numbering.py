@@ -1,4 +1,4 @@
-"""Number and repeat rows when one group may be too large for a task."""
+"""Number, sum up and repeat rows when one group may be too large for a task."""
 
 from __future__ import annotations
 
@@ -45,6 +45,27 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     )
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str
+) -> DataFrame:
+    """Add ``total``, the sum of a key's ``amount`` up to each row. No two may tie in ``order``.
+
+    As in ``numbered``, a large key is cut into sorted runs. Each starts from those before it.
+    """
+    run = [*keys, "_run"]
+    runs = store(in_sorted_runs(rows, *keys, *order).withColumn("_run", F.spark_partition_id())).df
+    earlier = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    carries = store(
+        runs.groupBy(*run)
+        .agg(F.sum(amount).alias("_sum"))
+        .select(*run, F.sum("_sum").over(earlier).alias("_carry"))
+        .where("_carry != 0")
+    )
+    own = F.sum(amount).over(Window.partitionBy(*run).orderBy(*order))
+    total = (own + F.coalesce("_carry", F.lit(0))).alias("total")
+    return lookup(runs, carries, run, "left").select(*rows.columns, total)
+
+
 def repeated(rows: DataFrame, times: str, most: int) -> DataFrame:
     """Each row as often as its column ``times`` says, which is at least 1 and at most ``most``.
 
