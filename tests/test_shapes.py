@@ -81,9 +81,9 @@ def test_time_ordered_rings(any_plan):
     assert_rows(time_ordered_rings(frame(any_plan, feed, CHANGES)), expected)
 
 
-def test_sorting_crowds_into_blocks_changes_no_ring(spark, monkeypatch):
+def test_sorting_crowds_into_blocks_changes_no_ring(any_plan, monkeypatch):
     monkeypatch.setattr(ring_search, "FEW_AT_A_STOP", 1)
-    test_time_ordered_rings(spark)
+    test_time_ordered_rings(any_plan)
 
 
 def test_triangle_history(any_plan):

@@ -52,14 +52,15 @@ def common_neighbor_witnesses(graph: Graph) -> DataFrame:
     Each end of a diagonal is a common neighbor of any two of its centers.
     """
     is_wide = F.col("n_centers") > min(_NARROW_DIAGONAL, graph.hub_degree)
-    wedges = store(cycle_wedges(graph, hot_diagonals(graph))).df
-    return union_all(
-        wedges.select(*in_order(*DIAGONAL, PAIR), "center"),
-        pairs_within(wedges.where(~is_wide).select(*WEDGE), DIAGONAL, "center", None).selectExpr(
-            "center1 AS u", "center2 AS v", "explode(array(far, top)) AS center"
-        ),
-        _pooled_witnesses(graph, wedges.where(is_wide)),
-    )
+    wedges = store(cycle_wedges(graph, hot_diagonals(graph)), n_wide=F.count_if(is_wide))
+    narrow = pairs_within(wedges.df.where(~is_wide).select(*WEDGE), DIAGONAL, "center", None)
+    parts = [
+        wedges.df.select(*in_order(*DIAGONAL, PAIR), "center"),
+        narrow.selectExpr("center1 AS u", "center2 AS v", "explode(array(far, top)) AS center"),
+    ]
+    if wedges.metrics["n_wide"]:
+        parts.append(_pooled_witnesses(graph, wedges.df.where(is_wide)))
+    return union_all(*parts)
 
 
 def _pooled_witnesses(graph: Graph, wedges: DataFrame) -> DataFrame:
