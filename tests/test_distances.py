@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, islice, pairwise
+from math import comb
 from random import Random
 
 import pytest
@@ -16,6 +17,8 @@ from wedgework import Graph
 from wedgework.operators.detours import shortest_cycles
 from wedgework.operators.distances import path_length_profile
 from wedgework.operators.inference import infer_segments
+from wedgework.operators.skeleton import Skeleton
+from wedgework.plans.sizes import Sized
 
 PROFILES = "vertex bigint, segment string"
 # Cycles of three to nine edges that share sides or a vertex, a bridge, a tail and an island.
@@ -62,6 +65,51 @@ def test_a_sampled_profile_is_close_and_finds_a_diameter_that_no_source_sees(spa
     assert found[-2][2] == found[-1][2] == 1 and len(found) == 8
 
 
+def stretched(edges, random: Random) -> list[tuple[int, int]]:
+    """Each edge or loop as a chain of new vertices, short or long."""
+    spare = iter(random.sample(range(1000, 9000), 8000))
+    chains = ([a, *islice(spare, random.choice([0, 1, 8, 9, 14, 31])), b] for a, b in edges)
+    return [edge for vertices in chains for edge in pairwise(vertices)]
+
+
+def test_searches_over_chains_find_every_distance(any_plan):
+    # Parallel chains, loops, tails, and a bare cycle. The way by the fewest steps is often longer.
+    random = Random(3)
+    edges = stretched([*clique(range(4)), (0, 1), (0, 1), (2, 2), (2, 2), (3, 4), (3, 5)], random)
+    edges += [*pairwise([0, *range(100, 120), 3]), *pairwise([0, 6, 7, 3]), (7, MAX_ID)]
+    edges += pairwise([*range(-12, 0), -12])
+    plain, anchors = PlainGraph(edges), [(110, 0), (-5, 1)]
+    depths = [(v, tag, d) for a, tag in anchors for v, d in distances(plain, [a]).items()]
+    sources = [(v, tag, i) for a, tag in anchors for i, v in enumerate(distances(plain, [a]))]
+    anchors = frame(any_plan, anchors, "vertex bigint, tag int")
+    graph = Graph.from_edges(edge_frame(any_plan, edges))
+    skeleton = Skeleton(graph, Sized(anchors.select("vertex"), 2))
+    assert_rows(skeleton.depths(anchors), depths)
+    found = Counter()
+    spans = skeleton.spans(frame(any_plan, sources, "vertex bigint, tag int, position bigint"))
+    for tag, first, last, n_pairs in rows_of(spans):
+        found.update({(tag, hops): n_pairs for hops in range(first, last + 1)})
+    pairs = ((tag, d) for v, tag, _ in sources for d in distances(plain, [v]).values() if d)
+    assert found == Counter(pairs) and len(sources) > 128
+
+
+def test_a_profile_of_long_chains_takes_few_passes(spark, stored):
+    edges = [*pairwise([*range(900), 0]), *pairwise([450, *range(1000, 2000)]), (0, -1), (0, -2)]
+    found = rows_of(path_length_profile(Graph.from_edges(edge_frame(spark, edges))))
+    expected = profile(PlainGraph(edges))
+    assert found == [(hops, n, pytest.approx(share, abs=0.02)) for hops, n, share in expected]
+    assert len(found) == 1451 and len(stored) < 100
+
+
+def test_the_diameter_of_a_long_path_needs_only_its_ends(spark, stored):
+    n = 50_000
+    graph = Graph.from_edges(spark.range(n).selectExpr("id AS src", "id + 1 AS dst"))
+    hops, _, shares = zip(*rows_of(path_length_profile(graph)), strict=True)
+    assert hops == tuple(range(1, n + 1)) and len(stored) < 100
+    beyond = (comb(n + 1 - h, 2) / comb(n + 1, 2) for h in hops)
+    assert max(abs(share + rest - 1) for share, rest in zip(shares, beyond, strict=True)) < 0.02
+
+
 def test_shortest_cycles(spark):
     def length(src: int, dst: int) -> int | None:
         detour = distances(PlainGraph(edges - {(src, dst)}), [src]).get(dst)
