@@ -20,6 +20,8 @@ from wedgework.llm.pivots import LARGEST_DISTANCE, CentroidIndex, Pivots
 
 VECTORS = "vec_id bigint, embedding array<double>"
 MALFORMED = [None, [], [1.0], [0.0] * 5000, [None, 0.0], [nan, 0.0], [0.0, -inf], [1e300, 0.0]]
+# Six steps, squared, just fit into 32 or 64 bits with the first of each pair, but not the next.
+GRID_STEPS = [1, 12345, 2**50 + 1, *(7723, 7724), *(506_166_749, 506_166_750)]
 
 
 def search(points, centroids, n_pivots: int):
@@ -27,8 +29,8 @@ def search(points, centroids, n_pivots: int):
     return CentroidIndex(centroids, pivots).nearest(points, pivots.distances(points))
 
 
-@settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.integers(0, 999), st.integers(1, 3), st.sampled_from([1, 12345, 2**50 + 1]))
+@settings(max_examples=700, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 999), st.integers(1, 3), st.sampled_from(GRID_STEPS))
 def test_rounding_never_rules_out_a_winner(seed, n_dimensions, step):
     # On a small grid many points lie on one circle or line, where the bound is attained.
     random = np.random.default_rng(seed)

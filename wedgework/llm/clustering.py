@@ -160,9 +160,11 @@ def _sum(index: Broadcast, batches: Batches) -> Iterator[Columns]:
     """A task's sums for each ``cell``, which is one component of one centroid."""
     high, low, n = np.zeros((3, *index.value.centroids.shape), np.int64)
     for rows, nearest in _searched(index.value, batches):
-        terms = *np.divmod(_matrix(rows["point"]), 1 << _LIMB_BITS), 1
-        for sums, term in zip((high, low, n), terms, strict=True):
-            np.add.at(sums, nearest.cluster, term)
+        points = _matrix(rows["point"])[np.argsort(nearest.cluster)]
+        clusters, sizes = np.unique(nearest.cluster, return_counts=True)
+        for sums, limbs in (high, points >> _LIMB_BITS), (low, points & ((1 << _LIMB_BITS) - 1)):
+            sums[clusters] += np.add.reduceat(limbs, np.cumsum(sizes) - sizes)
+        n[clusters] += sizes[:, None]
     cells = np.flatnonzero(n)
     yield {"cell": cells, "high": high.flat[cells], "low": low.flat[cells], "n": n.flat[cells]}
 

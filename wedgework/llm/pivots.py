@@ -11,6 +11,8 @@ components.
 
 from __future__ import annotations
 
+from functools import cached_property
+from itertools import permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -43,13 +45,13 @@ class Pivots:
 
     def lower_bounds(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """On the distance from each of our points to each of theirs, given their ``distances``."""
-        ours, theirs = ours.astype(float), theirs.astype(float)
-        bounds = np.zeros((len(ours), len(theirs)))
-        for p, q in zip(*np.triu_indices(len(self.points), 1), strict=True):
-            one, other = np.outer(ours[:, p], theirs[:, q]), np.outer(ours[:, q], theirs[:, p])
-            gap = np.abs(one - other) - _SLACK * (one + other)
-            np.maximum(bounds, gap / self._spans[p, q], out=bounds)
-        return bounds
+        ours, theirs = ours.T.astype(float, order="C"), theirs.astype(float)
+        bounds = np.zeros((len(theirs), ours.shape[1]))
+        # The two orders of a pair give the two signs inside abs, each as one matrix product.
+        for p, q in permutations(range(len(self.points)), 2):
+            weights = theirs[:, [q, p]] * (1 - _SLACK, -1 - _SLACK) / self._spans[p, q]
+            np.maximum(bounds, weights @ ours[[p, q]], out=bounds)
+        return bounds.T
 
 
 class CentroidIndex:
@@ -60,6 +62,10 @@ class CentroidIndex:
         self._to_pivots = pivots.distances(centroids)
         self._largest = int(np.abs(centroids).max())
 
+    @cached_property
+    def _narrowed(self) -> np.ndarray:
+        return self.centroids.astype(_type_that_holds(self._largest), copy=False)
+
     def nearest(self, points: np.ndarray, to_pivots: np.ndarray) -> Nearest:
         """Check centroids from the lowest bound up, for as long as one could win or tie.
 
@@ -67,19 +73,29 @@ class CentroidIndex:
         reported as ``LARGEST_DISTANCE``.
         """
         widest_gap = int(np.abs(points).max()) + self._largest
-        if widest_gap**2 * points.shape[1] > LARGEST_DISTANCE:
-            points = points.astype(object)
+        exact_type = _type_that_holds(widest_gap**2 * points.shape[1])
+        points, centroids = points.astype(exact_type), self._narrowed
         bounds = self._pivots.lower_bounds(to_pivots, self._to_pivots)
         best, *others = np.argsort(bounds, axis=1).T
-        least = np.square(points - self.centroids[best]).sum(axis=1)
+        least = _squared_norms(points - centroids[best])
         rows, n_checked = np.arange(len(points)), np.ones(len(points), np.int64)
         for candidates in others:
             rows = rows[bounds[rows, candidates[rows]] ** 2 <= least[rows]]
             if not len(rows):
                 break
             rivals = candidates[rows]
-            exact = np.square(points[rows] - self.centroids[rivals]).sum(axis=1)
+            exact = _squared_norms(points[rows] - centroids[rivals])
             wins = (exact < least[rows]) | (exact == least[rows]) & (rivals < best[rows])
             best[rows[wins]], least[rows[wins]] = rivals[wins], exact[wins]
             n_checked[rows] += 1
-        return Nearest(best, np.minimum(least, LARGEST_DISTANCE).astype(np.int64), n_checked)
+        if exact_type is object:
+            least = np.minimum(least, LARGEST_DISTANCE)
+        return Nearest(best, least.astype(np.int64), n_checked)
+
+
+def _type_that_holds(largest: int) -> type:
+    return next((kind for kind in (np.int32, np.int64) if largest <= np.iinfo(kind).max), object)
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
