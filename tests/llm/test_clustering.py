@@ -7,6 +7,7 @@ from math import inf, nan
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_rows, table_rows
 from tests.llm import plain
 from tests.llm.corpus import documents, with_clashing_columns
-from wedgework.llm import queries
+from wedgework.llm import clustering, queries
 from wedgework.llm.clustering import KMeans, cluster_vectors
 from wedgework.llm.pivots import LARGEST_DISTANCE, CentroidIndex, Pivots
 
@@ -78,6 +79,14 @@ def test_huge_components_are_summed_and_compared_exactly(spark):
     assert_like_lloyd(spark, rows, n_clusters=2)
 
 
+def test_points_of_every_width_are_packed_without_loss():
+    borders = [sign * 2**n + step for n in (7, 15, 31) for sign in (1, -1) for step in (-1, 0)]
+    batches = [pa.record_batch({"id": [x], "vector": [[x + 0.5, -0.5]]}) for x in borders]
+    packed = pa.concat_arrays(rows["point"] for rows in clustering._pack(1, batches))
+    assert clustering._unpacked(packed, 2).tolist() == [[x, -1] for x in borders]
+    assert [len(point) // 2 for point in packed.to_pylist()] == [1, 2, 2, 1, 2, 4, 4, 2, 4, 8, 8, 4]
+
+
 @pytest.mark.parametrize("good", [[], [(None, [1.0, 2.0]), (3, [0.0, 0.0])]], ids=["none", "two"])
 def test_fewer_vectors_than_clusters(spark, good):
     assert_like_lloyd(spark, [*good, *enumerate(MALFORMED[: len(good)])], n_clusters=5)

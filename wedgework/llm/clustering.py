@@ -1,6 +1,7 @@
 """Cluster embeddings by k-means on a grid of integers, so that every run gives the same result.
 
-The vectors are stored once, with their distances to a few fixed pivots (see ``pivots``). A round
+The input is read once. Each vector is packed into the narrowest integers that hold it, typically a
+byte per component, and stored with its distances to a few fixed pivots (see ``pivots``). A round
 scans that table and shuffles only each task's sums per centroid. No vector is ever shuffled, so it
 does not matter how many fall into one cluster.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.counting import wide
+from wedgework.llm.arrays import binary_rows, flat_bytes
 from wedgework.llm.columns import Carried
 from wedgework.llm.pivots import LARGEST_DISTANCE, CentroidIndex, Nearest, Pivots
 from wedgework.llm.tasks import Batches, Columns, map_batches
@@ -28,6 +30,9 @@ _MAX_CENTROID_COMPONENTS = 1 << 23
 _SLICE_CELLS = 1 << 18
 # Components have up to 53 bits. Summed as two limbs of this many, they cannot overflow in a task.
 _LIMB_BITS = 27
+_WIDTHS = (1, 2, 4, 8)
+# Sorts behind every hexadecimal digest.
+_LAST_LOT = "g"
 _MEMBERS = "vec_id long, cluster int, distance long, n_checked int"
 
 
@@ -80,14 +85,15 @@ def cluster_vectors(
     and equal ones are ordered by their vectors. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    points = _on_grid(Carried(vectors, id=vec_id, vector=vector).df, options)
-    centroids = _seeds(points, options)
     with scratch_scope() as keep:
+        points = store(_on_grid(Carried(vectors, id=vec_id, vector=vector).df, options))
+        centroids = _seeds(points.df, options)
         assigned = spark.createDataFrame([], _MEMBERS).limit(0)
         if len(centroids):
             pivots = Pivots(centroids[: options.n_pivots])
-            schema = "vec_id long, point array<long>, to_pivots array<float>"
-            cached = store(map_batches(points, partial(_measure, pivots), schema)).df
+            schema = "vec_id long, point binary, to_pivots binary"
+            cached = store(map_batches(points.df, partial(_measure, pivots), schema)).df
+            points.discard()
             for _ in range(options.n_rounds):
                 centroids = _moved(cached.drop("vec_id"), CentroidIndex(centroids, pivots))
             index = spark.sparkContext.broadcast(CentroidIndex(centroids, pivots))
@@ -103,15 +109,20 @@ def cluster_vectors(
 
 
 def _on_grid(rows: DataFrame, options: KMeans) -> DataFrame:
-    scaled = F.transform("vector", lambda x: x.cast("double") * options.scale)
-    fits = (F.size("vector") == options.n_dimensions) & F.forall(scaled, lambda x: F.abs(x) < 2**53)
-    point = F.transform(scaled, lambda x: F.floor(x))
-    return rows.where(fits).select(F.col("id").cast("long").alias("vec_id"), point.alias("point"))
+    kind = "array<float>" if ("vector", "array<float>") in rows.dtypes else "array<double>"
+    whole = rows.where(F.size("vector") == options.n_dimensions)
+    typed = whole.select(F.col("id").cast("long"), F.col("vector").cast(kind))
+    return map_batches(typed, partial(_pack, options.scale), "vec_id long, point binary")
 
 
 def _seeds(points: DataFrame, options: KMeans) -> np.ndarray:
-    drawn = points.withColumn("lot", F.sha2(F.concat(F.lit(f"{options.seed}:"), "vec_id"), 256))
-    first = drawn.orderBy(F.asc_nulls_last("lot"), "point").limit(options.n_clusters).collect()
+    """The ids alone tell the lowest lots. Only their vectors are unpacked, to break ties."""
+    lot = F.sha2(F.concat(F.lit(f"{options.seed}:"), "vec_id"), 256)
+    drawn = points.withColumn("lot", F.coalesce(lot, F.lit(_LAST_LOT)))
+    lowest = drawn.select("lot").orderBy("lot").limit(options.n_clusters).collect()
+    lucky = drawn.where(F.col("lot") <= max((row.lot for row in lowest), default=""))
+    spelled = map_batches(lucky, partial(_spell, options), "lot string, point array<long>")
+    first = spelled.orderBy("lot", "point").limit(options.n_clusters).collect()
     return np.array([row.point for row in first], np.int64).reshape(-1, options.n_dimensions)
 
 
@@ -137,30 +148,64 @@ def _inertia() -> Column:
     return F.least(total, F.lit(LARGEST_DISTANCE)).cast("long")
 
 
+def _pack(scale: float, batches: Batches) -> Iterator[Columns]:
+    for batch in filter(len, batches):
+        components = batch["vector"].flatten().to_numpy(zero_copy_only=False)
+        with np.errstate(over="ignore"):
+            scaled = components.astype(float).reshape(len(batch), -1) * scale
+        fits = (np.abs(scaled) < 2**53).all(axis=1)
+        if fits.any():
+            points = np.floor(scaled[fits])
+            largest = max(points.max(), -1 - points.min())
+            width = next(n for n in _WIDTHS if largest < 2 ** (8 * n - 1))
+            packed = binary_rows(points.astype(f"<i{width}"))
+            yield {"vec_id": batch["id"].filter(fits), "point": packed}
+
+
+def _unpacked(packed: pa.Array, n_dimensions: int) -> np.ndarray:
+    """The points as a matrix. Each was packed at its own batch's width, which its length tells."""
+    widths = np.diff(flat_bytes(packed)[1]) // n_dimensions
+    points = np.empty((len(packed), n_dimensions), np.int64)
+    for width in np.unique(widths):
+        data = flat_bytes(packed.filter(widths == width))[0]
+        points[widths == width] = data.view(f"<i{width}").reshape(-1, n_dimensions)
+    return points
+
+
+def _spell(options: KMeans, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        points = _unpacked(batch["point"], options.n_dimensions)
+        yield {"lot": batch["lot"], "point": _lists(points)}
+
+
 def _measure(pivots: Pivots, batches: Batches) -> Iterator[Columns]:
     for batch in filter(len, batches):
-        to_pivots = _lists(pivots.distances(_matrix(batch["point"])))
+        to_pivots = binary_rows(pivots.distances(_unpacked(batch["point"], pivots.points.shape[1])))
         yield {"vec_id": batch["vec_id"], "point": batch["point"], "to_pivots": to_pivots}
 
 
-def _searched(index: CentroidIndex, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Nearest]]:
+def _searched(
+    index: CentroidIndex, batches: Batches
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Nearest]]:
     n_rows = max(1, _SLICE_CELLS // max(index.centroids.shape))
     for batch in batches:
         for start in range(0, len(batch), n_rows):
             rows = batch.slice(start, n_rows)
-            yield rows, index.nearest(_matrix(rows["point"]), _matrix(rows["to_pivots"]))
+            points = _unpacked(rows["point"], index.centroids.shape[1])
+            to_pivots = flat_bytes(rows["to_pivots"])[0].view(np.float32).reshape(len(rows), -1)
+            yield rows, points, index.nearest(points, to_pivots)
 
 
 def _assign(index: Broadcast, batches: Batches) -> Iterator[Columns]:
-    for rows, nearest in _searched(index.value, batches):
+    for rows, _, nearest in _searched(index.value, batches):
         yield {"vec_id": rows["vec_id"], **nearest._asdict()}
 
 
 def _sum(index: Broadcast, batches: Batches) -> Iterator[Columns]:
     """A task's sums for each ``cell``, which is one component of one centroid."""
     high, low, n = np.zeros((3, *index.value.centroids.shape), np.int64)
-    for rows, nearest in _searched(index.value, batches):
-        points = _matrix(rows["point"])[np.argsort(nearest.cluster)]
+    for _, points, nearest in _searched(index.value, batches):
+        points = points[np.argsort(nearest.cluster)]
         clusters, sizes = np.unique(nearest.cluster, return_counts=True)
         for sums, limbs in (high, points >> _LIMB_BITS), (low, points & ((1 << _LIMB_BITS) - 1)):
             sums[clusters] += np.add.reduceat(limbs, np.cumsum(sizes) - sizes)
@@ -169,10 +214,6 @@ def _sum(index: Broadcast, batches: Batches) -> Iterator[Columns]:
     yield {"cell": cells, "high": high.flat[cells], "low": low.flat[cells], "n": n.flat[cells]}
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
