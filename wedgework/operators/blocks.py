@@ -18,6 +18,9 @@ from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import Stored, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
+from wedgework.plans.tally import union_all
+
+_TIER_LEVELS = 4
 
 
 def cycle_blocks(graph: Graph) -> DataFrame:
@@ -67,21 +70,15 @@ def _ties_to_parents(graph: Graph, forest: Stored, edges: DataFrame) -> DataFram
     two, and the lowest and highest step that edges reach is aggregated for all such spans at once.
     """
     span = ["tree", "level", "number"]
-    levels = f"explode(sequence(0, {forest.metrics['n_steps'].bit_length()})) AS level"
     reaches = (
         edges.select(fan_out(("vertex", "step"), ("src", "dst_first"), ("dst", "src_first")))
         .groupBy("vertex")
         .agg(F.min("step").alias("low"), F.max("step").alias("high"))
     )
-    spans = (
-        lookup(reaches, forest, ["vertex"])
-        .selectExpr("*", levels)
-        .groupBy("tree", "level", F.expr("shiftright(first, level) AS number"))
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    )
+    spans = _spans(lookup(reaches, forest, ["vertex"]), forest.metrics["n_steps"])
     covers = (
         graph.attach(forest.df, forest, "parent", parent_first="first", parent_last="last")
-        .selectExpr("*", levels)
+        .selectExpr("*", "explode(sequence(0, length(bin(last - first)) - 1)) AS level")
         .selectExpr("*", "-shiftright(-first, level) AS start", "shiftright(last, level) AS stop")
         .where("start < stop")
         .selectExpr("*", "explode(array(start, stop - 1)) AS number")
@@ -92,3 +89,15 @@ def _ties_to_parents(graph: Graph, forest: Stored, edges: DataFrame) -> DataFram
         .select("vertex", "parent")
         .distinct()
     )
+
+
+def _spans(reaches: DataFrame, n_steps: int) -> DataFrame:
+    """The ``low`` and ``high`` of each span. A tier of levels is built from the one below it."""
+    extremes, tiers = (F.min("low").alias("low"), F.max("high").alias("high")), []
+    rows = reaches.select("tree", "first", "low", "high")
+    for lowest in range(0, n_steps.bit_length() + 1, _TIER_LEVELS):
+        above = lowest + _TIER_LEVELS
+        tiers.append(rows.selectExpr("*", f"explode(sequence({lowest}, {above - 1})) AS level"))
+        rows = rows.groupBy("tree", F.expr(f"first & {-1 << above}L AS first")).agg(*extremes)
+    number = F.expr("shiftright(first, level) AS number")
+    return union_all(*tiers).groupBy("tree", "level", number).agg(*extremes)
