@@ -3,11 +3,14 @@
 Triangles and four-cycles settle most edges without a search, and bridges have no cycle. The edges
 of a chain lie on the same cycles, so a chain is searched once, and is one step in other searches.
 A search spreads from both ends of its chain, inside its block, until no shorter way can be left.
+It does not spread out of a hub that it can as well run into from the other end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import permutations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import fan_out, in_order
@@ -17,14 +20,17 @@ from wedgework.operators.cycles import cycle_sides, cycle_wedges, hot_diagonals
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import ARC, Graph, both_ways
 from wedgework.operators.triangles import triangle_sides
-from wedgework.plans.scratch import concatenated, scratch_scope, store
+from wedgework.plans.scratch import Stored, concatenated, scratch_scope, store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, all_matches, lookup
 from wedgework.plans.tally import union_all
 
 _BLOCK = ("block_src", "block_dst")
 _SEARCH = (*_BLOCK, "chain")
+_PLACE = (*_BLOCK, "vertex")
 _WAYS = ("out", "back")
+# A vertex with more steps than this in one block is a hub there.
+FEW_STEPS = 64
 
 
 def shortest_cycles(graph: Graph) -> DataFrame:
@@ -53,7 +59,7 @@ def _longer_cycles(arcs: DataFrame) -> DataFrame:
         .agg(*map(F.expr, ("min((end, before)) chain", "max(end) goal", "sum(length) - 1 n_edges")))
     ).df
     chain = "least((end, before), (vertex AS end, neighbor AS before))"
-    steps = walks.select(*_BLOCK, "vertex", "end", "length", via=chain)
+    steps = _two_shortest(walks.df.selectExpr(*_PLACE, "end", "length", f"{chain} AS via"))
     searches = edges.select(*_SEARCH, "goal", "n_edges").distinct()
     long = HotKeys.counted(searches, ["chain"], "n_edges")
     return lookup(edges, _detours(searches, steps), ["chain"], hot=long).selectExpr(
@@ -61,38 +67,93 @@ def _longer_cycles(arcs: DataFrame) -> DataFrame:
     )
 
 
-def _detours(searches: DataFrame, steps: Sized) -> Sized:
+def _two_shortest(steps: DataFrame) -> Stored:
+    """Thin out parallel steps. A search avoids just one chain, so it never needs a third."""
+    rank = F.row_number().over(Window.partitionBy(*_PLACE, "end").orderBy("length", "via"))
+    ranked = steps.where("vertex != end").withColumn("rank", rank)
+    return store(ranked.where("rank <= 2").drop("rank"))
+
+
+def _detours(searches: DataFrame, steps: Stored) -> Sized:
     """One row per ``chain`` with the shortest ``detour`` between its ends.
 
-    Each vertex has its distances ``out`` from one end and ``back`` from the other. It passes one on
-    when that has just fallen, and is less than half the best detour so far.
+    Each vertex has its distances ``out`` from one end and ``back`` from the other, and what each
+    ``was`` when it was last passed on. A hub also has its ``fan``, the number of its steps.
     """
+    fans = steps.df.groupBy(*_PLACE).agg(F.count("*").alias("fan"))
+    hubs = store(fans.where(F.col("fan") > FEW_STEPS))
+    busy = HotKeys.counted(hubs.df, _PLACE, "fan")
+    ahead = hubs.select(*_BLOCK, "fan", end="vertex")
+    steps = store(lookup(steps.df, ahead, [*_BLOCK, "end"], "left", busy))
     ends = fan_out(("vertex", *_WAYS), ("chain.end", "0L", "NULL"), ("goal", "NULL", "0L"))
-    offers = searches.select(*_SEARCH, ends, *(F.expr(f"bigint(NULL) was_{way}") for way in _WAYS))
-    fallen = [f"nullif({way}, was_{way})" for way in _WAYS]
+    starts = searches.select(*_SEARCH, ends, *(F.expr(f"bigint(NULL) was_{way}") for way in _WAYS))
+    offers = lookup(starts, hubs, _PLACE, "left", HotKeys.among(_PLACE, starts))
     balls, passes = Sized(offers), []
     while True:
-        shortest = (F.min(name).alias(name) for way in _WAYS for name in (way, f"was_{way}"))
+        shortest = (F.min(name).alias(name) for name in ("fan", *_WAYS, "was_out", "was_back"))
         spent, balls = balls, store(offers.groupBy(*_SEARCH, "vertex").agg(*shortest))
         spent.discard()
-        progress = "min(out + back) detour", f"min(least({', '.join(fallen)})) rim", "count(*) n"
-        states = store(
-            balls.df.groupBy("chain")
-            .agg(*map(F.expr, progress))
-            .selectExpr("*", "coalesce(2 * rim < detour, rim IS NOT NULL) AS is_open"),
-            n_open="count_if(is_open)",
-        )
-        passes.append(states)
-        if not states.metrics["n_open"]:
+        passes.append(_states(balls.df))
+        if not passes[-1].metrics["n_open"]:
             done = concatenated(passes).where("NOT is_open").select("chain", "detour")
             return Sized(done, passes[0].n_rows)
-        wide = HotKeys.counted(states.df, ["chain"], "n")
-        live = lookup(balls.df, states.where("is_open"), ["chain"], hot=wide)
-        news = (f"IF(2 * {x} >= detour, NULL, {x}) AS {way}" for x, way in zip(fallen, _WAYS))
-        rim = live.selectExpr(*_SEARCH, "vertex", *news).dropna("all", subset=_WAYS)
-        offers = union_all(
-            live.selectExpr(*_SEARCH, "vertex", *_WAYS, "out AS was_out", "back AS was_back"),
-            all_matches(rim, steps, [*_BLOCK, "vertex"])
-            .where("via != chain")
-            .selectExpr(*_SEARCH, "end AS vertex", "out + length AS out", "back + length AS back"),
+        offers = _passed_on(balls.df, passes[-1], steps)
+
+
+def _waiting(way: str) -> str:
+    """A vertex's distance, unless it has been passed on."""
+    return f"nullif({way}, was_{way})"
+
+
+def _could_shorten(one: str, other: str) -> str:
+    """Whether a step between vertices at these distances from the two ends would be a gain."""
+    return f"coalesce({one} + {other} + 1 < detour, {one} + {other} IS NOT NULL)"
+
+
+def _states(balls: DataFrame) -> Stored:
+    """Each search's best ``detour`` so far, and per way the least waiting distance, its ``rim``.
+
+    A way that is still unseen runs between two waiting vertices, so only one of them need go on.
+    Hubs must do so only where both are hubs, and then only on the ``forced`` way with fewer steps.
+    """
+    progress = ["min(out + back) AS detour", "count(*) AS n"]
+    for way in _WAYS:
+        progress += (
+            f"min({_waiting(way)}) AS rim_{way}",
+            f"min({_waiting(way)}) FILTER (WHERE fan IS NOT NULL) AS hub_{way}",
+            f"sum(fan) FILTER (WHERE {_waiting(way)} IS NOT NULL) AS cost_{way}",
         )
+    cheaper = "IF(cost_out <= cost_back, 'out', 'back')"
+    return store(
+        balls.groupBy("chain")
+        .agg(*map(F.expr, progress))
+        .selectExpr(
+            *("chain", "detour", "n", "rim_out", "rim_back"),
+            f"IF({_could_shorten('hub_out', 'hub_back')}, {cheaper}, NULL) AS forced",
+            f"{_could_shorten('rim_out', 'rim_back')} AS is_open",
+        ),
+        n_open="count_if(is_open)",
+    )
+
+
+def _passed_on(balls: DataFrame, states: Stored, steps: Stored) -> DataFrame:
+    """The vertices of the open searches, and the distances that they offer their neighbors.
+
+    A hub that is not forced waits until its search has seen as many vertices as it has steps.
+    """
+    news = (
+        f"IF({_could_shorten(_waiting(way), f'rim_{other}')}"
+        f" AND (coalesce(fan, 0) <= n OR forced = '{way}'), {way}, NULL) AS new_{way}"
+        for way, other in permutations(_WAYS)
+    )
+    wide = HotKeys.counted(states.df, ["chain"], "n")
+    unfinished = states.where("is_open", states.metrics["n_open"])
+    live = lookup(balls, unfinished, ["chain"], hot=wide).selectExpr("*", *news)
+    rim = live.selectExpr(*_SEARCH, "vertex", *(f"new_{way} AS {way}" for way in _WAYS))
+    passed = (f"coalesce(new_{way}, was_{way}) AS was_{way}" for way in _WAYS)
+    return union_all(
+        live.selectExpr(*_SEARCH, "vertex", "fan", *_WAYS, *passed),
+        all_matches(rim.dropna("all", subset=_WAYS), steps, _PLACE)
+        .where("via != chain")
+        .selectExpr(*_SEARCH, "end AS vertex", "fan", *(f"{x} + length AS {x}" for x in _WAYS)),
+    )
