@@ -14,6 +14,7 @@ from tests.brute_force import PlainGraph
 from tests.helpers import assert_rows, edge_frame, frame, rows_of
 from tests.samples import MAX_ID, MIN_ID, ZOO, clique, random_graph
 from wedgework import Graph
+from wedgework.operators import detours
 from wedgework.operators.detours import shortest_cycles
 from wedgework.operators.distances import path_length_profile
 from wedgework.operators.inference import infer_segments
@@ -110,17 +111,46 @@ def test_the_diameter_of_a_long_path_needs_only_its_ends(spark, stored):
     assert max(abs(share + rest - 1) for share, rest in zip(shares, beyond, strict=True)) < 0.02
 
 
-def test_shortest_cycles(spark):
+def test_the_diameter_needs_no_search_from_each_neighbor_of_a_hub(spark, monkeypatch):
+    # Two adjacent hubs, each with a path through its own neighbors, and three that share twins.
+    n, n_searches, spans = 3000, [], Skeleton.spans
+    edges = [(-1, -2), *pairwise(range(n)), *pairwise(range(n, 2 * n))]
+    edges += [(-1 - v // n, v) for v in range(2 * n)]
+    edges += [(-3 - (v + i) % 3, v) for v in range(2 * n, 5 * n) for i in (0, 1)]
+
+    def counting(skeleton, sources):
+        n_searches.append(sources.count())
+        return spans(skeleton, sources)
+
+    monkeypatch.setattr(Skeleton, "spans", counting)
+    found = path_length_profile(Graph.from_edges(edge_frame(spark, edges)), n_sources=50)
+    assert found.count() == 3 and sum(n_searches[1:]) < 100
+
+
+def cycle_lengths(edges: set) -> list[tuple]:
     def length(src: int, dst: int) -> int | None:
         detour = distances(PlainGraph(edges - {(src, dst)}), [src]).get(dst)
         return detour and detour + 1
 
+    return [(*edge, length(*edge)) for edge in edges]
+
+
+def test_shortest_cycles(spark):
     edges = PlainGraph(RINGS + SPARSE).edges
-    expected = [(*edge, length(*edge)) for edge in edges]
+    expected = cycle_lengths(edges)
     assert {row[2] for row in expected} >= {None, *range(3, 10)}
     assert_rows(shortest_cycles(Graph.from_edges(edge_frame(spark, edges))), expected)
 
 
+def test_waiting_at_hubs_changes_no_cycle(spark, monkeypatch):
+    monkeypatch.setattr(detours, "FEW_STEPS", 3)
+    random = Random(5)
+    uneven = [(random.randrange(n), random.randrange(120)) for n in (4, 30, 120) for _ in range(60)]
+    parallel = [(200 + random.randrange(3), 200 + random.randrange(14)) for _ in range(45)]
+    edges = PlainGraph(uneven + stretched(parallel, random)).edges
+    assert_rows(shortest_cycles(Graph.from_edges(edge_frame(spark, edges))), cycle_lengths(edges))
+
+
 def test_infer_segments(any_plan):
     plain, random = PlainGraph(ZOO + [(-a, -b) for a, b in SPARSE]), Random(2)
     spellings = ["b", " B ", "É", "é ", "e", "\tb", "", " ", None]
