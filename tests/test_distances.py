@@ -151,10 +151,7 @@ def test_waiting_at_hubs_changes_no_cycle(spark, monkeypatch):
     assert_rows(shortest_cycles(Graph.from_edges(edge_frame(spark, edges))), cycle_lengths(edges))
 
 
-def test_infer_segments(any_plan):
-    plain, random = PlainGraph(ZOO + [(-a, -b) for a, b in SPARSE]), Random(2)
-    spellings = ["b", " B ", "É", "é ", "e", "\tb", "", " ", None]
-    profiles = [(v, random.choice(spellings)) for v in sorted(plain.neighbors)[::7]]
+def voted_segments(plain: PlainGraph, profiles) -> list[tuple]:
     segments = {v: name for v, s in profiles if (name := (s or "").strip(" ").lower())}
     hops = distances(plain, segments)
     for vertex in (v for v in hops if hops[v]):
@@ -164,13 +161,31 @@ def test_infer_segments(any_plan):
                 votes[segments[x]] += 1 + len(plain.common(vertex, x))
         segments[vertex] = max(sorted(votes), key=votes.get)
     assert max(hops.values()) > 3
+    return [(v, segments.get(v), hops.get(v)) for v in plain.neighbors]
+
+
+def test_infer_segments(any_plan):
+    plain, random = PlainGraph(ZOO + [(-a, -b) for a, b in SPARSE]), Random(2)
+    spellings = ["b", " B ", "É", "é ", "e", "\tb", "", " ", None]
+    profiles = [(v, random.choice(spellings)) for v in sorted(plain.neighbors)[::7]]
     graph = Graph.from_edges(edge_frame(any_plan, plain.edges))
     assert_rows(
         infer_segments(graph, frame(any_plan, [*profiles, (10**9, "far")], PROFILES)),
-        [(v, segments.get(v), hops.get(v)) for v in plain.neighbors],
+        voted_segments(plain, profiles),
     )
 
 
+def test_junctions_at_many_distances_take_few_passes(spark, stored):
+    random = Random(6)
+    plain = PlainGraph(stretched(random_graph(random, range(200), 0.02), random))
+    profiles = list(zip(range(4), "abcb"))
+    expected = voted_segments(plain, profiles)
+    graph = Graph.from_edges(edge_frame(spark, plain.edges))
+    assert_rows(infer_segments(graph, frame(spark, profiles, PROFILES)), expected)
+    n_distances = len({hops for v, _, hops in expected if plain.degree(v) > 2})
+    assert sum("nearest" in table.metrics for table in stored) < n_distances / 2
+
+
 def test_long_chains_take_few_passes(spark, stored):
     ring, chord = [*range(3000), 0], [0, *range(3000, 3499), 1000]
     island = [*range(-700, 0), -700]

@@ -1,8 +1,9 @@
 """Fill in a category that only some vertices declare, from the inside out.
 
 Only a *junction*, an undeclared vertex with three or more neighbors, can change what it passes on.
-The junctions are settled in order of distance, with each chain between them as one step. All other
-vertices then read their votes off the ends of their chains.
+The junctions are settled first, with each chain between them as one step. A vote over a long chain
+may arrive before a nearer one does, which then corrects it. All other vertices read their votes off
+the ends of their chains.
 """
 
 from __future__ import annotations
@@ -43,19 +44,32 @@ def infer_segments(graph: Graph, profiles: DataFrame) -> DataFrame:
 
 
 def _with_junctions(graph: Graph, declared: Stored, walks: DataFrame) -> Sized:
-    """A pass settles the nearest junctions, and keeps the walks of those that are still open."""
-    levels, waiting = [declared], Sized(walks)
-    rows = _heard(graph, walks, declared, "left")
+    """In a pass, every junction that has heard something tells its best guess to the next ones.
+
+    Later news is farther away than this pass's nearest. The junctions up to that distance are thus
+    final, and their walks are dropped.
+    """
+    guesses, waiting = [], Sized(walks)
+    rows = _heard(graph, walks, declared, "left").withColumn("is_new", F.lit(True))
     while True:
-        spent, waiting = waiting, store(rows, nearest="min(hops)")
+        spent, waiting = waiting, store(rows, nearest="min(IF(is_new, hops, NULL))")
         spent.discard()
-        if waiting.metrics["nearest"] is None:
-            n_bytes = sum(level.column_bytes["segment"] for level in levels)
-            return Sized(concatenated(levels), sum(t.n_rows for t in levels), {"segment": n_bytes})
-        levels.append(store(_winners(waiting.df.where(f"hops = {waiting.metrics['nearest']}"))))
-        rest = graph.attach(waiting.df, levels[-1], "vertex", "left_anti")
-        silent = rest.where("hops IS NULL").drop("segment", "hops")
-        rows = _heard(graph, silent, levels[-1], "left").unionByName(rest.where("hops IS NOT NULL"))
+        nearest = waiting.metrics["nearest"]
+        is_final = F.lit(True) if nearest is None else F.col("hops") <= nearest
+        best = _winners(waiting.df.where("hops IS NOT NULL"))
+        guesses.append(store(best.withColumn("is_final", is_final)))
+        if nearest is None:
+            break
+        rest = graph.attach(waiting.df, guesses[-1].where("is_final"), "vertex", "left_anti")
+        rest = rest.withColumnsRenamed({"segment": "old_segment", "hops": "old_hops"})
+        rows = _heard(graph, rest, guesses[-1], "left").selectExpr(
+            *walks.columns,
+            *(f"coalesce({name}, old_{name}) AS {name}" for name in ("segment", "hops")),
+            "hops IS NOT NULL AND NOT (hops <=> old_hops AND segment <=> old_segment) AS is_new",
+        )
+    final, tables = concatenated(guesses).where("is_final").drop("is_final"), [declared, *guesses]
+    n_bytes = sum(table.column_bytes["segment"] for table in tables)
+    return Sized(declared.df.union(final), sum(t.n_rows for t in tables), {"segment": n_bytes})
 
 
 def _heard(graph: Graph, walks: DataFrame, settled: Sized, how: str) -> DataFrame:
