@@ -39,7 +39,7 @@ def core_numbers(graph: Graph) -> DataFrame:
 def truss_numbers(graph: Graph) -> DataFrame:
     """One row (src, dst, truss) per edge: the largest k whose k-truss contains it."""
     graph = graph.with_edge_ids()
-    levels = _Peeling(ranked_triangles(graph).select(*SIDES)).run()
+    levels = _Peeling(_triangle_cells(graph)).run()
     return graph.edges.df.join(levels, F.expr("label = member"), "left").selectExpr(
         *EDGE, "coalesce(level, 0) + 2 AS truss"
     )
@@ -50,12 +50,17 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     if k < 3:
         raise ValueError("k must be at least 3; every edge is in the 2-truss.")
     graph = graph.with_edge_ids()
-    kept = _Peeling(ranked_triangles(graph).select(*SIDES), floor=k - 2, ceiling=k - 2).run()
+    kept = _Peeling(_triangle_cells(graph), floor=k - 2, ceiling=k - 2).run()
     return graph.edges.df.join(kept, F.expr("label = member")).selectExpr(
         *EDGE, "n_cells AS support"
     )
 
 
+def _triangle_cells(graph: Graph) -> DataFrame:
+    """The labels of each triangle's sides. Peeling reads them twice, so they are stored."""
+    return store(ranked_triangles(graph).select(*SIDES)).df
+
+
 class _Peeling:
     """Settles ``cells``, each a row of member ids.
 
