@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.rows import fan_out
+from wedgework.functions.rows import fan_out, in_order
 from wedgework.operators.canonical import canonicalize
 from wedgework.operators.changes import IS_ADD, valid_changes
-from wedgework.operators.edges import EDGE, simplify
+from wedgework.operators.edges import EDGE, edge_rows, simplify
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
+from wedgework.operators.triangles import SIDES, ranked_triangles
 from wedgework.plans.numbering import numbered, with_running_total
-from wedgework.plans.scratch import store
-from wedgework.plans.skew import HotKeys, grid_join
+from wedgework.plans.scratch import Stored, store
+from wedgework.plans.skew import HotKeys, any_hot, grid_join, lookup
 from wedgework.plans.tally import union_all
 
 _CORNERS = ("v1", "v2", "v3")
+_IS_TURN = "3 IN (total, total - step)"
 
 
 def edge_flips(starting_edges: DataFrame, changes: DataFrame) -> DataFrame:
@@ -27,16 +28,22 @@ def edge_flips(starting_edges: DataFrame, changes: DataFrame) -> DataFrame:
     The starting graph appears at the time null. Of an edge's changes at one instant, the greatest
     ``change_id`` decides.
     """
+    changes = valid_changes(changes)
     states = union_all(
         simplify(starting_edges).withColumn("present", F.lit(1)),
-        valid_changes(changes)
-        .groupBy(*EDGE, "changed_at")
-        .agg(F.expr(f"max_by(int({IS_ADD}), change_id) AS present")),
+        changes.groupBy(*EDGE, "changed_at").agg(
+            F.expr(f"max_by(int({IS_ADD}), change_id) AS present")
+        ),
     )
-    in_turn = numbered(states, EDGE, ["changed_at"])
-    before = in_turn.selectExpr(*EDGE, "position + 1 AS position", "present AS was_present")
+    restless, parts = HotKeys.sampled(EDGE, changes), []
+    if any_hot(restless):
+        in_turn = numbered(restless.join(states, EDGE, "left_semi"), EDGE, ["changed_at"])
+        before = in_turn.selectExpr(*EDGE, "position + 1 AS position", "present AS was_present")
+        parts.append(in_turn.join(before, [*EDGE, "position"], "left"))
+        states = restless.join(states, EDGE, "left_anti")
+    was_present = F.lag("present").over(Window.partitionBy(*EDGE).orderBy("changed_at"))
     return (
-        in_turn.join(before, [*EDGE, "position"], "left")
+        union_all(states.withColumn("was_present", was_present), *parts)
         .selectExpr(*EDGE, "changed_at", "present - coalesce(was_present, 0) AS step")
         .where("step != 0")
     )
@@ -46,33 +53,75 @@ def triangle_history(starting_edges: DataFrame, changes: DataFrame) -> DataFrame
     """One row (v1, v2, v3, period_no, valid_from, valid_to) per maximal period of a triangle.
 
     A period includes its start and excludes its end, and null stands for an open one. One search
-    over all edges that ever existed serves all times. No task needs all changes of a triangle.
+    over all edges that ever existed serves all times. Only edges with changes are put in time
+    order, and a triangle with very many changes is spread over tasks.
     """
-    flips = store(edge_flips(starting_edges, changes)).df
-    ever = Graph(store(flips.groupBy(*EDGE).agg(F.expr("count(changed_at) > 0 AS label"))))
-    found = ranked_triangles(ever).withColumn("has_changed", F.expr("ab OR ac OR bc"))
-    triangles = store(canonicalize(found, "abc", keep=["has_changed"])).df
-    sides = triangles.where("has_changed").select(
-        *_CORNERS, fan_out(EDGE, ("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
+    events = union_all(
+        edge_rows(starting_edges).where("src != dst").select(*in_order(*EDGE)),
+        valid_changes(changes).selectExpr(*EDGE, f"{IS_ADD} AS is_add"),
     )
-    steps = (
-        grid_join(sides, flips, EDGE, HotKeys.among(EDGE, sides, flips))
-        .groupBy(*_CORNERS, "changed_at")
-        .agg(F.sum("step").alias("step"))
-        .where("step != 0")
+    facts = "bool_or(is_add IS NULL) is_old", "bool_or(is_add) is_added", "count(is_add) > 0 label"
+    edges = store(events.groupBy(*EDGE).agg(*map(F.expr, facts)).where("is_old OR is_added"))
+    flips = store(edge_flips(edges.df.where("is_old AND label"), changes))
+    ever = Graph(edges.select(*EDGE, "label"))
+    triangles = canonicalize(store(ranked_triangles(ever)).df, "abc", keep=[*"abc", *SIDES])
+    has_changed = F.expr(" OR ".join(SIDES))
+    changed = triangles.where(has_changed)
+    parts = [triangles.where(~has_changed).selectExpr(*_CORNERS, "1 AS period_no")]
+
+    restless = HotKeys.sampled(EDGE, flips.df)
+    if any_hot(restless):
+        busy = restless.join(_changed_sides(changed), EDGE, "left_semi")
+        busy = store(busy.select(*_CORNERS).distinct())
+        parts.append(_periods(_many_turns(lookup(changed, busy, _CORNERS, "left_semi"), flips)))
+        changed = lookup(changed, busy, _CORNERS, "left_anti")
+    return union_all(_periods(_few_turns(changed, flips)), *parts)
+
+
+def _changed_sides(triangles: DataFrame) -> DataFrame:
+    sides = fan_out(("x", "y", "has_changed"), *((*side, side) for side in SIDES))
+    changed = triangles.select(*_CORNERS, sides).where("has_changed")
+    return changed.select(*_CORNERS, *in_order("x", "y"))
+
+
+def _with_lasting_sides(steps: DataFrame, triangles: DataFrame) -> DataFrame:
+    """Add a step at the time null for the sides that never change."""
+    n_lasting = " + ".join(f"int(NOT {side})" for side in SIDES)
+    return union_all(steps, triangles.selectExpr(*_CORNERS, f"{n_lasting} AS step"))
+
+
+def _net(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*_CORNERS, "changed_at").agg(F.expr("sum(step) step")).where("step != 0")
+
+
+def _few_turns(triangles: DataFrame, flips: Stored) -> DataFrame:
+    """The moments at which each triangle appears or goes, numbered by ``position``."""
+    sides = _changed_sides(triangles)
+    steps = lookup(sides, flips, EDGE, hot=HotKeys.sampled(EDGE, sides))
+    in_time = Window.partitionBy(*_CORNERS).orderBy("changed_at")
+    return (
+        _net(_with_lasting_sides(steps, triangles).repartition(*_CORNERS))
+        .withColumn("total", F.sum("step").over(in_time))
+        .where(_IS_TURN)
+        .withColumn("position", F.row_number().over(in_time) - 1)
     )
+
+
+def _many_turns(triangles: DataFrame, flips: Stored) -> DataFrame:
+    """As ``_few_turns``, without any task needing all changes of a triangle."""
+    sides = _changed_sides(triangles)
+    steps = grid_join(sides, flips.df, EDGE, HotKeys.among(EDGE, sides, flips.df))
+    steps = _net(_with_lasting_sides(steps, triangles))
     counted = with_running_total(steps, _CORNERS, ["changed_at"], "step")
-    # A triangle appears and goes in turn, so every two of these turns make one period.
-    periods = (
-        numbered(counted.where("3 IN (total, total - step)"), _CORNERS, ["changed_at"])
-        .groupBy(*_CORNERS, F.expr("int(position DIV 2 + 1) AS period_no"))
-        .agg(
-            F.expr("max(IF(total = 3, changed_at, NULL)) AS valid_from"),
-            F.expr("max(IF(total < 3, changed_at, NULL)) AS valid_to"),
-        )
+    return numbered(counted.where(_IS_TURN), _CORNERS, ["changed_at"])
+
+
+def _periods(turns: DataFrame) -> DataFrame:
+    """A triangle appears and goes in turn, so every two of these turns make one period."""
+    return turns.groupBy(*_CORNERS, F.expr("int(position DIV 2 + 1) AS period_no")).agg(
+        F.expr("max(IF(total = 3, changed_at, NULL)) AS valid_from"),
+        F.expr("max(IF(total < 3, changed_at, NULL)) AS valid_to"),
     )
-    lasting = triangles.where("NOT has_changed").selectExpr(*_CORNERS, "1 AS period_no")
-    return union_all(periods, lasting)
 
 
 def triangles_as_of(history: DataFrame, moment: datetime) -> DataFrame:
