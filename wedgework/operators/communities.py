@@ -18,6 +18,9 @@ from wedgework.plans.sizes import Sized
 from wedgework.plans.skew import HotKeys, lookup
 from wedgework.plans.tally import union_all
 
+# The circles of a vertex with no more neighbors than this are found within one row.
+_FEW_NEIGHBORS = 32
+
 
 def triangle_communities(graph: Graph) -> DataFrame:
     """Overlapping communities: chains of triangles in which each shares an edge with the next.
@@ -101,23 +104,51 @@ def neighborhood_circles(graph: Graph) -> DataFrame:
     """One row (vertex, neighbor, circle, circle_size) per arc.
 
     A circle is a connected part of a vertex's neighbors, named by its smallest one. Each triangle
-    ties the two arcs at each of its corners, so one search for components serves all vertices, and
-    no neighborhood is ever gathered.
+    ties the two arcs at each of its corners. Small neighborhoods are gathered with their ties and
+    settled in one step. All others share one search for components, so no hub is ever gathered.
     """
+    corners = fan_out(("vertex", "x", "y"), "abc", "bac", "cab")
+    arcs, ties = graph.arcs.select(*ARC), store(ranked_triangles(graph)).df.select(corners)
+    is_busy = F.col("degree") > min(_FEW_NEIGHBORS, graph.hub_degree)
+    busy = store(graph.degrees.df.where(is_busy).select("vertex"))
+    if not busy.n_rows:
+        return _small_circles(arcs, ties)
+    small = _small_circles(*(graph.attach(df, busy, "vertex", "left_anti") for df in (arcs, ties)))
+    large = _large_circles(*(graph.attach(df, busy, "vertex", "left_semi") for df in (arcs, ties)))
+    return small.unionByName(large)
+
+
+def _small_circles(arcs: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each neighbor starts as its own circle, and each tie renames the later of its two circles."""
+    x, y = (f"names[array_position(neighbors, tie.{end}) - 1]" for end in "xy")
+    renamed = "if(two[0] = two[1], old, transform(old, name -> if(name = two[1], two[0], name)))"
+    merged = f"aggregate(array(sort_array(array({x}, {y}))), names, (old, two) -> {renamed})"
+    return (
+        union_all(arcs.toDF("vertex", "x"), ties)
+        .repartition("vertex")
+        .groupBy("vertex")
+        .agg(
+            F.expr("collect_list(if(y IS NULL, x, NULL)) AS neighbors"),
+            F.expr("collect_list(if(y IS NULL, NULL, (x, y))) AS ties"),
+        )
+        .selectExpr("*", f"aggregate(ties, neighbors, (names, tie) -> {merged}) AS circles")
+        .selectExpr("vertex", "circles", "posexplode(neighbors) AS (i, neighbor)")
+        .selectExpr(
+            *ARC,
+            "circles[i] AS circle",
+            "bigint(size(circles) - size(array_remove(circles, circles[i]))) AS circle_size",
+        )
+    )
 
-    def arc(edge: str, vertex: str, neighbor: str) -> str:
-        return f"2 * {edge} + int({vertex} > {neighbor})"
 
-    graph = graph.with_edge_ids()
-    corners = (
-        (arc("ab", "a", "b"), arc("ac", "a", "c")),
-        (arc("ab", "b", "a"), arc("bc", "b", "c")),
-        (arc("ac", "c", "a"), arc("bc", "c", "b")),
-    )
-    roots = components_of(store(ranked_triangles(graph).select(fan_out(EDGE, *corners))))
-    arcs = graph.arcs.withColumn("arc", F.expr(arc("label", *ARC)))
+def _large_circles(arcs: DataFrame, ties: DataFrame) -> DataFrame:
+    arcs, links = store(arcs.withColumn("arc", F.monotonically_increasing_id())), ties
+    for end, number in zip("xy", EDGE):
+        key, numbers = ["vertex", end], arcs.select("vertex", **{end: "neighbor", number: "arc"})
+        links = lookup(links, numbers, key, hot=HotKeys.sampled(key, ties))
+    roots = components_of(store(links.select(*EDGE)))
     members = store(
-        lookup(arcs, roots.select("root", arc="vertex"), ["arc"], "left").selectExpr(
+        lookup(arcs.df, roots.select("root", arc="vertex"), ["arc"], "left").selectExpr(
             *ARC, "coalesce(root, arc) AS root"
         )
     ).df
