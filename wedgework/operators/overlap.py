@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from wedgework.functions.counting import choose2
 from wedgework.functions.rows import fan_out, in_order
 from wedgework.operators.cohorts import Cohorts
-from wedgework.operators.cycles import DIAGONAL, WEDGE, cycle_wedges, hot_diagonals
+from wedgework.operators.cycles import DIAGONAL, cycle_wedges, hot_diagonals
 from wedgework.operators.graph import Graph
 from wedgework.operators.paths import PAIR
-from wedgework.plans.scratch import store
+from wedgework.plans.scratch import Stored, store
 from wedgework.plans.skew import HotKeys, any_hot, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
@@ -40,29 +40,54 @@ def shared_pairs(graph: Graph) -> DataFrame:
         common_neighbor_witnesses(graph)
         .repartition(*PAIR)
         .groupBy(*PAIR)
-        .agg(F.sort_array(F.collect_set("center")).alias("centers"))
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(centers)))) AS centers"))
         .withColumn("n_common", F.size("centers").cast("bigint"))
         .where("n_common > 1")
     )
 
 
 def common_neighbor_witnesses(graph: Graph) -> DataFrame:
-    """Wedges (u < v, center), among them all that lie on a four-cycle, with few repeats.
+    """Rows (u < v, centers) of wedges, among them all that lie on a four-cycle, with few repeats.
 
     Each end of a diagonal is a common neighbor of any two of its centers.
     """
-    is_wide = F.col("n_centers") > min(_NARROW_DIAGONAL, graph.hub_degree)
-    wedges = store(cycle_wedges(graph, hot_diagonals(graph)), n_wide=F.count_if(is_wide))
-    narrow = pairs_within(wedges.df.where(~is_wide).select(*WEDGE), DIAGONAL, "center", None)
+    bundles = _bundles(graph, hot_diagonals(graph))
     parts = [
-        wedges.df.select(*in_order(*DIAGONAL, PAIR), "center"),
-        narrow.selectExpr("center1 AS u", "center2 AS v", "explode(array(far, top)) AS center"),
+        bundles.df.select(*in_order(*DIAGONAL, PAIR), "centers"),
+        _crossing_pairs(bundles.df).selectExpr(*PAIR, "array(far, top) AS centers"),
     ]
-    if wedges.metrics["n_wide"]:
-        parts.append(_pooled_witnesses(graph, wedges.df.where(is_wide)))
+    if bundles.metrics["n_wide"]:
+        pooled = _pooled_witnesses(graph, _wide_wedges(bundles.df))
+        parts.append(pooled.selectExpr(*PAIR, "array(center) AS centers"))
     return union_all(*parts)
 
 
+def _bundles(graph: Graph, hot: HotKeys | None) -> Stored:
+    """The wedges on cycles, with the ascending ``centers`` of a diagonal in one row.
+
+    A diagonal with many centers ``is_wide``, and keeps a row for each.
+    """
+    most = min(_NARROW_DIAGONAL, graph.hub_degree)
+    return store(
+        cycle_wedges(graph, hot)
+        .groupBy(*DIAGONAL, "n_centers", F.expr(f"if(n_centers > {most}, center, NULL) AS own"))
+        .agg(F.sort_array(F.collect_list("center")).alias("centers"))
+        .selectExpr(*DIAGONAL, "n_centers", "centers", "own IS NOT NULL AS is_wide"),
+        n_wide="count_if(is_wide)",
+    )
+
+
+def _crossing_pairs(bundles: DataFrame) -> DataFrame:
+    """Every two centers ``u < v`` in a bundle, with their diagonal."""
+    return bundles.selectExpr("*", "posexplode(centers) AS (i, v)").selectExpr(
+        *DIAGONAL, "explode(slice(centers, 1, i)) AS u", "v"
+    )
+
+
+def _wide_wedges(bundles: DataFrame) -> DataFrame:
+    return bundles.where("is_wide").selectExpr(*DIAGONAL, "n_centers", "centers[0] AS center")
+
+
 def _pooled_witnesses(graph: Graph, wedges: DataFrame) -> DataFrame:
     """Pair up the centers at each end of a diagonal.
 
@@ -110,15 +135,16 @@ class Overlaps:
 def find_overlaps(graph: Graph) -> Overlaps:
     """Count the cycles on every diagonal of the graph."""
     hot = hot_diagonals(graph)
-    wedges = store(cycle_wedges(graph, hot).select(*WEDGE)).df
+    bundles = _bundles(graph, hot).df
+    wedges = _wide_wedges(bundles).drop("n_centers")
     n_common = common_count("n_cycles").alias("n_common")
     if not any_hot(hot):
-        return Overlaps(_cycles_per_pair(wedges, wedges).select(*PAIR, n_common), None)
+        return Overlaps(_cycles_per_pair(bundles, wedges).select(*PAIR, n_common), None)
 
     named = store(hot.df.select(*DIAGONAL, F.monotonically_increasing_id().alias("crowd")))
     placed = lookup(wedges, named, DIAGONAL, "left", hot)
     cohorts = Cohorts(placed.dropna())
-    pairs = _cycles_per_pair(wedges, placed.where("crowd IS NULL").drop("crowd"))
+    pairs = _cycles_per_pair(bundles, placed.where("crowd IS NULL").drop("crowd"))
     for end in PAIR:
         pairs = graph.attach(pairs, cohorts.members, end, "left", **{f"{end}_crowds": "crowds"})
     in_crowds = "coalesce(array_size(array_intersect(u_crowds, v_crowds)), 0)"
@@ -126,11 +152,15 @@ def find_overlaps(graph: Graph) -> Overlaps:
     return Overlaps(pairs.select(*PAIR, n_common), cohorts)
 
 
-def _cycles_per_pair(wedges: DataFrame, uncrowded: DataFrame) -> DataFrame:
-    """Count each pair's cycles: those in which it is the ranked diagonal, and the other one."""
+def _cycles_per_pair(bundles: DataFrame, uncrowded: DataFrame) -> DataFrame:
+    """Count each pair's cycles: those in which it is the ranked diagonal, and the other one.
+
+    Of the wedges on wide diagonals, only the ``uncrowded`` ones are paired up.
+    """
     counts = tally(
         PAIR,
-        wedges.select(*in_order(*DIAGONAL, PAIR), F.lit(1).alias("n_centers")),
+        bundles.select(*in_order(*DIAGONAL, PAIR), F.size("centers").alias("n_centers")),
+        _crossing_pairs(bundles).selectExpr(*PAIR, "1 AS n_crossing"),
         pairs_within(uncrowded, DIAGONAL, "center", None).selectExpr(
             "center1 AS u", "center2 AS v", "1 AS n_crossing"
         ),
