@@ -28,14 +28,19 @@ def spanning_forest(graph: Graph) -> Stored:
         edges = graph.with_edge_ids().edges
         hooks = _hooks(edges)
         trees = Graph(store(lookup(edges.df, hooks.select("label"), ["label"], "left_semi")))
-        walk = _count_steps(_euler_tours(trees, hooks))
-        return keep(
-            walk.groupBy(F.expr("arc DIV 2"), "tree")
+        visits = (
+            _count_steps(_euler_tours(trees, hooks))
+            .groupBy(F.expr("arc DIV 2 AS label"))
             .agg(
-                F.expr("min((step AS first, vertex, neighbor AS parent)) AS entry"),
+                F.max("tree").alias("tree"),
+                F.min("step").alias("first"),
                 F.max("step").alias("last"),
+                F.expr("min_by(arc, step) % 2 = 0 AS enters_src"),
             )
-            .select("entry.vertex", "entry.parent", "tree", "entry.first", "last"),
+        )
+        ends = "if(enters_src, src, dst) AS vertex", "if(enters_src, dst, src) AS parent"
+        return keep(
+            lookup(visits, trees.edges, ["label"]).selectExpr(*ends, "tree", "first", "last"),
             n_steps="coalesce(max(last), 0)",
         )
 
@@ -73,24 +78,26 @@ def _euler_tours(trees: Graph, hooks: Sized) -> DataFrame:
     exits = store(trees.with_degrees(numbered(arcs, ["vertex"], ["neighbor"]), "vertex"))
     arrivals = trees.attach(exits.df, hooks, "vertex", "left", hooked_by="label").selectExpr(
         "arc ^ 1 AS arc",
-        "neighbor AS vertex",
         "vertex AS neighbor",
         "if(hooked_by IS NULL, position + 1, (position + 1) % vertex_degree) AS position",
     )
     onward = exits.select("position", neighbor="vertex", next="arc")
-    return lookup(arrivals, onward, ["neighbor", "position"], "left").drop("position")
+    return lookup(arrivals, onward, ["neighbor", "position"], "left").select("arc", "next")
 
 
 def _count_steps(tours: DataFrame) -> DataFrame:
-    """Number each walk's arcs from its end, which names the ``tree``, by pointer jumping."""
-    arc, still_open = ("arc", "vertex", "neighbor"), "count_if(NOT is_done)"
-    start = "coalesce(next, arc) AS next", "bigint(isnotnull(next)) AS gap", "isnull(next) is_done"
-    table = store(tours.selectExpr(*arc, *start), n_open=still_open)
+    """Number each walk's arcs from its end, which names the ``tree``, by pointer jumping.
+
+    An arc that has jumped to the end has a negative ``next``, the complement of that last arc.
+    """
+    still_open = "count_if(next >= 0)"
+    start = "arc", "coalesce(next, ~arc) AS next", "1L AS gap"
+    table = store(tours.selectExpr(*start), n_open=still_open)
     while table.metrics["n_open"]:
-        ahead = table.select(next="arc", beyond="next", further="gap", arrives="is_done")
-        jumped = lookup(table.df.where("NOT is_done"), ahead, ["next"]).selectExpr(
-            *arc, "beyond AS next", "gap + further AS gap", "arrives AS is_done"
+        ahead = table.select(next="arc", beyond="next", further="gap")
+        jumped = lookup(table.df.where("next >= 0"), ahead, ["next"]).selectExpr(
+            "arc", "beyond AS next", "gap + further AS gap"
         )
-        spent, table = table, store(jumped.union(table.df.where("is_done")), n_open=still_open)
+        spent, table = table, store(jumped.union(table.df.where("next < 0")), n_open=still_open)
         spent.discard()
-    return table.df.selectExpr(*arc, "next AS tree", "gap + 1 AS step")
+    return table.df.selectExpr("arc", "~next AS tree", "gap AS step")
