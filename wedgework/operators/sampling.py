@@ -8,7 +8,7 @@ the seed and the ids, so the same input and seed give the same result.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -290,8 +290,22 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     # A sketch may estimate from the order of its updates. Merged with itself, it no longer does.
     merged = F.hll_union_agg("sketch")
     reach = F.hll_sketch_estimate(F.hll_union(merged, merged)) - 1
-    return (
-        graph.attach(graph.arcs, sketches, "neighbor", sketch="sketch")
+    totals = F.count("*").alias("degree"), F.greatest(reach, F.count("*")).alias("reach")
+    # A partly merged sketch is larger than the few that it merges, so only hubs gain from those.
+    if not (hubs := graph.hubs):
+        offers = graph.attach(graph.arcs, sketches, "neighbor", sketch="sketch")
+        return offers.repartition("vertex").groupBy("vertex").agg(*totals)
+
+    # A hub's sketch is full and goes to many, so it is added only after the offers are shuffled.
+    of_hubs = store(hubs.join(sketches.df, ["vertex"], "left_semi"))
+    others = replace(sketches, df=hubs.join(sketches.df, ["vertex"], "left_anti"))
+    offers = graph.attach(graph.arcs, others, "neighbor", "left", light="sketch")
+    few, many = (hubs.join(offers, ["vertex"], how) for how in ("left_anti", "left_semi"))
+    parts = (
+        graph.attach(part, of_hubs, "neighbor", "left", heavy="sketch")
+        .selectExpr("vertex", "coalesce(light, heavy) AS sketch")
         .groupBy("vertex")
-        .agg(F.count("*").alias("degree"), F.greatest(reach, F.count("*")).alias("reach"))
+        .agg(*totals)
+        for part in (few.repartition("vertex"), many)
     )
+    return union_all(*parts)
