@@ -20,7 +20,7 @@ from wedgework.operators.cliques import clique_amounts
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import triangle_amounts
-from wedgework.plans.skew import HotKeys, lookup, pairs_within, with_group_size
+from wedgework.plans.skew import HotKeys, any_hot, lookup, pairs_within, with_group_size
 from wedgework.plans.tally import tally, union_all
 
 DIAGONAL = ("far", "top")
@@ -75,6 +75,9 @@ def hot_diagonals(graph: Graph) -> HotKeys | None:
 def cycle_wedges(graph: Graph, hot: HotKeys | None) -> DataFrame:
     """The ranked wedges that lie on a cycle, with the ``n_centers`` of their diagonal."""
     wedges = ranked_wedges(graph).select(*graph.by, *WEDGE)
+    if not any_hot(hot):
+        # Wedges are made in runs with one far end and center, which compress if they stay together.
+        wedges = wedges.repartition(*graph.by, "far")
     return with_group_size(wedges, [*graph.by, *DIAGONAL], "n_centers", hot).where("n_centers > 1")
 
 
