@@ -22,7 +22,7 @@ from wedgework.operators.edges import EDGE, edge_rows
 from wedgework.operators.graph import Graph
 from wedgework.plans.scratch import Stored, scratch_scope, store
 from wedgework.plans.sizes import Sized
-from wedgework.plans.skew import HotKeys, lookup, pairs_within
+from wedgework.plans.skew import SMALL_LIST_BYTES, HotKeys, lookup, pairs_within
 from wedgework.plans.tally import tally, union_all
 
 # An estimate is accepted once its tolerance spans this many standard deviations.
@@ -301,11 +301,13 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     others = replace(sketches, df=hubs.join(sketches.df, ["vertex"], "left_anti"))
     offers = graph.attach(graph.arcs, others, "neighbor", "left", light="sketch")
     few, many = (hubs.join(offers, ["vertex"], how) for how in ("left_anti", "left_semi"))
-    parts = (
-        graph.attach(part, of_hubs, "neighbor", "left", heavy="sketch")
-        .selectExpr("vertex", "coalesce(light, heavy) AS sketch")
-        .groupBy("vertex")
-        .agg(*totals)
-        for part in (few.repartition("vertex"), many)
-    )
-    return union_all(*parts)
+
+    def totaled(rows: DataFrame) -> DataFrame:
+        if of_hubs.n_bytes <= SMALL_LIST_BYTES:
+            rows = rows.join(F.broadcast(of_hubs.df.toDF("neighbor", "heavy")), "neighbor", "left")
+        else:
+            rows = graph.attach(rows, of_hubs, "neighbor", "left", heavy="sketch")
+        rows = rows.selectExpr("vertex", "coalesce(light, heavy) AS sketch")
+        return rows.groupBy("vertex").agg(*totals)
+
+    return totaled(few.repartition("vertex")).union(totaled(many))
