@@ -2,37 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.operators.edges import EDGE
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import Graph, RoughlyRanked
+from wedgework.operators.stripes import Stripe, StripedGraph
 from wedgework.operators.triangles import triangle_sides
 from wedgework.plans.scratch import store
 from wedgework.plans.sizes import Sized
 from wedgework.plans.tally import tally
 
-# Steps that share one plan also share one shuffle of the arcs, but longer plans are slower to make.
-STEPS_PER_TABLE = 5
+# Steps in one plan share one shuffle of the stripes, but their own stay on disk until it ends.
+STEPS_PER_TABLE = 20
 
 
 def triangle_weighted_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank with each edge weighted by 1 plus its triangles: (vertex, score), adding up to 1."""
-    supports = store(tally(EDGE, graph.edges.df.select(*EDGE), triangle_sides(graph)))
-    arcs = both_ways(supports.df.selectExpr(*EDGE, "support + 1 AS weight"))
     n_vertices = max(graph.degrees.n_rows, 1)
-
-    def per_vertex(rows: DataFrame, score: Column) -> Sized:
-        totals = rows.groupBy("vertex").agg(score.alias("score"), F.sum("weight").alias("strength"))
-        return Sized(totals.selectExpr("vertex", "score", "score / strength AS flow"), n_vertices)
-
-    scores = per_vertex(arcs, F.lit(1 / n_vertices))
-    next_score = (1 - damping) / n_vertices + damping * F.expr("sum(flow * weight)")
-    saved = scores
-    for step in range(steps):
-        if step and step % STEPS_PER_TABLE == 0:
-            scores = store(scores.df)
-            saved.discard()
-            saved = scores
-        scores = per_vertex(graph.attach(arcs, scores, "neighbor", flow="flow"), next_score)
-    return scores.df.select("vertex", "score")
+    if steps < 1:
+        return graph.degrees.df.select("vertex", F.lit(1 / n_vertices).alias("score"))
+    supports = tally(EDGE, triangle_sides(RoughlyRanked(graph)))
+    weights = graph.edges.df.selectExpr(*EDGE, "1L AS weight").union(supports)
+    stripes = StripedGraph(graph, weights)
+
+    def scores(stripe: Stripe) -> np.ndarray:
+        return (1 - damping) / n_vertices + damping * _inflows(stripe)
+
+    def results(stripe: Stripe) -> pa.Table:
+        return pa.table({"vertex": stripe.ids, "score": scores(stripe)})
+
+    flows = stripes.first_pass(lambda stripe: _outflows(stripe, 1 / n_vertices))
+    saved = Sized(flows)
+    for step in range(1, steps):
+        if step % STEPS_PER_TABLE == 0:
+            spent, saved = saved, store(flows)
+            spent.discard()
+            flows = saved.df
+        flows = stripes.next_pass(flows, lambda stripe: _outflows(stripe, scores(stripe)))
+    return stripes.next_pass(flows, results, "vertex bigint, score double")
+
+
+def _outflows(stripe: Stripe, scores: np.ndarray | float) -> pa.Table:
+    """Send each peer the flow per weight out of the vertices lent to it, and sums into its own."""
+    flows = scores / stripe.strengths
+    return stripe.send(
+        lambda tile: (flows[tile.lent], np.bincount(tile.far, flows[tile.near] * tile.weights))
+    )
+
+
+def _inflows(stripe: Stripe) -> np.ndarray:
+    totals = np.zeros(len(stripe.ids))
+    for tile in stripe.tiles():
+        flows, sums = stripe.received(tile.peer)
+        np.add.at(totals, tile.near, flows[tile.far] * tile.weights)
+        totals[tile.lent] += sums
+    return totals
