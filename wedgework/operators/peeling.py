@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.rows import fan_out, in_order
 from wedgework.operators.components import connected_components
+from wedgework.operators.cores import core_bounds
 from wedgework.operators.edges import EDGE
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import SIDES, ranked_triangles
@@ -32,8 +33,19 @@ _MAX_DROP_TABLES = 16
 
 
 def core_numbers(graph: Graph) -> DataFrame:
-    """One row (vertex, degree, core) per vertex: the largest k whose k-core contains it."""
-    return _Peeling(graph.edges.df.select(*EDGE)).run().toDF("vertex", "degree", "core")
+    """One row (vertex, degree, core) per vertex: the largest k whose k-core contains it.
+
+    Where the vertices are too many to broadcast, laying their caps over the cells would shuffle all
+    edges in each pass. The passes then run on stripes, for as long as they do not stall.
+    """
+    sizes, caps = graph.degrees.select(member="vertex", count="degree"), None
+    if not sizes.is_small:
+        bounds, are_exact = core_bounds(graph)
+        if are_exact:
+            return bounds.df
+        caps = bounds.select(member="vertex", cap="core")
+    peeling = _Peeling(graph.edges.df.select(*EDGE), sizes=sizes)
+    return peeling.run(caps).toDF("vertex", "degree", "core")
 
 
 def truss_numbers(graph: Graph) -> DataFrame:
@@ -72,18 +84,28 @@ class _Peeling:
     then *settled*. Cells are stored in order of level, so later scans skip the settled ones.
     """
 
-    def __init__(self, cells: DataFrame, floor: int = 1, ceiling: int = _NO_CEILING):
+    def __init__(
+        self,
+        cells: DataFrame,
+        floor: int = 1,
+        ceiling: int = _NO_CEILING,
+        sizes: Sized | None = None,
+    ):
         self._members, self._floor, self._settled = cells.columns, floor, floor - 1
         self._cells = self._fallen = cells.withColumn("level", F.lit(ceiling))
         self._scope = current_scope()
         self._base = Sized(self._cells)
         self._drops: list[Stored] = []
-        self._sizes = store(self._incidences(self._cells).groupBy("member").count())
+        self._sizes = sizes or store(self._incidences(self._cells).groupBy("member").count())
         self._busy = HotKeys.counted(self._sizes.df, ["member"], "count")
 
-    def run(self) -> DataFrame:
-        """One row (member, n_cells, level) per member that has cells left."""
-        n_fallen = [self._rewrite(self._sizes.select("member", was="int(NULL)", cap="count"))]
+    def run(self, caps: Sized | None = None) -> DataFrame:
+        """One row (member, n_cells, level) per member that has cells left.
+
+        ``caps`` may give each ``member`` a lower ``cap`` to start from than its number of cells.
+        """
+        caps = caps or self._sizes.select("member", cap="count")
+        n_fallen = [self._rewrite(caps.select("member", "cap", was="int(NULL)"))]
         while n_fallen[-1]:
             with scratch_scope():
                 drops = self._h_indexes(n_fallen[-1])
