@@ -2,7 +2,7 @@
 
 Triangles and four-cycles settle most edges without a search, and bridges have no cycle. The edges
 of a chain lie on the same cycles, so a chain is searched once, and is one step in other searches.
-A search spreads from both ends of its chain, inside its block, until no shorter way can be left.
+A search spreads from both ends of its chain, inside its region, until no shorter way can be left.
 It does not spread out of a hub that it can as well run into from the other end.
 """
 
@@ -14,52 +14,61 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import fan_out, in_order
-from wedgework.operators.blocks import cycle_blocks
 from wedgework.operators.chains import follow_chains, passing_vertices
 from wedgework.operators.cycles import cycle_sides, cycle_wedges, hot_diagonals
 from wedgework.operators.edges import EDGE
-from wedgework.operators.graph import ARC, Graph, both_ways
+from wedgework.operators.graph import ARC, Graph, RoughlyRanked, both_ways
+from wedgework.operators.regions import Regions, cycle_regions
 from wedgework.operators.triangles import triangle_sides
+from wedgework.plans.narrowing import narrowed
 from wedgework.plans.scratch import Stored, concatenated, scratch_scope, store
 from wedgework.plans.sizes import Sized
-from wedgework.plans.skew import HotKeys, all_matches, lookup
-from wedgework.plans.tally import union_all
+from wedgework.plans.skew import HotKeys, grid_join, lookup
+from wedgework.plans.tally import tally, union_all
 
-_BLOCK = ("block_src", "block_dst")
-_SEARCH = (*_BLOCK, "chain")
-_PLACE = (*_BLOCK, "vertex")
+_REGION = ("region",)
+_SEARCH = (*_REGION, "chain")
+_PLACE = (*_REGION, "vertex")
 _WAYS = ("out", "back")
-# A vertex with more steps than this in one block is a hub there.
+# A vertex with more steps than this in one region is a hub there.
 FEW_STEPS = 64
 
 
 def shortest_cycles(graph: Graph) -> DataFrame:
     """One row (src, dst, cycle_length) per edge. The length is null for an edge on no cycle."""
     with scratch_scope() as keep:
-        squares = cycle_sides(cycle_wedges(graph, hot_diagonals(graph)))
+        ranked = RoughlyRanked(graph)
+        squares = cycle_sides(cycle_wedges(ranked, hot_diagonals(ranked)))
         facts = union_all(
-            cycle_blocks(graph).select(*EDGE, *_BLOCK, "is_bridge"),
-            triangle_sides(graph).selectExpr(*EDGE, "3 AS cycle_length"),
+            graph.edges.df.select(*EDGE),
+            triangle_sides(ranked).selectExpr(*EDGE, "3 AS cycle_length"),
             squares.selectExpr(*EDGE, "4 AS cycle_length"),
         )
-        known = (F.min(name).alias(name) for name in facts.columns if name not in EDGE)
-        edges = store(facts.groupBy(*EDGE).agg(*known)).df
-        longer = _longer_cycles(both_ways(edges.where("NOT is_bridge").drop("is_bridge")))
-        settled = edges.where("is_bridge OR cycle_length IS NOT NULL").select(*longer.columns)
-        return keep(settled.union(longer)).df
+        edges = store(
+            facts.groupBy(*EDGE).agg(F.min("cycle_length").alias("cycle_length")),
+            n_short="count(cycle_length)",
+        )
+        n_short = edges.metrics["n_short"]
+        if n_short == edges.n_rows:
+            return keep(edges.df).df
+        short = edges.where("cycle_length IS NOT NULL", n_short)
+        regions = cycle_regions(graph, short, edges.where("cycle_length IS NULL"))
+        return keep(union_all(short.df, regions.bridges, _longer_cycles(regions))).df
 
 
-def _longer_cycles(arcs: DataFrame) -> DataFrame:
+def _longer_cycles(regions: Regions) -> DataFrame:
     """Fill in each missing ``cycle_length``. A chain is named by the smaller of its last arcs."""
-    inner = passing_vertices(arcs, _BLOCK).where("vertex != block_src")
-    walks = store(follow_chains(arcs, inner, _BLOCK))
+    arcs = both_ways(regions.edges)
+    inner = lookup(passing_vertices(arcs, _REGION), regions.anchors, _PLACE, "left_anti")
+    walks = store(follow_chains(arcs, inner, _REGION))
     edges = store(
         walks.df.where("cycle_length IS NULL")
-        .groupBy(*_BLOCK, *in_order(*ARC))
+        .groupBy(*_REGION, *in_order(*ARC))
         .agg(*map(F.expr, ("min((end, before)) chain", "max(end) goal", "sum(length) - 1 n_edges")))
     ).df
     chain = "least((end, before), (vertex AS end, neighbor AS before))"
-    steps = _two_shortest(walks.df.selectExpr(*_PLACE, "end", "length", f"{chain} AS via"))
+    via = f"if(cycle_length IS NULL, {chain}, NULL)"
+    steps = _two_shortest(walks.select(*_PLACE, "end", "length", via=via))
     searches = edges.select(*_SEARCH, "goal", "n_edges").distinct()
     long = HotKeys.counted(searches, ["chain"], "n_edges")
     return lookup(edges, _detours(searches, steps), ["chain"], hot=long).selectExpr(
@@ -67,14 +76,15 @@ def _longer_cycles(arcs: DataFrame) -> DataFrame:
     )
 
 
-def _two_shortest(steps: DataFrame) -> Stored:
-    """Thin out parallel steps. A search avoids just one chain, so it never needs a third."""
+def _two_shortest(steps: Sized) -> Sized:
+    """Thin out parallel chains of several edges. A search avoids one, so never needs a third."""
     rank = F.row_number().over(Window.partitionBy(*_PLACE, "end").orderBy("length", "via"))
-    ranked = steps.where("vertex != end").withColumn("rank", rank)
-    return store(ranked.where("rank <= 2").drop("rank"))
+    ranked = steps.df.where("length > 1 AND vertex != end").withColumn("rank", rank)
+    chains = store(ranked.where("rank <= 2").drop("rank"))
+    return Sized(steps.df.where("length = 1").union(chains.df), steps.n_rows)
 
 
-def _detours(searches: DataFrame, steps: Stored) -> Sized:
+def _detours(searches: DataFrame, steps: Sized) -> Sized:
     """One row per ``chain`` with the shortest ``detour`` between its ends.
 
     Each vertex has its distances ``out`` from one end and ``back`` from the other, and what each
@@ -83,8 +93,9 @@ def _detours(searches: DataFrame, steps: Stored) -> Sized:
     fans = steps.df.groupBy(*_PLACE).agg(F.count("*").alias("fan"))
     hubs = store(fans.where(F.col("fan") > FEW_STEPS))
     busy = HotKeys.counted(hubs.df, _PLACE, "fan")
-    ahead = hubs.select(*_BLOCK, "fan", end="vertex")
-    steps = store(lookup(steps.df, ahead, [*_BLOCK, "end"], "left", busy))
+    ahead = hubs.select(*_REGION, "fan", end="vertex")
+    fanned = lookup(steps.df, ahead, [*_REGION, "end"], "left", busy)
+    steps = Sized(fanned, steps.n_rows) if ahead.is_small else store(fanned)
     ends = fan_out(("vertex", *_WAYS), ("chain.end", "0L", "NULL"), ("goal", "NULL", "0L"))
     starts = searches.select(*_SEARCH, ends, *(F.expr(f"bigint(NULL) was_{way}") for way in _WAYS))
     offers = lookup(starts, hubs, _PLACE, "left", HotKeys.among(_PLACE, starts))
@@ -97,7 +108,7 @@ def _detours(searches: DataFrame, steps: Stored) -> Sized:
         if not passes[-1].metrics["n_open"]:
             done = concatenated(passes).where("NOT is_open").select("chain", "detour")
             return Sized(done, passes[0].n_rows)
-        offers = _passed_on(balls.df, passes[-1], steps)
+        offers = _passed_on(balls.df, passes[-1], steps, hubs)
 
 
 def _waiting(way: str) -> str:
@@ -136,7 +147,7 @@ def _states(balls: DataFrame) -> Stored:
     )
 
 
-def _passed_on(balls: DataFrame, states: Stored, steps: Stored) -> DataFrame:
+def _passed_on(balls: DataFrame, states: Stored, steps: Sized, hubs: Stored) -> DataFrame:
     """The vertices of the open searches, and the distances that they offer their neighbors.
 
     A hub that is not forced waits until its search has seen as many vertices as it has steps.
@@ -153,7 +164,20 @@ def _passed_on(balls: DataFrame, states: Stored, steps: Stored) -> DataFrame:
     passed = (f"coalesce(new_{way}, was_{way}) AS was_{way}" for way in _WAYS)
     return union_all(
         live.selectExpr(*_SEARCH, "vertex", "fan", *_WAYS, *passed),
-        all_matches(rim.dropna("all", subset=_WAYS), steps, _PLACE)
-        .where("via != chain")
+        _steps_from(rim.dropna("all", subset=_WAYS), steps, hubs)
+        .where("via IS DISTINCT FROM chain")
         .selectExpr(*_SEARCH, "end AS vertex", "fan", *(f"{x} + length AS {x}" for x in _WAYS)),
     )
+
+
+def _steps_from(rim: DataFrame, steps: Sized, hubs: Stored) -> DataFrame:
+    """Each row with each step out of its vertex. The steps of other vertices are not shuffled."""
+    if steps.is_small:
+        return lookup(rim, steps, _PLACE)
+    places = store(rim.groupBy(*_PLACE).count())
+    wanted = places.select(*_PLACE)
+    near = narrowed(steps, wanted, _PLACE).df
+    if wanted.is_small:
+        near = lookup(near, wanted, _PLACE, "left_semi")
+    hot = HotKeys.counted(tally(_PLACE, places.df, hubs.df), _PLACE, "count", "fan")
+    return grid_join(rim, near, _PLACE, hot)
